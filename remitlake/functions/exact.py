@@ -5,6 +5,7 @@ partitioning or after a retry. These aggregates add decimals instead and round h
 zero. Values too large for the decimal type, which raw data may hold, are added as doubles.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -14,27 +15,43 @@ _DECIMAL = "decimal(27, 12)"
 _DECIMAL_LIMIT = 1e14
 
 
-def decimal_sum(value: Column) -> Column:
-    """The exact sum of the values of ordinary size, as a decimal that can be summed again."""
-    return F.sum(F.when(F.abs(value) < _DECIMAL_LIMIT, value.cast(_DECIMAL)))
+@dataclass(frozen=True)
+class ExactSum:
+    """The aggregates behind a group's sum. They can be stored as a subtotal and summed again."""
 
+    ordinary: Column
+    oversized: Column
+    count: Column
 
-def _oversized_sum(value: Column) -> Column:
-    return F.sum(F.when(F.abs(value) >= _DECIMAL_LIMIT, value))
+    @classmethod
+    def of(cls, value: Column) -> "ExactSum":
+        """The sum of a group's non-null values."""
+        is_ordinary = F.abs(value) < _DECIMAL_LIMIT
+        return cls(F.sum(F.when(is_ordinary, value.cast(_DECIMAL))), F.sum(F.when(~is_ordinary, value)), F.count(value))
 
+    @classmethod
+    def of_subtotals(cls, name: str) -> "ExactSum":
+        """The sum of a group's subtotals, from the columns that `subtotal(name)` made."""
+        return cls(F.sum(f"{name}_ordinary"), F.sum(f"{name}_oversized"), F.sum(f"{name}_count"))
 
-def rounded_sum(value: Column, places: int = 2) -> Column:
-    """The rounded sum of a group's values; null if it has none."""
-    ordinary = F.round(decimal_sum(value), places).cast("double")
-    oversized = _oversized_sum(value)
-    return F.coalesce(ordinary + oversized, ordinary, oversized)
+    def subtotal(self, name: str) -> list[Column]:
+        """The sum as columns, with nothing rounded yet."""
+        return [part.alias(f"{name}_{field}") for field, part in vars(self).items()]
 
+    def total(self, places: int | None = 2) -> Column:
+        """The sum, rounded unless `places` is None; null without values."""
+        ordinary = (self.ordinary if places is None else F.round(self.ordinary, places)).cast("double")
+        return F.coalesce(ordinary + self.oversized, ordinary, self.oversized)
 
-def rounded_mean(value: Column, places: int = 2) -> Column:
-    """The rounded mean of a group's non-null values; null if it has none."""
-    ordinary, oversized, count = decimal_sum(value), _oversized_sum(value), F.count(value)
-    inexact = F.try_divide(oversized + F.coalesce(ordinary.cast("double"), F.lit(0.0)), count)
-    return F.coalesce(F.round(inexact, places), _rounded_quotient(ordinary, count, places))
+    def mean(self, places: int = 2) -> Column:
+        """The rounded mean; null without values."""
+        inexact = F.round(F.try_divide(self.total(places=None), self.count), places)
+        return F.when(self.oversized.isNull(), _rounded_quotient(self.ordinary, self.count, places)).otherwise(inexact)
+
+
+def rounded_sum(value: Column) -> Column:
+    """The sum of a group's values, rounded to paise; null if it has none."""
+    return ExactSum.of(value).total()
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 3) -> Column:
@@ -45,6 +62,6 @@ def rounded_percent(part: Column, whole: Column, places: int = 3) -> Column:
 def _rounded_quotient(total: Column, count: Column, places: int) -> Column:
     # Decimal division would round once on its own, so whole half-units are counted instead.
     half_unit = F.lit(Decimal(5).scaleb(-places - 1))
-    halves = F.call_function("div", F.abs(total), F.nullif(count, F.lit(0)) * half_unit)
+    halves = F.call_function("div", F.abs(total), F.when(count > 0, count) * half_unit)
     units = F.call_function("div", halves + 1, F.lit(2))
     return F.when(total < 0, -units).otherwise(units) / 10**places

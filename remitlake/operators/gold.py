@@ -1,30 +1,46 @@
-"""The five Gold metrics over Silver. Failed payments count, and null is a group like any other."""
+"""The five Gold metrics over Silver. Failed payments count, and null is a group like any other.
 
-from collections.abc import Callable
+A metric is computed in two steps: additive subtotals of the payments, then its own columns from
+those. Several metrics can thus share the subtotals of a single scan.
+"""
+
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from remitlake.functions.exact import rounded_mean, rounded_percent, rounded_sum
+from remitlake.functions.exact import ExactSum, rounded_percent
 from remitlake.functions.measures import amount_if, failed_count, fraud_count, row_count
 from remitlake.schemas import DOUBLE, LONG, SILVER, STRING, TIMESTAMP, schema_of
 
 MONTH = ("partition_year", "partition_month")
 
-# What a Gold column can hold, as its type and its aggregate over Silver rows.
-_MEASURES: dict[str, tuple[object, Callable[[], Column]]] = {
-    "rows": (LONG, row_count),
-    "amount": (DOUBLE, lambda: rounded_sum(F.col("amount"))),
-    "mean amount": (DOUBLE, lambda: rounded_mean(F.col("amount"))),
-    "mean score": (DOUBLE, lambda: rounded_mean(F.col("fraud_score"), places=4)),
-    "frauds": (LONG, fraud_count),
-    "fraud amount": (DOUBLE, lambda: rounded_sum(amount_if(F.col("is_fraud")))),
-    "fraud rate": (DOUBLE, lambda: rounded_percent(fraud_count(), row_count())),
-    "failures": (LONG, failed_count),
-    "failure rate": (DOUBLE, lambda: rounded_percent(failed_count(), row_count())),
-    "senders": (LONG, lambda: F.count_distinct("sender_upi_id")),
+
+def _subtotals(silver: DataFrame, grain: Iterable[str]) -> DataFrame:
+    return silver.groupBy(*grain).agg(
+        row_count().alias("rows"),
+        fraud_count().alias("frauds"),
+        failed_count().alias("failures"),
+        *ExactSum.of(F.col("amount")).subtotal("amount"),
+        *ExactSum.of(amount_if(F.col("is_fraud"))).subtotal("fraud_amount"),
+        *ExactSum.of(F.col("fraud_score")).subtotal("score"),
+    )
+
+
+# What a Gold column can hold, as its type and its aggregate over subtotals.
+_MEASURES: dict[str, tuple[DataType, Callable[[], Column]]] = {
+    "rows": (LONG, lambda: F.sum("rows")),
+    "amount": (DOUBLE, lambda: ExactSum.of_subtotals("amount").total()),
+    "mean amount": (DOUBLE, lambda: ExactSum.of_subtotals("amount").mean()),
+    "mean score": (DOUBLE, lambda: ExactSum.of_subtotals("score").mean(places=4)),
+    "frauds": (LONG, lambda: F.sum("frauds")),
+    "fraud amount": (DOUBLE, lambda: ExactSum.of_subtotals("fraud_amount").total()),
+    "fraud rate": (DOUBLE, lambda: rounded_percent(F.sum("frauds"), F.sum("rows"))),
+    "failures": (LONG, lambda: F.sum("failures")),
+    "failure rate": (DOUBLE, lambda: rounded_percent(F.sum("failures"), F.sum("rows"))),
+    "senders": (LONG, lambda: F.count("sender_upi_id")),
 }
 
 
@@ -44,18 +60,31 @@ class Metric:
         values = {column: _MEASURES[measure][0] for column, measure in self.measures.items()}
         return schema_of(**keys, **values, metric_type=STRING, created_at=TIMESTAMP)
 
+    @property
+    def is_additive(self) -> bool:
+        """Whether any finer subtotals will do. Distinct senders need exactly one per sender."""
+        return "senders" not in self.measures.values()
+
     def column_of(self, measure: str) -> str:
         """The name of the column that holds a measure."""
         return next(column for column, held in self.measures.items() if held == measure)
 
-    def input_rows(self, silver: DataFrame) -> DataFrame:
-        """The Silver rows that count in this table."""
-        return silver.where("is_fraud") if self.frauds_only else silver
+    def input_rows(self, rows: DataFrame) -> DataFrame:
+        """Those payments, or shared subtotals, that count in this table."""
+        return rows.where("is_fraud") if self.frauds_only else rows
 
     def compute(self, silver: DataFrame) -> DataFrame:
         """The table's rows, stamped with its name and the run time."""
+        grain = self.keys if self.is_additive else (*self.keys, "sender_upi_id")
+        return self._finish(_subtotals(self.input_rows(silver), grain))
+
+    def roll_up(self, shared: DataFrame) -> DataFrame:
+        """The same rows from `shared_subtotals`, for an additive metric."""
+        return self._finish(self.input_rows(shared))
+
+    def _finish(self, subtotals: DataFrame) -> DataFrame:
         values = [_MEASURES[measure][1]().alias(column) for column, measure in self.measures.items()]
-        table = self.input_rows(silver).groupBy(*self.keys).agg(*values)
+        table = subtotals.groupBy(*self.keys).agg(*values)
         return table.withColumns({"metric_type": F.lit(self.name), "created_at": F.current_timestamp()})
 
 
@@ -125,12 +154,12 @@ AMOUNT_DISTRIBUTION = Metric(
 
 METRICS = (DAILY_GMV, BANK_PERFORMANCE, FRAUD_SUMMARY, UPI_MARKET_SHARE, AMOUNT_DISTRIBUTION)
 
-# All the Silver columns that any metric reads.
-INPUT_COLUMNS = (
-    *dict.fromkeys(key for metric in METRICS for key in metric.keys),
-    "amount",
-    "status",
-    "is_fraud",
-    "fraud_score",
-    "sender_upi_id",
-)
+
+def shared_subtotals(silver: DataFrame) -> DataFrame:
+    """Subtotals that are fine enough for every additive metric.
+
+    Their number depends on how many banks, categories, apps and months there are, not on the
+    payments. Only fraud is reported by city, so only fraud is split by it.
+    """
+    grain = dict.fromkeys(key for metric in METRICS if metric.is_additive for key in metric.keys)
+    return _subtotals(silver.withColumn("city", F.when(F.col("is_fraud"), F.col("city"))), [*grain, "is_fraud"])

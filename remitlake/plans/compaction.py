@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from remitlake.functions.folders import date_in_path
 from remitlake.functions.measures import row_count
 from remitlake.operators.records import parse_payments
-from remitlake.session import use_utc
 from remitlake.sources import tables
 from remitlake.sources.bronze import quarantine_corrupt_lines, read_lines, write_lines
 from remitlake.sources.files import Files
@@ -19,9 +18,10 @@ def compact_bronze(spark: SparkSession, bronze_path: str, copy_path: str, quaran
     """Compact the files below `bronze_path`, which stay as they are; see `compact_lines`."""
     if Files(spark).overlap(bronze_path, copy_path):
         raise ValueError(f"the compacted copy {copy_path} must lie apart from its source {bronze_path}")
-    listing = use_utc(spark).read.format("binaryFile").option("recursiveFileLookup", "true").load(bronze_path)
-    paths = listing.select(F.col("path").alias("object_path"))
-    return compact_lines(paths, read_lines(spark, bronze_path), copy_path, quarantine_path)
+    lines = read_lines(spark, bronze_path)
+    # Empty files have no lines, so the paths come from the listing that Spark made for the read.
+    files = spark.createDataFrame([(path,) for path in lines.inputFiles()], "object_path string")
+    return compact_lines(files, lines, copy_path, quarantine_path)
 
 
 def compact_lines(

@@ -1,5 +1,6 @@
 """Jobs that write Gold: the full build, and the refresh after merges into Silver."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.exact import rounded_sum
 from remitlake.functions.measures import row_count, total_of
-from remitlake.operators.gold import METRICS, MONTH, Metric
+from remitlake.operators.gold import METRICS, MONTH, Metric, shared_subtotals
 from remitlake.operators.silver import admit
 from remitlake.session import run_together
 from remitlake.sources.audit import record_run
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.silver import MergeLog, SilverTable, in_partitions, partitions_of
+from remitlake.sources.tables import cached
 from remitlake.sources.workspace import checkpointed
 
 
@@ -24,18 +26,28 @@ def publish_metric(silver: DataFrame, metric: Metric, gold_path: str) -> DataFra
     return gold.read(metric)
 
 
-def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, audit_path: str) -> DataFrame:
-    """Replace all five Gold tables; returns the run's rows in the audit table, one per table.
+def publish_metrics(silver: DataFrame, gold_path: str, metrics: Sequence[Metric] = METRICS) -> int:
+    """Replace several Gold tables side by side; returns the number of Silver rows read.
 
-    The tables are built side by side, each from a scan of just the Silver columns that it needs.
+    Silver is scanned twice: once for all additive tables, and once for the distinct senders.
     """
-    merges = MergeLog(spark, silver_path).merges("applied")
-    silver, gold = SilverTable(spark, silver_path).read(), GoldTables(spark, gold_path)
-    silver_rows, *stored = run_together(
-        spark, silver.count, *[partial(publish_metric, silver, metric, gold_path) for metric in METRICS]
-    )
+    gold = GoldTables(silver.sparkSession, gold_path)
+    with cached(shared_subtotals(silver)) as shared:
+
+        def publish(metric: Metric) -> None:
+            gold.replace(metric, metric.roll_up(shared) if metric.is_additive else metric.compute(silver))
+
+        count_rows = shared.agg(total_of("rows")).first
+        (silver_rows,), *_ = run_together(gold.spark, count_rows, *[partial(publish, metric) for metric in metrics])
+    return silver_rows
+
+
+def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, audit_path: str) -> DataFrame:
+    """Replace all five Gold tables; returns the run's rows in the audit table, one per table."""
+    gold, merges = GoldTables(spark, gold_path), MergeLog(spark, silver_path).merges("applied")
+    silver_rows = publish_metrics(SilverTable(spark, silver_path).read(), gold_path)
     gold.note_merges(merges - gold.merges_seen())
-    totals = reduce(DataFrame.union, map(_table_totals, METRICS, stored))
+    totals = reduce(DataFrame.union, (_table_totals(metric, gold.read(metric)) for metric in METRICS))
     return record_run(totals.withColumn("silver_rows", F.lit(silver_rows).cast("bigint")), audit_path)
 
 

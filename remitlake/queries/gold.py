@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlake.operators import gold as metrics
 from remitlake.plans import gold as jobs
 from remitlake.plans.lake_run import LakeRun
-from remitlake.plans.silver import build_silver
-from remitlake.queries.silver import merge_new_files
+from remitlake.plans.silver import build_silver, merge_lines
 from remitlake.queries.staging import card_export, lake_with_silver, new_lake, silver_of
 from remitlake.reports import business
 from remitlake.session import run_together
 from remitlake.sources.audit import new_run_id
-from remitlake.sources.bronze import restore_bronze
+from remitlake.sources.bronze import restore_bronze, split_files
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.gold import GoldTables
-from remitlake.sources.tables import cached, overwrite
+from remitlake.sources.tables import overwrite
 from remitlake.sources.workspace import new_folder
 
 _STAMPS = ("metric_type", "created_at")
@@ -66,10 +65,10 @@ def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold, merge new files into Silver, refresh Gold and return its market share table."""
-    lake = new_lake(spark)
-    build_silver(Extracts(spark, folder).bronze(), lake.silver, lake.audit("silver"))
+    extracts, lake = Extracts(spark, folder), new_lake(spark)
+    build_silver(extracts.bronze(), lake.silver, lake.audit("silver"))
     jobs.silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
-    merge_new_files(spark, folder, lake)
+    merge_lines(split_files(extracts.bronze_files()), lake.silver, lake.quarantine("bronze_lines"))
     jobs.refresh_gold(spark, lake.silver, lake.gold)
     return GoldTables(spark, lake.gold).read(metrics.UPI_MARKET_SHARE).drop(*_STAMPS)
 
@@ -85,8 +84,7 @@ def gold_monthly_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """One dashboard row per month, from three stored Gold tables."""
     gold = GoldTables(spark, new_lake(spark).gold)
     needed = (metrics.DAILY_GMV, metrics.BANK_PERFORMANCE, metrics.UPI_MARKET_SHARE)
-    with cached(silver_of(spark, folder).select(*metrics.INPUT_COLUMNS)) as silver:
-        run_together(spark, *[partial(jobs.publish_metric, silver, metric, gold.path) for metric in needed])
+    jobs.publish_metrics(silver_of(spark, folder), gold.path, needed)
     return business.monthly_scorecard(gold)
 
 

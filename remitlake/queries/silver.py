@@ -8,7 +8,6 @@ from remitlake.queries.staging import lake_with_silver, new_lake, silver_of
 from remitlake.reports import business, quality
 from remitlake.sources.bronze import restore_bronze, split_files
 from remitlake.sources.extracts import Extracts
-from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable, presented
 from remitlake.streaming.replay import replay_files
 from remitlake.streaming.silver_upsert import start_silver_upsert
@@ -66,17 +65,11 @@ def silver_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enriched.select("transaction_id", "transaction_date", "amount", *bank, *category)
 
 
-def merge_new_files(spark: SparkSession, folder: str, lake: Lake) -> None:
-    """Merge the extract of raw files into a lake's Silver."""
-    lines = split_files(Extracts(spark, folder).bronze_files())
-    jobs.merge_lines(lines, lake.silver, lake.quarantine("bronze_lines"))
-
-
 def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver, merge newly arrived files into it, and return it with each row's `origin`."""
-    lake = new_lake(spark)
-    jobs.build_silver(Extracts(spark, folder).bronze(), lake.silver, lake.audit("silver"))
-    merge_new_files(spark, folder, lake)
+    extracts, lake = Extracts(spark, folder), new_lake(spark)
+    jobs.build_silver(extracts.bronze(), lake.silver, lake.audit("silver"))
+    jobs.merge_lines(split_files(extracts.bronze_files()), lake.silver, lake.quarantine("bronze_lines"))
     return presented(SilverTable(spark, lake.silver).read(), [*_CORE_COLUMNS, "origin"])
 
 

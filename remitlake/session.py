@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = RLock()
+_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -21,29 +25,36 @@ _DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session for the lake. Without `master`, `spark-submit` decides it."""
     builder = SparkSession.builder.appName("remitlake").config(map={**_DEFAULTS, **(settings or {})})
-    return use_utc((builder.master(master) if master else builder).getOrCreate())
+    return prepared((builder.master(master) if master else builder).getOrCreate())
+
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give any session what the lake relies on; every reader calls this.
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Put the session into UTC, the zone of every time and every dated folder in the lake."""
+    All times and dated folders are in UTC. On a single machine, folders are listed directly unless
+    the user says otherwise, as a Spark job per month of Silver would only slow that down.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_LISTING_JOB_THRESHOLD, None) is None:
+        spark.conf.set(_LISTING_JOB_THRESHOLD, "10000")
     return spark
 
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a `with` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply SQL settings for the length of a `with` block, one thread at a time."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

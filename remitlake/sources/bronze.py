@@ -1,13 +1,15 @@
 """The Bronze layer on storage: one JSON record per line, in `year=/month=/day=` folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.folders import date_in_path, day_partitions
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.schemas import BRONZE_PARTITIONS, JSON_FIELD_OF, PAYMENT
-from remitlake.session import use_utc
-from remitlake.sources.tables import overwrite
+from remitlake.session import prepared
+from remitlake.sources.tables import balanced, overwrite
 
 # Files outside day folders belong to Bronze too, and would make partition discovery fail.
 # A filter on `folder_date` still skips whole files, as it only depends on their paths.
@@ -31,13 +33,13 @@ def _has_content(line: Column) -> Column:
 
 def read_lines(spark: SparkSession, root: str | list[str], name_pattern: str = "*") -> DataFrame:
     """The non-blank lines below `root`, with `object_path`, `written_at` and `folder_date`."""
-    reader = use_utc(spark).read.options(pathGlobFilter=name_pattern, **_ALL_FOLDERS)
+    reader = prepared(spark).read.options(pathGlobFilter=name_pattern, **_ALL_FOLDERS)
     return _as_lines(reader.text(root))
 
 
 def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, as a stream that picks up each file when it appears, however old it is."""
-    reader = use_utc(spark).readStream.options(maxFileAge="36500d", **_ALL_FOLDERS)
+    reader = prepared(spark).readStream.options(maxFileAge="36500d", **_ALL_FOLDERS)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _as_lines(reader.text(root))
@@ -65,15 +67,19 @@ def json_line(records: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(name).alias(JSON_FIELD_OF[name]) for name in present]))
 
 
-def write_lines(lines: DataFrame, root: str, mode: str = "overwrite") -> None:
-    """Write each `line` into the day folder of its `folder_date`: one file per task and folder."""
-    dated = lines.withColumns(day_partitions(F.col("folder_date"))).select("line", *BRONZE_PARTITIONS)
-    dated.write.partitionBy(*BRONZE_PARTITIONS).option("partitionOverwriteMode", "static").mode(mode).text(root)
+def write_lines(lines: DataFrame, root: str, mode: str = "overwrite", above: Sequence[str] = ()) -> None:
+    """Write each `line` into the day folder of its `folder_date`: one file per task and folder.
+
+    `above` names further partition columns, whose folders hold the day folders.
+    """
+    partitions = [*above, *BRONZE_PARTITIONS]
+    dated = lines.withColumns(day_partitions(F.col("folder_date"))).select("line", *partitions)
+    dated.write.partitionBy(*partitions).option("partitionOverwriteMode", "static").mode(mode).text(root)
 
 
 def restore_bronze(records: DataFrame, root: str) -> None:
     """Write an extract of Bronze records out as a new Bronze layer."""
-    lines = records.hint("rebalance", "folder_date").select("folder_date", json_line(records).alias("line"))
+    lines = balanced(records, ["folder_date"]).select("folder_date", json_line(records).alias("line"))
     write_lines(lines, root, mode="errorifexists")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from remitlake.schemas import CARD_COMPONENTS, CARD_HISTORY
-from remitlake.session import use_utc
+from remitlake.session import prepared
 
 # The header names that differ from the column names.
 _HEADER_OF = {
@@ -25,7 +25,7 @@ def read_card_export(spark: SparkSession, path: str, multiline: bool = False) ->
     """
     # Spark reads a quoted empty cell as null unless some other text stands for null.
     options = {**_DIALECT, "nullValue": "\0", "enforceSchema": False, "multiLine": multiline}
-    return use_utc(spark).read.options(**options).csv(path, _CSV_SCHEMA).toDF(*CARD_HISTORY.names)
+    return prepared(spark).read.options(**options).csv(path, _CSV_SCHEMA).toDF(*CARD_HISTORY.names)
 
 
 def write_card_export(cards: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from remitlake.functions.measures import row_count, total_of
 from remitlake.operators.gold import METRICS
 from remitlake.schemas import BRONZE_PARTITIONS, INT, JSON_FIELD_OF, PAYMENT, SILVER_PARTITIONS, STORED_SILVER, schema_of
-from remitlake.session import run_together, use_utc
+from remitlake.session import run_together, prepared
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
 
@@ -63,7 +63,7 @@ class LakeCatalog:
         for layer in dict.fromkeys(table.layer for table in tables):
             # A database folder of its own keeps a later DROP DATABASE away from the data.
             location = _quoted(f"{self.lake.state('catalog')}/{layer}")
-            use_utc(self.spark).sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION {location}")
+            prepared(self.spark).sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} LOCATION {location}")
         return run_together(self.spark, *[partial(self._register, table) for table in tables])
 
     def _register(self, table: _Table) -> str:

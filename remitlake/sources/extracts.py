@@ -9,10 +9,7 @@ from pyspark.sql.types import StructType
 from remitlake import schemas
 from remitlake.functions.values import finite
 from remitlake.sources.tables import read_table
-from remitlake.sources.workspace import input_bytes
-
-# A Parquet file below this size is usually one row group, which only one task can read.
-_ONE_ROW_GROUP_BYTES = 64 * 1024**2
+from remitlake.sources.workspace import is_small
 
 
 @dataclass(frozen=True)
@@ -25,19 +22,18 @@ class Extracts:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
 
-    def _spread_if_small(self, frame: DataFrame, unique_key: str) -> DataFrame:
-        if input_bytes(frame) >= _ONE_ROW_GROUP_BYTES:
-            return frame
-        return frame.repartition(self.spark.sparkContext.defaultParallelism, unique_key)
-
     def bronze(self) -> DataFrame:
         """Every Bronze record with the date of its folder."""
         records = self._read("bronze_payments", schemas.BRONZE)
         return records.withColumn("fraud_score", finite(F.col("fraud_score")))
 
     def queue(self) -> DataFrame:
-        """Every delivery of the payment queue, spread so that all cores parse its bodies."""
-        return self._spread_if_small(self._read("queue_messages", schemas.QUEUE), "delivery_id")
+        """Every delivery of the payment queue."""
+        deliveries = self._read("queue_messages", schemas.QUEUE)
+        if not is_small(deliveries):
+            return deliveries
+        # A small file is one row group, so a single core would have to parse all its bodies.
+        return deliveries.repartition(self.spark.sparkContext.defaultParallelism, "delivery_id")
 
     def bronze_files(self) -> DataFrame:
         """Unparsed Bronze files, one row each."""

@@ -8,14 +8,14 @@ micro-batch to the next; the order within a micro-batch is free.
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.schemas import QUEUE
-from remitlake.session import use_utc
+from remitlake.session import prepared
 from remitlake.sources.files import Files
 
 
 def read_queue_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in the files below `path`. A limit per batch takes the oldest files first."""
     Files(spark).make_folder(path)
-    reader = use_utc(spark).readStream.schema(QUEUE).options(recursiveFileLookup="true", maxFileAge="36500d")
+    reader = prepared(spark).readStream.schema(QUEUE).options(recursiveFileLookup="true", maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(path)

@@ -1,0 +1,66 @@
+"""The reference tables of banks and merchant categories. Codes must be unique in both."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from remitlake.schemas import DIM_BANK, DIM_MERCHANT
+from remitlake.sources.tables import read_table
+
+# The codes of the member banks, used where no bank table is given.
+MEMBER_BANK_CODES = """
+    SBI HDFC ICICI AXIS KOTAK PNB BOB CANARA UNION IDBI INDUSIND YES FEDERAL IOBK CENTRAL
+    BOI UCO PAYTM AIRTEL JIOPMTS FINO NSDL IDFC BANDHAN RBL KARNATAKA SARASWAT TJSB ABHYUDAYA APMC
+""".split()
+
+# The common merchant category codes and their names, used where no category table is given.
+COMMON_CATEGORIES = {
+    "5411": "Grocery Stores",
+    "5812": "Restaurants",
+    "5541": "Petrol Stations",
+    "5912": "Pharmacies",
+    "5311": "Department Stores",
+    "5732": "Electronics",
+    "7011": "Hotels",
+    "4121": "Taxi Services",
+    "5621": "Clothing",
+    "7941": "Sports and Recreation",
+    "8099": "Health Services",
+    "5200": "Hardware Stores",
+    "5944": "Jewellery Stores",
+    "4814": "Telecom Services",
+    "7832": "Movie Theatres",
+    "5942": "Book Stores",
+    "5651": "Family Clothing",
+    "4111": "Local Transport",
+    "7299": "Personal Services",
+    "8011": "Doctors and Physicians",
+}
+
+
+def read_banks(spark: SparkSession, location: str | None = None) -> DataFrame:
+    """The valid banks, from a Parquet or `.csv` path or a JDBC URL; by default the member banks."""
+    if location:
+        return _read(spark, location, "dim_bank", DIM_BANK)
+    return _inline(spark, [(code, None, None) for code in MEMBER_BANK_CODES], DIM_BANK)
+
+
+def read_categories(spark: SparkSession, location: str | None = None) -> DataFrame:
+    """The merchant categories, from a Parquet or `.csv` path or a JDBC URL; by default the common ones."""
+    if location:
+        return _read(spark, location, "dim_merchant", DIM_MERCHANT)
+    return _inline(spark, [(code, name, None) for code, name in COMMON_CATEGORIES.items()], DIM_MERCHANT)
+
+
+def _read(spark: SparkSession, location: str, table: str, schema: StructType) -> DataFrame:
+    if location.startswith("jdbc:"):
+        return spark.read.jdbc(location, table).select([F.col(name).cast("string") for name in schema.names])
+    if location.endswith(".csv"):
+        return spark.read.csv(location, schema, header=True, enforceSchema=False)
+    return read_table(spark, location, schema)
+
+
+def _inline(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """The rows as literals, whose size Spark knows when it decides on a broadcast."""
+    structs = F.array(*[F.struct(*[F.lit(cell).cast("string") for cell in row]) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(structs)).toDF(*schema.names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.folders import folder_value
 from remitlake.schemas import BRONZE, SILVER, SILVER_PARTITIONS, STORED_SILVER, STRING, TIMESTAMP, schema_of
-from remitlake.session import use_utc
+from remitlake.session import prepared
 from remitlake.sources import tables
 from remitlake.sources.files import Files
 
@@ -59,7 +59,7 @@ class SilverTable:
         files, folder = Files(self.spark), self._month_folder(year, month)
         if files.exists(self.path) and not files.exists(folder):
             return tables.no_rows(self.spark, STORED_SILVER)
-        reader = use_utc(self.spark).read.schema(STORED_SILVER).option("basePath", self.path)
+        reader = prepared(self.spark).read.schema(STORED_SILVER).option("basePath", self.path)
         return reader.parquet(folder).select(STORED_SILVER.names)
 
     def replace(self, rows: DataFrame) -> None:

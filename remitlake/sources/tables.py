@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitlake.session import use_utc
+from remitlake.session import prepared
 from remitlake.sources.files import Files
+from remitlake.sources.workspace import is_small
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table under its declared schema, with the columns in that order."""
-    return use_utc(spark).read.schema(schema).parquet(path).select(schema.names)
+    return prepared(spark).read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,11 +30,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def balanced(frame: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Arrange rows so that a write gives few files per partition, and splits a huge one over many tasks."""
+    if is_small(frame):
+        # Rebalancing goes by bytes, and would leave the creation of all the files to one task.
+        return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *partitions)
+    return frame.hint("rebalance", *partitions)
+
+
 def balanced_writer(frame: DataFrame, partitions: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives few files per partition and spreads a huge partition over many tasks."""
-    if not partitions:
-        return frame.write
-    return frame.hint("rebalance", *partitions).write.partitionBy(*partitions)
+    """A writer for a table with the given partition columns, if any."""
+    return balanced(frame, partitions).write.partitionBy(*partitions) if partitions else frame.write
 
 
 def replace_table(frame: DataFrame, path: str, partitions: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SMALL_BYTES = 32 * 1024**2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -37,3 +39,8 @@ def input_bytes(frame: DataFrame) -> int:
     """The size of the tables that `frame` reads; huge if Spark does not know it."""
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that `frame` reads is less than one task would be given."""
+    return input_bytes(frame) < _SMALL_BYTES

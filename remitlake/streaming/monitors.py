@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from remitlake.functions.exact import decimal_sum, rounded_percent
+from remitlake.functions.exact import ExactSum, rounded_percent
 from remitlake.functions.measures import amount_if, failed_count, fraud_count, has_failed, row_count
 from remitlake.operators.deliveries import broken_rule, is_valid, validate
 from remitlake.operators.gold import MONTH
@@ -38,7 +38,7 @@ APP_SHARE = schema_of(
 REJECT_NOTICES = schema_of(
     hour_start=TIMESTAMP, broken_rule=STRING, deliveries=LONG, first_attempts=LONG, example_delivery_id=LONG
 )
-_SENDERS = schema_of(upi_app=STRING, sender_upi_id=STRING)
+_SENDERS = schema_of(upi_app=STRING, partition_year=INT, partition_month=INT, sender_upi_id=STRING)
 
 
 def _day_of(moment: str) -> Column:
@@ -59,7 +59,7 @@ def start_bank_failures(deliveries: DataFrame, banks: DataFrame, lake: Lake, int
         return hours.agg(
             *_summed("payments", "failed_count"),
             rounded_percent(F.sum("failed_count"), F.sum("payments")).alias("failure_rate_pct"),
-            F.sum("failed_amount").cast("double").alias("failed_amount_inr"),
+            ExactSum.of_subtotals("failed_amount").total(places=None).alias("failed_amount_inr"),
         )
 
     def update(batch: DataFrame, number: int) -> None:
@@ -67,7 +67,7 @@ def start_bank_failures(deliveries: DataFrame, banks: DataFrame, lake: Lake, int
         parts = batch.groupBy(_day_of("received_at"), "sender_bank_code", hour_start).agg(
             row_count().alias("payments"),
             failed_count().alias("failed_count"),
-            decimal_sum(amount_if(has_failed())).alias("failed_amount"),
+            *ExactSum.of(amount_if(has_failed())).subtotal("failed_amount"),
         )
         journal.publish(parts, number, fold, lake.table("bank_failures"))
 
@@ -88,24 +88,22 @@ def start_app_share(deliveries: DataFrame, banks: DataFrame, lake: Lake, interva
     spark, state = deliveries.sparkSession, lake.state("app_share")
     working = runtime.WorkingCopy(spark, f"{state}/senders_of_batch")
     senders, journal = runtime.Journal(spark, f"{state}/senders"), runtime.Journal(spark, f"{state}/journal")
-    group, pair = ["period", "upi_app", *MONTH], ["period", *_SENDERS.names]
-    sums = ("total_transactions", "total_value", "fraud_count")
+    group, pair = ["period", "upi_app", *MONTH], ["period", "upi_app", "sender_upi_id"]
+    counts, value = ("total_transactions", "fraud_count"), ExactSum.of_subtotals("value")
 
     def fold(parts: DataFrame) -> DataFrame:
-        months = parts.groupBy(group).agg(*_summed(*sums, "unique_senders"))
-        return months.withColumn("total_value_inr", F.round("total_value", 2).cast("double")).drop("total_value")
+        return parts.groupBy(group).agg(*_summed(*counts, "unique_senders"), value.total().alias("total_value_inr"))
 
     def update(batch: DataFrame, number: int) -> None:
         by_sender = working.store(_monthly_sender_totals(batch), number)
         periods = [row.period for row in by_sender.select("period").distinct().collect()]
         known = senders.read(periods, _SENDERS).where(F.col("micro_batch") < number)
-        senders.write(by_sender.select(*pair, *MONTH).join(known, pair, "left_anti"), number)
+        senders.write(by_sender.select("period", *_SENDERS.names).join(known, pair, "left_anti"), number)
 
-        newcomers = senders.read(periods, by_sender.select(*pair, *MONTH).schema).where(F.col("micro_batch") == number)
-        parts = by_sender.groupBy(group).agg(*_summed(*sums)).unionByName(
-            newcomers.groupBy(group).agg(row_count().alias("unique_senders")), allowMissingColumns=True
-        )
-        journal.publish(parts, number, fold, lake.table("app_share"))
+        newcomers = senders.read(periods, _SENDERS).where(F.col("micro_batch") == number)
+        totals = by_sender.groupBy(group).agg(*_summed(*counts), *value.subtotal("value"))
+        arrivals = newcomers.groupBy(group).agg(row_count().alias("unique_senders"))
+        journal.publish(totals.unionByName(arrivals, allowMissingColumns=True), number, fold, lake.table("app_share"))
 
     payments = new_payments(deliveries, banks, "event_ts", "upi_app", "sender_upi_id", "amount", "is_fraud")
     return runtime.start(payments, update, state, interval)
@@ -116,10 +114,11 @@ def _monthly_sender_totals(payments: DataFrame) -> DataFrame:
         F.coalesce(F.date_format("event_ts", "yyyy-MM"), F.lit("undated")).alias("period"),
         F.year("event_ts").alias("partition_year"),
         F.month("event_ts").alias("partition_month"),
-        *_SENDERS.names,
+        "upi_app",
+        "sender_upi_id",
     ).agg(
         row_count().alias("total_transactions"),
-        decimal_sum(F.col("amount")).alias("total_value"),
+        *ExactSum.of(F.col("amount")).subtotal("value"),
         fraud_count().alias("fraud_count"),
     )
 

@@ -7,13 +7,14 @@ for each slice and stops when it has caught up, so no micro-batch is larger than
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlake.sources.bronze import split_files, write_lines
 from remitlake.sources.files import Files
 from remitlake.sources.queue import read_queue_stream
+from remitlake.sources.tables import balanced
 from remitlake.sources.workspace import input_bytes, new_folder
 
 # The stored size of the archive that one slice should cover.
@@ -21,22 +22,36 @@ SLICE_BYTES = 256 * 1024**3
 _MIN_SLICES = 2
 
 
-def replay_queue(archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], slices: int | None = None) -> None:
-    """Feed archived deliveries to the job that `start_job` starts on a stream, in order of receipt."""
+def replay_queue(
+    archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], slices: int | None = None
+) -> None:
+    """Feed archived deliveries, in order of receipt, to the job that `start_job` starts on a stream."""
     spark = archive.sparkSession
-    folder, files = new_folder(spark, "queue-replay"), Files(spark)
-    archive.withColumn("slice", _slice_of(archive, "received_at", slices)).write.partitionBy("slice").parquet(f"{folder}/cut")
-    for name in files.find(f"{folder}/cut", "slice=*"):
-        files.move(f"{folder}/cut/{name}", f"{folder}/queue/{name}")
-        start_job(read_queue_stream(spark, f"{folder}/queue")).awaitTermination()
+    folder = new_folder(spark, "queue-replay")
+    sliced = archive.withColumn("slice", _slice_of(archive, "received_at", slices))
+    sliced.write.partitionBy("slice").parquet(f"{folder}/cut")
+    _release(spark, f"{folder}/cut", f"{folder}/queue", lambda: start_job(read_queue_stream(spark, f"{folder}/queue")))
 
 
-def replay_files(archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], slices: int | None = None) -> None:
+def replay_files(
+    archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], slices: int | None = None
+) -> None:
     """Land the lines of archived Bronze files below `root`, in order of writing, for a job that watches it."""
-    sliced = archive.withColumn("slice", _slice_of(archive, "written_at", slices))
-    for (name,) in sliced.select("slice").distinct().orderBy("slice").collect():
-        lines = split_files(sliced.where(F.col("slice") == name))
-        write_lines(lines.hint("rebalance", "folder_date"), root, mode="append")
+    spark = archive.sparkSession
+    folder = new_folder(spark, "files-replay")
+    sliced = split_files(archive).withColumn("slice", _slice_of(archive, "written_at", slices))
+    write_lines(balanced(sliced, ["slice", "folder_date"]), folder, above=["slice"])
+    _release(spark, folder, root, start_job)
+
+
+def _release(spark: SparkSession, cut: str, inbox: str, start_job: Callable[[], StreamingQuery]) -> None:
+    """Move the slices into the inbox one by one, and let the job catch up after each."""
+    files = Files(spark)
+    names = files.find(cut, "slice=*")
+    for name in names:
+        files.move(f"{cut}/{name}", f"{inbox}/{name}")
+        start_job().awaitTermination()
+    if not names:
         start_job().awaitTermination()
 
 
