@@ -3,43 +3,37 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake import rules
 from remitlake.models.payments import train_live_model
-from remitlake.plans import card_load, compaction, gold, silver, warehouse
+from remitlake.plans import card_load, compaction, gold, merge, notices, silver, warehouse
 from remitlake.plans.lake_run import LakeRun
 from remitlake.queries import bronze as bronze_queries
 from remitlake.queries import gold as gold_queries
 from remitlake.queries import queue as queue_queries
 from remitlake.queries import risk as risk_queries
 from remitlake.queries import silver as silver_queries
+from remitlake.reports.business import daily_statement
+from remitlake.reports.stored import REPORTS, Layers
 from remitlake.session import build_session
 from remitlake.sources.audit import new_run_id
-from remitlake.sources.bronze import read_bronze, read_lines
+from remitlake.sources.bronze import read_lines
 from remitlake.sources.catalog import LakeCatalog
+from remitlake.sources.dimensions import read_banks, read_categories
 from remitlake.sources.layout import Lake
-from remitlake.sources.queue import read_queue_stream
-from remitlake.sources.reference import read_banks, read_categories
-from remitlake.sources.silver import SilverTable
+from remitlake.sources.queue import read_queue, read_queue_stream
+from remitlake.sources.silver import SilverTable, presented
+from remitlake.sources.tables import cached
 from remitlake.streaming import event_velocity, ingest, monitors, payments, scoring, silver_upsert
 
 Arguments = argparse.Namespace
+Action = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _LIVE_MODEL = "live_fraud"
-
-_QUEUE_JOBS = {
-    "ingest": ingest.start_ingest,
-    "dedup": payments.start_dedup,
-    "velocity": event_velocity.start_event_velocity,
-    "bank-failures": monitors.start_bank_failures,
-    "app-share": monitors.start_app_share,
-    "rejections": monitors.start_reject_monitor,
-    "scoring": lambda deliveries, banks, lake, interval: scoring.start_scoring(
-        deliveries, banks, lake.model(_LIVE_MODEL), lake, interval
-    ),
-}
+_QUEUE_JOBS = ("ingest", "dedup", "velocity", "bank-failures", "app-share", "rejections", "scoring")
 
 _QUERIES = {
     name: function
@@ -53,12 +47,14 @@ _OPTIONS = {
     "--queue": {"required": True, "help": "the folder in which Parquet files of deliveries appear"},
     "--export": {"required": True, "help": "the CSV file or folder of the card export"},
     "--files": {"required": True, "help": "a folder of new Bronze files"},
-    "--into": {"required": True, "help": "the folder for the compacted copy, which is replaced"},
+    "--into": {"required": True, "help": "the folder for the compacted copy: a new one, or an earlier copy"},
     "--extracts": {"required": True, "help": "a folder with one NAME.parquet per input table"},
     "--banks": {"help": "Parquet path, .csv path or JDBC URL of the banks (default: the member banks)"},
     "--categories": {"help": "Parquet path, .csv path or JDBC URL of the merchant categories"},
     "--interval": {"help": 'keep running, with a batch every such time, e.g. "1 minute" (default: catch up and stop)'},
     "--max-files": {"type": int, "help": "the most files in one micro-batch"},
+    "--window": {"type": int, "default": rules.VELOCITY_RULE.window_s, "help": "the velocity window in seconds"},
+    "--threshold": {"type": int, "default": rules.VELOCITY_RULE.threshold, "help": "the velocity count that flags"},
     "--chunk-size": {"type": int, "default": rules.CARD_CHUNK_SIZE, "help": "lines per chunk"},
     "--name": {"default": "cards", "help": "the name of the load; a rerun replaces the load of that name"},
     "--multiline": {"action": "store_true", "help": "quoted CSV cells may hold line breaks"},
@@ -66,114 +62,184 @@ _OPTIONS = {
     "--month": {"type": int, "required": True},
     "--run-id": {"help": "give the id of an unfinished run to continue it"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
-    "job": {"choices": list(_QUEUE_JOBS)},
+    "job": {"choices": _QUEUE_JOBS},
+    "report": {"choices": list(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
     "query": {"choices": list(_QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "statement": {"help": "SQL over payments_bronze.bronze, payments_silver.silver and payments_gold.metric_NAME"},
 }
 
+_COMMANDS: dict[str, tuple[Action, list[str]]] = {}
 
-def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job on the payment queue."""
-    deliveries, banks = read_queue_stream(spark, args.queue, args.max_files), read_banks(spark, args.banks)
-    _QUEUE_JOBS[args.job](deliveries, banks, args.lake, interval=args.interval).awaitTermination()
 
+def _command(usage: str) -> Callable[[Action], Action]:
+    """Register a command under the first word of `usage`, with the options that follow it."""
+    name, *options = usage.split()
+
+    def register(action: Action) -> Action:
+        _COMMANDS[name] = action, options
+        return action
+
+    return register
 
+
+def _layers(spark: SparkSession, args: Arguments) -> Layers:
+    return Layers(spark, args.lake, read_banks(spark, args.banks), read_categories(spark, args.categories))
+
+
+@_command("run --lake --queue --export --banks --chunk-size --multiline --run-id")
+def _run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the whole lake: ingest, card load, Silver, Gold and catalog."""
+    options = {"chunk_size": args.chunk_size, "multiline_export": args.multiline}
+    run_id = args.run_id or new_run_id()
+    print(f"run id: {run_id}", flush=True)
+    return LakeRun(spark, args.queue, args.export, read_banks(spark, args.banks), args.lake, **options).execute(run_id)
+
+
+@_command("stream job --lake --queue --banks --interval --max-files --window --threshold")
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the payment queue."""
+    rule = rules.VelocityRule(args.window, args.threshold)
+    start = {
+        "ingest": partial(ingest.start_ingest, rule=rule),
+        "dedup": payments.start_dedup,
+        "velocity": partial(event_velocity.start_event_velocity, rule=rule),
+        "bank-failures": monitors.start_bank_failures,
+        "app-share": monitors.start_app_share,
+        "rejections": monitors.start_reject_monitor,
+        "scoring": partial(scoring.start_scoring, model_path=args.lake.model(_LIVE_MODEL)),
+    }[args.job]
+    deliveries = read_queue_stream(spark, args.queue, args.max_files)
+    start(deliveries, read_banks(spark, args.banks), lake=args.lake, interval=args.interval).awaitTermination()
+
+
+@_command("dead-letters --lake --queue")
+def _dead_letters(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the messages that were still unparsable on their last attempt."""
+    return notices.store_dead_letters(read_queue(spark, args.queue), args.lake)
+
+
+@_command("load-cards --lake --export --chunk-size --name --multiline")
 def _load_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a card export into Bronze."""
     return card_load.load_card_export(spark, args.export, args.lake, args.chunk_size, args.name, args.multiline)
 
 
+@_command("compact-bronze --lake --into")
+def _compact_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of Bronze in few large files."""
+    return compaction.compact_bronze(spark, args.lake.bronze, args.into, args.lake.quarantine("compacted_lines"))
+
+
+@_command("silver --lake")
 def _build_silver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild Silver from all of Bronze."""
     return silver.bronze_to_silver(spark, args.lake.bronze, args.lake.silver, args.lake.audit("silver"))
 
 
+@_command("rejects --lake")
+def _rejects(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Quarantine the Bronze records that do not reach Silver, and count them by reason."""
+    with cached(_layers(spark, args).bronze) as records:
+        return silver.quarantine_rejects(records, args.lake.quarantine("rejects")).groupBy("reason").count()
+
+
+@_command("merge --lake --files")
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge new Bronze files into Silver."""
     quarantine = f"{args.lake.quarantine('merged_lines')}/run={new_run_id()}"
-    silver.merge_lines(read_lines(spark, args.files), args.lake.silver, quarantine)
+    merge.merge_lines(read_lines(spark, args.files), args.lake.silver, quarantine)
 
 
+@_command("follow-bronze --lake --interval --max-files")
 def _follow_bronze(spark: SparkSession, args: Arguments) -> None:
     """Merge Bronze files into Silver as they appear."""
     silver_upsert.start_silver_upsert(spark, args.lake, args.max_files, args.interval).awaitTermination()
 
 
+@_command("compact-silver --lake")
+def _compact_silver(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the Silver partitions that merges have left with many small files."""
+    return merge.compact_silver(spark, args.lake.silver).where("files_after <> files_before")
+
+
+@_command("replay-month --lake --year --month")
 def _replay_month(spark: SparkSession, args: Arguments) -> None:
     """Restore one month of Silver from Bronze."""
-    silver.replay_month(read_bronze(spark, args.lake.bronze), args.lake.silver, args.year, args.month)
+    silver.replay_month(_layers(spark, args).bronze, args.lake.silver, args.year, args.month)
+
+
+@_command("strict --lake --banks")
+def _strict(spark: SparkSession, args: Arguments) -> None:
+    """Store Silver without unknown banks, foreign currencies and unreadable times."""
+    layers, lake = _layers(spark, args), args.lake
+    silver.build_strict_silver(presented(layers.silver), layers.banks, lake.table("strict"), lake.quarantine("strict"))
 
 
+@_command("enrich --lake --banks --categories")
+def _enrich(spark: SparkSession, args: Arguments) -> None:
+    """Store Silver with the official names of its banks and merchant categories."""
+    layers = _layers(spark, args)
+    silver.build_enriched_silver(presented(layers.silver), layers.banks, layers.categories, args.lake.table("enriched"))
+
+
+@_command("gold --lake")
 def _build_gold(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the five Gold tables from Silver."""
     return gold.silver_to_gold(spark, args.lake.silver, args.lake.gold, args.lake.audit("gold"))
 
 
+@_command("refresh-gold --lake")
 def _refresh_gold(spark: SparkSession, args: Arguments) -> None:
     """Bring Gold up to date with the merges into Silver."""
     gold.refresh_gold(spark, args.lake.silver, args.lake.gold)
 
 
-def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write a copy of Bronze in few large files."""
-    return compaction.compact_bronze(spark, args.lake.bronze, args.into, args.lake.quarantine("compacted_lines"))
-
-
+@_command("warehouse --lake --banks --categories")
 def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
     """Load Silver into the star schema."""
-    references = read_banks(spark, args.banks), read_categories(spark, args.categories)
-    warehouse.load_star(SilverTable(spark, args.lake.silver).read(), *references, args.lake.warehouse)
+    layers = _layers(spark, args)
+    warehouse.load_star(layers.silver, layers.banks, layers.categories, args.lake.warehouse)
 
 
+@_command("train --lake")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train the model that the scoring stream uses."""
-    train_live_model(SilverTable(spark, args.lake.silver).read(), args.lake.model(_LIVE_MODEL))
+    train_live_model(_layers(spark, args).silver, args.lake.model(_LIVE_MODEL))
 
 
-def _run(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run the whole lake: ingest, card load, Silver, Gold and catalog."""
-    options = {"chunk_size": args.chunk_size, "multiline_export": args.multiline}
-    run_id = args.run_id or new_run_id()
-    print(f"run id: {run_id}", flush=True)
-    return LakeRun(spark, args.queue, args.export, read_banks(spark, args.banks), args.lake, **options).execute(run_id)
+@_command("report report --lake --banks --categories --output")
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a report on the stored layers."""
+    return REPORTS[args.report](_layers(spark, args))
 
 
+@_command("statement --lake --year --month --output")
+def _statement(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give each bank's daily statement for one month, reading only that month of Silver."""
+    return daily_statement(SilverTable(spark, args.lake.silver).read_month(args.year, args.month))
+
+
+@_command("sql statement --lake --output")
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Register the lake's tables and run a SQL statement."""
     LakeCatalog(spark, args.lake).register()
     return spark.sql(args.statement)
 
 
+@_command("query query --extracts --output")
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job or report on a folder of extracts."""
     return _QUERIES[args.query](spark, args.extracts)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], str]] = {
-    "run": (_run, "--lake --queue --export --banks --chunk-size --multiline --run-id"),
-    "stream": (_stream, "job --lake --queue --banks --interval --max-files"),
-    "load-cards": (_load_cards, "--lake --export --chunk-size --name --multiline"),
-    "silver": (_build_silver, "--lake"),
-    "merge": (_merge, "--lake --files"),
-    "follow-bronze": (_follow_bronze, "--lake --interval --max-files"),
-    "replay-month": (_replay_month, "--lake --year --month"),
-    "gold": (_build_gold, "--lake"),
-    "refresh-gold": (_refresh_gold, "--lake"),
-    "compact": (_compact, "--lake --into"),
-    "warehouse": (_load_warehouse, "--lake --banks --categories"),
-    "train": (_train, "--lake"),
-    "sql": (_sql, "statement --lake --output"),
-    "query": (_query, "query --extracts --output"),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="remitlake", description=__doc__)
+    parser.set_defaults(output=None, banks=None, categories=None)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action, output=None)
-        for option in options.split():
+        command.set_defaults(action=action)
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
     return parser
 

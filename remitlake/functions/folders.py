@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FOLDER = r"(?:\A|/)year=(?!0000)(\d{4}/month=\d\d/day=\d\d)/"
+_DAY_FOLDER = r"/year=(?!0000)(\d{4}/month=\d\d/day=\d\d)/"
 _SAFE_FOLDER_VALUE = r"\A[ -~]{0,64}\z"
 
 
@@ -23,7 +23,7 @@ def day_folder(date: Column) -> Column:
 
 def date_in_path(path: Column) -> Column:
     """The date that a file's day folder names; null if there is none or it is no real date."""
-    numbers = F.regexp_extract(path, _DAY_FOLDER, 1)
+    numbers = F.regexp_extract(F.concat(F.lit("/"), path), _DAY_FOLDER, 1)
     iso_date = F.replace(F.replace(numbers, F.lit("/month="), F.lit("-")), F.lit("/day="), F.lit("-"))
     return F.nullif(iso_date, F.lit("")).try_cast("date")
 

@@ -2,7 +2,7 @@
 
 Left to itself `from_json` ignores whatever follows the first value, cannot tell `12` from `"12"`
 in a text field and respells `500.00` as `500.0`. The payment rules depend on all three. So
-before parsing, each bare number and boolean is put in quotes behind a marker, and a closing
+before parsing, each bare number and boolean is put in quotes between two markers, and a closing
 element is appended that the parser reaches only if the text was exactly one value. The marker
 is random, so no input can imitate it.
 
@@ -10,15 +10,15 @@ is random, so no input can imitate it.
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.values import finite, first_match
 
-_MARK = secrets.token_hex(6)
-_TRUE, _FALSE = f"{_MARK}true", f"{_MARK}false"
+_MARK = f"~{secrets.token_hex(6)}"
+_TRUE, _FALSE = f"{_MARK}true{_MARK}", f"{_MARK}false{_MARK}"
 _END = "end_of_text"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -34,13 +34,13 @@ _CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_MEMBER_OR_STRING = rf'("{_CONTENT}"\s*+:\s*+"){_CONTENT}(")|("{_CONTENT}")'
 
 
-def parse_fields(frame: DataFrame, text: str, fields: Iterable[str], into: str) -> DataFrame:
+def parse_fields(frame: DataFrame, text: str, fields: Sequence[str], into: str) -> DataFrame:
     """Add the struct `into` with the named top-level fields of the column `text`.
 
     It is null unless the text is one strict JSON object. Of a repeated name the last counts.
     """
     members = ", ".join(f"`{field}`: string" for field in (*fields, _END))
-    marked = F.regexp_replace(text, _BARE_MEMBER, f'":"{_MARK}$1"')
+    marked = F.regexp_replace(text, _BARE_MEMBER, f'":"{_MARK}$1{_MARK}"') if fields else F.col(text)
     document = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
     parsed = F.from_json(document, f"items array<struct<{members}>>, corrupt string", _STRICT)
 
@@ -54,8 +54,10 @@ def parse_fields(frame: DataFrame, text: str, fields: Iterable[str], into: str)
 
 def as_text(value: Column) -> Column:
     """A string's content, or the JSON text of any other value; numbers keep their spelling."""
-    unmarked = F.regexp_replace(value, f'\\A{_MARK}|"{_MARK}([^"]*+)"', "$1")
-    return F.when(value.contains(_MARK), unmarked).otherwise(value)
+    # A regular expression per field would make the generated code too long for the JVM to compile.
+    for marking in (f'"{_MARK}', f'{_MARK}"', _MARK):
+        value = F.replace(value, F.lit(marking))
+    return value
 
 
 def as_boolean(value: Column) -> Column:
@@ -80,7 +82,7 @@ def as_double(value: Column) -> Column:
 def as_long(value: Column) -> Column:
     """The value if it is a whole JSON number, however it is spelled, else null."""
     number = _number_text(value).try_cast("decimal(38, 18)")
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    return F.when(number % 1 == 0, number.try_cast("bigint"))
 
 
 def member_types(text: Column) -> Column:

@@ -32,6 +32,11 @@ def is_allowed_amount(amount: Column) -> Column:
     return (amount > 0) & (amount <= rules.MAX_AMOUNT)
 
 
+def holds_allowed_amount(text: Column) -> Column:
+    """Whether a text is an allowed amount; null for null. Its form is checked only once."""
+    return text.rlike(_DECIMAL_NUMBER) & is_allowed_amount(text.try_cast("double"))
+
+
 def is_true(flag: Column) -> Column:
     """The flag with null read as false."""
     return F.coalesce(flag, F.lit(False))

@@ -9,7 +9,7 @@ from remitlake import rules
 from remitlake.functions.values import finite
 from remitlake.models.classifier import Features, FraudModel, quality
 from remitlake.operators.cards import card_fraud_score, is_card_fraud, loadable
-from remitlake.operators.running import with_place
+from remitlake.operators.ranking import with_place
 from remitlake.schemas import CARD_COMPONENTS
 from remitlake.session import run_together
 from remitlake.sources.audit import record_run

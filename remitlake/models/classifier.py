@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -35,8 +36,8 @@ class Features:
         typed |= {name: f"CAST({sql} AS STRING)" for name, sql in self.categories.items()}
         selected = ", ".join(f"{sql} AS feature_{name}" for name, sql in typed.items())
         columns = {"inputCols": [f"feature_{name}" for name in typed], "outputCol": "features"}
-        vector = FeatureHasher(numFeatures=_HASHED_FEATURES, **columns) if self.categories else VectorAssembler(**columns)
-        return [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"), vector]
+        vectoriser = partial(FeatureHasher, numFeatures=_HASHED_FEATURES) if self.categories else VectorAssembler
+        return [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"), vectoriser(**columns)]
 
 
 @dataclass(frozen=True)

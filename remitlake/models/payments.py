@@ -55,6 +55,7 @@ def train_and_score(silver: DataFrame, cutoff: date, lake: Lake) -> DataFrame:
     with cached(with_window_counts(dated, _HISTORY_WINDOWS, F.col("event_ts"), "transaction_id")) as payments:
         FraudModel.train(payments.where(is_earlier), HISTORY_FEATURES).save(spark, path)
         later = FraudModel.load(spark, path).score(payments.where(~is_earlier))
-        stored = replace_table(later.select("transaction_id", "is_fraud", "fraud_probability"), lake.table("payment_scores"))
+        scores = later.select("transaction_id", "is_fraud", "fraud_probability")
+        stored = replace_table(scores, lake.table("payment_scores"))
     record_run(quality(stored, "fraud_probability"), lake.audit("payment_fraud_model"))
     return stored

@@ -1,5 +1,7 @@
 """Senders grouped by behaviour, as peer groups for risk review."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,7 +31,8 @@ def sender_segments(silver: DataFrame, segments: int = 5) -> DataFrame:
         )
     )
     axes = [F.log("transactions"), F.log("mean_amount"), F.col("failed_share"), F.col("high_value_share")]
-    scales = senders.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
+    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    scales = senders.agg(*summaries).first()
     if not any(varies for _, _, varies in scales):
         return senders.withColumn("segment", F.lit(0))
 
@@ -44,7 +47,8 @@ def sender_segments(silver: DataFrame, segments: int = 5) -> DataFrame:
 
 def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=30, tol=1e-2).fit(points)
+        k_means = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=30, tol=1e-2)
+        return k_means.fit(points)
 
-    models = run_together(points.sparkSession, *[lambda seed=seed: fit(seed) for seed in _SEEDS])
+    models = run_together(points.sparkSession, *[partial(fit, seed) for seed in _SEEDS])
     return min(models, key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost))

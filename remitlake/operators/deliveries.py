@@ -7,7 +7,7 @@ from remitlake import rules
 from remitlake.functions.measures import row_count
 from remitlake.functions.values import event_time, first_match, is_allowed_amount, is_true
 from remitlake.operators.lookups import with_bank
-from remitlake.operators.records import parse_payments
+from remitlake.operators.records import mark_corrupt, parse_payments
 from remitlake.operators.velocity import fraud_reason, with_velocity
 from remitlake.rules import VELOCITY_RULE, VelocityRule
 from remitlake.schemas import ARRIVAL_ORDER, COLUMN_OF
@@ -34,7 +34,8 @@ def validate(deliveries: DataFrame, banks: DataFrame) -> DataFrame:
 
     outcome = first_match((F.col("is_corrupt"), "error"), (F.col("reason").isNotNull(), "invalid"), otherwise="valid")
     read = {"is_fraud": is_true(F.col("is_fraud")), "event_ts": event_time(F.col("txn_timestamp")), "outcome": outcome}
-    return checked.withColumns(read).select(*deliveries.columns, *_BODY_COLUMNS, "amount_text", "event_ts", "outcome", "reason")
+    added = [*_BODY_COLUMNS, "amount_text", "event_ts", "outcome", "reason"]
+    return checked.withColumns(read).select(*deliveries.columns, *added)
 
 
 def _first_broken_rule() -> Column:
@@ -107,7 +108,7 @@ def batch_counters(routed: DataFrame) -> DataFrame:
 def dead_letters(deliveries: DataFrame, max_receive_count: int = rules.MAX_RECEIVE_COUNT) -> DataFrame:
     """One row per message whose body was still no JSON object on its last allowed attempt."""
     last_attempts = deliveries.where(F.col("receive_count") >= max_receive_count)
-    failures = parse_payments(last_attempts, "body", columns=()).where("is_corrupt")
+    failures = mark_corrupt(last_attempts, "body").where("is_corrupt")
     dead = failures.groupBy("message_id").agg(F.min(F.struct(*ARRIVAL_ORDER, "body")).alias("first"))
     attempts = deliveries.groupBy("message_id").agg(
         row_count().alias("deliveries"), F.min("received_at").alias("first_received_at")

@@ -78,9 +78,9 @@ class Metric:
         grain = self.keys if self.is_additive else (*self.keys, "sender_upi_id")
         return self._finish(_subtotals(self.input_rows(silver), grain))
 
-    def roll_up(self, shared: DataFrame) -> DataFrame:
-        """The same rows from `shared_subtotals`, for an additive metric."""
-        return self._finish(self.input_rows(shared))
+    def roll_up(self, shared: DataFrame, silver: DataFrame) -> DataFrame:
+        """The same rows from `shared_subtotals` where these suffice, and only otherwise from `silver`."""
+        return self._finish(self.input_rows(shared)) if self.is_additive else self.compute(silver)
 
     def _finish(self, subtotals: DataFrame) -> DataFrame:
         values = [_MEASURES[measure][1]().alias(column) for column, measure in self.measures.items()]

@@ -4,6 +4,7 @@ A link is a row with the accounts `source` and `target`. No account's links are
 aggregates reduce before the shuffle, and Spark splits the join partitions of a hub adaptively.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,11 @@ from remitlake.functions.measures import row_count
 from remitlake.sources.tables import replace_table
 from remitlake.sources.workspace import new_folder
 
-# Rounds of score spreading between two cuts of the lineage.
-_ROUNDS_PER_CUT = 5
-
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link once in either direction."""
-    forth, back = F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    return links.select(F.inline(F.array(forth, back)))
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return links.select(F.inline(F.array(F.struct("source", "target"), back)))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -64,27 +62,43 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Personalised PageRank over distinct undirected links, from the `account`s in `seeds`.
+    """Personalised PageRank over the distinct links of a two-sided network, from the `account`s in `seeds`.
+
+    No account may be both a source and a target, and the seeds are sources. Returns each account with
+    its number of `links`, `is_seed` and its `score` after `rounds` rounds. The scores add up to 1, or
+    are all 0 without seeds.
 
-    Returns each account with its number of `links`, `is_seed` and its `score` after `rounds` rounds.
-    The scores add up to 1, or are all 0 without seeds. Only accounts that a score has reached take
-    part in a round.
+    A score is a weighted sum of the chances that a random walk from the seeds is at the account after
+    0, 1, 2 and more steps. The walk changes sides with every step, so a round follows the links in
+    one direction only, and only from the accounts that the walk has reached.
     """
     folder = new_folder(links.sparkSession, "spread")
-    edges = replace_table(both_ways(links), f"{folder}/edges")
-    degrees = edges.groupBy(F.col("source").alias("account")).agg(row_count().alias("links"))
-    marked = degrees.join(seeds.select("account", F.lit(True).alias("is_seed")), "account", "left")
-    accounts = replace_table(marked.fillna({"is_seed": False}), f"{folder}/accounts")
+    accounts = replace_table(_numbered_accounts(links, seeds), f"{folder}/accounts")
+    numbers = accounts.select("account", "number")
+    numbered = links.join(numbers.toDF("source", "one"), "source").join(numbers.toDF("target", "other"), "target")
+    edges = replace_table(numbered.select("one", "other"), f"{folder}/edges")
 
     sources = accounts.where("is_seed")
-    base = sources.select("account", F.lit(1 / max(1, sources.count())).alias("score"))
-    restart = base.withColumn("score", F.col("score") * (1 - damping))
-    scores = base
-    for number in range(1, rounds + 1):
-        share = (damping * F.col("score") / F.col("links")).alias("score")
-        sent = scores.join(accounts, "account").select(F.col("account").alias("source"), share)
-        received = edges.join(sent, "source").select(F.col("target").alias("account"), "score")
-        scores = received.union(restart).groupBy("account").agg(F.sum("score").alias("score"))
-        if number % _ROUNDS_PER_CUT == 0:
-            scores = replace_table(scores, f"{folder}/scores-{number}")
-    return accounts.join(scores, "account", "left").fillna({"score": 0.0})
+    steps = [sources.select("number", F.lit(1 / max(1, sources.count())).alias("chance"))]
+    for step in range(rounds):
+        directed = edges.toDF("next", "number") if step % 2 else edges.toDF("number", "next")
+        steps.append(replace_table(_walked_on(steps[-1], directed, accounts), f"{folder}/step-{step + 1}"))
+
+    weights = [(1 - damping) * damping**step for step in range(rounds)] + [damping**rounds]
+    weighted = (chances.withColumn("chance", F.col("chance") * weight) for chances, weight in zip(steps, weights))
+    scores = reduce(DataFrame.union, weighted).groupBy("number").agg(F.sum("chance").alias("score"))
+    return accounts.join(scores, "number", "left").fillna({"score": 0.0}).drop("number")
+
+
+def _numbered_accounts(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each account with a `number`, which is cheaper to join on than its name, but fixed only once stored."""
+    ends = links.select(F.explode(F.array("source", "target")).alias("account"))
+    degrees = ends.groupBy("account").agg(row_count().alias("links"))
+    marked = degrees.join(seeds.select("account", F.lit(True).alias("is_seed")), "account", "left")
+    return marked.fillna({"is_seed": False}).withColumn("number", F.monotonically_increasing_id())
+
+
+def _walked_on(chances: DataFrame, edges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The chances after one more step along `edges`, which lead from `number` to `next`."""
+    shares = chances.join(accounts, "number").select("number", (F.col("chance") / F.col("links")).alias("share"))
+    return edges.join(shares, "number").groupBy(F.col("next").alias("number")).agg(F.sum("share").alias("chance"))

@@ -1,6 +1,6 @@
-"""Joins with the reference tables of banks and merchant categories.
+"""Joins with the dimension tables of banks and merchant categories.
 
-They carry no broadcast hint: Spark broadcasts a reference table after checking its size against
+They carry no broadcast hint: Spark broadcasts a dimension table after checking its size against
 `spark.sql.autoBroadcastJoinThreshold`, and beyond that shuffles, with hot codes split adaptively.
 Codes are unique in both tables and match as stored.
 """
@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 def with_bank(payments: DataFrame, banks: DataFrame) -> DataFrame:
     """Add `bank_name`, `upi_handle` and `bank_known` for each payment's `sender_bank_code`."""
-    reference = banks.select("bank_code", "bank_name", "upi_handle")
-    joined = payments.join(reference, F.col("sender_bank_code") == F.col("bank_code"), "left")
+    dimension = banks.select("bank_code", "bank_name", "upi_handle")
+    joined = payments.join(dimension, F.col("sender_bank_code") == F.col("bank_code"), "left")
     return joined.withColumn("bank_known", F.col("bank_code").isNotNull()).drop("bank_code")
 
 
 def with_category(payments: DataFrame, categories: DataFrame) -> DataFrame:
     """Add `category_name`, `category_tier` and `category_known` for each `merchant_category_code`."""
-    reference = categories.select("mcc_code", "category_name", F.col("merchant_tier").alias("category_tier"))
-    joined = payments.join(reference, F.col("merchant_category_code") == F.col("mcc_code"), "left")
+    dimension = categories.select("mcc_code", "category_name", F.col("merchant_tier").alias("category_tier"))
+    joined = payments.join(dimension, F.col("merchant_category_code") == F.col("mcc_code"), "left")
     return joined.withColumn("category_known", F.col("mcc_code").isNotNull()).drop("mcc_code")
 
 
 def enrich(payments: DataFrame, banks: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add the reference names of both bank and category. No payment is lost or repeated."""
+    """Add the official names of both bank and category. No payment is lost or repeated."""
     return with_category(with_bank(payments, banks), categories)

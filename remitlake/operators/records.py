@@ -31,6 +31,11 @@ def parse_payments(frame: DataFrame, text: str, columns: Sequence[str] = tuple(P
     return parsed.withColumns({"is_corrupt": record.isNull(), **added}).drop("record")
 
 
+def mark_corrupt(frame: DataFrame, text: str) -> DataFrame:
+    """Add only `is_corrupt`, which takes much less work than reading the fields."""
+    return parse_payments(frame, text, columns=())
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the payment columns and `is_corrupt` to the lines of Bronze files."""
     return parse_payments(lines, "line")

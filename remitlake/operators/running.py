@@ -30,15 +30,3 @@ def running_totals(frame: DataFrame, order: Sequence[Column | str], values: Sequ
     within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within) for name in values}
     return ranges.join(F.broadcast(carried), "range").withColumns(totals).drop("range")
-
-
-def with_place(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add `place`, which numbers the rows from 1 in `order`, and `places`, their number."""
-    counted = running_totals(frame.withColumn("one", F.lit(1)), order, ["one"])
-    return counted.drop("one").withColumnsRenamed({"running_one": "place", "overall_one": "places"})
-
-
-def top_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first `count` rows in `order`, after a column `place` that numbers them from 1."""
-    first = frame.orderBy(*order).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

@@ -3,45 +3,17 @@
 The copy is chosen before it is checked, so an early invalid copy keeps its payment out of Silver.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake import rules
-from remitlake.functions.measures import row_count, total_of
-from remitlake.functions.values import amount_value, event_time, first_match, is_allowed_amount, is_true
+from remitlake.functions.measures import fraud_count, row_count
+from remitlake.functions.values import amount_value, first_match, holds_allowed_amount, is_true
+from remitlake.operators import copies
+from remitlake.operators.copies import with_event_time
 from remitlake.operators.lookups import with_bank
 from remitlake.schemas import BRONZE, SILVER, STORED_SILVER
 
-# Of the copies of a payment, the smallest in this order survives; nulls come last in each column.
-_PRECEDENCE = ("event_ts", *BRONZE.names[1:])
-
-
-def with_event_time(records: DataFrame) -> DataFrame:
-    """Add `event_ts`, the instant in `txn_timestamp`; null if that is unreadable."""
-    return records.withColumn("event_ts", event_time(F.col("txn_timestamp")))
-
-
-def ranked_record(*tie_breaks: str) -> Column:
-    """A record with `event_ts` as a struct that sorts by precedence, then by `tie_breaks`."""
-    fields = [f"{name} IS NULL AS no_{name}, {name}" for name in _PRECEDENCE]
-    return F.expr(f"struct({', '.join([*fields, *tie_breaks])})")
-
-
-def unpacked(ranked: str) -> list[str]:
-    """The columns of the record in the `ranked_record` column of that name, after its id."""
-    return ["transaction_id", *(f"{ranked}.{name}" for name in _PRECEDENCE)]
-
-
-def survivors(bronze: DataFrame) -> DataFrame:
-    """The surviving record of each `transaction_id`, with `event_ts` and its number of `copies`.
-
-    Records without an id form one group. Each task reduces its own copies before the shuffle, so
-    an id that holds a third of Bronze costs no more than any other.
-    """
-    grouped = with_event_time(bronze).groupBy("transaction_id")
-    best = grouped.agg(F.min(ranked_record()).alias("best"), row_count().alias("copies"))
-    return best.select(*unpacked("best"), "copies")
-
 
 def rejection_reason() -> Column:
     """The first check that a Bronze record fails on its own; null if it passes them all."""
@@ -59,9 +31,8 @@ def rejection_reason() -> Column:
 
 def passes_checks() -> Column:
     """Whether a Bronze record is fit for Silver."""
-    amount = amount_value(F.col("amount"))
     complete = F.expr("transaction_id IS NOT NULL AND sender_bank_code IS NOT NULL AND txn_timestamp IS NOT NULL")
-    return complete & is_true(is_allowed_amount(amount))
+    return complete & is_true(holds_allowed_amount(F.col("amount")))
 
 
 def amount_bucket(amount: Column) -> Column:
@@ -100,45 +71,55 @@ def admit(records: DataFrame, origin: str = "existing") -> DataFrame:
     return typed.withColumns(derived).select(STORED_SILVER.names)
 
 
+def blockers(records: DataFrame) -> DataFrame:
+    """The records that fail the checks, and so keep any later copy of their id out of Silver."""
+    return with_event_time(records.where(F.col("transaction_id").isNotNull() & ~passes_checks()).select(BRONZE.names))
+
+
 def as_records(stored: DataFrame) -> DataFrame:
     """The Bronze records, with `event_ts`, that stored Silver rows were made from."""
     return stored.withColumn("amount", F.col("amount_text")).select(*BRONZE.names, "event_ts")
 
 
+def stored_rows(bronze: DataFrame) -> DataFrame:
+    """Silver as it is stored, from Bronze records that are Parquet or cached."""
+    return admit(copies.survivors(bronze))
+
+
 def silver_rows(bronze: DataFrame) -> DataFrame:
-    """Silver as it follows from Bronze records."""
-    return admit(survivors(bronze)).select(SILVER.names)
-
-
-def run_figures(kept: DataFrame) -> DataFrame:
-    """One row that accounts for every Bronze record behind a frame of `survivors`."""
-    has_id, admitted, copies = F.col("transaction_id").isNotNull(), F.col("admitted"), F.col("copies")
-    return kept.withColumn("admitted", passes_checks()).agg(
-        total_of(copies).alias("records_read"),
-        total_of(F.when(~has_id, copies)).alias("missing_id"),
-        total_of(F.when(has_id, copies - 1)).alias("duplicates_removed"),
-        F.count_if(has_id & ~admitted).alias("rejected"),
-        F.count_if(admitted).alias("silver_rows"),
-        F.count_if(admitted & F.col("is_fraud")).alias("fraud_rows"),
-        F.count_if(admitted & F.col("event_ts").isNull()).alias("undated_rows"),
+    """The same rows without the columns that only merges need."""
+    return stored_rows(bronze).select(SILVER.names)
+
+
+def run_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row that accounts for every Bronze record, given the Silver rows that came of them."""
+    read = bronze.agg(
+        F.struct(
+            row_count().alias("records"),
+            F.count("transaction_id").alias("with_id"),
+            F.count_distinct("transaction_id").alias("ids"),
+        )
+    )
+    kept = silver.agg(
+        row_count().alias("silver_rows"),
+        fraud_count().alias("fraud_rows"),
+        F.count_if(F.isnull("partition_year")).alias("undated_rows"),
+    )
+    return kept.withColumn("read", read.scalar()).selectExpr(
+        "read.records AS records_read",
+        "read.records - read.with_id AS missing_id",
+        "read.with_id - read.ids AS duplicates_removed",
+        "read.ids - silver_rows AS rejected",
+        *kept.columns,
     )
 
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
-    """Every Bronze record that does not reach Silver, whole, with the `reason`.
-
-    Copies first compete within the partition that they were read in. Only the winners meet, so no
-    task ever holds all copies of a hot id, not even if they are exactly equal.
-    """
-    order = [F.asc_nulls_last(name) for name in _PRECEDENCE]
-    place = F.row_number().over(Window.partitionBy("transaction_id", "heat").orderBy(*order))
-    heats = with_event_time(bronze).withColumn("heat", F.spark_partition_id()).withColumn("place", place)
-    finalists_meet = F.when(F.col("place") > 1, F.col("heat"))
-    final = heats.withColumn("heat", finalists_meet).withColumn("place", place)
-
-    lost = F.col("heat").isNotNull() | (F.col("place") > 1)
-    reason = F.when(lost & F.col("transaction_id").isNotNull(), "duplicate").otherwise(rejection_reason())
-    return final.select(*BRONZE.names, reason.alias("reason")).where(F.col("reason").isNotNull())
+    """Every Bronze record that does not reach Silver, whole, with the `reason`."""
+    is_duplicate = F.col("is_defeated") & F.col("transaction_id").isNotNull()
+    rejected = copies.with_defeat(bronze).where(is_duplicate | ~passes_checks())
+    reason = F.when(is_duplicate, "duplicate").otherwise(rejection_reason())
+    return rejected.select(*BRONZE.names, reason.alias("reason"))
 
 
 def with_strict_reason(silver: DataFrame, banks: DataFrame) -> DataFrame:
@@ -164,13 +145,13 @@ def merge_changes(arrived: DataFrame, stored: DataFrame, blocked: DataFrame) ->
         .unionByName(blocked.withColumn("source", F.lit(is_blocked)))
         .unionByName(with_event_time(arrived).withColumn("source", F.lit(is_new)))
     )
-    ranked = ranked_record("source")
-    contests = contenders.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
-        F.min(ranked).alias("added"), F.min(F.when(F.col("source") == in_silver, ranked)).alias("removed")
+    ranked = contenders.select("transaction_id", "source", copies.ranked_record("source").alias("record"))
+    contests = ranked.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.min("record").alias("added"), F.min(F.when(F.col("source") == in_silver, F.col("record"))).alias("removed")
     )
     won = contests.where(F.col("added.source") == is_new)
     changes = won.unpivot("transaction_id", ["added", "removed"], "change", "record")
-    return changes.where(F.col("record").isNotNull()).select(*unpacked("record"), "change")
+    return changes.where(F.col("record").isNotNull()).select(*copies.unpacked("record"), "change")
 
 
 def month_rows(bronze: DataFrame, year: int, month: int) -> DataFrame:
@@ -183,4 +164,4 @@ def month_rows(bronze: DataFrame, year: int, month: int) -> DataFrame:
     candidates = with_event_time(bronze).where(F.col("event_ts") < F.add_months(start, 1))
     details = [name for name in BRONZE.names if name not in ("transaction_id", "txn_timestamp")]
     slim = candidates.withColumns({name: F.when(F.col("event_ts") >= start, F.col(name)) for name in details})
-    return admit(survivors(slim))
+    return admit(copies.earliest_copies(slim))

@@ -17,7 +17,8 @@ from remitlake import rules
 from remitlake.functions.values import MICROS_PER_SECOND, first_match, is_true
 from remitlake.operators.running import running_totals
 from remitlake.rules import VELOCITY_RULE, VelocityRule
-from remitlake.sources.workspace import checkpointed, input_bytes
+from remitlake.sources.tables import scratch_table
+from remitlake.sources.workspace import input_bytes
 
 # The most payments of one sender and slice that are left to a single task.
 MAX_SLICE_ROWS = 2_000_000
@@ -25,8 +26,8 @@ MAX_SLICE_ROWS = 2_000_000
 # A slice is this many windows long, so about one payment in this many is needed by two slices.
 _WINDOWS_PER_SLICE = 4
 
-# Even well compressed, a payment takes this much room, so a small input needs no check.
-_MIN_BYTES_PER_ROW = 8
+# About the size of a payment. An input that is no larger than one full slice needs no check.
+_BYTES_PER_ROW = 256
 
 
 def with_window_counts(
@@ -50,8 +51,8 @@ def with_window_counts(
     )
 
     crowded = False
-    if input_bytes(payments) > max_slice_rows * _MIN_BYTES_PER_ROW:
-        events = checkpointed(events)
+    if input_bytes(payments) > max_slice_rows * _BYTES_PER_ROW:
+        events = scratch_table(events, "velocity")
         slices = events.where("micros IS NOT NULL").groupBy("sender", _slice_of(F.col("micros"), slice_span))
         crowded = not slices.count().where(F.col("count") > max_slice_rows).isEmpty()
 
@@ -75,10 +76,11 @@ def _count_in_slices(events: DataFrame, spans: Mapping[str, int], slice_span: in
 
     timeline = Window.partitionBy("sender", "slice")
     placed_in_order = slim.withColumn("place", F.row_number().over(timeline.orderBy("micros", "tie")))
-    counts = {
-        name: F.col("place") - F.count("*").over(timeline.orderBy("micros").rangeBetween(Window.unboundedPreceding, -span))
-        for name, span in spans.items()
-    }
+
+    def expired(span: int) -> Column:
+        return F.count("*").over(timeline.orderBy("micros").rangeBetween(Window.unboundedPreceding, -span))
+
+    counts = {name: F.col("place") - expired(span) for name, span in spans.items()}
     return placed_in_order.withColumns(counts).where(F.col("is_visit") == 0)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.folders import date_in_path
 from remitlake.functions.measures import row_count
-from remitlake.operators.records import parse_payments
+from remitlake.operators.records import mark_corrupt
 from remitlake.sources import tables
 from remitlake.sources.bronze import quarantine_corrupt_lines, read_lines, write_lines
 from remitlake.sources.files import Files
@@ -15,9 +15,15 @@ TARGET_FILE_BYTES = 256 * 1024**2
 
 
 def compact_bronze(spark: SparkSession, bronze_path: str, copy_path: str, quarantine_path: str) -> DataFrame:
-    """Compact the files below `bronze_path`, which stay as they are; see `compact_lines`."""
-    if Files(spark).overlap(bronze_path, copy_path):
+    """Compact the files below `bronze_path`, which stay as they are; see `compact_lines`.
+
+    `copy_path` must be empty or hold an earlier compacted copy, so that a wrong path costs no data.
+    """
+    storage = Files(spark)
+    if storage.overlap(bronze_path, copy_path):
         raise ValueError(f"the compacted copy {copy_path} must lie apart from its source {bronze_path}")
+    if storage.find(copy_path, "[!_]*") and not storage.exists(_counts_path(copy_path)):
+        raise ValueError(f"{copy_path} holds files that are no finished compacted copy; choose another folder")
     lines = read_lines(spark, bronze_path)
     # Empty files have no lines, so the paths come from the listing that Spark made for the read.
     files = spark.createDataFrame([(path,) for path in lines.inputFiles()], "object_path string")
@@ -33,12 +39,12 @@ def compact_lines(
     the same number of lines, with the same checksum, as its source. Returns counts per folder.
     """
     spark = lines.sparkSession
-    with tables.cached(parse_payments(lines.drop("written_at"), "line", columns=())) as checked:
+    with tables.cached(mark_corrupt(lines.drop("written_at"), "line")) as checked:
         quarantine_corrupt_lines(checked, quarantine_path)
         sound = checked.where(~F.col("is_corrupt"))
         write_lines(_grouped_into_files(sound, target_bytes), copy_path)
         report = _compare(files, checked, read_lines(spark, copy_path))
-        counts = tables.replace_table(report, f"{copy_path}/_upkeep/counts")
+        counts = tables.replace_table(report, _counts_path(copy_path))
 
     mismatch = counts.where(~F.col("is_intact")).first()
     if mismatch:
@@ -46,6 +52,10 @@ def compact_lines(
     return counts.drop("is_intact")
 
 
+def _counts_path(copy_path: str) -> str:
+    return f"{copy_path}/_upkeep/counts"
+
+
 def _grouped_into_files(lines: DataFrame, target_bytes: int) -> DataFrame:
     """Bring together the lines of each future file: whole source files, up to about the target."""
     sizes = lines.groupBy(F.col("folder_date").alias("sized_date")).agg(F.sum(F.octet_length("line")).alias("bytes"))
@@ -62,7 +72,9 @@ def _compare(files: DataFrame, source: DataFrame, copy: DataFrame) -> DataFrame:
         source.where(sound).groupBy("folder_date").agg(row_count().alias("expected"), checksum.alias("expected_sum")),
         source.where(~sound).groupBy("folder_date").agg(row_count().alias("corrupt_lines")),
         copy.groupBy("folder_date").agg(
-            row_count().alias("records"), checksum.alias("found_sum"), F.count_distinct("object_path").alias("output_files")
+            row_count().alias("records"),
+            checksum.alias("found_sum"),
+            F.count_distinct("object_path").alias("output_files"),
         ),
     ]
     stacked = sides[0]

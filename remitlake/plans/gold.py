@@ -12,10 +12,10 @@ from remitlake.functions.measures import row_count, total_of
 from remitlake.operators.gold import METRICS, MONTH, Metric, shared_subtotals
 from remitlake.operators.silver import admit
 from remitlake.session import run_together
+from remitlake.sources import tables
 from remitlake.sources.audit import record_run
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.silver import MergeLog, SilverTable, in_partitions, partitions_of
-from remitlake.sources.tables import cached
 from remitlake.sources.workspace import checkpointed
 
 
@@ -31,15 +31,21 @@ def publish_metrics(silver: DataFrame, gold_path: str, metrics: Sequence[Metric]
 
     Silver is scanned twice: once for all additive tables, and once for the distinct senders.
     """
-    gold = GoldTables(silver.sparkSession, gold_path)
-    with cached(shared_subtotals(silver)) as shared:
+    spark = silver.sparkSession
+    gold = GoldTables(spark, gold_path)
+
+    def publish_additive() -> int:
+        shared = tables.replace_table(shared_subtotals(silver), gold.subtotals_path)
 
         def publish(metric: Metric) -> None:
-            gold.replace(metric, metric.roll_up(shared) if metric.is_additive else metric.compute(silver))
+            gold.replace(metric, metric.roll_up(shared, silver))
 
-        count_rows = shared.agg(total_of("rows")).first
-        (silver_rows,), *_ = run_together(gold.spark, count_rows, *[partial(publish, metric) for metric in metrics])
-    return silver_rows
+        roll_ups = [partial(publish, metric) for metric in metrics if metric.is_additive]
+        (silver_rows,), *_ = run_together(spark, shared.agg(total_of("rows")).first, *roll_ups)
+        return silver_rows
+
+    others = [partial(publish_metric, silver, metric, gold_path) for metric in metrics if not metric.is_additive]
+    return run_together(spark, publish_additive, *others)[0]
 
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, audit_path: str) -> DataFrame:
@@ -63,30 +69,42 @@ def _table_totals(metric: Metric, table: DataFrame) -> DataFrame:
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Bring Gold up to date with the merges into Silver that it has not seen yet.
 
-    Groups that a merge touched are computed anew, from only the months that they lie in, and vanish
-    if no row is left. All other rows stay as they are. The merges are noted last, so a refresh that
-    was stopped is simply repeated; a table that it left half written is rebuilt.
+    Only the months of Silver that a merge touched are read. The groups that it touched are computed
+    anew, and vanish if no row is left; all other rows stay as they are. The merges are noted last,
+    so a refresh that was stopped is simply repeated; a table that it left half written is rebuilt.
     """
     log, gold = MergeLog(spark, silver_path), GoldTables(spark, gold_path)
     merges = log.merges("applied") - gold.merges_seen()
     silver, changed = SilverTable(spark, silver_path).read(), admit(log.changes(merges))
     months = partitions_of(changed, MONTH)
+    shared = _refreshed_subtotals(gold, silver, months)
 
     def refresh(metric: Metric) -> None:
-        if not gold.is_complete(metric):
-            gold.replace(metric, metric.compute(silver))
+        if not tables.is_complete(spark, gold.folder(metric)):
+            gold.replace(metric, metric.roll_up(shared, silver))
         elif months:
-            gold.replace(metric, checkpointed(_upserted(metric, gold.read(metric), silver, changed, months)))
+            fresh = metric.roll_up(shared, silver.where(in_partitions(months, MONTH)))
+            gold.replace(metric, checkpointed(_upserted(metric, gold.read(metric), fresh, changed)))
 
     run_together(spark, *[partial(refresh, metric) for metric in METRICS])
     gold.note_merges(merges)
 
 
-def _upserted(metric: Metric, stored: DataFrame, silver: DataFrame, changed: DataFrame, months: list[Row]) -> DataFrame:
-    month_keys = [key for key in MONTH if key in metric.keys]
-    in_scope = silver.where(in_partitions(months, month_keys)) if month_keys else silver
+def _refreshed_subtotals(gold: GoldTables, silver: DataFrame, months: list[Row]) -> DataFrame:
+    """The stored subtotals, after those of `months` have been computed anew."""
+    if not tables.is_complete(gold.spark, gold.subtotals_path):
+        return tables.replace_table(shared_subtotals(silver), gold.subtotals_path)
+    is_touched = in_partitions(months, MONTH)
+    fresh = shared_subtotals(silver.where(is_touched))
+    stored = tables.read_table(gold.spark, gold.subtotals_path, fresh.schema)
+    if not months:
+        return stored
+    return tables.replace_table(checkpointed(stored.where(~is_touched).unionByName(fresh)), gold.subtotals_path)
+
 
-    touched = metric.input_rows(changed).select(*[F.col(key).alias(f"touched_{key}") for key in metric.keys]).distinct()
+def _upserted(metric: Metric, stored: DataFrame, fresh: DataFrame, changed: DataFrame) -> DataFrame:
+    """The `stored` table, with the groups that `changed` payments lie in taken from `fresh`."""
+    keys = [F.col(key).alias(f"touched_{key}") for key in metric.keys]
+    touched = metric.input_rows(changed).select(keys).distinct()
     is_touched = reduce(and_, [F.col(key).eqNullSafe(F.col(f"touched_{key}")) for key in metric.keys])
-    fresh = metric.compute(in_scope).join(touched, is_touched, "left_semi")
-    return stored.join(touched, is_touched, "left_anti").unionByName(fresh)
+    return stored.join(touched, is_touched, "left_anti").unionByName(fresh.join(touched, is_touched, "left_semi"))

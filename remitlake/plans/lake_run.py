@@ -74,7 +74,9 @@ class LakeRun:
         return counters.agg(total_of(F.col("processed") + F.col("errors")), total_of("valid")).first()
 
     def _load_cards(self) -> tuple[int, int]:
-        load = load_card_export(self.spark, self.export_path, self.lake, self.chunk_size, multiline=self.multiline_export)
+        load = load_card_export(
+            self.spark, self.export_path, self.lake, self.chunk_size, multiline=self.multiline_export
+        )
         return load.select("lines_read", "records").first()
 
     def _build_silver(self) -> tuple[int, int]:

@@ -1,4 +1,4 @@
-"""Jobs that write Silver: the full build, the merge of new records and the repair of a month."""
+"""Jobs that write Silver: the full build, the repair of a month, and its strict and enriched forms."""
 
 from functools import partial
 
@@ -7,93 +7,31 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import silver as cleaning
 from remitlake.operators.lookups import enrich
-from remitlake.operators.records import parse_lines, sound_records
-from remitlake.schemas import SILVER_PARTITIONS, STORED_SILVER
+from remitlake.schemas import SILVER_PARTITIONS
 from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.audit import record_run
-from remitlake.sources.bronze import quarantine_corrupt_lines, read_bronze
-from remitlake.sources.files import Files
-from remitlake.sources.silver import BLOCKED, MergeLog, SilverTable, in_partitions, partitions_of, placed
+from remitlake.sources.bronze import read_bronze
+from remitlake.sources.silver import MergeLog, SilverTable, placed
 
 
 def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, audit_path: str) -> DataFrame:
-    """Build Silver from the JSON files of Bronze; returns the run's row in the audit table."""
-    return build_silver(read_bronze(spark, bronze_path), silver_path, audit_path)
+    """Build Silver from the JSON files of Bronze, which are parsed once; returns the run's audit row."""
+    with tables.cached(read_bronze(spark, bronze_path)) as records:
+        return build_silver(records, silver_path, audit_path)
 
 
 def build_silver(bronze: DataFrame, silver_path: str, audit_path: str) -> DataFrame:
-    """Replace Silver by what follows from Bronze records; returns the run's row in the audit table.
+    """Replace Silver, and account for every Bronze record against what was stored; returns that audit row."""
+    return record_run(cleaning.run_figures(bronze, write_silver(bronze, silver_path).read()), audit_path)
 
-    Bronze is read and deduplicated once, for the table and the figures alike.
-    """
-    spark = bronze.sparkSession
-    with tables.cached(cleaning.survivors(bronze)) as kept:
-        SilverTable(spark, silver_path).replace(cleaning.admit(kept))
-        blocked = kept.where(F.col("transaction_id").isNotNull() & ~cleaning.passes_checks()).select(BLOCKED.names)
-        tables.overwrite(blocked, MergeLog(spark, silver_path).blocked_path)
-        return record_run(cleaning.run_figures(kept), audit_path)
 
-
-def merge_lines(lines: DataFrame, silver_path: str, quarantine_path: str) -> None:
-    """Merge the lines of new Bronze files into Silver, and set the corrupt ones aside."""
-    sound_or_quoted = F.when(F.col("is_corrupt"), F.col("line"))
-    with tables.cached(parse_lines(lines).withColumn("line", sound_or_quoted)) as parsed:
-        quarantine_corrupt_lines(parsed, quarantine_path)
-        merge_records(sound_records(parsed), silver_path)
-
-
-def merge_records(arrived: DataFrame, silver_path: str) -> None:
-    """Merge new Bronze records into Silver, with the same outcome as a full build over all records.
-
-    Only partitions that lose a row are rewritten; others at most get a new file. All that a merge
-    will write is staged before the table is touched, and an interrupted merge is completed by the
-    next one, so a stop at any point loses and doubles nothing. Merging records again is harmless.
-    """
-    spark = arrived.sparkSession
-    Files(spark).make_folder(silver_path)
-    table, log = SilverTable(spark, silver_path), MergeLog(spark, silver_path)
-    for interrupted in log.merges("staged") - log.merges("applied"):
-        _apply(table, log, interrupted, resuming=True)
-
-    merge = log.new_merge()
-    _stage(table, log, merge, arrived)
-    _apply(table, log, merge, resuming=False)
-
-
-def _stage(table: SilverTable, log: MergeLog, merge: str, arrived: DataFrame) -> None:
-    ids = arrived.select("transaction_id").distinct()
-
-    def with_these_ids(frame: DataFrame) -> DataFrame:
-        return frame.join(ids, "transaction_id", "left_semi")
-
-    # The whole table is searched by id alone; all columns are read only where an id was found.
-    stored = table.read()
-    holders = with_these_ids(stored.where(in_partitions(partitions_of(with_these_ids(stored)))))
-    # A blocker that has since been beaten can stay: it would only lose again.
-    added_earlier = log.changes(log.merges("applied")).where(~cleaning.passes_checks()).drop("change")
-    blocked = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED).unionByName(added_earlier)
-    tables.overwrite(cleaning.merge_changes(arrived, holders, with_these_ids(blocked)), log.changes_path(merge))
-
-    removed = _changed_rows(log, merge, "removed")
-    losing = stored.where(in_partitions(partitions_of(removed)))
-    tables.overwrite(losing.join(removed.select("transaction_id"), "transaction_id", "left_anti"), log.remainder_path)
-    log.mark(merge, "staged")
-
-
-def _apply(table: SilverTable, log: MergeLog, merge: str, resuming: bool) -> None:
-    losing = partitions_of(_changed_rows(log, merge, "removed"))
-    if losing:
-        table.replace_partitions(tables.read_table(table.spark, log.remainder_path, STORED_SILVER), losing)
-    added = _changed_rows(log, merge, "added")
-    if resuming:
-        added = added.join(table.read().select("transaction_id"), "transaction_id", "left_anti")
-    table.append(added)
-    log.mark(merge, "applied")
-
-
-def _changed_rows(log: MergeLog, merge: str, change: str) -> DataFrame:
-    return placed(cleaning.admit(log.changes([merge]).where(F.col("change") == change), origin="merged"))
+def write_silver(bronze: DataFrame, silver_path: str) -> SilverTable:
+    """Replace Silver by what follows from Bronze records, ready for later merges."""
+    table = SilverTable(bronze.sparkSession, silver_path)
+    table.replace(cleaning.stored_rows(bronze))
+    tables.overwrite(cleaning.blockers(bronze), MergeLog(table.spark, silver_path).blocked_path)
+    return table
 
 
 def replay_month(bronze: DataFrame, silver_path: str, year: int, month: int) -> None:
@@ -120,5 +58,5 @@ def build_strict_silver(silver: DataFrame, banks: DataFrame, strict_path: str, q
 
 
 def build_enriched_silver(silver: DataFrame, banks: DataFrame, categories: DataFrame, path: str) -> DataFrame:
-    """Store Silver with the reference names of its banks and categories; returns the stored table."""
+    """Store Silver with the official names of its banks and categories; returns the stored table."""
     return tables.replace_table(placed(enrich(silver, banks, categories)), path, SILVER_PARTITIONS)

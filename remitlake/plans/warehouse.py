@@ -51,7 +51,7 @@ class Star:
 def load_star(silver: DataFrame, banks: DataFrame, categories: DataFrame, path: str) -> Star:
     """Replace the fact table and its bank, merchant and date dimensions.
 
-    Every fact finds a member in each dimension: a code that its reference table lacks becomes an
+    Every fact finds a member in each dimension: a code that its dimension table lacks becomes an
     inferred member without names, to be filled in by a later load.
     """
     codes = ("sender_bank_code", "merchant_category_code", "transaction_date")
@@ -83,10 +83,10 @@ def _date_key(date: Column) -> Column:
     return F.coalesce(F.date_format(date, "yyyyMMdd").cast("int"), F.lit(UNKNOWN_KEY))
 
 
-def _dimension(name: str, reference: DataFrame, code: str, codes_in_use: DataFrame) -> DataFrame:
-    inferred = codes_in_use.toDF(code).distinct().join(reference, code, "left_anti")
+def _dimension(name: str, listed: DataFrame, code: str, codes_in_use: DataFrame) -> DataFrame:
+    inferred = codes_in_use.toDF(code).distinct().join(listed, code, "left_anti")
     flag = f"{name}_is_inferred"
-    members = reference.withColumn(flag, F.lit(False)).unionByName(
+    members = listed.withColumn(flag, F.lit(False)).unionByName(
         inferred.withColumn(flag, F.lit(True)), allowMissingColumns=True
     )
     return members.select(_code_key(F.col(code)).alias(f"{name}_key"), "*")

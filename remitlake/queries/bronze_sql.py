@@ -95,7 +95,8 @@ WITH {VALUED_BRONZE}
 SELECT sender_bank_code, count(*) AS records, count(DISTINCT transaction_id) AS transactions,
     count(DISTINCT sender_upi_id) AS senders, min(folder_date) AS first_folder, max(folder_date) AS last_folder,
     {money("value")} AS total_amount_inr
-FROM valued WHERE sender_bank_code IS NOT NULL AND sender_bank_code NOT IN (SELECT bank_code FROM dim_bank) GROUP BY 1"""
+FROM valued WHERE sender_bank_code IS NOT NULL AND sender_bank_code NOT IN (SELECT bank_code FROM dim_bank)
+GROUP BY 1"""
 
 PLATFORM_TOTALS = f"""
 WITH {VALUED_BRONZE}
@@ -108,7 +109,8 @@ FROM bronze_payments GROUP BY 1"""
 
 TOP_CATEGORIES_BY_GMV = f"""
 WITH {VALUED_BRONZE},
-totals AS (SELECT merchant_category_name, count(*) AS total_records, {money("value")} AS total_gmv FROM valued GROUP BY 1)
+totals AS (SELECT merchant_category_name, count(*) AS total_records, {money("value")} AS total_gmv
+    FROM valued GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY total_gmv DESC NULLS LAST, merchant_category_name) AS INT) AS place, *
 FROM totals QUALIFY place <= 10"""
 

@@ -62,7 +62,8 @@ STORED_COLUMNS = """transaction_id, original_index, txn_timestamp, sender_bank_c
     merchant_upi_id, merchant_category_code, merchant_category_name, merchant_tier, amount, currency, upi_app, status,
     failure_reason, city, device_type, is_fraud, fraud_score, data_source"""
 
-BRONZE = f"bronze AS (SELECT * REPLACE ({finite('fraud_score')} AS fraud_score), 'existing' AS origin FROM bronze_payments)"
+BRONZE = f"""
+bronze AS (SELECT * REPLACE ({finite("fraud_score")} AS fraud_score), 'existing' AS origin FROM bronze_payments)"""
 
 VALUED_BRONZE = f"""{BRONZE},
 valued AS (SELECT *, {amount_value("amount")} AS value, {event_time("txn_timestamp")} AS event_ts FROM bronze)"""
@@ -73,7 +74,8 @@ def silver_from(records: str) -> str:
     return f"""
 ranked AS (
     SELECT *,
-        row_number() OVER (PARTITION BY transaction_id ORDER BY event_ts, {STORED_COLUMNS}, folder_date, origin) AS rank,
+        row_number() OVER (PARTITION BY transaction_id
+            ORDER BY event_ts, {STORED_COLUMNS}, folder_date, origin) AS rank,
         coalesce(transaction_id IS NOT NULL AND sender_bank_code IS NOT NULL AND txn_timestamp IS NOT NULL
             AND value > 0 AND value <= 200000, false) AS passes
     FROM (SELECT *, {amount_value("amount")} AS value, {event_time("txn_timestamp")} AS event_ts FROM {records})),
@@ -159,7 +161,8 @@ validated AS (
     FROM judged),
 valid AS (SELECT * FROM validated WHERE outcome = 'valid'),
 payments AS (
-    SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, delivery_id) = 1)"""
+    SELECT * FROM valid
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, delivery_id) = 1)"""
 
 
 def velocity_count(moment: str, tie_break: str, seconds: int = 300) -> str:

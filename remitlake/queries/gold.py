@@ -6,19 +6,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.operators import gold as metrics
+from remitlake.operators.records import parse_lines, sound_records
+from remitlake.operators.silver import silver_rows
 from remitlake.plans import gold as jobs
 from remitlake.plans.lake_run import LakeRun
-from remitlake.plans.silver import build_silver, merge_lines
+from remitlake.plans.merge import merge_lines
+from remitlake.plans.silver import write_silver
 from remitlake.queries.staging import card_export, lake_with_silver, new_lake, silver_of
-from remitlake.reports import business
+from remitlake.reports import business, consistency
 from remitlake.session import run_together
 from remitlake.sources.audit import new_run_id
-from remitlake.sources.bronze import restore_bronze, split_files
+from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.gold import GoldTables
-from remitlake.sources.tables import overwrite
-from remitlake.sources.workspace import new_folder
+from remitlake.sources.silver import SilverTable
+from remitlake.sources.tables import overwrite, scratch_table
+from remitlake.sources.workspace import scratch_folder
 
 _STAMPS = ("metric_type", "created_at")
 
@@ -66,13 +70,20 @@ def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold, merge new files into Silver, refresh Gold and return its market share table."""
     extracts, lake = Extracts(spark, folder), new_lake(spark)
-    build_silver(extracts.bronze(), lake.silver, lake.audit("silver"))
-    jobs.silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
-    merge_lines(split_files(extracts.bronze_files()), lake.silver, lake.quarantine("bronze_lines"))
+    jobs.publish_metrics(write_silver(extracts.bronze(), lake.silver).read(), lake.gold)
+    merge_lines(extracts.bronze_lines(), lake.silver, lake.quarantine("bronze_lines"))
     jobs.refresh_gold(spark, lake.silver, lake.gold)
     return GoldTables(spark, lake.gold).read(metrics.UPI_MARKET_SHARE).drop(*_STAMPS)
 
 
+def gold_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each published Gold table lags behind the payments in files that arrived after it."""
+    extracts, gold = Extracts(spark, folder), GoldTables(spark, new_lake(spark).gold)
+    jobs.publish_metrics(silver_of(spark, folder), gold.path)
+    arrived = scratch_table(sound_records(parse_lines(extracts.bronze_lines())), "arrived")
+    return consistency.gold_drift(silver_rows(extracts.bronze().unionByName(arrived)), gold)
+
+
 def gold_app_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the stored market share table, placed by their number of payments."""
     gold = GoldTables(spark, new_lake(spark).gold)
@@ -94,7 +105,7 @@ def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
     run_together(
         spark,
         partial(restore_bronze, Extracts(spark, folder).bronze(), lake.bronze),
-        partial(jobs.silver_to_gold, spark, lake.silver, lake.gold, lake.audit("gold")),
+        partial(jobs.publish_metrics, SilverTable(spark, lake.silver).read(), lake.gold),
     )
     catalog = LakeCatalog(spark, lake, _unused_prefix())
     catalog.register()
@@ -103,10 +114,9 @@ def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole lake from the queue and the card export, and return its bank performance table."""
-    extracts, lake, queue_path = Extracts(spark, folder), new_lake(spark), new_folder(spark, "queue")
-    export_path, _ = run_together(
-        spark, partial(card_export, spark, folder), partial(overwrite, extracts.queue(), queue_path)
-    )
-    run = LakeRun(spark, queue_path, export_path, extracts.banks(), lake, _unused_prefix(), multiline_export=True)
-    run.execute(new_run_id())
+    extracts, lake = Extracts(spark, folder), new_lake(spark)
+    with card_export(spark, folder) as export_path, scratch_folder(spark, "queue") as queue_path:
+        overwrite(extracts.queue(), queue_path)
+        run = LakeRun(spark, queue_path, export_path, extracts.banks(), lake, _unused_prefix(), multiline_export=True)
+        run.execute(new_run_id())
     return GoldTables(spark, lake.gold).read(metrics.BANK_PERFORMANCE).drop(*_STAMPS)

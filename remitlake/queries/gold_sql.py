@@ -6,6 +6,7 @@ from remitlake.queries.common_sql import (
     FRAUDS,
     MERGED_SILVER,
     SILVER,
+    count_if,
     mean,
     money,
     percent,
@@ -68,9 +69,30 @@ GOLD_TABLE_TOTALS = f"WITH {SILVER}, {_METRICS}, {_TABLE_TOTALS} SELECT * FROM t
 
 REFRESHED_MARKET_SHARE = f"WITH {MERGED_SILVER}, {_METRICS} SELECT * FROM upi_market_share"
 
+
+def _drift(metric: str, *keys: str) -> str:
+    same_group = " AND ".join(f"stored.{key} IS NOT DISTINCT FROM fresh.{key}" for key in keys)
+    return f"""(
+    WITH stored AS (WITH {SILVER}, {_METRICS} SELECT *, {metric} AS whole FROM {metric}),
+        fresh AS (WITH {MERGED_SILVER}, {_METRICS} SELECT *, {metric} AS whole FROM {metric})
+    SELECT '{metric}' AS metric_type,
+        {count_if("stored.whole IS NOT DISTINCT FROM fresh.whole")} AS current_groups,
+        {count_if("stored.whole NOT NULL AND fresh.whole NOT NULL AND stored.whole IS DISTINCT FROM fresh.whole")}
+            AS outdated_groups,
+        {count_if("stored.whole IS NULL")} AS missing_groups, {count_if("fresh.whole IS NULL")} AS surplus_groups
+    FROM stored FULL JOIN fresh ON {same_group})"""
+
+
+GOLD_DRIFT = f"""{_drift("daily_gmv", "merchant_category_name", "partition_year", "partition_month")}
+UNION ALL {_drift("bank_performance", "sender_bank_code", "partition_year", "partition_month")}
+UNION ALL {_drift("fraud_summary", "city", "merchant_category_name", "upi_app")}
+UNION ALL {_drift("upi_market_share", "upi_app", "partition_year", "partition_month")}
+UNION ALL {_drift("amount_distribution", "amount_bucket", "merchant_category_name", "partition_month")}"""
+
 APP_RANKING = f"""
 WITH {SILVER}, {_METRICS}
-SELECT CAST(row_number() OVER (ORDER BY total_transactions DESC, upi_app, partition_year, partition_month) AS INT) AS place,
+SELECT CAST(row_number() OVER (ORDER BY total_transactions DESC, upi_app, partition_year, partition_month) AS INT)
+        AS place,
     upi_app, partition_year, partition_month, total_transactions, total_value_inr, fraud_count
 FROM upi_market_share"""
 
@@ -92,7 +114,8 @@ banks AS (
     FROM bank_performance GROUP BY 1, 2)
 SELECT partition_year, partition_month, transactions, gmv_inr, fraud_count, failed_count, top_category, top_app,
     100 * top_app_transactions / transactions AS top_app_share_pct, most_failing_bank
-FROM categories JOIN banks USING (partition_year, partition_month) LEFT JOIN apps USING (partition_year, partition_month)"""
+FROM categories JOIN banks USING (partition_year, partition_month)
+LEFT JOIN apps USING (partition_year, partition_month)"""
 
 LAKE_CATALOG = f"""
 WITH {SILVER}, {_METRICS}, {_TABLE_TOTALS}

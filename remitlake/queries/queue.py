@@ -1,6 +1,7 @@
 """The payment queue: the streaming jobs replayed over its archive, and batch jobs on that archive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from remitlake.functions.folders import day_folder
 from remitlake.operators.records import parse_lines, parse_payments, with_numeric_amount
 from remitlake.plans import notices
-from remitlake.plans.card_load import load_card_export
-from remitlake.queries.staging import card_export, new_lake, routed_queue, validated_queue
+from remitlake.queries.staging import load_cards, new_lake, routed_queue, validated_queue
 from remitlake.reports import queue as reports
 from remitlake.schemas import BRONZE
+from remitlake.session import run_together
 from remitlake.sources.bronze import read_lines
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
@@ -35,7 +36,8 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_bronze_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live ingest, and return what Bronze holds: one record per clean payment and day."""
-    lines = ingest.bronze_store(spark, _replayed(spark, folder, ingest.start_ingest)).read()
+    lake = _replayed(spark, folder, partial(ingest.start_ingest, outputs=["bronze"]))
+    lines = ingest.bronze_store(spark, lake).read()
     fields = ["transaction_id", "txn_timestamp", "sender_bank_code", "sender_upi_id", "amount", "status"]
     records = with_numeric_amount(parse_payments(lines, "line", fields))
     return records.select(day_folder(F.col("folder_date")).alias("folder"), *fields, F.col("line").alias("payload"))
@@ -43,16 +45,19 @@ def ingest_bronze_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_fraud_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live ingest, and return the fraud-alert store: one record per flagged payment and day."""
-    stored = ingest.read_fraud_records(spark, _replayed(spark, folder, ingest.start_ingest))
-    details = ["sender_upi_id", "merchant_upi_id", "sender_bank_code", "amount"]
-    records = with_numeric_amount(parse_payments(stored, "payload", ["transaction_id", *details]))
-    return records.select("alert_date", "transaction_id", "reason", *details, "payload")
+    lake = _replayed(spark, folder, partial(ingest.start_ingest, outputs=["fraud_alerts"]))
+    return ingest.read_fraud_payments(spark, lake)
 
 
 def bronze_union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Let the live ingest and the card load write into one Bronze, and read it under one schema."""
-    lake = _replayed(spark, folder, ingest.start_ingest)
-    load_card_export(spark, card_export(spark, folder), lake, multiline=True)
+    extracts, lake = Extracts(spark, folder), new_lake(spark)
+    start = partial(ingest.start_ingest, banks=extracts.banks(), lake=lake, outputs=["bronze"])
+    run_together(
+        spark,
+        lambda: replay_queue(extracts.queue(), start, min_slices=1),
+        lambda: load_cards(spark, folder, lake),
+    )
     producer = F.when(is_live_file(F.col("object_path")), "live").otherwise("history").alias("producer")
     return with_numeric_amount(parse_lines(read_lines(spark, lake.bronze))).select(producer, *BRONZE.names)
 

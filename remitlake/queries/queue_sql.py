@@ -39,7 +39,8 @@ SELECT * REPLACE ({amount_value("amount")} AS amount) FROM both_producers"""
 
 FIRST_DELIVERIES = f"""
 WITH {VALIDATED}
-SELECT transaction_id, delivery_id, received_at, event_ts, sender_upi_id, sender_bank_code, value AS amount FROM payments"""
+SELECT transaction_id, delivery_id, received_at, event_ts, sender_upi_id, sender_bank_code, value AS amount
+FROM payments"""
 
 EVENT_TIME_VELOCITY = f"""
 WITH {VALIDATED},
@@ -62,7 +63,8 @@ FROM payments GROUP BY 1, 2, 3"""
 
 HOURLY_BANK_FAILURES = f"""
 WITH {VALIDATED}
-SELECT sender_bank_code, date_trunc('hour', received_at) AS hour_start, count(*) AS payments, {FAILURES} AS failed_count,
+SELECT sender_bank_code, date_trunc('hour', received_at) AS hour_start, count(*) AS payments,
+    {FAILURES} AS failed_count,
     {percent(FAILURES, "count(*)")} AS failure_rate_pct,
     coalesce(sum(value) FILTER (WHERE status = 'failed'), 0) AS failed_amount_inr
 FROM payments GROUP BY 1, 2"""

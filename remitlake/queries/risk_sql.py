@@ -25,7 +25,8 @@ FROM velocities"""
 VELOCITY_BURSTS = f"""
 WITH {_VELOCITIES},
 flagged AS (
-    SELECT *, event_ts >= lag(event_ts) OVER (PARTITION BY sender_upi_id ORDER BY event_ts) + INTERVAL 300 SECONDS AS starts
+    SELECT *,
+        event_ts >= lag(event_ts) OVER (PARTITION BY sender_upi_id ORDER BY event_ts) + INTERVAL 300 SECONDS AS starts
     FROM velocities WHERE velocity_count >= 5),
 numbered AS (SELECT *, {count_if("starts")} OVER (PARTITION BY sender_upi_id ORDER BY event_ts) AS burst FROM flagged)
 SELECT sender_upi_id, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS flagged_payments,
@@ -53,7 +54,8 @@ WITH {_VELOCITIES}
 SELECT sender_upi_id, count(*) AS transactions, sum(amount) AS total_amount_inr, max(amount) AS max_amount,
     count(DISTINCT merchant_upi_id) AS merchants, count(DISTINCT city) AS cities, {FAILURES} AS failed_count,
     {FRAUDS} AS fraud_count, {count_if("is_high_value")} AS high_value_count, min(event_ts) AS first_seen,
-    max(event_ts) AS last_seen, {count_if("velocity_count >= 5")} AS velocity_flags, max(velocity_count) AS peak_velocity
+    max(event_ts) AS last_seen, {count_if("velocity_count >= 5")} AS velocity_flags,
+    max(velocity_count) AS peak_velocity
 FROM silver LEFT JOIN (SELECT transaction_id, velocity_count FROM velocities) USING (transaction_id)
 WHERE sender_upi_id IS NOT NULL GROUP BY 1"""
 
@@ -65,7 +67,8 @@ alerted AS (
 labelled AS (SELECT * FROM silver WHERE is_fraud)
 SELECT coalesce(labelled.sender_bank_code, alerted.sender_bank_code) AS sender_bank_code, count(*) AS fraud_cases,
     {count_if("alerted.value IS NULL")} AS silver_only, {count_if("labelled.amount IS NULL")} AS alerts_only,
-    count(alerted.value + labelled.amount) AS in_both, sum(coalesce(labelled.amount, alerted.value)) AS value_at_risk_inr
+    count(alerted.value + labelled.amount) AS in_both,
+    sum(coalesce(labelled.amount, alerted.value)) AS value_at_risk_inr
 FROM labelled FULL JOIN alerted USING (transaction_id) GROUP BY 1"""
 
 RISK_FLAG_OUTCOMES = f"""

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.plans import silver as jobs
+from remitlake.plans.merge import compact_silver, merge_lines
 from remitlake.plans.warehouse import load_star
 from remitlake.queries.staging import lake_with_silver, new_lake, silver_of
 from remitlake.reports import business, quality
-from remitlake.sources.bronze import restore_bronze, split_files
+from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
+from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable, presented
 from remitlake.streaming.replay import replay_files
 from remitlake.streaming.silver_upsert import start_silver_upsert
@@ -57,7 +59,7 @@ def silver_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Store Silver with the reference names of its banks and merchant categories."""
+    """Store Silver with the official names of its banks and merchant categories."""
     extracts, path = Extracts(spark, folder), new_lake(spark).table("enriched")
     enriched = jobs.build_enriched_silver(silver_of(spark, folder), extracts.banks(), extracts.categories(), path)
     bank = ("sender_bank_code", "bank_name", "upi_handle", "bank_known")
@@ -68,16 +70,26 @@ def silver_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver, merge newly arrived files into it, and return it with each row's `origin`."""
     extracts, lake = Extracts(spark, folder), new_lake(spark)
-    jobs.build_silver(extracts.bronze(), lake.silver, lake.audit("silver"))
-    jobs.merge_lines(split_files(extracts.bronze_files()), lake.silver, lake.quarantine("bronze_lines"))
-    return presented(SilverTable(spark, lake.silver).read(), [*_CORE_COLUMNS, "origin"])
+    table = jobs.write_silver(extracts.bronze(), lake.silver)
+    merge_lines(extracts.bronze_lines(), lake.silver, lake.quarantine("bronze_lines"))
+    return presented(table.read(), [*_CORE_COLUMNS, "origin"])
 
 
-def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty Silver from a stream of Bronze files, and return it."""
+def _streamed(spark: SparkSession, folder: str) -> Lake:
+    """A new lake whose Silver was filled from the raw files as they appeared."""
     lake = new_lake(spark)
     replay_files(Extracts(spark, folder).bronze_files(), lake.bronze, lambda: start_silver_upsert(spark, lake))
-    return presented(SilverTable(spark, lake.silver).read(), _CORE_COLUMNS)
+    return lake
+
+
+def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill an empty Silver from a stream of Bronze files, and return it."""
+    return presented(SilverTable(spark, _streamed(spark, folder).silver).read(), _CORE_COLUMNS)
+
+
+def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a Silver that a stream has filled, and return the rows and files of each partition."""
+    return compact_silver(spark, _streamed(spark, folder).silver)
 
 
 def silver_month_report(spark: SparkSession, folder: str, year: int = 2024, month: int = 12) -> DataFrame:
@@ -87,7 +99,7 @@ def silver_month_report(spark: SparkSession, folder: str, year: int = 2024, mont
 
 
 def dimension_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    """The names and tiers in payments that disagree with the reference tables."""
+    """The names and tiers in payments that disagree with the dimension tables."""
     extracts = Extracts(spark, folder)
     return quality.dimension_mismatches(silver_of(spark, folder), extracts.banks(), extracts.categories())
 

@@ -35,12 +35,21 @@ WITH {SILVER}
 SELECT transaction_id, transaction_date, amount, sender_bank_code, bank_name, upi_handle,
     bank_code IS NOT NULL AS bank_known, merchant_category_code, category_name,
     dim_merchant.merchant_tier AS category_tier, mcc_code IS NOT NULL AS category_known
-FROM silver LEFT JOIN dim_bank ON sender_bank_code = bank_code LEFT JOIN dim_merchant ON merchant_category_code = mcc_code"""
+FROM silver LEFT JOIN dim_bank ON sender_bank_code = bank_code
+LEFT JOIN dim_merchant ON merchant_category_code = mcc_code"""
 
 SILVER_INCREMENTAL_MERGE = f"WITH {MERGED_SILVER} SELECT {_CORE_COLUMNS}, origin FROM silver"
 
 STREAM_SILVER_UPSERT = f"WITH {FILE_LINES}, {silver_from('arrived')} SELECT {_CORE_COLUMNS} FROM silver"
 
+STREAMED_PARTITION_ROWS = f"""
+WITH {FILE_LINES}, {silver_from("arrived")}
+SELECT partition_year, partition_month,
+    CASE WHEN regexp_full_match(sender_bank_code, '[ -~]{{0,64}}') THEN nullif(sender_bank_code, '')
+        ELSE '~' || md5(sender_bank_code) END AS partition_bank,
+    count(*) AS row_count
+FROM silver GROUP BY 1, 2, 3"""
+
 SILVER_MONTH_REPORT = f"""
 WITH {SILVER}
 SELECT sender_bank_code, transaction_date, count(*) AS transactions, {count_if("status = 'success'")} AS success_count,

@@ -1,14 +1,18 @@
 """From extracts to the stored layers that jobs start from, in a lake of their own."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.operators.deliveries import route, validate
-from remitlake.operators.silver import admit, silver_rows, survivors
+from remitlake.operators.silver import silver_rows, stored_rows
+from remitlake.plans.card_load import load_card_export
 from remitlake.sources.cards import write_card_export
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable
-from remitlake.sources.workspace import new_folder
+from remitlake.sources.workspace import new_folder, scratch_folder
 
 
 def new_lake(spark: SparkSession) -> Lake:
@@ -24,7 +28,7 @@ def silver_of(spark: SparkSession, folder: str) -> DataFrame:
 def lake_with_silver(spark: SparkSession, folder: str) -> Lake:
     """A new lake whose stored Silver follows from the Bronze extract."""
     lake = new_lake(spark)
-    SilverTable(spark, lake.silver).replace(admit(survivors(Extracts(spark, folder).bronze())))
+    SilverTable(spark, lake.silver).replace(stored_rows(Extracts(spark, folder).bronze()))
     return lake
 
 
@@ -39,8 +43,15 @@ def routed_queue(spark: SparkSession, folder: str) -> DataFrame:
     return route(validated_queue(spark, folder))
 
 
-def card_export(spark: SparkSession, folder: str) -> str:
-    """The path of the card extract in the CSV form that the load reads."""
-    path = new_folder(spark, "card-export")
-    write_card_export(Extracts(spark, folder).cards(), path)
-    return path
+@contextmanager
+def card_export(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of the card extract in the CSV form that the load reads, for a `with` block."""
+    with scratch_folder(spark, "card-export") as scratch:
+        write_card_export(Extracts(spark, folder).cards(), f"{scratch}/export")
+        yield f"{scratch}/export"
+
+
+def load_cards(spark: SparkSession, folder: str, lake: Lake) -> None:
+    """Load the card extract into a lake's Bronze."""
+    with card_export(spark, folder) as export_path:
+        load_card_export(spark, export_path, lake, multiline=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitlake.functions.exact import rounded_sum
 from remitlake.functions.measures import amount_if, failed_count, fraud_count, has_failed, row_count
 from remitlake.operators.gold import BANK_PERFORMANCE, DAILY_GMV, MONTH, UPI_MARKET_SHARE
-from remitlake.operators.running import with_place
+from remitlake.operators.ranking import with_place
 from remitlake.operators.silver import has_clock_separator
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.workspace import checkpointed
@@ -29,13 +29,15 @@ def partition_totals(silver: DataFrame, replayed_year: int, replayed_month: int)
     totals = silver.groupBy(*MONTH, "sender_bank_code").agg(
         row_count().alias("row_count"), F.sum("amount").alias("total_amount_inr")
     )
-    is_replayed = F.col("partition_year").eqNullSafe(replayed_year) & F.col("partition_month").eqNullSafe(replayed_month)
+    year, month = map(F.col, MONTH)
+    is_replayed = year.eqNullSafe(replayed_year) & month.eqNullSafe(replayed_month)
     return totals.withColumn("replayed", is_replayed)
 
 
 def category_value_by_day(silver: DataFrame) -> DataFrame:
     """Each merchant category's value per day, and over that day and the six calendar days before."""
-    days = silver.where(F.col("transaction_date").isNotNull()).groupBy("merchant_category_name", "transaction_date").agg(
+    dated = silver.where(F.col("transaction_date").isNotNull())
+    days = dated.groupBy("merchant_category_name", "transaction_date").agg(
         row_count().alias("transactions"),
         F.sum("amount").alias("gmv_inr"),
         F.sum(amount_if(F.col("is_fraud"))).alias("fraud_amount_inr"),

@@ -66,7 +66,8 @@ def heavy_accounts(bronze: DataFrame, min_share: float = 0.009) -> DataFrame:
     in two steps, so that no single task receives one from every input split.
     """
     sides = bronze.select(F.col("sender_upi_id").alias("sender"), F.col("merchant_upi_id").alias("merchant"))
-    accounts = sides.unpivot([], None, "side", "upi_id").dropna().withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    lane = F.spark_partition_id() % _MERGE_LANES
+    accounts = sides.unpivot([], None, "side", "upi_id").dropna().withColumn("lane", lane)
     lanes = accounts.groupBy("side", "lane").agg(
         F.expr(f"approx_top_k_accumulate(upi_id, {_TRACKED_ACCOUNTS})").alias("sketch"), row_count().alias("records")
     )

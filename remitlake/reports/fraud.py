@@ -56,7 +56,8 @@ def risk_tier_outcomes(silver: DataFrame) -> DataFrame:
 
 def merchant_watch_list(silver: DataFrame, per_category: int = 5) -> DataFrame:
     """The merchants with the highest fraud value in each merchant category, by `place`."""
-    merchants = silver.where(F.col("merchant_upi_id").isNotNull()).groupBy("merchant_category_code", "merchant_upi_id").agg(
+    paid = silver.where(F.col("merchant_upi_id").isNotNull())
+    merchants = paid.groupBy("merchant_category_code", "merchant_upi_id").agg(
         row_count().alias("transactions"),
         fraud_count().alias("fraud_count"),
         F.count_distinct(F.when(F.col("is_fraud"), F.col("sender_upi_id"))).alias("fraud_senders"),
@@ -65,7 +66,8 @@ def merchant_watch_list(silver: DataFrame, per_category: int = 5) -> DataFrame:
     # Spark applies a limit on the row number before the shuffle, so a hot category stays small.
     worst_first = Window.partitionBy("merchant_category_code").orderBy(F.desc("fraud_amount_inr"), "merchant_upi_id")
     placed = merchants.where(F.col("fraud_count") > 0).withColumn("place", F.row_number().over(worst_first))
-    return placed.where(F.col("place") <= per_category).select("merchant_category_code", "place", *merchants.columns[1:])
+    listed = placed.where(F.col("place") <= per_category)
+    return listed.select("merchant_category_code", "place", *merchants.columns[1:])
 
 
 def score_curve(payments: DataFrame, score: str) -> DataFrame:
@@ -88,7 +90,8 @@ def score_curve(payments: DataFrame, score: str) -> DataFrame:
 def component_signal(cards: DataFrame) -> DataFrame:
     """How well each card component separates fraud: its mean by label, and its correlation with it."""
     labelled = cards.where(F.col("class_label").isNotNull())
-    cells = labelled.select(is_card_fraud().alias("is_fraud"), F.posexplode(F.array(*CARD_COMPONENTS)).alias("place", "cell"))
+    components = F.posexplode(F.array(*CARD_COMPONENTS)).alias("place", "cell")
+    cells = labelled.select(is_card_fraud().alias("is_fraud"), components)
     usable = cells.withColumn("cell", finite(F.col("cell"))).where(F.col("cell").isNotNull())
 
     cell, label = F.col("cell"), F.col("is_fraud").cast("double")

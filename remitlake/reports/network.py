@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.measures import row_count
 from remitlake.operators.graph import connected_components, spread_scores
-from remitlake.sources.tables import replace_table
-from remitlake.sources.workspace import checkpointed, new_folder
+from remitlake.sources.tables import scratch_table
+from remitlake.sources.workspace import checkpointed
 
 # In the graph an account is its address behind a letter for its side.
 _SENDER, _MERCHANT = "s", "m"
@@ -21,7 +21,7 @@ def _links(payments: DataFrame, *measures: Column) -> DataFrame:
         F.concat(F.lit(_SENDER), "sender_upi_id").alias("source"),
         F.concat(F.lit(_MERCHANT), "merchant_upi_id").alias("target"),
     )
-    return replace_table(pairs.agg(*measures), new_folder(payments.sparkSession, "links"))
+    return scratch_table(pairs.agg(*measures), "links")
 
 
 def _named(accounts: DataFrame) -> DataFrame:

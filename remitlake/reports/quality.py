@@ -8,21 +8,24 @@ from remitlake.functions.exact import rounded_sum
 from remitlake.functions.json_text import member_types
 from remitlake.functions.measures import row_count
 from remitlake.functions.values import amount_value, event_time, is_allowed_amount
+from remitlake.operators.copies import ranked_record, with_event_time
 from remitlake.operators.lookups import enrich
-from remitlake.operators.records import parse_payments, with_numeric_amount
-from remitlake.operators.silver import passes_checks, ranked_record, with_event_time
+from remitlake.operators.records import mark_corrupt, with_numeric_amount
+from remitlake.operators.silver import passes_checks
 from remitlake.schemas import COLUMN_OF, PAYMENT
 from remitlake.sources.workspace import checkpointed
 
 
 def crawl_schema(lines: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the sound lines of Bronze files, and how common it is."""
-    sound = parse_payments(lines, "line", columns=()).where(~F.col("is_corrupt"))
+    sound = mark_corrupt(lines, "line").where(~F.col("is_corrupt"))
     # One nameless member per line counts the lines in the same pass.
     members = F.array_append(member_types(F.col("line")), F.expr("named_struct('name', NULL, 'type', 'line')"))
     found = sound.select("object_path", "written_at", F.inline(members).alias("field_name", "json_type"))
     fields = found.groupBy("field_name", "json_type").agg(
-        row_count().alias("records"), F.count_distinct("object_path").alias("files"), F.min("written_at").alias("first_seen")
+        row_count().alias("records"),
+        F.count_distinct("object_path").alias("files"),
+        F.min("written_at").alias("first_seen"),
     )
     stored = checkpointed(fields)
     line_count = stored.where(F.col("field_name").isNull()).select("records").scalar()
@@ -30,7 +33,7 @@ def crawl_schema(lines: DataFrame) -> DataFrame:
 
 
 def quality_checks(bronze: DataFrame, banks: DataFrame, categories: DataFrame) -> DataFrame:
-    """How many records fail each completeness, type, range, reference and uniqueness check."""
+    """How many records fail each completeness, type, range, lookup and uniqueness check."""
     amount, text = amount_value(F.col("amount")), F.col("txn_timestamp")
     failures = {
         **{f"null_{COLUMN_OF[field]}": F.isnull(COLUMN_OF[field]) for field in rules.REQUIRED_FIELDS},
@@ -56,7 +59,9 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
     copies = bronze.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
     repeated = bronze.join(copies.where(F.col("count") > 1), "transaction_id", "left_semi")
     versions = repeated.groupBy(PAYMENT.names).agg(
-        row_count().alias("copies"), F.min("folder_date").alias("folder_date"), F.max("folder_date").alias("last_folder")
+        row_count().alias("copies"),
+        F.min("folder_date").alias("folder_date"),
+        F.max("folder_date").alias("last_folder"),
     )
 
     amount = amount_value(F.col("amount"))
@@ -79,7 +84,8 @@ def landing_delay(bronze: DataFrame) -> DataFrame:
 
     # A source's window holds one row per distinct number of days.
     dated, source = F.when(F.col("delay_days").isNotNull(), F.col("records")), Window.partitionBy("data_source")
-    return delays.withColumn("cumulative_share", F.sum(dated).over(source.orderBy("delay_days")) / F.sum(dated).over(source))
+    so_far = F.sum(dated).over(source.orderBy("delay_days"))
+    return delays.withColumn("cumulative_share", so_far / F.sum(dated).over(source))
 
 
 def unknown_banks(bronze: DataFrame, banks: DataFrame) -> DataFrame:
@@ -97,15 +103,15 @@ def unknown_banks(bronze: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def dimension_mismatches(silver: DataFrame, banks: DataFrame, categories: DataFrame) -> DataFrame:
-    """The bank names, category names and tiers in payments that differ from the reference tables."""
+    """The bank names, category names and tiers in payments that differ from the dimension tables."""
     comparisons = [
         F.struct(
             F.lit(recorded).alias("attribute"),
             F.col(code).alias("code"),
             F.col(recorded).alias("recorded_value"),
-            F.col(reference).alias("reference_value"),
+            F.col(official).alias("reference_value"),
         )
-        for recorded, code, reference in (
+        for recorded, code, official in (
             ("sender_bank_name", "sender_bank_code", "bank_name"),
             ("merchant_category_name", "merchant_category_code", "category_name"),
             ("merchant_tier", "merchant_category_code", "category_tier"),

@@ -7,8 +7,8 @@ from remitlake import rules
 from remitlake.functions.measures import row_count, total_of
 from remitlake.functions.values import MICROS_PER_SECOND, event_time, first_match
 from remitlake.operators.deliveries import first_valid_deliveries, is_valid
+from remitlake.operators.ranking import top_rows
 from remitlake.operators.records import parse_payments, with_numeric_amount
-from remitlake.operators.running import top_rows
 from remitlake.schemas import ARRIVAL_ORDER
 
 

@@ -11,8 +11,16 @@ from pyspark.sql.types import StructType
 
 from remitlake.functions.measures import row_count, total_of
 from remitlake.operators.gold import METRICS
-from remitlake.schemas import BRONZE_PARTITIONS, INT, JSON_FIELD_OF, PAYMENT, SILVER_PARTITIONS, STORED_SILVER, schema_of
-from remitlake.session import run_together, prepared
+from remitlake.schemas import (
+    BRONZE_PARTITIONS,
+    INT,
+    JSON_FIELD_OF,
+    PAYMENT,
+    SILVER_PARTITIONS,
+    STORED_SILVER,
+    schema_of,
+)
+from remitlake.session import prepared, run_together
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
 

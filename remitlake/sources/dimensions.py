@@ -1,4 +1,4 @@
-"""The reference tables of banks and merchant categories. Codes must be unique in both."""
+"""The dimension tables of banks and merchant categories. Codes must be unique in both."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

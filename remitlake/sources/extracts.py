@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from remitlake import schemas
 from remitlake.functions.values import finite
-from remitlake.sources.tables import read_table
-from remitlake.sources.workspace import is_small
+from remitlake.sources.bronze import split_files
+from remitlake.sources.tables import read_table, spread
 
 
 @dataclass(frozen=True)
@@ -29,24 +29,24 @@ class Extracts:
 
     def queue(self) -> DataFrame:
         """Every delivery of the payment queue."""
-        deliveries = self._read("queue_messages", schemas.QUEUE)
-        if not is_small(deliveries):
-            return deliveries
-        # A small file is one row group, so a single core would have to parse all its bodies.
-        return deliveries.repartition(self.spark.sparkContext.defaultParallelism, "delivery_id")
+        return spread(self._read("queue_messages", schemas.QUEUE))
 
     def bronze_files(self) -> DataFrame:
         """Unparsed Bronze files, one row each."""
         return self._read("bronze_files", schemas.BRONZE_FILES)
 
+    def bronze_lines(self) -> DataFrame:
+        """The non-blank lines of those files."""
+        return spread(split_files(self.bronze_files()))
+
     def cards(self) -> DataFrame:
         """The lines of the card export."""
         return self._read("card_history", schemas.CARD_HISTORY)
 
     def banks(self) -> DataFrame:
-        """The reference table of valid banks."""
+        """The dimension table of valid banks."""
         return self._read("dim_bank", schemas.DIM_BANK)
 
     def categories(self) -> DataFrame:
-        """The reference table of merchant categories."""
+        """The dimension table of merchant categories."""
         return self._read("dim_merchant", schemas.DIM_MERCHANT)

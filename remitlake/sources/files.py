@@ -1,12 +1,14 @@
 """File operations on whatever file system a path names, through Hadoop's client."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists, marks, copies and moves files. It never deletes any."""
+    """Lists, marks, copies and moves files. It deletes nothing but its own temporary folders."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
@@ -34,6 +36,17 @@ class Files:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a folder with a fresh, random name in `parent`, and remove it after the `with` block."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        system, made = self._locate(path)
+        system.mkdirs(made)
+        try:
+            yield path
+        finally:
+            system.delete(made, True)
+
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
         system, location = self._locate(path)

@@ -16,6 +16,11 @@ class GoldTables:
     spark: SparkSession
     path: str
 
+    @property
+    def subtotals_path(self) -> str:
+        """The monthly subtotals behind the additive tables, which spare a refresh all untouched months."""
+        return f"{self.path}/_upkeep/subtotals"
+
     def folder(self, metric: Metric) -> str:
         """Where a metric's table lies."""
         return f"{self.path}/metric={metric.name}"
@@ -28,16 +33,12 @@ class GoldTables:
         """Replace a metric's table whole."""
         tables.overwrite(rows, self.folder(metric))
 
-    def is_complete(self, metric: Metric) -> bool:
-        """Whether the last write of a metric's table ran to its end."""
-        return Files(self.spark).exists(f"{self.folder(metric)}/_SUCCESS")
-
     def merges_seen(self) -> set[str]:
         """The Silver merges that all five tables reflect."""
-        return set(Files(self.spark).find(f"{self.path}/_merges_seen", "*"))
+        return set(Files(self.spark).find(f"{self.path}/_upkeep/merges_seen", "*"))
 
     def note_merges(self, merges: set[str]) -> None:
         """Note that all five tables now reflect these Silver merges."""
         files = Files(self.spark)
         for merge in merges:
-            files.touch(f"{self.path}/_merges_seen/{merge}")
+            files.touch(f"{self.path}/_upkeep/merges_seen/{merge}")

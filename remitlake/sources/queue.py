@@ -12,6 +12,11 @@ from remitlake.session import prepared
 from remitlake.sources.files import Files
 
 
+def read_queue(spark: SparkSession, path: str) -> DataFrame:
+    """All deliveries that have appeared below `path` so far."""
+    return prepared(spark).read.schema(QUEUE).option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_queue_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The deliveries in the files below `path`. A limit per batch takes the oldest files first."""
     Files(spark).make_folder(path)

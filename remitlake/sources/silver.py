@@ -1,7 +1,7 @@
 """The Silver layer on storage: Parquet by year, month and bank.
 
 Beside the partitions lies the folder `_upkeep`, which readers of the table skip. It holds what
-merges need: the surviving records that failed the checks, and the changes of each merge.
+merges need: the records that failed the checks, and the changes of each merge.
 """
 
 import string
@@ -62,6 +62,14 @@ class SilverTable:
         reader = prepared(self.spark).read.schema(STORED_SILVER).option("basePath", self.path)
         return reader.parquet(folder).select(STORED_SILVER.names)
 
+    def file_counts(self) -> DataFrame:
+        """The `row_count` of each partition, and the `files` and `bytes` that these rows take."""
+        files = prepared(self.spark).read.schema(STORED_SILVER).parquet(self.path)
+        sized = files.groupBy(*SILVER_PARTITIONS, "_metadata.file_name", "_metadata.file_size").count()
+        return sized.groupBy(*SILVER_PARTITIONS).agg(
+            F.sum("count").alias("row_count"), F.count("file_name").alias("files"), F.sum("file_size").alias("bytes")
+        )
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table, its upkeep included."""
         tables.overwrite(placed(rows), self.path, SILVER_PARTITIONS)
@@ -72,11 +80,12 @@ class SilverTable:
         tables.overwrite(by_bank, self._month_folder(year, month), ["partition_bank"])
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Row]) -> None:
-        """Replace `partitions` by stored `rows`; one that none of the rows lies in is left empty."""
-        tables.overwrite_partitions(rows, self.path, SILVER_PARTITIONS)
-        nothing = tables.no_rows(self.spark, STORED_SILVER).drop(*SILVER_PARTITIONS)
-        for emptied in set(partitions) - set(partitions_of(rows)):
-            tables.overwrite(nothing, self._partition_folder(emptied))
+        """Replace the partitions that stored `rows` lie in by them, and empty any other of `partitions`."""
+        filled = partitions_of(rows)
+        if filled:
+            tables.overwrite_partitions(rows, self.path, SILVER_PARTITIONS)
+        for emptied in set(partitions) - set(filled):
+            tables.overwrite(rows.limit(0).drop(*SILVER_PARTITIONS), self._partition_folder(emptied))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
@@ -109,12 +118,12 @@ class MergeLog:
 
     @property
     def blocked_path(self) -> str:
-        """The records that survived the last full build, but failed the checks."""
+        """The records that failed the checks, against which later copies of their ids still have to win."""
         return f"{self.silver_path}/_upkeep/blocked"
 
     @property
     def remainder_path(self) -> str:
-        """The rows that stay in those partitions that the latest merge removes rows from."""
+        """The rows that stay in those partitions that the latest merge rewrites."""
         return f"{self.silver_path}/_upkeep/remainder"
 
     @property

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from remitlake.session import prepared
 from remitlake.sources.files import Files
-from remitlake.sources.workspace import is_small
+from remitlake.sources.workspace import is_small, new_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -24,12 +24,22 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
     return no_rows(spark, schema)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of a whole table ran to its end."""
+    return Files(spark).exists(f"{path}/_SUCCESS")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from any join or union."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(columns).limit(0)
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work per row; a large one comes in many splits anyway."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
+
+
 def balanced(frame: DataFrame, partitions: Sequence[str]) -> DataFrame:
     """Arrange rows so that a write gives few files per partition, and splits a huge one over many tasks."""
     if is_small(frame):
@@ -49,6 +59,11 @@ def replace_table(frame: DataFrame, path: str, partitions: Sequence[str] = ()) -
     return read_table(frame.sparkSession, path, frame.schema)
 
 
+def scratch_table(frame: DataFrame, label: str) -> DataFrame:
+    """Store `frame` in the shared folder and continue from there. Unlike a checkpoint, it is read by column."""
+    return replace_table(frame, new_folder(frame.sparkSession, label))
+
+
 def overwrite(frame: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     """Replace a whole table."""
     writer = balanced_writer(frame, partitions).option("partitionOverwriteMode", "static")

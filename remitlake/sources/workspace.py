@@ -5,9 +5,12 @@ Nothing here lives on an executor, so losing one never loses a result whose line
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.sources.files import Files
+
 _SMALL_BYTES = 32 * 1024**2
 
 
@@ -29,6 +32,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one, for working files that nothing reads after the `with` block."""
+    return Files(spark).temporary_folder(shared_folder(spark), label)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, into the shared folder, and continue from there."""
     shared_folder(frame.sparkSession)

@@ -49,7 +49,9 @@ def _summed(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def start_bank_failures(deliveries: DataFrame, banks: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_bank_failures(
+    deliveries: DataFrame, banks: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Start keeping each bank's payments and failures per hour of receipt."""
     state = lake.state("bank_failures")
     journal = runtime.Journal(deliveries.sparkSession, f"{state}/journal")
@@ -71,7 +73,8 @@ def start_bank_failures(deliveries: DataFrame, banks: DataFrame, lake: Lake, int
         )
         journal.publish(parts, number, fold, lake.table("bank_failures"))
 
-    return runtime.start(new_payments(deliveries, banks, "sender_bank_code", "status", "amount"), update, state, interval)
+    payments = new_payments(deliveries, banks, "sender_bank_code", "status", "amount")
+    return runtime.start(payments, update, state, interval)
 
 
 def read_bank_failures(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -128,7 +131,9 @@ def read_app_share(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table_or_empty(spark, lake.table("app_share"), APP_SHARE)
 
 
-def start_reject_monitor(deliveries: DataFrame, banks: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_reject_monitor(
+    deliveries: DataFrame, banks: DataFrame, lake: Lake, interval: str | None = None
+) -> StreamingQuery:
     """Start keeping one operations notice per hour of receipt and broken rule in the outbox.
 
     The watermark only frees the state of past hours. The time of receipt is the consumer's own
@@ -150,7 +155,8 @@ def start_reject_monitor(deliveries: DataFrame, banks: DataFrame, lake: Lake, in
         return by_notice.agg(*[F.max_by(name, "micro_batch").alias(name) for name in figures])
 
     def update(changed: DataFrame, number: int) -> None:
-        rows = changed.select(_day_of("window.start"), F.col("window.start").alias("hour_start"), "broken_rule", *figures)
+        hour_start = F.col("window.start").alias("hour_start")
+        rows = changed.select(_day_of("window.start"), hour_start, "broken_rule", *figures)
         journal.publish(rows, number, latest, lake.outbox("reject_notices"))
 
     return runtime.start(notices, update, state, interval)

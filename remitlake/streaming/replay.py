@@ -15,33 +15,29 @@ from remitlake.sources.bronze import split_files, write_lines
 from remitlake.sources.files import Files
 from remitlake.sources.queue import read_queue_stream
 from remitlake.sources.tables import balanced
-from remitlake.sources.workspace import input_bytes, new_folder
+from remitlake.sources.workspace import input_bytes, scratch_folder
 
 # The stored size of the archive that one slice should cover.
 SLICE_BYTES = 256 * 1024**3
-_MIN_SLICES = 2
 
 
-def replay_queue(
-    archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], slices: int | None = None
-) -> None:
+def replay_queue(archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], min_slices: int = 2) -> None:
     """Feed archived deliveries, in order of receipt, to the job that `start_job` starts on a stream."""
     spark = archive.sparkSession
-    folder = new_folder(spark, "queue-replay")
-    sliced = archive.withColumn("slice", _slice_of(archive, "received_at", slices))
-    sliced.write.partitionBy("slice").parquet(f"{folder}/cut")
-    _release(spark, f"{folder}/cut", f"{folder}/queue", lambda: start_job(read_queue_stream(spark, f"{folder}/queue")))
+    sliced = archive.withColumn("slice", _slice_of(archive, "received_at", min_slices))
+    with scratch_folder(spark, "queue-replay") as folder:
+        cut, queue = f"{folder}/cut", f"{folder}/queue"
+        sliced.write.partitionBy("slice").parquet(cut)
+        _release(spark, cut, queue, lambda: start_job(read_queue_stream(spark, queue)))
 
 
-def replay_files(
-    archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], slices: int | None = None
-) -> None:
+def replay_files(archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], min_slices: int = 2) -> None:
     """Land the lines of archived Bronze files below `root`, in order of writing, for a job that watches it."""
     spark = archive.sparkSession
-    folder = new_folder(spark, "files-replay")
-    sliced = split_files(archive).withColumn("slice", _slice_of(archive, "written_at", slices))
-    write_lines(balanced(sliced, ["slice", "folder_date"]), folder, above=["slice"])
-    _release(spark, folder, root, start_job)
+    sliced = split_files(archive).withColumn("slice", _slice_of(archive, "written_at", min_slices))
+    with scratch_folder(spark, "files-replay") as cut:
+        write_lines(balanced(sliced, ["slice", "folder_date"]), cut, above=["slice"])
+        _release(spark, cut, root, start_job)
 
 
 def _release(spark: SparkSession, cut: str, inbox: str, start_job: Callable[[], StreamingQuery]) -> None:
@@ -55,9 +51,9 @@ def _release(spark: SparkSession, cut: str, inbox: str, start_job: Callable[[],
         start_job().awaitTermination()
 
 
-def _slice_of(archive: DataFrame, moment: str, slices: int | None) -> Column:
+def _slice_of(archive: DataFrame, moment: str, min_slices: int) -> Column:
     """A name for each row's slice that sorts by time. Rows of one instant share a slice."""
-    slices = slices or max(_MIN_SLICES, math.ceil(input_bytes(archive) / SLICE_BYTES))
+    slices = max(min_slices, math.ceil(input_bytes(archive) / SLICE_BYTES))
     micros = F.unix_micros(moment)
     shares = [number / slices for number in range(1, slices)]
     cuts = archive.agg(F.percentile_approx(micros, shares)).first()[0] if shares else None

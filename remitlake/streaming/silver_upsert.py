@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from remitlake.plans.silver import merge_lines
+from remitlake.plans.merge import merge_lines
 from remitlake.sources.bronze import stream_lines
 from remitlake.sources.files import Files
 from remitlake.sources.layout import Lake

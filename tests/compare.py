@@ -1,7 +1,9 @@
 """Comparing frames with each other, with SQL and with plain Python values."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -60,6 +62,13 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str, free_colum
     assert_same_rows(rows_of(frame, *columns), expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def data_files(folder: str) -> dict[str, bytes]:
     """The content of each file below a folder that a reader would open, by relative path."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
@@ -71,4 +80,5 @@ def roc_auc(labelled_scores: Iterable[tuple[bool, float]]) -> float:
     """The share of all pairs of a fraud and another payment that the score orders rightly; ties count half."""
     pairs = list(labelled_scores)
     frauds, others = ([score for label, score in pairs if label is wanted] for wanted in (True, False))
-    return sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in others) / len(frauds) / len(others)
+    in_right_order = sum((fraud > other) + (fraud == other) / 2 for fraud in frauds for other in others)
+    return in_right_order / len(frauds) / len(others)

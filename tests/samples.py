@@ -87,7 +87,7 @@ def write_parquet(path: Path, rows: Iterable[dict], schema: StructType) -> None:
 def write_extracts(
     folder: Path, bronze: Sequence = (), queue: Sequence = (), files: Sequence = (), cards: Sequence = ()
 ) -> str:
-    """Store a folder of extracts with these rows and the sample reference tables."""
+    """Store a folder of extracts with these rows and the sample dimension tables."""
     for name, rows, schema in (
         ("bronze_payments", bronze, schemas.BRONZE),
         ("queue_messages", queue, schemas.QUEUE),
@@ -101,9 +101,12 @@ def write_extracts(
 
 
 # Deliberately corrupted values, made up for the tests.
-_ODD_TEXTS = [None, "", " ", "alfa", "ALFA ", "007", "a/b=c%2F", "Bhōr", "Bhōr", 'x,"y"\\\n', "\U0001f600", "z" * 300]
-_ODD_AMOUNTS = [None, "", "0", "-5", "0.005", "1.005", "100", "200000", "200000.01", " 64.5 ", "1.5e3", "1,250", "NaN", "1d"]
-_ODD_TIMES = [None, "", "TBD", "2024-02-30", "2024-03-31", "2024-12-31 23:59:59", "2024-12-01T00:00:00.5", "2025-03-05T10:00Z"]
+_ODD_TEXTS = [None, "", " ", "alfa", "ALFA ", "007", "a/b=c%2F", "Bhōr", "Bhōr"]
+_ODD_TEXTS += ['x,"y"\\\n', "\U0001f600", "z" * 300]
+_ODD_AMOUNTS = [None, "", "0", "-5", "0.005", "1.005", "100", "200000", "200000.01"]
+_ODD_AMOUNTS += [" 64.5 ", "1.5e3", "1,250", "NaN", "1d"]
+_ODD_TIMES = [None, "", "TBD", "2024-02-30", "2024-03-31", "2024-12-31 23:59:59"]
+_ODD_TIMES += ["2024-12-01T00:00:00.5", "2025-03-05T10:00Z"]
 _BROKEN_JSON = ['{"transaction_id": "cut', "417", "null", "[{}]", '{"amount": NaN}', "{} x", "{'a': 1}", '{"a": 1,}']
 
 

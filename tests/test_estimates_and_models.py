@@ -53,7 +53,8 @@ def test_monthly_senders_are_within_five_percent(spark, folder):
     for *group, sender in silver_values(folder, "upi_app, partition_year, partition_month, sender_upi_id"):
         senders[tuple(group)].append(sender)
     found = {row[:3]: row[3:] for row in rows_of(risk.approx_unique_senders(spark, folder))}
-    assert {group: count for group, (count, _) in found.items()} == {group: len(rows) for group, rows in senders.items()}
+    counts = {group: count for group, (count, _) in found.items()}
+    assert counts == {group: len(rows) for group, rows in senders.items()}
     assert all(is_near(found[group][1], set(rows), 0.05) for group, rows in senders.items())
 
 
@@ -85,7 +86,8 @@ def test_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
 def test_heavy_accounts_are_those_above_one_percent(spark, folder):
     found = rows_of(risk.approx_heavy_accounts(spark, folder))
     for side in ("sender", "merchant"):
-        exact = dict(run_sql(f"SELECT {side}_upi_id AS id, count(*) FROM bronze_payments WHERE id NOT NULL GROUP BY 1", folder)[1])
+        statement = f"SELECT {side}_upi_id AS id, count(*) FROM bronze_payments WHERE id NOT NULL GROUP BY 1"
+        exact = dict(run_sql(statement, folder)[1])
         total, listed = sum(exact.values()), {row[1]: row[2:] for row in found if row[0] == side}
         assert {account for account, count in exact.items() if count >= 0.01 * total} <= listed.keys()
         for account, (estimate, side_records) in listed.items():
@@ -101,13 +103,15 @@ def test_sketches_keep_their_bounds_beyond_their_capacity(spark):
     )
     heavy = {row.upi_id: row.approx_records for row in estimates.heavy_accounts(payments).collect()}
     assert heavy == {"hot": pytest.approx(198_000, abs=600), "": pytest.approx(6_000, abs=600)}
-    monthly = estimates.monthly_senders(payments.withColumns(dict.fromkeys(["partition_year", "partition_month"], F.lit(1))))
+    one_month = dict.fromkeys(["partition_year", "partition_month"], F.lit(1))
+    monthly = estimates.monthly_senders(payments.withColumns(one_month))
     assert monthly.first().approx_senders == pytest.approx(396_002, rel=0.03)
 
 
 def test_segments_are_tight_and_consistent(spark, folder):
     rows = rows_of(risk.sender_segments(spark, folder))
-    assert Counter(row[0] for row in rows) == Counter({sender for (sender,) in silver_values(folder, "sender_upi_id")} - {None})
+    senders = {sender for (sender,) in silver_values(folder, "sender_upi_id")} - {None}
+    assert Counter(row[0] for row in rows) == Counter(senders)
     points = np.array([(math.log(count), math.log(mean), failed, high) for _, count, mean, failed, high, _ in rows])
     segments = np.array([row[-1] for row in rows])
     assert set(segments) <= set(range(5))
@@ -174,13 +178,15 @@ def test_live_payments_are_each_scored_once_and_well(spark, extracts_folder):
 
 def test_scoring_resumes_with_its_first_model(spark, banks, lake, tmp_path):
     def train(fraud_device: str) -> None:
-        rows = [record(f"{device}{n}", device_type=device, is_fraud=device == fraud_device) for device in "xy" for n in range(9)]
+        devices = enumerate("xy" * 9)
+        rows = [record(f"{device}{n}", device_type=device, is_fraud=device == fraud_device) for n, device in devices]
         payment_models.train_live_model(silver_rows(samples.frame(spark, rows, BRONZE)), lake.model("live"))
 
     def score(number: int, **changes: object) -> None:
         rows = [delivery(number, body(f"t{number}", **changes), number)]
         samples.write_parquet(tmp_path / "queue" / f"{number}.parquet", rows, QUEUE)
-        start_scoring(read_queue_stream(spark, str(tmp_path / "queue")), banks, lake.model("live"), lake).awaitTermination()
+        deliveries = read_queue_stream(spark, str(tmp_path / "queue"))
+        start_scoring(deliveries, banks, lake.model("live"), lake).awaitTermination()
 
     train("x")
     score(0, device_type="x")

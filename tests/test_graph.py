@@ -32,7 +32,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
         expected.add(frozenset(component))
 
     found = defaultdict(list)
-    for account, component in connected_components(spark.createDataFrame(links, "source string, target string")).collect():
+    components = connected_components(spark.createDataFrame(links, "source string, target string"))
+    for account, component in components.collect():
         found[component].append(account)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
@@ -49,7 +50,10 @@ def test_spreading_equals_the_iteration_by_hand(spark, seeds):
             for account, others in neighbours.items()
         }
 
-    frames = spark.createDataFrame(links, "source string, target string"), spark.createDataFrame(zip(seeds), "account string")
+    frames = (
+        spark.createDataFrame(links, "source string, target string"),
+        spark.createDataFrame(zip(seeds), "account string"),
+    )
     found = spread_scores(*frames, rounds=7, damping=0.8).collect()
     assert {row.account: row.score for row in found} == pytest.approx(scores, abs=1e-15)
     assert {row.account: row.links for row in found} == {account: len(others) for account, others in neighbours.items()}

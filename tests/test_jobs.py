@@ -1,7 +1,6 @@
 """The card load, compaction, notices, catalog, whole run and command line, on files."""
 
 import json
-from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -16,9 +15,9 @@ from remitlake.schemas import CARD_HISTORY, DIM_BANK, QUEUE
 from remitlake.sources.bronze import read_lines
 from remitlake.sources.cards import write_card_export
 from remitlake.sources.catalog import LakeCatalog
+from remitlake.sources.dimensions import read_banks, read_categories
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
-from remitlake.sources.reference import read_banks, read_categories
 from tests import samples
 from tests.compare import data_files, rows_of
 from tests.samples import ABSENT, body, card, delivery
@@ -60,9 +59,11 @@ def test_the_first_broken_rule_is_named(spark, banks):
 
 
 def test_card_lines_become_payments_in_rotating_folders(spark, lake, export):
-    cards = [card(0, amount=1.005, v1=-12.3445, class_label=1), card(25, time_offset=1e300), card(121), card(3, v1=None)]
+    cards = [card(0, amount=1.005, v1=-12.3445, class_label=1)]
+    cards += [card(25, time_offset=1e300), card(121), card(3, v1=None)]
     audit = load_card_export(spark, export(*cards), lake, chunk_size=10)
-    assert rows_of(read_card_load(spark, lake), "original_index", "txn_timestamp", "amount", "fraud_score", "folder_date") == [
+    columns = ("original_index", "txn_timestamp", "amount", "fraud_score", "folder_date")
+    assert rows_of(read_card_load(spark, lake), *columns) == [
         (0, "2024-01-01T01:01:01", "1.01", 1.2345, date(2024, 1, 1)),
         (121, "2024-01-01T01:03:02", "120.5", 0.05, date(2024, 1, 1)),
         (25, None, "120.5", 0.05, date(2024, 3, 1)),
@@ -96,14 +97,26 @@ def test_compaction_keeps_every_sound_line_and_its_source(spark, lake, tmp_path)
 
     for _ in range(2):
         counts = compaction.compact_bronze(spark, lake.bronze, copy, lake.quarantine("lines"))
-        assert set(rows_of(counts)) == {(date(2025, 1, 30), 13, 12, 1, 1), (date(2025, 1, 31), 1, 0, 0, 0), (None, 1, 1, 0, 1)}
+        assert set(rows_of(counts)) == {
+            (date(2025, 1, 30), 13, 12, 1, 1),
+            (date(2025, 1, 31), 1, 0, 0, 0),
+            (None, 1, 1, 0, 1),
+        }
     sound = read_lines(spark, lake.bronze).where("line <> '{'")
-    assert Counter(rows_of(read_lines(spark, copy), "folder_date", "line")) == Counter(rows_of(sound, "folder_date", "line"))
+    assert rows_of(read_lines(spark, copy), "folder_date", "line") == rows_of(sound, "folder_date", "line")
     assert data_files(lake.bronze) == source
     with pytest.raises(ValueError, match="apart"):
         compaction.compact_bronze(spark, lake.bronze, lake.root, lake.quarantine("lines"))
 
 
+def test_compaction_refuses_a_folder_that_holds_other_files(spark, lake, tmp_path):
+    put(lake.bronze, "unsorted/x.json", body("x"))
+    put(str(tmp_path), "notes/plan.txt", "keep")
+    with pytest.raises(ValueError, match="another folder"):
+        compaction.compact_bronze(spark, lake.bronze, str(tmp_path / "notes"), lake.quarantine("lines"))
+    assert data_files(tmp_path / "notes") == {"plan.txt": b"keep"}
+
+
 def test_compaction_fails_if_the_copy_loses_a_line(monkeypatch, spark, lake, tmp_path):
     put(lake.bronze, "unsorted/x.json", f"{body('x')}\n{body('y')}")
     write_lines = compaction.write_lines
@@ -113,13 +126,15 @@ def test_compaction_fails_if_the_copy_loses_a_line(monkeypatch, spark, lake, tmp
 
 
 def test_rerun_notices_store_nothing_twice(spark, banks, lake):
-    rows = [delivery(1, body("t", is_fraud=True)), delivery(7, " cut\n", receive_count=3), delivery(8, "x", receive_count=2)]
+    rows = [delivery(1, body("t", is_fraud=True))]
+    rows += [delivery(7, " cut\n", receive_count=3), delivery(8, "x", receive_count=2)]
     queue = samples.frame(spark, rows, QUEUE)
     routed = route(validate(queue, banks))
     for _ in range(2):
         assert rows_of(notices.store_alerts(routed, lake), "subject") == [("FRAUD ALERT Rs 250.0 ALFA",)]
         assert rows_of(notices.store_digests(routed, lake), "transaction_ids") == [(["t"],)]
-        assert rows_of(notices.store_counters(routed, lake), "batch_id", "processed", "errors") == [(0, 1, 0), (2, 0, 2)]
+        counters = notices.store_counters(routed, lake)
+        assert rows_of(counters, "batch_id", "processed", "errors") == [(0, 1, 0), (2, 0, 2)]
         assert rows_of(notices.store_dead_letters(queue, lake), "message_id", "body") == [(7, " cut\n")]
     assert all(name.startswith("dead_date=2025-01-30/") for name in data_files(lake.dead_letters))
 
@@ -170,14 +185,24 @@ def test_the_command_line_runs_the_lake_step_by_step(spark, lake, sources, tmp_p
         "replay-month --year 2024 --month 1",
         "gold",
         f"merge --files {tmp_path}/new",
+        "compact-silver",
         "refresh-gold",
         "warehouse",
+        "rejects",
+        "enrich",
+        f"strict --banks {tmp_path}/banks.parquet",
+        f"dead-letters --queue {sources[0]}",
+        f"statement --year 2024 --month 1 --output {tmp_path}/statement",
+        f"report fraud_all_sources --output {tmp_path}/exposure",
     ):
         cli.main([*command.split(), "--lake", lake.root])
     capsys.readouterr()
     cli.main(["sql", "SELECT sum(total_transactions) * 1001 FROM payments_gold.metric_daily_gmv", "--lake", lake.root])
     assert "4004" in capsys.readouterr().out
-    assert spark.read.parquet(f"{lake.warehouse}/fact_payment").count() == 4
+    for table in (f"{lake.warehouse}/fact_payment", lake.table("enriched"), lake.table("strict")):
+        assert spark.read.parquet(table).count() == 4
+    assert rows_of(spark.read.parquet(f"{tmp_path}/statement"), "transactions") == [(2,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/exposure"), "silver_only", "alerts_only") == [(1, 1)]
 
 
 def test_the_command_line_stores_a_query(spark, tmp_path):
@@ -186,7 +211,7 @@ def test_the_command_line_stores_a_query(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "totals"))) == [(2, 0, 500.0)]
 
 
-def test_reference_tables_come_from_csv_or_from_the_defaults(spark, tmp_path):
+def test_dimension_tables_come_from_csv_or_from_the_defaults(spark, tmp_path):
     put(str(tmp_path), "categories.csv", "mcc_code,category_name,merchant_tier\n0100,Tea Stalls,\n")
     assert rows_of(read_categories(spark, str(tmp_path / "categories.csv"))) == [("0100", "Tea Stalls", None)]
     assert read_banks(spark).select("bank_code").distinct().count() == 30

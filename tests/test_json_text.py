@@ -72,7 +72,8 @@ def spelled(value: object) -> str:
 
 def expected_row(text: str) -> tuple:
     fields = parse(text)
-    city, amount, label, score, index = map((fields or {}).get, ("city", "amount", "is_fraud", "fraud_score", "original_index"))
+    names = ("city", "amount", "is_fraud", "fraud_score", "original_index")
+    city, amount, label, score, index = map((fields or {}).get, names)
     is_whole = isinstance(index, Number) and float(index).is_integer() and abs(float(index)) < 2**63
     return (
         text,

@@ -11,8 +11,10 @@ from remitlake.functions.values import finite
 from remitlake.operators.gold import METRICS, UPI_MARKET_SHARE
 from remitlake.operators.silver import rejected_records, silver_rows
 from remitlake.plans.gold import refresh_gold, silver_to_gold
-from remitlake.plans.silver import build_silver, build_strict_silver, merge_records, replay_month
+from remitlake.plans.merge import compact_silver, merge_records
+from remitlake.plans.silver import build_silver, build_strict_silver, replay_month
 from remitlake.plans.warehouse import load_star
+from remitlake.reports.consistency import gold_drift
 from remitlake.schemas import BRONZE, SILVER
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.silver import MergeLog, SilverTable, presented
@@ -48,7 +50,8 @@ def stored(spark, lake):
 
 
 def test_buckets_and_limits_have_inclusive_upper_bounds(bronze):
-    amounts = ["-1", "0", "100", "100.01", "500", "500.01", "2000", "2000.01", "10000", "10000.01", "200000", "200000.01"]
+    amounts = ["-1", "0", "100", "100.01", "500", "500.01", "2000", "2000.01"]
+    amounts += ["10000", "10000.01", "200000", "200000.01"]
     silver = silver_rows(bronze(*[record(amount, amount=amount) for amount in amounts]))
     assert sorted(rows_of(silver, "amount", "amount_bucket", "is_high_value")) == [
         (100.0, "micro", False),
@@ -70,9 +73,11 @@ def test_risk_tiers_have_strict_lower_bounds(bronze):
 
 
 def test_the_hour_is_assumed_without_a_t(bronze):
-    expected = {"2024-01-01T05:00:00": (5, 1), "2024-01-01 05:00:00": (12, 1), "unknown": (12, None), "TBD": (None, None)}
+    expected = {"2024-01-01T05:00:00": (5, 1), "2024-01-01 05:00:00": (12, 1)}
+    expected |= {"unknown": (12, None), "TBD": (None, None)}
     silver = silver_rows(bronze(*[record(text, txn_timestamp=text) for text in expected]))
-    assert {row[0]: row[1:] for row in rows_of(silver, "txn_timestamp", "transaction_hour", "partition_month")} == expected
+    found = rows_of(silver, "txn_timestamp", "transaction_hour", "partition_month")
+    assert {row[0]: row[1:] for row in found} == expected
 
 
 def test_the_earliest_copy_survives_even_if_it_is_invalid(bronze):
@@ -173,6 +178,33 @@ def test_a_merge_that_was_stopped_is_completed_by_the_next(monkeypatch, lake, br
     assert stored("transaction_id", "origin") == sorted(MERGED.items())
 
 
+def test_a_record_that_a_merge_rejected_blocks_later_merges(lake, bronze, build, stored):
+    build(record("a"))
+    merge_records(bronze(record("b", amount="0")), lake.silver)
+    merge_records(bronze(record("b", txn_timestamp=JULY)), lake.silver)
+    assert stored("transaction_id") == [("a",)]
+    merge_records(bronze(record("b", txn_timestamp="2024-01-01")), lake.silver)
+    assert stored("transaction_id", "partition_month") == [("a", 3), ("b", 1)]
+
+
+def test_compaction_joins_small_files_and_survives_a_stop(monkeypatch, spark, lake, bronze, build, stored):
+    build(record("a"), record("apart", sender_bank_code="BETA"))
+    merge_records(bronze(record("b")), lake.silver)
+    untouched = {name: content for name, content in data_files(lake.silver).items() if "BETA" in name}
+    rows = stored(*SILVER.names, "origin")
+    assert rows_of(compact_silver(spark, lake.silver)) == [(2024, 3, "ALFA", 2, 2, 1), (2024, 3, "BETA", 1, 1, 1)]
+    assert stored(*SILVER.names, "origin") == rows
+    assert untouched.items() < data_files(lake.silver).items()
+
+    merge_records(bronze(record("c")), lake.silver)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SilverTable, "replace_partitions", stop)
+        compact_silver(spark, lake.silver)
+    merge_records(bronze(record("d", txn_timestamp=JULY)), lake.silver)
+    assert stored("transaction_id") == [("a",), ("apart",), ("b",), ("c",), ("d",)]
+    assert len(data_files(lake.silver)) == 3
+
+
 def gold_rows(spark, path: str) -> dict[str, list]:
     return {metric.name: rows_of(GoldTables(spark, path).read(metric).drop("created_at")) for metric in METRICS}
 
@@ -196,10 +228,12 @@ def test_a_refresh_keeps_untouched_groups_and_survives_a_stop(monkeypatch, spark
     gold = GoldTables(spark, lake.gold)
     before = rows_of(gold.read(UPI_MARKET_SHARE).where("upi_app = 'Apart'"))
     merge_records(bronze(*NEW), lake.silver)
+    drift = gold_drift(SilverTable(spark, lake.silver).read(), gold)
+    assert rows_of(drift.where("metric_type = 'upi_market_share'")) == [("upi_market_share", 1, 1, 0, 2)]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(GoldTables, "note_merges", stop)
         refresh_gold(spark, lake.silver, lake.gold)
-    for half_written in Path(gold.folder(METRICS[0])).iterdir():
+    for half_written in (*Path(gold.folder(METRICS[0])).iterdir(), *Path(gold.subtotals_path).iterdir()):
         half_written.unlink()
 
     refresh_gold(spark, lake.silver, lake.gold)

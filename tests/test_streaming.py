@@ -22,7 +22,11 @@ from tests.samples import body, delivery
 JOBS = {
     "ingest": (ingest.start_ingest, ingest.read_routes, queue_sql.DELIVERY_ROUTES),
     "dedup": (payments.start_dedup, payments.read_payments, queue_sql.FIRST_DELIVERIES),
-    "event_velocity": (event_velocity.start_event_velocity, event_velocity.read_event_velocity, queue_sql.EVENT_TIME_VELOCITY),
+    "event_velocity": (
+        event_velocity.start_event_velocity,
+        event_velocity.read_event_velocity,
+        queue_sql.EVENT_TIME_VELOCITY,
+    ),
     "bank_failures": (monitors.start_bank_failures, monitors.read_bank_failures, queue_sql.HOURLY_BANK_FAILURES),
     "app_share": (monitors.start_app_share, monitors.read_app_share, queue_sql.LIVE_APP_SHARE),
     "reject_monitor": (monitors.start_reject_monitor, monitors.read_reject_notices, queue_sql.HOURLY_REJECTIONS),
@@ -133,7 +137,8 @@ def test_only_a_changed_repeat_rewrites_a_file(queue):
     assert data_files(queue.lake.bronze) == first
 
     queue.deliver(delivery(5, body("b", amount=9), 800), delivery(6, body("b"), 86_400))
-    amounts = {name: {json.loads(line)["amount"] for line in text.splitlines()} for name, text in data_files(queue.lake.bronze).items()}
+    files = data_files(queue.lake.bronze)
+    amounts = {name: {json.loads(line)["amount"] for line in text.splitlines()} for name, text in files.items()}
     assert amounts.pop(day_file) == {250.0, 9}
     assert list(amounts.values()) == [{250.0}]
 
@@ -150,6 +155,17 @@ def test_a_stop_between_two_writes_loses_and_doubles_nothing(monkeypatch, spark,
     assert ingest.read_fraud_records(spark, queue.lake).count() == 1
 
 
+def test_a_replay_for_one_output_writes_no_other(spark, banks, lake, tmp_path):
+    rows = [delivery(1, body("clean")), delivery(2, body("caught", is_fraud=True)), delivery(3, "?")]
+    samples.write_parquet(tmp_path / "queue" / "0.parquet", rows, QUEUE)
+    deliveries = read_queue_stream(spark, str(tmp_path / "queue"))
+    ingest.start_ingest(deliveries, banks, lake, outputs=["fraud_alerts"]).awaitTermination()
+    assert rows_of(ingest.read_fraud_payments(spark, lake), "transaction_id", "amount") == [("caught", 250.0)]
+    assert {folder.name for folder in Path(lake.root).iterdir()} == {"fraud-alerts", "state"}
+    with pytest.raises(ValueError, match="no output"):
+        ingest.start_ingest(deliveries, banks, lake, outputs=["silver"])
+
+
 def test_a_running_stream_picks_up_new_files(spark, banks, lake, tmp_path):
     query = payments.start_dedup(read_queue_stream(spark, str(tmp_path / "queue")), banks, lake, interval="0 seconds")
     try:

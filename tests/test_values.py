@@ -25,8 +25,10 @@ def test_event_time_takes_only_the_iso_forms(spark):
         "2024-01-01 23:59:59.5": datetime(2024, 1, 1, 23, 59, 59, 500_000),
         "1500-01-01T00:00:00.000001": datetime(1500, 1, 1, 0, 0, 0, 1),
     }
-    unreadable = ["2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01T24:00:00", "2024-01-01T10:00:60", "2024-01-01T10:00"]
-    unreadable += ["2024-01-01T10:00:00Z", "2024-01-01T10:00:00.1234567", " 2024-01-01", "2024-01-01\n", "٢٠٢٤-01-01", "", None]
+    unreadable = ["2023-02-29", "0000-01-01", "2024-1-1", "2024-01-01T24:00:00"]
+    unreadable += ["2024-01-01T10:00:60", "2024-01-01T10:00"]
+    unreadable += ["2024-01-01T10:00:00Z", "2024-01-01T10:00:00.1234567"]
+    unreadable += [" 2024-01-01", "2024-01-01\n", "٢٠٢٤-01-01", "", None]
     assert applied(spark, event_time, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
 
 
@@ -37,7 +39,8 @@ def test_amount_value_takes_only_finite_decimal_numbers(spark):
 
 
 def test_date_in_path_needs_a_real_day_folder(spark):
-    dated = {"s3://x/year=2024/month=02/day=29/a.json": date(2024, 2, 29), "year=2025/month=01/day=02/b/c": date(2025, 1, 2)}
+    dated = {"s3://x/year=2024/month=02/day=29/a.json": date(2024, 2, 29)}
+    dated |= {"year=2025/month=01/day=02/b/c": date(2025, 1, 2)}
     undated = ["year=2023/month=02/day=29/a", "year=2024/month=2/day=9/a", "leap_year=2024/month=02/day=29/a", "a.json"]
     assert applied(spark, date_in_path, [*dated, *undated]) == dated | dict.fromkeys(undated)
 
@@ -77,4 +80,5 @@ def test_percentages_round_exact_halves_up(spark):
     pairs = [(1, 1600), (1, 200_000), (1, 200_001), (2, 3), (0, 5), (10**12, 8 * 10**12 + 1)]
     frame = spark.createDataFrame([*pairs, (0, 0)], "part long, whole long")
     found = rows_of(frame.select("*", rounded_percent(F.col("part"), F.col("whole"))))
-    assert set(found) == {(0, 0, None), *((part, whole, rounded(Fraction(100 * part, whole), 3)) for part, whole in pairs)}
+    expected = {(part, whole, rounded(Fraction(100 * part, whole), 3)) for part, whole in pairs}
+    assert set(found) == {(0, 0, None), *expected}

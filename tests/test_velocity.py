@@ -7,11 +7,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from remitlake.operators.running import running_totals, with_place
+from remitlake.operators.ranking import with_place
+from remitlake.operators.running import running_totals
 from remitlake.operators.velocity import MAX_SLICE_ROWS, fraud_reason, with_velocity, with_window_counts
 from remitlake.rules import VelocityRule
 from remitlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
-from tests.compare import in_order, rows_of
+from tests.compare import in_order, plan_of, rows_of
 from tests.samples import NOON, frame
 
 PAYMENTS = schema_of(id=LONG, sender_upi_id=STRING, at=TIMESTAMP, is_fraud=BOOLEAN)
@@ -22,6 +23,10 @@ def timeline(spark, *seconds: float):
     return frame(spark, rows, PAYMENTS)
 
 
+def is_counted_in_ranges(counted) -> bool:
+    return "windowspecdefinition(range" in plan_of(counted)
+
+
 def brute_force_count(payment: dict, payments: list[dict], window_s: int) -> int | None:
     if payment["sender_upi_id"] is None or payment["at"] is None:
         return None
@@ -46,18 +51,19 @@ def test_counts_equal_brute_force(spark, max_slice_rows):
         }
         for number in rng.sample(range(5000), 700)
     ]
-    payments += [{"id": -number, "sender_upi_id": "hot", "at": rng.choice([NOON, NOON, None])} for number in range(1, 300)]
+    payments += [{"id": -n, "sender_upi_id": "hot", "at": rng.choice([NOON, NOON, None])} for n in range(1, 300)]
     windows = {"short": 60, "long": 300}
     counted = with_window_counts(frame(spark, payments, PAYMENTS), windows, F.col("at"), "id", max_slice_rows)
     expected = [(p["id"], *(brute_force_count(p, payments, seconds) for seconds in windows.values())) for p in payments]
     assert rows_of(counted, "id", *windows) == in_order(expected)
+    assert is_counted_in_ranges(counted) == (max_slice_rows < MAX_SLICE_ROWS)
 
 
 def test_a_crowded_instant_is_spread_over_tasks(spark):
     crowd = spark.range(40_000).select("id", F.lit("hot").alias("sender_upi_id"), F.lit(NOON).alias("at"))
     counted = with_window_counts(crowd, {"seen": 300}, F.col("at"), "id", max_slice_rows=1_000)
     assert counted.where(F.col("seen") != F.col("id") + 1).isEmpty()
-    assert "windowspecdefinition(range" in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert is_counted_in_ranges(counted)
 
 
 @pytest.mark.parametrize(
