@@ -3,6 +3,9 @@
 A sum of doubles depends on the order of its rows, so a rounded total could change with the
 partitioning or after a retry. These aggregates add decimals instead and round halves away from
 zero. Values too large for the decimal type, which raw data may hold, are added as doubles.
+
+Wide decimals are slow, so the usual value, of modest size and few places, is added as two whole
+numbers: its units and its millionths. Both are below a million, so their sums hold 9 trillion rows.
 """
 
 from dataclasses import dataclass
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 _DECIMAL = "decimal(27, 12)"
 _DECIMAL_LIMIT = 1e14
+_MILLION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,14 @@ class ExactSum:
     @classmethod
     def of(cls, value: Column) -> "ExactSum":
         """The sum of a group's non-null values."""
-        is_ordinary = F.abs(value) < _DECIMAL_LIMIT
-        return cls(F.sum(F.when(is_ordinary, value.cast(_DECIMAL))), F.sum(F.when(~is_ordinary, value)), F.count(value))
+        size, millionths = F.abs(value), F.rint(value * _MILLION)
+        is_usual, is_ordinary = (size < _MILLION) & (millionths / _MILLION == value), size < _DECIMAL_LIMIT
+        units = F.when(is_usual, value).cast("bigint")
+        fraction = F.when(is_usual, millionths).cast("bigint") - units * _MILLION
+
+        usual = F.sum(units) + F.sum(fraction) * F.lit(Decimal("0.000001"))
+        unusual = F.sum(F.when(~is_usual & is_ordinary, value.cast(_DECIMAL)))
+        return cls(F.coalesce(usual + unusual, usual, unusual), F.sum(F.when(~is_ordinary, value)), F.count(value))
 
     @classmethod
     def of_subtotals(cls, name: str) -> "ExactSum":

@@ -1,87 +1,129 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 Left to itself `from_json` ignores whatever follows the first value, cannot tell `12` from `"12"`
-in a text field and respells `500.00` as `500.0`. The payment rules depend on all three. So
-before parsing, each bare number and boolean is put in quotes between two markers, and a closing
-element is appended that the parser reaches only if the text was exactly one value. The marker
-is random, so no input can imitate it.
+in a text field and respells `500.00` as `500.0`. The payment rules depend on all three. So values
+are marked before they are parsed, and a closing element is appended that the parser reaches only
+if the text was exactly one value. The mark is random, so no input can imitate it.
 
-`parse_fields` gives such marked values; the `as_*` functions read them.
+`parse_fields` gives each field as a token: the mark, a letter that tells a bare number or boolean
+from a text, and the value as it is spelled. The `as_*` functions read tokens.
 """
 
+import re
 import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from remitlake.functions.values import finite, first_match
 
-_MARK = f"~{secrets.token_hex(6)}"
-_TRUE, _FALSE = f"{_MARK}true{_MARK}", f"{_MARK}false{_MARK}"
-_END = "end_of_text"
+_MARK = f"~{secrets.token_urlsafe(6)}"
+_TEXT, _BARE = f"{_MARK}T", f"{_MARK}B"
+_TRUE, _FALSE = f"{_BARE}true", f"{_BARE}false"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-# A quote right after a word character can only close a string, so this never matches inside one.
-_BARE_MEMBER = r'"(?<=\w")\s*+:\s*+(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
-
 # The repeats are possessive, which keeps matching linear and off the stack for long strings.
+_BARE_VALUE = r"[ \t\r\n]*+:[ \t\r\n]*+(true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 _CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_MEMBER_OR_STRING = rf'("{_CONTENT}"\s*+:\s*+"){_CONTENT}(")|("{_CONTENT}")'
 
 
-def parse_fields(frame: DataFrame, text: str, fields: Sequence[str], into: str) -> DataFrame:
-    """Add the struct `into` with the named top-level fields of the column `text`.
+def parse_fields(frame: DataFrame, text: str, usual: StructType, into: str, spelled: Sequence[str] = ()) -> DataFrame:
+    """Add the array `into`, with a token for each field of `usual` at the top level of the column `text`.
+
+    The array is null unless the text is one strict JSON object, and a token is null if its field is
+    null or absent. Of a repeated name the last counts.
 
-    It is null unless the text is one strict JSON object. Of a repeated name the last counts.
+    Most texts hold the `usual` types, or numbers in the text fields named in `spelled`. These are
+    marked by searching for literals. Only the others are marked by a pattern that visits every
+    character, which takes three times as long as the parse itself.
     """
-    members = ", ".join(f"`{field}`: string" for field in (*fields, _END))
-    marked = F.regexp_replace(text, _BARE_MEMBER, f'":"{_MARK}$1{_MARK}"') if fields else F.col(text)
-    document = F.concat(F.lit('{"items":['), marked, F.lit(f',{{"{_END}":"{_MARK}"}}]}}'))
-    parsed = F.from_json(document, f"items array<struct<{members}>>, corrupt string", _STRICT)
-
-    items = F.col(into)["items"]
-    is_one_value = F.col(into)["corrupt"].isNull() & (F.size(items) == 2)
-    is_sound = is_one_value & (F.get(items, 1)[_END] == _MARK)
+    quick = frame.withColumn(into, _from_json(_mark_strings(F.col(text), usual, spelled), usual))
+    record = quick.withColumn(into, _only_object(F.col(into)))
+
+    texts = [f"{into}.`{field.name}`" for field in usual if field.dataType == StringType()]
+    is_usual = " AND ".join([f"{into} IS NOT NULL", *(f"startswith({name}, '{_MARK}') IS NOT FALSE" for name in texts)])
+    values = [f"{into}.`{name}`" for name in usual.names]
+    found = ", ".join(value if value in texts else f"concat('{_BARE}', string({value}))" for value in values)
+    tokens = F.when(F.expr(is_usual), F.expr(f"array({found})")).otherwise(_any_tokens(F.col(text), usual.names))
     # The generator stops the optimizer from copying the parse into every later filter.
-    once = frame.withColumn(into, F.explode(F.array(parsed)))
-    return once.withColumn(into, F.when(is_sound, F.get(items, 0)))
+    return record.withColumn(into, tokens).withColumn(into, F.explode(F.array(into)))
+
+
+def _from_json(text: Column, fields: StructType) -> Column:
+    """Parse the text as the first of two elements of an array; see `_only_object`."""
+    element = StructType([*fields, StructField("end_of_text", StringType())])
+    document = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"end_of_text":"{_MARK}"}}]}}'))
+    return F.from_json(document, StructType().add(_MARK, ArrayType(element)).add("corrupt", StringType()), _STRICT)
+
 
+def _only_object(parsed: Column) -> Column:
+    """The fields that `_from_json` found, if its text was exactly one object."""
+    elements = parsed[_MARK]
+    is_closed = (F.size(elements) == 2) & (F.get(elements, 1)["end_of_text"] == _MARK)
+    return F.when(parsed["corrupt"].isNull() & is_closed, F.get(elements, 0))
+
+
+def _mark_strings(text: Column, fields: StructType, spelled: Sequence[str]) -> Column:
+    """Mark the strings that follow a name in the usual ways, and the bare values of the `spelled` fields.
+
+    Where such a quote closes a string instead of opening one, the mark makes the parse fail.
+    """
+    if fields:
+        opening = F.when(text.contains('": "'), '": "').otherwise('":"')
+        text = F.replace(text, opening, F.concat(opening, F.lit(_TEXT)))
+    for name in spelled:
+        text = F.regexp_replace(text, f'"{re.escape(name)}"{_BARE_VALUE}', f'"{name}":"{_BARE}$1"')
+    return text
 
-def as_text(value: Column) -> Column:
+
+def _any_tokens(text: Column, names: Sequence[str]) -> Column:
+    """The tokens of any text. Every bare value is put in quotes between two marks, even a nested one."""
+    # A quote right after a word character can only close a string, so this never matches inside one.
+    marked = F.regexp_replace(text, rf'"(?<=\w"){_BARE_VALUE}', f'":"{_MARK}$1{_MARK}"')
+    parsed = _from_json(marked, StructType([StructField(name, StringType()) for name in names]))
+
+    def token(value: Column) -> Column:
+        kind = F.when(value.startswith(_MARK), _BARE).otherwise(_TEXT)
+        return F.concat(kind, F.regexp_replace(value, f'"{_MARK}|{_MARK}"?', ""))
+
+    def tokens(record: Column) -> Column:
+        values = F.array(*[record[name] for name in names]).cast("array<string>")
+        return F.when(record.isNotNull(), F.transform(values, token))
+
+    # As the argument of a function, the parse is evaluated once however often it is used.
+    return F.transform(F.transform(F.array(parsed), _only_object), tokens)[0]
+
+
+def as_text(token: Column) -> Column:
     """A string's content, or the JSON text of any other value; numbers keep their spelling."""
-    # A regular expression per field would make the generated code too long for the JVM to compile.
-    for marking in (f'"{_MARK}', f'{_MARK}"', _MARK):
-        value = F.replace(value, F.lit(marking))
-    return value
+    return F.substr(token, F.lit(len(_TEXT) + 1))
 
 
-def as_boolean(value: Column) -> Column:
+def as_boolean(token: Column) -> Column:
     """The value if it is a JSON boolean, else null."""
-    return F.when(value.isin(_TRUE, _FALSE), value == _TRUE)
+    return F.when(token.isin(_TRUE, _FALSE), token == _TRUE)
 
 
-def is_number(value: Column) -> Column:
+def is_number(token: Column) -> Column:
     """Whether the value is a JSON number; null for an absent one."""
-    return value.startswith(_MARK) & ~value.isin(_TRUE, _FALSE)
-
-
-def _number_text(value: Column) -> Column:
-    return F.when(is_number(value), F.replace(value, F.lit(_MARK)))
+    return token.startswith(_BARE) & ~token.isin(_TRUE, _FALSE)
 
 
-def as_double(value: Column) -> Column:
+def as_double(token: Column) -> Column:
     """The value if it is a finite JSON number, else null."""
-    return finite(_number_text(value).try_cast("double"))
+    return finite(F.when(is_number(token), as_text(token)).try_cast("double"))
 
 
-def as_long(value: Column) -> Column:
+def as_long(token: Column) -> Column:
     """The value if it is a whole JSON number, however it is spelled, else null."""
-    number = _number_text(value).try_cast("decimal(38, 18)")
+    number = F.when(is_number(token), as_text(token)).try_cast("decimal(38, 18)")
     return F.when(number % 1 == 0, number.try_cast("bigint"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from remitlake.functions.values import event_time
 from remitlake.operators.ranking import first_per_key
 from remitlake.schemas import BRONZE
-from remitlake.sources.workspace import checkpointed, is_small
+from remitlake.sources.workspace import checkpointed, input_bytes, is_small
 
 # Of the copies of a payment, the smallest in this order survives; nulls come last in each column.
 _PRECEDENCE = ("event_ts", *BRONZE.names[1:])
@@ -14,6 +14,9 @@ _PRECEDENCE = ("event_ts", *BRONZE.names[1:])
 # The most repeated ids whose 8-byte fingerprints are broadcast; as a hash table they take about 250 MB.
 MAX_BROADCAST_IDS = 4_000_000
 
+# An input of this size has a billion records or so. Too many of them repeat for a count to be worth its pass.
+MAX_SCREENED_BYTES = 128 * 1024**3
+
 
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add `event_ts`, the instant in `txn_timestamp`; null if that is unreadable."""
@@ -31,7 +34,7 @@ def survivors(bronze: DataFrame) -> DataFrame:
     Most payments have a single copy. Those go past the shuffle, so the filters and the choice of
     columns of a later step reach the scan.
     """
-    single, contested = _screened(bronze)
+    single, contested = screened(bronze)
     return with_event_time(single).unionByName(earliest_copies(contested))
 
 
@@ -41,7 +44,7 @@ def with_defeat(bronze: DataFrame) -> DataFrame:
     Copies first compete within the partition that they were read in. Only the winners meet, so no
     task ever holds all copies of a hot id.
     """
-    single, contested = _screened(bronze)
+    single, contested = screened(bronze)
     place = F.row_number().over(Window.partitionBy("transaction_id", "heat").orderBy(*_by_precedence()))
     heats = with_event_time(contested).withColumn("heat", F.spark_partition_id()).withColumn("place", place)
     stays_in_heat = F.when(F.col("place") > 1, F.col("heat"))
@@ -67,14 +70,14 @@ def _by_precedence() -> list[Column]:
     return [F.asc_nulls_last(name) for name in _PRECEDENCE]
 
 
-def _screened(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screened(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records known to be the only copy of their id, and all others.
 
     Two ids with the same fingerprint merely both count as repeated. If too many ids repeat for a
     broadcast, or the input is too small to be worth an extra pass, no record is set apart.
     """
     unscreened = bronze.limit(0), bronze
-    if is_small(bronze):
+    if is_small(bronze) or input_bytes(bronze) > MAX_SCREENED_BYTES:
         return unscreened
     fingerprint = F.xxhash64("transaction_id")
     copies = bronze.groupBy(fingerprint.alias("fingerprint")).count()

@@ -1,7 +1,8 @@
 """Algorithms on the network of senders and merchants, as joins and aggregates.
 
 A link is a row with the accounts `source` and `target`. No account's links are ever collected: all
-aggregates reduce before the shuffle, and Spark splits the join partitions of a hub adaptively.
+aggregates reduce before the shuffle, and Spark splits the join partitions of a hub adaptively. It
+does so only if neither side arrives partitioned already, so links are only joined to stored tables.
 """
 
 from functools import reduce
@@ -74,15 +75,17 @@ def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int, damping: floa
     """
     folder = new_folder(links.sparkSession, "spread")
     accounts = replace_table(_numbered_accounts(links, seeds), f"{folder}/accounts")
-    numbers = accounts.select("account", "number")
-    numbered = links.join(numbers.toDF("source", "one"), "source").join(numbers.toDF("target", "other"), "target")
-    edges = replace_table(numbered.select("one", "other"), f"{folder}/edges")
+    numbers = accounts.select("account", "number", "links")
+    with_source = links.join(numbers.toDF("source", "one", "one_links"), "source")
+    numbered = with_source.join(numbers.toDF("target", "other", "other_links"), "target")
+    edges = replace_table(numbered.select("one", "one_links", "other", "other_links"), f"{folder}/edges")
+    directions = edges.select("one", "one_links", "other"), edges.select("other", "other_links", "one")
 
     sources = accounts.where("is_seed")
     steps = [sources.select("number", F.lit(1 / max(1, sources.count())).alias("chance"))]
     for step in range(rounds):
-        directed = edges.toDF("next", "number") if step % 2 else edges.toDF("number", "next")
-        steps.append(replace_table(_walked_on(steps[-1], directed, accounts), f"{folder}/step-{step + 1}"))
+        directed = directions[step % 2].toDF("number", "links", "next")
+        steps.append(replace_table(_walked_on(steps[-1], directed), f"{folder}/step-{step + 1}"))
 
     weights = [(1 - damping) * damping**step for step in range(rounds)] + [damping**rounds]
     weighted = (chances.withColumn("chance", F.col("chance") * weight) for chances, weight in zip(steps, weights))
@@ -98,7 +101,7 @@ def _numbered_accounts(links: DataFrame, seeds: DataFrame) -> DataFrame:
     return marked.fillna({"is_seed": False}).withColumn("number", F.monotonically_increasing_id())
 
 
-def _walked_on(chances: DataFrame, edges: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The chances after one more step along `edges`, which lead from `number` to `next`."""
-    shares = chances.join(accounts, "number").select("number", (F.col("chance") / F.col("links")).alias("share"))
-    return edges.join(shares, "number").groupBy(F.col("next").alias("number")).agg(F.sum("share").alias("chance"))
+def _walked_on(chances: DataFrame, edges: DataFrame) -> DataFrame:
+    """The chances after one more step along `edges`, each one of the `links` that lead from `number` to a `next`."""
+    arrivals = edges.join(chances, "number").groupBy(F.col("next").alias("number"))
+    return arrivals.agg(F.sum(F.col("chance") / F.col("links")).alias("chance"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.functions import json_text
 from remitlake.functions.values import amount_value, is_true
-from remitlake.schemas import BRONZE, JSON_FIELD_OF, PAYMENT
+from remitlake.schemas import BRONZE, JSON_FIELD_OF, PAYMENT, schema_of
 
 _READERS = {
     "original_index": json_text.as_long,
@@ -23,12 +23,13 @@ def parse_payments(frame: DataFrame, text: str, columns: Sequence[str] = tuple(P
     absent or mistyped field is null. `amount` stays as it is spelled, and comes with
     `amount_is_number`.
     """
-    parsed = json_text.parse_fields(frame, text, [JSON_FIELD_OF[name] for name in columns], "record")
-    record = F.col("record")
-    added = {name: _READERS.get(name, json_text.as_text)(record[JSON_FIELD_OF[name]]) for name in columns}
+    usual = schema_of(**{JSON_FIELD_OF[name]: PAYMENT[name].dataType for name in columns})
+    parsed = json_text.parse_fields(frame, text, usual, "tokens", spelled=["amount"] if "amount" in columns else ())
+    tokens = F.col("tokens")
+    added = {name: _READERS.get(name, json_text.as_text)(tokens[place]) for place, name in enumerate(columns)}
     if "amount" in columns:
-        added["amount_is_number"] = is_true(json_text.is_number(record["amount"]))
-    return parsed.withColumns({"is_corrupt": record.isNull(), **added}).drop("record")
+        added["amount_is_number"] = is_true(json_text.is_number(tokens[columns.index("amount")]))
+    return parsed.withColumns({"is_corrupt": tokens.isNull(), **added}).drop("tokens")
 
 
 def mark_corrupt(frame: DataFrame, text: str) -> DataFrame:

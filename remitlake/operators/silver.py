@@ -72,8 +72,9 @@ def admit(records: DataFrame, origin: str = "existing") -> DataFrame:
 
 
 def blockers(records: DataFrame) -> DataFrame:
-    """The records that fail the checks, and so keep any later copy of their id out of Silver."""
-    return with_event_time(records.where(F.col("transaction_id").isNotNull() & ~passes_checks()).select(BRONZE.names))
+    """For each id, the first record that fails the checks, and so keeps any later copy out of Silver."""
+    failing = records.where(F.col("transaction_id").isNotNull() & ~passes_checks())
+    return copies.earliest_copies(failing.select(BRONZE.names))
 
 
 def as_records(stored: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from remitlake.plans.card_load import load_card_export
 from remitlake.plans.gold import silver_to_gold
 from remitlake.plans.silver import bronze_to_silver
 from remitlake.schemas import LONG, STRING, TIMESTAMP, schema_of
+from remitlake.session import run_together
 from remitlake.sources.audit import one_row, record_run
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.layout import Lake
@@ -23,6 +26,12 @@ RUN_TABLE = schema_of(
     run_id=STRING, finished_at=TIMESTAMP, stage=STRING, status=STRING, rows_read=LONG, rows_written=LONG
 )
 
+# Two appends to one folder at the same time would clear each other's uncommitted files.
+_RUN_TABLE_LOCK = Lock()
+
+# A stage does its work, and returns the rows that it read and wrote.
+Stage = Callable[[], tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class LakeRun:
@@ -38,24 +47,20 @@ class LakeRun:
     multiline_export: bool = False
 
     def execute(self, run_id: str) -> DataFrame:
-        """Run the stages that `run_id` has not finished yet; returns its rows in the run table."""
-        stages: dict[str, Callable[[], tuple[int, int]]] = {
-            "ingest": self._ingest,
-            "card_load": self._load_cards,
-            "silver": self._build_silver,
-            "gold": self._build_gold,
-            "catalog": self._register,
-        }
+        """Run the stages that `run_id` has not finished yet; returns its rows in the run table.
+
+        The two producers share no files, so they run side by side.
+        """
+        phases: list[dict[str, Stage]] = [
+            {"ingest": self._ingest, "card_load": self._load_cards},
+            {"silver": self._build_silver},
+            {"gold": self._build_gold},
+            {"catalog": self._register},
+        ]
         finished = {row.stage for row in self.history(run_id).where(F.col("status") == "succeeded").collect()}
-        for stage, action in stages.items():
-            if stage in finished:
-                continue
-            try:
-                rows_read, rows_written = action()
-            except Exception:
-                self._note(run_id, stage, "failed", 0, 0)
-                raise
-            self._note(run_id, stage, "succeeded", rows_read, rows_written)
+        for phase in phases:
+            unfinished = [partial(self._attempt, run_id, name, phase[name]) for name in phase.keys() - finished]
+            run_together(self.spark, *unfinished)
         return self.history(run_id)
 
     def history(self, run_id: str) -> DataFrame:
@@ -63,9 +68,18 @@ class LakeRun:
         runs = read_table_or_empty(self.spark, self.lake.audit("lake_runs"), RUN_TABLE)
         return runs.where(F.col("run_id") == run_id)
 
+    def _attempt(self, run_id: str, name: str, stage: Stage) -> None:
+        try:
+            rows_read, rows_written = stage()
+        except Exception:
+            self._note(run_id, name, "failed", 0, 0)
+            raise
+        self._note(run_id, name, "succeeded", rows_read, rows_written)
+
     def _note(self, run_id: str, stage: str, status: str, rows_read: int, rows_written: int) -> None:
         figures = one_row(self.spark, stage=stage, status=status, rows_read=rows_read, rows_written=rows_written)
-        record_run(figures, self.lake.audit("lake_runs"), run_id)
+        with _RUN_TABLE_LOCK:
+            record_run(figures, self.lake.audit("lake_runs"), run_id)
 
     def _ingest(self) -> tuple[int, int]:
         """Counts all deliveries and clean deliveries since the stream began."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from remitlake.functions.measures import row_count
 from remitlake.operators.graph import connected_components, spread_scores
 from remitlake.sources.tables import scratch_table
-from remitlake.sources.workspace import checkpointed
 
 # In the graph an account is its address behind a letter for its side.
 _SENDER, _MERCHANT = "s", "m"
@@ -38,7 +37,7 @@ def fraud_rings(silver: DataFrame) -> DataFrame:
     paid = links.groupBy(F.col("source").alias("account")).agg(
         F.sum("payments").alias("payments"), F.sum("amount").alias("amount")
     )
-    members = checkpointed(_named(connected_components(links)).join(paid, "account", "left"))
+    members = scratch_table(_named(connected_components(links)).join(paid, "account", "left"), "ring-members")
 
     is_sender = F.col("side") == "sender"
     rings = members.groupBy("component").agg(
@@ -48,7 +47,9 @@ def fraud_rings(silver: DataFrame) -> DataFrame:
         F.sum("payments").alias("ring_payments"),
         F.sum("amount").alias("ring_amount_inr"),
     )
-    return members.select("component", "side", "upi_id").join(rings, "component").drop("component")
+    # One ring may hold most accounts. Spark splits it in a join with a table, but not with an aggregate.
+    stored = scratch_table(rings, "rings")
+    return members.select("component", "side", "upi_id").join(stored, "component").drop("component")
 
 
 def risk_spread(silver: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:

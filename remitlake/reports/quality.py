@@ -8,7 +8,7 @@ from remitlake.functions.exact import rounded_sum
 from remitlake.functions.json_text import member_types
 from remitlake.functions.measures import row_count
 from remitlake.functions.values import amount_value, event_time, is_allowed_amount
-from remitlake.operators.copies import ranked_record, with_event_time
+from remitlake.operators.copies import ranked_record, screened, with_event_time
 from remitlake.operators.lookups import enrich
 from remitlake.operators.records import mark_corrupt, with_numeric_amount
 from remitlake.operators.silver import passes_checks
@@ -55,10 +55,9 @@ def quality_checks(bronze: DataFrame, banks: DataFrame, categories: DataFrame) -
 
 def duplicate_audit(bronze: DataFrame) -> DataFrame:
     """Each payment stored more than once: how its copies differ, and whether a bad one evicts a good one."""
-    # Only ids go through the first shuffle; whole records follow for the few ids that repeat.
-    copies = bronze.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
-    repeated = bronze.join(copies.where(F.col("count") > 1), "transaction_id", "left_semi")
-    versions = repeated.groupBy(PAYMENT.names).agg(
+    # Both aggregates reduce before their shuffle. A join with the repeated ids would give a hot one to one task.
+    _, contested = screened(bronze.where(F.col("transaction_id").isNotNull()))
+    versions = contested.groupBy(PAYMENT.names).agg(
         row_count().alias("copies"),
         F.min("folder_date").alias("folder_date"),
         F.max("folder_date").alias("last_folder"),
@@ -74,7 +73,8 @@ def duplicate_audit(bronze: DataFrame) -> DataFrame:
         F.min(ranked_record("passes"))["passes"].alias("in_silver"),
         F.bool_or("passes").alias("has_good_copy"),
     )
-    return payments.withColumn("good_copy_lost", F.col("has_good_copy") & ~F.col("in_silver")).drop("has_good_copy")
+    repeated = payments.where(F.col("copies") > 1)
+    return repeated.withColumn("good_copy_lost", F.col("has_good_copy") & ~F.col("in_silver")).drop("has_good_copy")
 
 
 def landing_delay(bronze: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake import rules
-from remitlake.functions.measures import row_count, total_of
+from remitlake.functions.measures import row_count
 from remitlake.functions.values import MICROS_PER_SECOND, event_time, first_match
 from remitlake.operators.deliveries import first_valid_deliveries, is_valid
 from remitlake.operators.ranking import top_rows
@@ -48,16 +48,24 @@ def preview(validated: DataFrame, count: int = 3) -> DataFrame:
 def reconcile(validated: DataFrame, bronze: DataFrame) -> DataFrame:
     """For each valid payment in the queue, whether it is `missing` from Bronze, `landed` or in `conflict`.
 
-    It has landed if some Bronze record has the bank and amount of its first valid delivery.
+    It has landed if some Bronze record has the bank and amount of its first valid delivery. The two
+    sides meet in aggregates, not in a join, so the many versions of a hot id never share a task.
     """
-    queued = first_valid_deliveries(validated, "sender_bank_code", "amount")
-    versions = with_numeric_amount(bronze).groupBy(
-        "transaction_id", F.col("sender_bank_code").alias("stored_bank"), F.col("amount").alias("stored_amount")
-    ).count()
-    agrees = (F.col("stored_bank") == F.col("sender_bank_code")) & (F.col("stored_amount") == F.col("amount"))
-    finding = first_match((F.count("count") == 0, "missing"), (F.bool_or(agrees), "landed"), otherwise="conflict")
-    return (
-        queued.join(versions, "transaction_id", "left")
-        .groupBy("transaction_id", F.col("amount").alias("queue_amount"), "deliveries")
-        .agg(total_of("count").alias("bronze_records"), finding.alias("finding"))
+    version = ["transaction_id", "sender_bank_code", "amount"]
+    queued = first_valid_deliveries(validated, *version[1:]).select(*version, "deliveries")
+    stored = with_numeric_amount(bronze).select(*version, F.lit(1).alias("records"))
+    versions = queued.unionByName(stored, allowMissingColumns=True).groupBy(version).agg(
+        F.max("deliveries").alias("deliveries"), F.count("records").alias("records")
     )
+
+    is_queued, records = F.col("deliveries").isNotNull(), F.col("records")
+    finding = first_match(
+        (F.sum(records) == 0, "missing"), (F.bool_or(is_queued & (records > 0)), "landed"), otherwise="conflict"
+    )
+    payments = versions.groupBy("transaction_id").agg(
+        F.max(F.when(is_queued, F.col("amount"))).alias("queue_amount"),
+        F.max("deliveries").alias("deliveries"),
+        F.sum(records).alias("bronze_records"),
+        finding.alias("finding"),
+    )
+    return payments.where(is_queued)

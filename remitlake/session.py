@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _SETTINGS_LOCK = RLock()
-_LISTING_JOB_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -21,6 +20,16 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's defaults suit remote storage. A local disk is listed faster without a job per folder, renames
+# files atomically by itself, and has checksums already.
+_SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session for the lake. Without `master`, `spark-submit` decides it."""
@@ -31,12 +40,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepared(spark: SparkSession) -> SparkSession:
     """Give any session what the lake relies on; every reader calls this.
 
-    All times and dated folders are in UTC. On a single machine, folders are listed directly unless
-    the user says otherwise, as a Spark job per month of Silver would only slow that down.
+    All times and dated folders are in UTC. A single machine also gets settings for its local disk,
+    unless the user has chosen others.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_LISTING_JOB_THRESHOLD, None) is None:
-        spark.conf.set(_LISTING_JOB_THRESHOLD, "10000")
+    if spark.sparkContext.master.startswith("local"):
+        for key, value in _SINGLE_MACHINE_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
     return spark
 
 

@@ -19,13 +19,14 @@ from remitlake.sources.files import Files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lives in RocksDB, off the heap. All state is emitted as it changes, so a batch without
-# data would have nothing to do.
+# State lives in RocksDB, off the heap; counting its rows would cost a read for every write. All
+# state is emitted as it changes, so a batch without data would have nothing to do.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -14,6 +14,18 @@ from tests.compare import in_order, rows_of
 HAND_WRITTEN = [
     "",
     " {} ",
+    "{}",
+    "null",
+    '{"city": ":", "amount": ": "}',
+    '{"city": "a\\": ", "other": [":"]}',
+    '{"city" : "a", "amount":  "5", "is_fraud" :"true"}',
+    '{"is_fraud": "", "fraud_score": "NaN", "original_index": ""}',
+    '{"city": -0, "amount": {"amount":1.50}}',
+    '{"amount": 1,}',
+    '{"amount": 1}\n{"amount": 2}',
+    '{"amount"\f: 1}',
+    '{"amount": "", "city": "null"}',
+    '{"city": "\\"", "amount": "true"}',
     '{"city": "a"} trailing',
     '{"city": "a"}{"city": "b"}',
     '{"city": "a"},{"end_of_text": "x"}]}',
@@ -88,17 +100,18 @@ def expected_row(text: str) -> tuple:
 
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
-    """The hand-written texts, and a sound record with up to three random edits."""
+    """The hand-written texts, and a nested and a plain record with up to three random edits each time."""
     rng = random.Random(3)
-    sound = '{"city": "a\\"b", "amount": 12.50, "is_fraud": true, "extra": {"n": [1, "x"]}, "fraud_score": -1e2}'
+    nested = '{"city": "a\\"b", "amount": 12.50, "is_fraud": true, "extra": {"n": [1, "x"]}, "fraud_score": -1e2}'
+    plain = '{"original_index": 70, "amount": 12.50, "status":null,"city": "ō", "is_fraud": true, "fraud_score": -1e2}'
     damaged = []
-    for _ in range(4000):
+    for sound in [nested] * 4000 + [plain] * 4000:
         characters = list(sound)
         for _ in range(rng.randint(1, 3)):
             place = rng.randrange(len(characters))
             characters[place : place + rng.randrange(2)] = rng.choice(["", *'"\\{}[]:, 0.e-t\n'])
         damaged.append("".join(characters))
-    return [*HAND_WRITTEN, *damaged]
+    return [*HAND_WRITTEN, plain, *damaged]
 
 
 def test_fields_agree_with_python(spark, texts):
