@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.functions.measures import fraud_count, row_count
+from remitlake.functions.measures import fraud_count, row_count, total_of
 from remitlake.functions.values import is_true
 from remitlake.operators.running import running_totals
 from remitlake.sources.tables import cached
@@ -39,6 +39,18 @@ class Features:
         vectoriser = partial(FeatureHasher, numFeatures=_HASHED_FEATURES) if self.categories else VectorAssembler
         return [SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"), vectoriser(**columns)]
 
+    def examples(self, payments: DataFrame) -> DataFrame:
+        """The `features` and `label` to train on, each with the `count` of payments that it stands for.
+
+        With categories alone, equal examples are merged. The payments are then read once, and the
+        optimiser's many passes only see the combinations that occur.
+        """
+        derive, vectorise = self.stages()
+        label = is_true(F.col("is_fraud")).cast("int").alias("label")
+        rows = derive.transform(payments).select(*vectorise.getInputCols(), label)
+        counted = rows.withColumn("count", F.lit(1)) if self.numbers else rows.groupBy(rows.columns).count()
+        return vectorise.transform(counted).select("features", "label", "count")
+
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -52,15 +64,15 @@ class FraudModel:
 
         `penalty` is the weight of the L2 prior in payments, so it fades as the data grows.
         """
-        stages = features.stages()
-        labelled = PipelineModel(stages).transform(payments).withColumn("is_fraud", is_true(F.col("is_fraud")))
-        with cached(labelled.select("features", "is_fraud", F.col("is_fraud").cast("double").alias("label"))) as rows:
-            total, frauds = rows.agg(row_count(), fraud_count()).first()
+        with cached(features.examples(payments)) as rows:
+            total, frauds = rows.agg(total_of("count"), total_of(F.col("count") * F.col("label"))).first()
             if frauds in (0, total):
                 share = f"SELECT *, {frauds / max(1, total)}D AS fraud_probability FROM __THIS__"
                 return cls(PipelineModel([SQLTransformer(statement=share)]))
-            regression = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40, tol=1e-4)
-            return cls(PipelineModel([*stages, regression.fit(rows)]))
+            regression = LogisticRegression(
+                weightCol="count", regParam=penalty / total, standardization=False, maxIter=40, tol=1e-4
+            )
+            return cls(PipelineModel([*features.stages(), regression.fit(rows)]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model, replacing an earlier one."""

@@ -4,12 +4,16 @@ Both first stage all that they will write, and only then touch the table. One th
 is completed by the next, so a stop at any point loses and doubles nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.functions.measures import total_of
 from remitlake.operators import silver as cleaning
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.schemas import SILVER_PARTITIONS, STORED_SILVER
+from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.bronze import quarantine_corrupt_lines
 from remitlake.sources.files import Files
@@ -18,6 +22,10 @@ from remitlake.sources.silver import BLOCKED, CHANGES, MergeLog, SilverTable, in
 # A partition is worth compacting if it has several files and they are smaller than this on average.
 SMALL_FILE_BYTES = 16 * 1024**2
 
+# The largest hash table of arrived ids that is broadcast, and what each entry takes besides the id.
+MAX_BROADCAST_BYTES = 256 * 1024**2
+_BYTES_PER_BROADCAST_ROW = 128
+
 
 def merge_lines(lines: DataFrame, silver_path: str, quarantine_path: str) -> None:
     """Merge the lines of new Bronze files into Silver, and set the corrupt ones aside."""
@@ -30,17 +38,24 @@ def merge_lines(lines: DataFrame, silver_path: str, quarantine_path: str) -> Non
 def merge_records(arrived: DataFrame, silver_path: str) -> None:
     """Merge new Bronze records into Silver, with the same outcome as a full build over all records.
 
-    Only partitions that lose a row are rewritten; others at most get a new file. Merging records
-    again is harmless.
+    Only partitions that lose a row are rewritten; others at most get a new file. Unless very many ids
+    arrive, Silver is searched where it lies, without a shuffle. Merging records again is harmless.
     """
     table, log = _settled(arrived.sparkSession, silver_path)
     stored, merge = table.read(), log.new_merge()
     blocked = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
-    tables.overwrite(_changes(arrived, stored, blocked), log.changes_path(merge))
+    are_few = _ids_fit_a_broadcast(arrived)
 
+    def ids_of(records: DataFrame) -> DataFrame:
+        ids = records.select("transaction_id").distinct()
+        return F.broadcast(ids) if are_few else ids
+
+    tables.overwrite(_changes(arrived, ids_of(arrived), stored, blocked), log.changes_path(merge))
+    # Only an arrival removes a row, so the removed ids are within the same bound.
     removed = _changed_rows(log, merge, "removed")
-    losing = stored.where(in_partitions(partitions_of(removed)))
-    _commit(table, log, merge, losing.join(removed.select("transaction_id"), "transaction_id", "left_anti"))
+    losing = partitions_of(removed)
+    remainder = stored.where(in_partitions(losing)).join(ids_of(removed), "transaction_id", "left_anti")
+    _commit(table, log, merge, remainder, losing)
 
 
 def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -55,7 +70,7 @@ def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int
     if fragmented:
         merge = log.new_merge()
         tables.overwrite(tables.no_rows(spark, CHANGES), log.changes_path(merge))
-        _commit(table, log, merge, table.read().where(in_partitions(fragmented)))
+        _commit(table, log, merge, table.read().where(in_partitions(fragmented)), fragmented)
 
     earlier = before.select(*SILVER_PARTITIONS, files.alias("files_before"))
     return table.file_counts().unionByName(earlier, allowMissingColumns=True).groupBy(*SILVER_PARTITIONS).agg(
@@ -70,13 +85,16 @@ def _settled(spark: SparkSession, silver_path: str) -> tuple[SilverTable, MergeL
     Files(spark).make_folder(silver_path)
     table, log = SilverTable(spark, silver_path), MergeLog(spark, silver_path)
     for interrupted in log.merges("staged") - log.merges("applied"):
-        _apply(table, log, interrupted, resuming=True)
+        _apply(table, log, interrupted, partitions_of(_changed_rows(log, interrupted, "removed")), resuming=True)
     return table, log
 
 
-def _changes(arrived: DataFrame, stored: DataFrame, blocked: DataFrame) -> DataFrame:
-    ids = arrived.select("transaction_id").distinct()
+def _ids_fit_a_broadcast(records: DataFrame) -> bool:
+    (size,) = records.agg(total_of(F.octet_length("transaction_id") + _BYTES_PER_BROADCAST_ROW)).first()
+    return size <= MAX_BROADCAST_BYTES
+
 
+def _changes(arrived: DataFrame, ids: DataFrame, stored: DataFrame, blocked: DataFrame) -> DataFrame:
     def with_these_ids(frame: DataFrame) -> DataFrame:
         return frame.join(ids, "transaction_id", "left_semi")
 
@@ -85,22 +103,22 @@ def _changes(arrived: DataFrame, stored: DataFrame, blocked: DataFrame) -> DataF
     return cleaning.merge_changes(arrived, holders, with_these_ids(blocked))
 
 
-def _commit(table: SilverTable, log: MergeLog, merge: str, remainder: DataFrame) -> None:
-    """Stage the rows that stay in the partitions to be rewritten, then apply the merge."""
+def _commit(table: SilverTable, log: MergeLog, merge: str, remainder: DataFrame, rewritten: list[Row]) -> None:
+    """Stage the rows that stay in the partitions to be `rewritten`, then apply the merge."""
     tables.overwrite(remainder, log.remainder_path)
     log.mark(merge, "staged")
-    _apply(table, log, merge, resuming=False)
+    _apply(table, log, merge, rewritten, resuming=False)
 
 
-def _apply(table: SilverTable, log: MergeLog, merge: str, resuming: bool) -> None:
-    remainder = tables.read_table(table.spark, log.remainder_path, STORED_SILVER)
-    table.replace_partitions(remainder, partitions_of(_changed_rows(log, merge, "removed")))
+def _apply(table: SilverTable, log: MergeLog, merge: str, rewritten: list[Row], resuming: bool) -> None:
+    if rewritten or resuming:
+        table.replace_partitions(tables.read_table(table.spark, log.remainder_path, STORED_SILVER), rewritten)
     added = _changed_rows(log, merge, "added")
     if resuming:
         added = added.join(table.read().select("transaction_id"), "transaction_id", "left_anti")
-    table.append(added)
     # A blocker that is stored twice, or has since been beaten, changes no later outcome.
-    cleaning.blockers(log.changes([merge])).hint("rebalance").write.mode("append").parquet(log.blocked_path)
+    blockers = cleaning.blockers(log.changes([merge])).write.mode("append")
+    run_together(table.spark, partial(table.append, added), partial(blockers.parquet, log.blocked_path))
     log.mark(merge, "applied")
 
 

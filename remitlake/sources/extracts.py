@@ -29,7 +29,7 @@ class Extracts:
 
     def queue(self) -> DataFrame:
         """Every delivery of the payment queue."""
-        return spread(self._read("queue_messages", schemas.QUEUE))
+        return spread(self._read("queue_messages", schemas.QUEUE), "delivery_id")
 
     def bronze_files(self) -> DataFrame:
         """Unparsed Bronze files, one row each."""
@@ -41,7 +41,7 @@ class Extracts:
 
     def cards(self) -> DataFrame:
         """The lines of the card export."""
-        return self._read("card_history", schemas.CARD_HISTORY)
+        return spread(self._read("card_history", schemas.CARD_HISTORY), "original_index")
 
     def banks(self) -> DataFrame:
         """The dimension table of valid banks."""

@@ -59,6 +59,12 @@ class Files:
         paths = (status.getPath().toString() for status in system.globStatus(location) or ())
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def holds_others(self, folder: str, pattern: str) -> bool:
+        """Whether `folder` has entries that are neither hidden nor match a glob pattern."""
+        located = (self._locate(f"{folder}/{names}") for names in ("[!_.]*", pattern))
+        visible, matching = (len(system.globStatus(location) or ()) for system, location in located)
+        return visible > matching
+
     def copy(self, source: str, target: str) -> None:
         """Copy a small file or folder to a new `target`, which appears only once it is complete."""
         partial = f"{target}.partial-{uuid.uuid4().hex}"

@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 
 from remitlake.session import prepared
 from remitlake.sources.files import Files
-from remitlake.sources.workspace import is_small, new_folder
+from remitlake.sources.workspace import input_bytes, is_small, new_folder
+
+# A Parquet row group is often this large, and only one task can read it.
+_ROW_GROUP_BYTES = 64 * 1024**2
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,9 +38,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work per row; a large one comes in many splits anyway."""
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
+def spread(frame: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal an input out to all cores before costly work per row, unless it has a row group for each anyway.
+
+    Dealing by a `unique_key` spares the sort with which Spark makes a deal in turns repeatable.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *unique_key) if input_bytes(frame) < cores * _ROW_GROUP_BYTES else frame
 
 
 def balanced(frame: DataFrame, partitions: Sequence[str]) -> DataFrame:
@@ -65,7 +72,9 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
 
 
 def overwrite(frame: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
-    """Replace a whole table."""
+    """Replace a whole table. A folder that holds anything else is refused, so a wrong path costs no data."""
+    if Files(frame.sparkSession).holds_others(path, f"{partitions[0]}=*" if partitions else "part-*.parquet"):
+        raise ValueError(f"{path} holds files that are no part of this table; choose another folder")
     writer = balanced_writer(frame, partitions).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
 

@@ -23,7 +23,7 @@ def bronze(spark, tmp_path_factory):
     return Extracts(spark, folder).bronze()
 
 
-@pytest.fixture(params=["small", "screened", "colliding fingerprints", "too many repeats"])
+@pytest.fixture(params=["small", "screened", "colliding fingerprints", "too many repeats", "too large to screen"])
 def way(request, monkeypatch) -> str:
     if request.param != "small":
         monkeypatch.setattr(copies, "is_small", lambda _: False)
@@ -32,6 +32,8 @@ def way(request, monkeypatch) -> str:
         monkeypatch.setattr(F, "xxhash64", lambda name: xxhash64(name) % 300)
     if request.param == "too many repeats":
         monkeypatch.setattr(copies, "MAX_BROADCAST_IDS", 5)
+    if request.param == "too large to screen":
+        monkeypatch.setattr(copies, "MAX_SCREENED_BYTES", 100)
     return request.param
 
 

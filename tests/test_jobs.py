@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from remitlake import cli
+from remitlake.operators.alerts import digest_parts
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.gold import BANK_PERFORMANCE
 from remitlake.plans import compaction, lake_run, notices
@@ -139,6 +140,15 @@ def test_rerun_notices_store_nothing_twice(spark, banks, lake):
     assert all(name.startswith("dead_date=2025-01-30/") for name in data_files(lake.dead_letters))
 
 
+def test_a_large_batch_is_digested_in_parts_that_list_each_fraud_once(spark, banks):
+    rows = [delivery(n, body(f"t{n:03d}", is_fraud=True), n, batch_id=int(n < 200)) for n in range(203)]
+    parts = digest_parts(route(validate(samples.frame(spark, rows, QUEUE), banks)), part_size=50)
+    assert rows_of(parts, "batch_id", "part", "parts") == [(0, 1, 1), (1, 1, 4), (1, 2, 4), (1, 3, 4), (1, 4, 4)]
+    lists = [listed for (listed,) in rows_of(parts, "transaction_ids")]
+    assert all(listed == sorted(listed) and len(listed) < 75 for listed in lists)
+    assert sorted(name for listed in lists for name in listed) == [f"t{n:03d}" for n in range(203)]
+
+
 @pytest.fixture
 def sources(tmp_path, export) -> tuple[str, str]:
     rows = [delivery(1, body("live")), delivery(2, body("caught", is_fraud=True)), delivery(3, "?")]

@@ -11,11 +11,12 @@ from remitlake.functions.values import finite
 from remitlake.operators.gold import METRICS, UPI_MARKET_SHARE
 from remitlake.operators.silver import rejected_records, silver_rows
 from remitlake.plans.gold import refresh_gold, silver_to_gold
-from remitlake.plans.merge import compact_silver, merge_records
+from remitlake.plans.merge import MAX_BROADCAST_BYTES, compact_silver, merge_records
 from remitlake.plans.silver import build_silver, build_strict_silver, replay_month
 from remitlake.plans.warehouse import load_star
 from remitlake.reports.consistency import gold_drift
 from remitlake.schemas import BRONZE, SILVER
+from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.silver import MergeLog, SilverTable, presented
 from tests import samples
@@ -117,6 +118,14 @@ def test_a_rebuild_replaces_silver_and_adds_to_the_audit(spark, lake, build, sto
     assert rows_of(audit, "records_read", "duplicates_removed", "silver_rows") == [(2, 0, 2), (2, 1, 1)]
 
 
+def test_a_build_refuses_a_folder_that_holds_another_layer(lake, bronze):
+    restore_bronze(bronze(record("a")), lake.bronze)
+    raw_files = data_files(lake.bronze)
+    with pytest.raises(ValueError, match="another folder"):
+        build_silver(bronze(record("a")), lake.bronze, lake.audit("silver"))
+    assert data_files(lake.bronze) == raw_files
+
+
 def test_strict_silver_quarantines_with_the_first_reason(spark, lake, bronze, banks):
     records = bronze(
         record("fine"),
@@ -152,7 +161,9 @@ NEW = [
 MERGED = {"untouched": "existing", "tied": "existing", "added": "merged", "moved": "merged", "respelled": "merged"}
 
 
-def test_a_merge_inserts_replaces_and_removes_and_is_repeatable(lake, bronze, build, stored):
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["few ids", "many ids"])
+def test_a_merge_inserts_replaces_and_removes_and_is_repeatable(monkeypatch, lake, bronze, build, stored, limit):
+    monkeypatch.setattr("remitlake.plans.merge.MAX_BROADCAST_BYTES", limit)
     build(*OLD)
     untouched = {name: content for name, content in data_files(lake.silver).items() if "BETA" in name}
     merge_records(bronze(*NEW), lake.silver)
