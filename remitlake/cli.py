@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitlake import rules
 from remitlake.models.payments import train_live_model
-from remitlake.plans import card_load, compaction, gold, merge, notices, silver, warehouse
+from remitlake.plans import card_load, compaction, gold, merge, notices, redrive, silver, warehouse
 from remitlake.plans.lake_run import LakeRun
 from remitlake.queries import bronze as bronze_queries
 from remitlake.queries import gold as gold_queries
@@ -26,7 +27,7 @@ from remitlake.sources.dimensions import read_banks, read_categories
 from remitlake.sources.layout import Lake
 from remitlake.sources.queue import read_queue, read_queue_stream
 from remitlake.sources.silver import SilverTable, presented
-from remitlake.sources.tables import cached
+from remitlake.sources.tables import staged
 from remitlake.streaming import event_velocity, ingest, monitors, payments, scoring, silver_upsert
 
 Arguments = argparse.Namespace
@@ -118,6 +119,14 @@ def _dead_letters(spark: SparkSession, args: Arguments) -> DataFrame:
     return notices.store_dead_letters(read_queue(spark, args.queue), args.lake)
 
 
+@_command("redrive --lake --queue --banks --window --threshold")
+def _redrive(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land the quarantined deliveries that pass validation now, and count them by route."""
+    rule = rules.VelocityRule(args.window, args.threshold)
+    ledger = redrive.redrive_quarantine(read_queue(spark, args.queue), read_banks(spark, args.banks), args.lake, rule)
+    return ledger.groupBy("redrive", "route").count().orderBy(F.desc("redrive"), "route")
+
+
 @_command("load-cards --lake --export --chunk-size --name --multiline")
 def _load_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a card export into Bronze."""
@@ -139,7 +148,7 @@ def _build_silver(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("rejects --lake")
 def _rejects(spark: SparkSession, args: Arguments) -> DataFrame:
     """Quarantine the Bronze records that do not reach Silver, and count them by reason."""
-    with cached(_layers(spark, args).bronze) as records:
+    with staged(_layers(spark, args).bronze, "parsed-bronze") as records:
         return silver.quarantine_rejects(records, args.lake.quarantine("rejects")).groupBy("reason").count()
 
 
@@ -190,7 +199,7 @@ def _build_gold(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("refresh-gold --lake")
 def _refresh_gold(spark: SparkSession, args: Arguments) -> None:
-    """Bring Gold up to date with the merges into Silver."""
+    """Bring Gold up to date with the merges, replays and builds of Silver."""
     gold.refresh_gold(spark, args.lake.silver, args.lake.gold)
 
 

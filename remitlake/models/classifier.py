@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from remitlake.functions.measures import fraud_count, row_count, total_of
 from remitlake.functions.values import is_true
 from remitlake.operators.running import running_totals
+from remitlake.sources.files import Files
 from remitlake.sources.tables import cached
 
 _HASHED_FEATURES = 4_096
@@ -75,13 +76,17 @@ class FraudModel:
             return cls(PipelineModel([*features.stages(), regression.fit(rows)]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model, replacing an earlier one."""
-        self.pipeline.write().session(spark).overwrite().save(path)
+        """Store the model as the next version below `path`. Earlier versions stay, for the streams that use them."""
+        files = Files(spark)
+        folder = _version_folder(path, max(_versions(files.find(path, "version=*")), default=0) + 1)
+        self.pipeline.write().session(spark).save(folder)
+        files.touch(f"{folder}/_SUCCESS")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FraudModel":
-        """Read a stored model."""
-        return cls(PipelineModel.read().session(spark).load(path))
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "FraudModel":
+        """Read a version of a stored model, by default the latest."""
+        folder = _version_folder(path, version or latest_version(spark, path))
+        return cls(PipelineModel.read().session(spark).load(folder))
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add `fraud_probability`."""
@@ -91,6 +96,22 @@ class FraudModel:
         return scored.select(*payments.columns, "fraud_probability")
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The last version of a model that was stored completely."""
+    versions = _versions(Files(spark).find(path, "version=*/_SUCCESS"))
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no trained model")
+    return max(versions)
+
+
+def _version_folder(path: str, version: int) -> str:
+    return f"{path}/version={version}"
+
+
+def _versions(paths: list[str]) -> list[int]:
+    return [int(path.partition("/")[0].removeprefix("version=")) for path in paths]
+
+
 def quality(scored: DataFrame, score: str) -> DataFrame:
     """One row with the exact area under a score's ROC curve, ties counting half; null without both classes."""
     ties = scored.groupBy(score).agg(fraud_count().alias("frauds"), (row_count() - fraud_count()).alias("others"))

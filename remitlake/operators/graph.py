@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.measures import row_count
-from remitlake.sources.tables import replace_table
-from remitlake.sources.workspace import new_folder
+from remitlake.sources.tables import replace_table, scratch_table
+from remitlake.sources.workspace import scratch_folder
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -29,7 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges into the neighbour with the smallest hash, and links within a merged account vanish. The
     graph shrinks by a constant factor, so even one long chain takes only logarithmically many rounds.
     """
-    folder = new_folder(links.sparkSession, "components")
+    with scratch_folder(links.sparkSession, "contraction") as folder:
+        return scratch_table(_contract_fully(links, folder), "components")
+
+
+def _contract_fully(links: DataFrame, folder: str) -> DataFrame:
     edges = replace_table(links.select("source", "target"), f"{folder}/edges-0")
     merges = []
     for number in count(1):
@@ -73,7 +77,11 @@ def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int, damping: floa
     0, 1, 2 and more steps. The walk changes sides with every step, so a round follows the links in
     one direction only, and only from the accounts that the walk has reached.
     """
-    folder = new_folder(links.sparkSession, "spread")
+    with scratch_folder(links.sparkSession, "walk") as folder:
+        return scratch_table(_walk(links, seeds, rounds, damping, folder), "scores")
+
+
+def _walk(links: DataFrame, seeds: DataFrame, rounds: int, damping: float, folder: str) -> DataFrame:
     accounts = replace_table(_numbered_accounts(links, seeds), f"{folder}/accounts")
     numbers = accounts.select("account", "number", "links")
     with_source = links.join(numbers.toDF("source", "one", "one_links"), "source")

@@ -39,10 +39,10 @@ def compact_lines(
     the same number of lines, with the same checksum, as its source. Returns counts per folder.
     """
     spark = lines.sparkSession
-    with tables.cached(mark_corrupt(lines.drop("written_at"), "line")) as checked:
+    with tables.staged(mark_corrupt(lines.drop("written_at"), "line"), "checked-lines") as checked:
         quarantine_corrupt_lines(checked, quarantine_path)
         sound = checked.where(~F.col("is_corrupt"))
-        write_lines(_grouped_into_files(sound, target_bytes), copy_path)
+        _write_large_files(sound, copy_path, target_bytes)
         report = _compare(files, checked, read_lines(spark, copy_path))
         counts = tables.replace_table(report, _counts_path(copy_path))
 
@@ -56,12 +56,14 @@ def _counts_path(copy_path: str) -> str:
     return f"{copy_path}/_upkeep/counts"
 
 
-def _grouped_into_files(lines: DataFrame, target_bytes: int) -> DataFrame:
-    """Bring together the lines of each future file: whole source files, up to about the target."""
+def _write_large_files(lines: DataFrame, copy_path: str, target_bytes: int) -> None:
+    """Write the lines of whole source files together, up to about the target size."""
     sizes = lines.groupBy(F.col("folder_date").alias("sized_date")).agg(F.sum(F.octet_length("line")).alias("bytes"))
-    sized = lines.join(sizes, F.col("folder_date").eqNullSafe(F.col("sized_date")))
-    file_number = F.pmod(F.xxhash64("object_path"), F.ceil(F.col("bytes") / target_bytes))
-    return sized.repartition("folder_date", file_number)
+    # Once the sizes are stored Spark knows that they are few, and does not shuffle the lines for the join.
+    with tables.staged(sizes, "day-sizes") as stored_sizes:
+        sized = lines.join(stored_sizes, F.col("folder_date").eqNullSafe(F.col("sized_date")))
+        file_number = F.pmod(F.xxhash64("object_path"), F.ceil(F.col("bytes") / target_bytes))
+        write_lines(sized.repartition("folder_date", file_number), copy_path)
 
 
 def _compare(files: DataFrame, source: DataFrame, copy: DataFrame) -> DataFrame:

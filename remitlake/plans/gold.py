@@ -1,8 +1,7 @@
-"""Jobs that write Gold: the full build, and the refresh after merges into Silver."""
+"""Jobs that write Gold: the full build, and the refresh after changes to Silver."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from remitlake.functions.exact import rounded_sum
 from remitlake.functions.measures import row_count, total_of
 from remitlake.operators.gold import METRICS, MONTH, Metric, shared_subtotals
-from remitlake.operators.silver import admit
 from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.audit import record_run
@@ -50,9 +48,9 @@ def publish_metrics(silver: DataFrame, gold_path: str, metrics: Sequence[Metric]
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, audit_path: str) -> DataFrame:
     """Replace all five Gold tables; returns the run's rows in the audit table, one per table."""
-    gold, merges = GoldTables(spark, gold_path), MergeLog(spark, silver_path).merges("applied")
+    gold, entries = GoldTables(spark, gold_path), MergeLog(spark, silver_path).entries()
     silver_rows = publish_metrics(SilverTable(spark, silver_path).read(), gold_path)
-    gold.note_merges(merges - gold.merges_seen())
+    gold.note_seen(entries - gold.seen())
     totals = reduce(DataFrame.union, (_table_totals(metric, gold.read(metric)) for metric in METRICS))
     return record_run(totals.withColumn("silver_rows", F.lit(silver_rows).cast("bigint")), audit_path)
 
@@ -67,27 +65,37 @@ def _table_totals(metric: Metric, table: DataFrame) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
-    """Bring Gold up to date with the merges into Silver that it has not seen yet.
+    """Bring Gold up to date with the changes to Silver that it has not seen yet.
 
-    Only the months of Silver that a merge touched are read. The groups that it touched are computed
-    anew, and vanish if no row is left; all other rows stay as they are. The merges are noted last,
-    so a refresh that was stopped is simply repeated; a table that it left half written is rebuilt.
+    After merges and replays, only the months that they touched are read. Groups whose figures
+    changed are replaced, and vanish if no row is left; all other rows stay as they are. After a full
+    build of Silver, Gold is built in full too. The changes are noted last, so a refresh that was
+    stopped is simply repeated; a table that it left half written is rebuilt.
     """
     log, gold = MergeLog(spark, silver_path), GoldTables(spark, gold_path)
-    merges = log.merges("applied") - gold.merges_seen()
-    silver, changed = SilverTable(spark, silver_path).read(), admit(log.changes(merges))
-    months = partitions_of(changed, MONTH)
-    shared = _refreshed_subtotals(gold, silver, months)
+    log.require_whole()
+    unseen = log.entries() - gold.seen()
+    silver, months = SilverTable(spark, silver_path).read(), log.changed_months(unseen)
+    if months is None:
+        publish_metrics(silver, gold_path)
+    else:
+        _refresh_months(gold, silver, months)
+    gold.note_seen(unseen)
+
+
+def _refresh_months(gold: GoldTables, silver: DataFrame, months: list[Row]) -> None:
+    shared, is_touched = _refreshed_subtotals(gold, silver, months), in_partitions(months, MONTH)
 
     def refresh(metric: Metric) -> None:
-        if not tables.is_complete(spark, gold.folder(metric)):
+        if not tables.is_complete(gold.spark, gold.folder(metric)):
             gold.replace(metric, metric.roll_up(shared, silver))
         elif months:
-            fresh = metric.roll_up(shared, silver.where(in_partitions(months, MONTH)))
-            gold.replace(metric, checkpointed(_upserted(metric, gold.read(metric), fresh, changed)))
+            stored, current = gold.read(metric), metric.roll_up(shared, silver.where(is_touched))
+            if not metric.is_additive:
+                current = current.unionByName(stored.where(~is_touched))
+            gold.replace(metric, checkpointed(_upserted(stored, current)))
 
-    run_together(spark, *[partial(refresh, metric) for metric in METRICS])
-    gold.note_merges(merges)
+    run_together(gold.spark, *[partial(refresh, metric) for metric in METRICS])
 
 
 def _refreshed_subtotals(gold: GoldTables, silver: DataFrame, months: list[Row]) -> DataFrame:
@@ -102,9 +110,10 @@ def _refreshed_subtotals(gold: GoldTables, silver: DataFrame, months: list[Row])
     return tables.replace_table(checkpointed(stored.where(~is_touched).unionByName(fresh)), gold.subtotals_path)
 
 
-def _upserted(metric: Metric, stored: DataFrame, fresh: DataFrame, changed: DataFrame) -> DataFrame:
-    """The `stored` table, with the groups that `changed` payments lie in taken from `fresh`."""
-    keys = [F.col(key).alias(f"touched_{key}") for key in metric.keys]
-    touched = metric.input_rows(changed).select(keys).distinct()
-    is_touched = reduce(and_, [F.col(key).eqNullSafe(F.col(f"touched_{key}")) for key in metric.keys])
-    return stored.join(touched, is_touched, "left_anti").unionByName(fresh.join(touched, is_touched, "left_semi"))
+def _upserted(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The `current` rows, of which those that are `stored` with the same figures keep their `created_at`."""
+    both = current.withColumn("is_current", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    rows = both.groupBy([name for name in stored.columns if name != "created_at"]).agg(
+        F.min("created_at").alias("created_at"), F.bool_or("is_current").alias("is_current")
+    )
+    return rows.where("is_current").select(stored.columns)

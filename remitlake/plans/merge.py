@@ -41,7 +41,8 @@ def merge_records(arrived: DataFrame, silver_path: str) -> None:
     Only partitions that lose a row are rewritten; others at most get a new file. Unless very many ids
     arrive, Silver is searched where it lies, without a shuffle. Merging records again is harmless.
     """
-    table, log = _settled(arrived.sparkSession, silver_path)
+    table, log = settled(arrived.sparkSession, silver_path)
+    log.require_whole()
     stored, merge = table.read(), log.new_merge()
     blocked = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
     are_few = _ids_fit_a_broadcast(arrived)
@@ -63,7 +64,8 @@ def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int
 
     Returns the rows of each partition, with its files before and after.
     """
-    table, log = _settled(spark, silver_path)
+    table, log = settled(spark, silver_path)
+    log.require_whole()
     before = tables.scratch_table(table.file_counts(), "silver-files")
     files = F.col("files")
     fragmented = partitions_of(before.where((files > 1) & (F.col("bytes") < files * small_file_bytes)))
@@ -80,11 +82,11 @@ def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int
     )
 
 
-def _settled(spark: SparkSession, silver_path: str) -> tuple[SilverTable, MergeLog]:
+def settled(spark: SparkSession, silver_path: str) -> tuple[SilverTable, MergeLog]:
     """The table and its log, once a merge that was interrupted has been completed."""
     Files(spark).make_folder(silver_path)
     table, log = SilverTable(spark, silver_path), MergeLog(spark, silver_path)
-    for interrupted in log.merges("staged") - log.merges("applied"):
+    for interrupted in log.interrupted():
         _apply(table, log, interrupted, partitions_of(_changed_rows(log, interrupted, "removed")), resuming=True)
     return table, log
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import silver as cleaning
 from remitlake.operators.lookups import enrich
+from remitlake.plans.merge import settled
 from remitlake.schemas import SILVER_PARTITIONS
 from remitlake.session import run_together
 from remitlake.sources import tables
@@ -17,7 +18,7 @@ from remitlake.sources.silver import MergeLog, SilverTable, placed
 
 def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, audit_path: str) -> DataFrame:
     """Build Silver from the JSON files of Bronze, which are parsed once; returns the run's audit row."""
-    with tables.cached(read_bronze(spark, bronze_path)) as records:
+    with tables.staged(read_bronze(spark, bronze_path), "parsed-bronze") as records:
         return build_silver(records, silver_path, audit_path)
 
 
@@ -28,15 +29,18 @@ def build_silver(bronze: DataFrame, silver_path: str, audit_path: str) -> DataFr
 
 def write_silver(bronze: DataFrame, silver_path: str) -> SilverTable:
     """Replace Silver by what follows from Bronze records, ready for later merges."""
-    table = SilverTable(bronze.sparkSession, silver_path)
+    table, log = SilverTable(bronze.sparkSession, silver_path), MergeLog(bronze.sparkSession, silver_path)
     table.replace(cleaning.stored_rows(bronze))
-    tables.overwrite(cleaning.blockers(bronze), MergeLog(table.spark, silver_path).blocked_path)
+    tables.overwrite(cleaning.blockers(bronze), log.blocked_path)
+    log.note_build()
     return table
 
 
 def replay_month(bronze: DataFrame, silver_path: str, year: int, month: int) -> None:
     """Rebuild one month of Silver from all Bronze records, and leave the other months as they are."""
-    SilverTable(bronze.sparkSession, silver_path).replace_month(cleaning.month_rows(bronze, year, month), year, month)
+    table, log = settled(bronze.sparkSession, silver_path)
+    table.replace_month(cleaning.month_rows(bronze, year, month), year, month)
+    log.note_replay(year, month)
 
 
 def quarantine_rejects(bronze: DataFrame, quarantine_path: str) -> DataFrame:
@@ -47,7 +51,7 @@ def quarantine_rejects(bronze: DataFrame, quarantine_path: str) -> DataFrame:
 def build_strict_silver(silver: DataFrame, banks: DataFrame, strict_path: str, quarantine_path: str) -> DataFrame:
     """Store the Silver rows with a known bank, rupees and a readable time; quarantine the rest."""
     spark, reason = silver.sparkSession, F.col("reason")
-    with tables.cached(cleaning.with_strict_reason(silver, banks)) as judged:
+    with tables.staged(cleaning.with_strict_reason(silver, banks), "judged-silver") as judged:
         strict = placed(judged.where(reason.isNull()).drop("reason"))
         stored, _ = run_together(
             spark,

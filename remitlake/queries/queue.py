@@ -82,6 +82,11 @@ def stream_bank_failures(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.read_bank_failures(spark, _replayed(spark, folder, monitors.start_bank_failures))
 
 
+def bank_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """The outages of each bank, as incidents found in the hourly table that the stream keeps."""
+    return reports.bank_outages(stream_bank_failures(spark, folder))
+
+
 def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly notices about rejected messages that the stream keeps in the outbox."""
     return monitors.read_reject_notices(spark, _replayed(spark, folder, monitors.start_reject_monitor))

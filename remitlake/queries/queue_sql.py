@@ -69,6 +69,23 @@ SELECT sender_bank_code, date_trunc('hour', received_at) AS hour_start, count(*)
     coalesce(sum(value) FILTER (WHERE status = 'failed'), 0) AS failed_amount_inr
 FROM payments GROUP BY 1, 2"""
 
+BANK_OUTAGES = f"""
+WITH hourly AS ({HOURLY_BANK_FAILURES}),
+usual AS (
+    SELECT sender_bank_code, sum(failed_count) / sum(payments) AS p,
+        {percent("sum(failed_count)", "sum(payments)")} AS usual_rate_pct
+    FROM hourly GROUP BY 1),
+bad_hours AS (
+    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY sender_bank_code ORDER BY hour_start)) AS run
+    FROM (SELECT *, failed_count / payments AS q FROM hourly JOIN usual USING (sender_bank_code))
+    WHERE payments * CASE WHEN q <= p THEN 0 WHEN q = 1 THEN -ln(p)
+        ELSE q * ln(q / p) + (1 - q) * ln((1 - q) / (1 - p)) END > ln(1000))
+SELECT sender_bank_code, min(hour_start) AS started_at, max(hour_start) + INTERVAL 1 HOUR AS ended_at,
+    CAST(sum(payments) AS BIGINT) AS payments, CAST(sum(failed_count) AS BIGINT) AS failed_count,
+    {percent("sum(failed_count)", "sum(payments)")} AS failure_rate_pct,
+    any_value(usual_rate_pct) AS usual_rate_pct, sum(failed_amount_inr) AS failed_amount_inr
+FROM bad_hours GROUP BY sender_bank_code, run"""
+
 HOURLY_REJECTIONS = f"""
 WITH {VALIDATED}
 SELECT date_trunc('hour', received_at) AS hour_start,

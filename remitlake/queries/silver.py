@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlake.operators.records import parse_lines, sound_records
 from remitlake.plans import silver as jobs
 from remitlake.plans.merge import compact_silver, merge_lines
 from remitlake.plans.warehouse import load_star
 from remitlake.queries.staging import lake_with_silver, new_lake, silver_of
-from remitlake.reports import business, quality
+from remitlake.reports import business, consistency, quality
 from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
@@ -92,6 +93,13 @@ def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return compact_silver(spark, _streamed(spark, folder).silver)
 
 
+def silver_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which months of a stored Silver lag behind Bronze, once the files that arrived after its build count too."""
+    extracts, table = Extracts(spark, folder), SilverTable(spark, lake_with_silver(spark, folder).silver)
+    arrived = sound_records(parse_lines(extracts.bronze_lines()))
+    return consistency.silver_drift(extracts.bronze().unionByName(arrived), table.read())
+
+
 def silver_month_report(spark: SparkSession, folder: str, year: int = 2024, month: int = 12) -> DataFrame:
     """The daily statement per bank for one month, read from that month's partitions alone."""
     table = SilverTable(spark, lake_with_silver(spark, folder).silver)

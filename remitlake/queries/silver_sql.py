@@ -104,3 +104,11 @@ SELECT transaction_hour, device_type, count(*) AS transactions, sum(amount) AS t
     {FAILURES} AS failed_count, {FRAUDS} AS fraud_count,
     {count_if("NOT contains(txn_timestamp, 'T')")} AS assumed_hour_count
 FROM silver GROUP BY 1, 2"""
+
+SILVER_DRIFT = f"""
+WITH stored AS (WITH {SILVER} SELECT partition_year, partition_month, 'stored' AS origin FROM silver),
+expected AS (WITH {MERGED_SILVER} SELECT partition_year, partition_month, origin FROM silver)
+SELECT partition_year, partition_month, {count_if("origin = 'stored'")} AS stored_rows,
+    {count_if("origin <> 'stored'")} AS expected_rows,
+    stored_rows = expected_rows AND NOT bool_or(origin = 'merged') AS is_current
+FROM (FROM stored UNION ALL FROM expected) GROUP BY 1, 2"""

@@ -1,9 +1,10 @@
-"""The health of the payment queue, and how it compares with Bronze."""
+"""The health of the payment queue and of the banks behind it, and how it compares with Bronze."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake import rules
+from remitlake.functions.exact import rounded_percent
 from remitlake.functions.measures import row_count
 from remitlake.functions.values import MICROS_PER_SECOND, event_time, first_match
 from remitlake.operators.deliveries import first_valid_deliveries, is_valid
@@ -31,6 +32,41 @@ def lag_by_hour(queue: DataFrame) -> DataFrame:
     )
 
 
+def bank_outages(hourly: DataFrame, max_chance: float = 0.001) -> DataFrame:
+    """One incident per run of hours in which a bank failed too often for it to be bad luck.
+
+    `hourly` has each bank's payments and failures per hour. An hour is bad if, at the bank's usual
+    rate, the chance of that many failures is below `max_chance`. The chance is Chernoff's bound on
+    the binomial tail, which unlike a z-score also holds for the few payments of a night hour.
+    """
+    # A bank's window holds one row per hour, however many payments it has.
+    bank = Window.partitionBy("sender_bank_code")
+    timeline, hour = bank.orderBy("hour_start"), F.expr("INTERVAL 1 HOUR")
+    payments, failed = F.col("payments"), F.col("failed_count")
+    overall = {"all_payments": F.sum(payments).over(bank), "all_failed": F.sum(failed).over(bank)}
+
+    expected = payments * (F.col("all_failed") / F.col("all_payments"))
+    surprise = _log_ratio(failed, expected) + _log_ratio(payments - failed, payments - expected)
+    bad_hours = hourly.withColumns(overall).where((failed > expected) & (F.exp(-surprise) < max_chance))
+
+    marked = bad_hours.withColumn("starts", F.col("hour_start") > F.lag("hour_start").over(timeline) + hour)
+    incidents = marked.withColumn("number", F.count_if("starts").over(timeline)).groupBy("sender_bank_code", "number")
+    return incidents.agg(
+        F.min("hour_start").alias("started_at"),
+        (F.max("hour_start") + hour).alias("ended_at"),
+        F.sum(payments).alias("payments"),
+        F.sum(failed).alias("failed_count"),
+        rounded_percent(F.sum(failed), F.sum(payments)).alias("failure_rate_pct"),
+        rounded_percent(F.max("all_failed"), F.max("all_payments")).alias("usual_rate_pct"),
+        F.sum("failed_amount_inr").alias("failed_amount_inr"),
+    ).drop("number")
+
+
+def _log_ratio(observed: Column, expected: Column) -> Column:
+    """One outcome's part of the log-likelihood ratio between an observed and an expected count."""
+    return F.when(observed > 0, observed * F.log(F.try_divide(observed, expected))).otherwise(0.0)
+
+
 def preview(validated: DataFrame, count: int = 3) -> DataFrame:
     """The first valid deliveries in short form, as a spot check of a feed."""
     return top_rows(validated.where(is_valid()), ARRIVAL_ORDER, count).select(

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models.segments import sender_segments
-from remitlake.reports import business, consistency, estimates, fraud, network, quality, traffic, velocity
+from remitlake.reports import business, consistency, estimates, fraud, network, quality, queue, traffic, velocity
 from remitlake.sources.bronze import read_bronze, read_lines
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable
 from remitlake.streaming.ingest import read_fraud_payments
+from remitlake.streaming.monitors import read_bank_failures
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class Layers:
         """The fraud that the ingest kept out of Bronze."""
         return read_fraud_payments(self.spark, self.lake)
 
+    @property
+    def bank_failures(self) -> DataFrame:
+        """Each bank's payments and failures per hour, as the stream keeps them."""
+        return read_bank_failures(self.spark, self.lake)
+
 
 REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "platform_totals": lambda lake: traffic.platform_totals(lake.bronze),
@@ -80,5 +86,7 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "fraud_risk_spread": lambda lake: network.risk_spread(lake.silver),
     "gold_app_ranking": lambda lake: business.app_ranking(lake.gold),
     "gold_monthly_scorecard": lambda lake: business.monthly_scorecard(lake.gold),
+    "bank_outages": lambda lake: queue.bank_outages(lake.bank_failures),
+    "silver_drift": lambda lake: consistency.silver_drift(lake.bronze, lake.silver),
     "gold_drift": lambda lake: consistency.gold_drift(lake.silver, lake.gold),
 }

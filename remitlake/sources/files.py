@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists, marks, copies and moves files. It deletes nothing but its own temporary folders."""
+    """Lists, marks and moves files. It deletes nothing but its own temporary folders."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._gateway = spark.sparkContext._gateway
@@ -65,12 +65,6 @@ class Files:
         visible, matching = (len(system.globStatus(location) or ()) for system, location in located)
         return visible > matching
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a small file or folder to a new `target`, which appears only once it is complete."""
-        partial = f"{target}.partial-{uuid.uuid4().hex}"
-        self._hadoop.FileUtil.copy(*self._locate(source), *self._locate(partial), False, self._conf)
-        self.move(partial, target)
-
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to `target`. A file already there is replaced in one step."""
         system, origin = self._locate(source)

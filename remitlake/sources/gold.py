@@ -11,7 +11,7 @@ from remitlake.sources.files import Files
 
 @dataclass(frozen=True)
 class GoldTables:
-    """The metric tables below one folder, and the Silver merges that they take account of."""
+    """The metric tables below one folder, and the changes to Silver that they take account of."""
 
     spark: SparkSession
     path: str
@@ -33,12 +33,12 @@ class GoldTables:
         """Replace a metric's table whole."""
         tables.overwrite(rows, self.folder(metric))
 
-    def merges_seen(self) -> set[str]:
-        """The Silver merges that all five tables reflect."""
-        return set(Files(self.spark).find(f"{self.path}/_upkeep/merges_seen", "*"))
+    def seen(self) -> set[str]:
+        """The entries of Silver's log that all five tables reflect."""
+        return set(Files(self.spark).find(f"{self.path}/_upkeep/seen", "*"))
 
-    def note_merges(self, merges: set[str]) -> None:
-        """Note that all five tables now reflect these Silver merges."""
+    def note_seen(self, entries: set[str]) -> None:
+        """Note that all five tables now reflect these entries of Silver's log."""
         files = Files(self.spark)
-        for merge in merges:
-            files.touch(f"{self.path}/_upkeep/merges_seen/{merge}")
+        for entry in entries:
+            files.touch(f"{self.path}/_upkeep/seen/{entry}")

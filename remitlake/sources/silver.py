@@ -1,7 +1,7 @@
 """The Silver layer on storage: Parquet by year, month and bank.
 
 Beside the partitions lies the folder `_upkeep`, which readers of the table skip. It holds what
-merges need: the records that failed the checks, and the changes of each merge.
+merges and Gold refreshes need: the records that failed the checks, and a log of all changes.
 """
 
 import string
@@ -108,7 +108,7 @@ def partitions_of(stored: DataFrame, keys: Sequence[str] = SILVER_PARTITIONS) ->
 
 @dataclass(frozen=True)
 class MergeLog:
-    """The merges into a Silver table since its last full build, and the records that block ids.
+    """A Silver table's last full build, the merges and replays since, and the records that block ids.
 
     A merge is `staged` once all that it will write is stored, and `applied` once the table has it.
     """
@@ -130,6 +130,10 @@ class MergeLog:
     def _merges_path(self) -> str:
         return f"{self.silver_path}/_upkeep/merges"
 
+    @property
+    def _rewrites_path(self) -> str:
+        return f"{self.silver_path}/_upkeep/rewrites"
+
     def new_merge(self) -> str:
         """A name for a merge that no other has, not even one before the last full build."""
         return f"merge-{uuid.uuid4().hex}"
@@ -150,3 +154,36 @@ class MergeLog:
         """The changes of some merges."""
         paths = [self.changes_path(merge) for merge in sorted(merges)]
         return self.spark.read.schema(CHANGES).parquet(*paths) if paths else tables.no_rows(self.spark, CHANGES)
+
+    def interrupted(self) -> set[str]:
+        """The merges that began to change the table and did not finish."""
+        return self.merges("staged") - self.merges("applied")
+
+    def require_whole(self) -> None:
+        """Fail if a build or merge stopped halfway, since whatever went on from there would be silently wrong."""
+        if self.interrupted():
+            raise RuntimeError(f"a merge into {self.silver_path} has not finished; the next merge completes it")
+        has_rows = Files(self.spark).find(self.silver_path, f"{SILVER_PARTITIONS[0]}=*")
+        if has_rows and all(entry.startswith("replay-") for entry in self.entries()):
+            raise RuntimeError(f"the build of {self.silver_path} has not finished; run it again")
+
+    def note_build(self) -> None:
+        """Note that a full build has stored both the table and its blocking records."""
+        Files(self.spark).touch(f"{self._rewrites_path}/build-{uuid.uuid4().hex}")
+
+    def note_replay(self, year: int, month: int) -> None:
+        """Note that one month was replaced."""
+        Files(self.spark).touch(f"{self._rewrites_path}/replay-{year:d}-{month:d}-{uuid.uuid4().hex}")
+
+    def entries(self) -> set[str]:
+        """The names of the build and of all finished merges and replays."""
+        return self.merges("applied") | set(Files(self.spark).find(self._rewrites_path, "*"))
+
+    def changed_months(self, entries: set[str]) -> list[Row] | None:
+        """The months that some log entries may have changed; None for all, if one of them is a build."""
+        if any(entry.startswith("build-") for entry in entries):
+            return None
+        replays = {entry for entry in entries if entry.startswith("replay-")}
+        merged = self.changes(entries - replays).select(F.year("event_ts"), F.month("event_ts")).distinct().collect()
+        months = {*map(tuple, merged), *(tuple(map(int, replay.split("-")[1:3])) for replay in replays)}
+        return [Row(partition_year=year, partition_month=month) for year, month in months]

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from remitlake.session import prepared
 from remitlake.sources.files import Files
-from remitlake.sources.workspace import input_bytes, is_small, new_folder
+from remitlake.sources.workspace import input_bytes, is_small, new_folder, scratch_folder
 
 # A Parquet row group is often this large, and only one task can read it.
 _ROW_GROUP_BYTES = 64 * 1024**2
@@ -71,6 +71,13 @@ def scratch_table(frame: DataFrame, label: str) -> DataFrame:
     return replace_table(frame, new_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def staged(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `scratch_table`, for a `with` block. Unlike a cache, it may outgrow the executors and outlives them."""
+    with scratch_folder(frame.sparkSession, label) as folder:
+        yield replace_table(frame, f"{folder}/rows")
+
+
 def overwrite(frame: DataFrame, path: str, partitions: Sequence[str] = ()) -> None:
     """Replace a whole table. A folder that holds anything else is refused, so a wrong path costs no data."""
     if Files(frame.sparkSession).holds_others(path, f"{partitions[0]}=*" if partitions else "part-*.parquet"):

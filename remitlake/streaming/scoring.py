@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from remitlake.models.classifier import FraudModel
+from remitlake.models.classifier import FraudModel, latest_version
 from remitlake.models.payments import OWN_ATTRIBUTES
 from remitlake.schemas import BOOLEAN, DOUBLE, STRING, schema_of
 from remitlake.sources.files import Files
@@ -20,14 +20,15 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start appending each valid payment with its fraud probability to `live_scores`, once.
 
-    The first start keeps a copy of the model beside the checkpoint, and a restart resumes with that
-    copy, even if `model_path` has been retrained since.
+    The first start notes the model's latest version beside the checkpoint, and a restart resumes with
+    that version, even if the model has been retrained since.
     """
     spark, state = deliveries.sparkSession, lake.state("scoring")
-    files, pinned = Files(spark), f"{state}/model"
-    if not files.exists(pinned):
-        files.copy(model_path, pinned)
-    model = FraudModel.load(spark, pinned)
+    files, pin = Files(spark), f"{state}/model-version"
+    if not files.find(pin, "*"):
+        files.touch(f"{pin}/{latest_version(spark, model_path)}")
+    (version,) = files.find(pin, "*")
+    model = FraudModel.load(spark, model_path, int(version))
 
     def append(batch: DataFrame, number: int) -> None:
         runtime.write_batch(model.score(batch).select(SCORES.names), lake.table("live_scores"), number)

@@ -26,6 +26,7 @@ STATEMENTS = {
     silver.silver_incremental_merge: silver_sql.SILVER_INCREMENTAL_MERGE,
     silver.stream_silver_upsert: silver_sql.STREAM_SILVER_UPSERT,
     silver.silver_compaction: silver_sql.STREAMED_PARTITION_ROWS,
+    silver.silver_drift: silver_sql.SILVER_DRIFT,
     silver.silver_month_report: silver_sql.SILVER_MONTH_REPORT,
     silver.dimension_mismatches: silver_sql.DIMENSION_MISMATCHES,
     silver.warehouse_star_load: silver_sql.STAR_FACTS,
@@ -52,6 +53,7 @@ STATEMENTS = {
     queue.stream_velocity_event_time: queue_sql.EVENT_TIME_VELOCITY,
     queue.stream_gold_app_share: queue_sql.LIVE_APP_SHARE,
     queue.stream_bank_failures: queue_sql.HOURLY_BANK_FAILURES,
+    queue.bank_outages: queue_sql.BANK_OUTAGES,
     queue.stream_reject_monitor: queue_sql.HOURLY_REJECTIONS,
     queue.ingest_validation: queue_sql.DELIVERY_OUTCOMES,
     queue.fraud_alert_messages: queue_sql.ALERT_MESSAGES,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from remitlake.models import cards as card_models
 from remitlake.models import payments as payment_models
-from remitlake.models.classifier import quality
+from remitlake.models.classifier import Features, FraudModel, quality
 from remitlake.models.segments import sender_segments
 from remitlake.operators.cards import card_payments
 from remitlake.operators.silver import silver_rows
@@ -197,6 +197,24 @@ def test_scoring_resumes_with_its_first_model(spark, banks, lake, tmp_path):
     assert first == same > unseen > 0
 
 
+def test_saving_a_model_removes_nothing_and_a_half_saved_one_is_skipped(spark, tmp_path):
+    def train(is_fraud: bool) -> None:
+        FraudModel.train(payment.withColumn("is_fraud", F.lit(is_fraud)), Features({"size": "id"})).save(spark, path)
+
+    def probability(version: int | None = None) -> float:
+        return FraudModel.load(spark, path, version).score(payment).first().fraud_probability
+
+    payment, path = spark.range(1), str(tmp_path)
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileNotFoundError):
+        probability()
+    train(False)
+    (tmp_path / "version=2").mkdir()
+    assert probability() == 0
+    train(True)
+    assert (probability(), probability(version=1), (tmp_path / "notes.txt").read_text()) == (1, 0, "keep")
+
+
 def test_quality_counts_ties_half(spark):
     rng = random.Random(17)
     rows = [(rng.random() < 0.3, float(rng.randrange(6))) for _ in range(200)]

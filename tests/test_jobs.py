@@ -190,6 +190,7 @@ def test_the_command_line_runs_the_lake_step_by_step(spark, lake, sources, tmp_p
     put(str(tmp_path), "new/1.json", body("merged"))
     for command in (
         f"stream ingest --queue {sources[0]} --banks {tmp_path}/banks.parquet",
+        f"redrive --queue {sources[0]} --banks {tmp_path}/banks.parquet",
         f"load-cards --export {sources[1]}",
         "silver",
         "replay-month --year 2024 --month 1",

@@ -14,7 +14,7 @@ from remitlake.plans.gold import refresh_gold, silver_to_gold
 from remitlake.plans.merge import MAX_BROADCAST_BYTES, compact_silver, merge_records
 from remitlake.plans.silver import build_silver, build_strict_silver, replay_month
 from remitlake.plans.warehouse import load_star
-from remitlake.reports.consistency import gold_drift
+from remitlake.reports.consistency import gold_drift, silver_drift
 from remitlake.schemas import BRONZE, SILVER
 from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.gold import GoldTables
@@ -242,7 +242,7 @@ def test_a_refresh_keeps_untouched_groups_and_survives_a_stop(monkeypatch, spark
     drift = gold_drift(SilverTable(spark, lake.silver).read(), gold)
     assert rows_of(drift.where("metric_type = 'upi_market_share'")) == [("upi_market_share", 1, 1, 0, 2)]
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(GoldTables, "note_merges", stop)
+        patch.setattr(GoldTables, "note_seen", stop)
         refresh_gold(spark, lake.silver, lake.gold)
     for half_written in (*Path(gold.folder(METRICS[0])).iterdir(), *Path(gold.subtotals_path).iterdir()):
         half_written.unlink()
@@ -258,6 +258,48 @@ def test_a_refresh_keeps_untouched_groups_and_survives_a_stop(monkeypatch, spark
     assert data_files(lake.gold) == refreshed
 
 
+def test_a_refresh_follows_a_rebuild_and_a_replayed_month(spark, lake, bronze, build, tmp_path):
+    def market_share() -> list[tuple]:
+        refresh_gold(spark, lake.silver, lake.gold)
+        table = GoldTables(spark, lake.gold).read(UPI_MARKET_SHARE)
+        return rows_of(table, "partition_month", "upi_app", "total_transactions", "created_at")
+
+    build(record("a"))
+    silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
+    build(record("a"), record("b"), record("stale", txn_timestamp=JULY, upi_app="Gone"))
+    march, july = market_share()
+    assert (march[:3], july[:3]) == ((3, "Pebble", 2), (7, "Gone", 1))
+
+    replay_month(bronze(record("lost", txn_timestamp=JULY, is_fraud=True)), lake.silver, 2024, 7)
+    untouched, july = market_share()
+    assert (untouched, july[:3]) == (march, (7, "Pebble", 1))
+    silver_to_gold(spark, lake.silver, str(tmp_path / "rebuilt"), lake.audit("gold"))
+    assert gold_rows(spark, lake.gold) == gold_rows(spark, str(tmp_path / "rebuilt"))
+
+
+def test_nothing_goes_on_from_a_build_that_was_stopped(monkeypatch, spark, lake, bronze, build):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(MergeLog, "note_build", stop)
+        build(record("a"), record("blocked", amount="0"))
+    with pytest.raises(RuntimeError, match="run it again"):
+        merge_records(bronze(record("blocked", txn_timestamp=JULY)), lake.silver)
+    with pytest.raises(RuntimeError, match="run it again"):
+        refresh_gold(spark, lake.silver, lake.gold)
+
+
+def test_a_stopped_merge_holds_up_a_refresh_and_cannot_undo_a_replay(monkeypatch, spark, lake, bronze, build, stored):
+    old, earlier = record("a"), record("a", txn_timestamp="2024-01-01")
+    build(old)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SilverTable, "append", stop)
+        merge_records(bronze(earlier), lake.silver)
+    with pytest.raises(RuntimeError, match="merge"):
+        refresh_gold(spark, lake.silver, lake.gold)
+    replay_month(bronze(old, earlier, record("lost")), lake.silver, 2024, 3)
+    compact_silver(spark, lake.silver)
+    assert stored("transaction_id", "partition_month") == [("a", 1), ("lost", 3)]
+
+
 def test_replaying_a_month_touches_no_other(lake, bronze, build, stored):
     elsewhere = [record("march"), record("earlier elsewhere"), record("august", txn_timestamp="2024-08-01")]
     july = [
@@ -274,6 +316,19 @@ def test_replaying_a_month_touches_no_other(lake, bronze, build, stored):
     assert others.items() < data_files(lake.silver).items()
 
 
+def test_drift_shows_in_the_month_of_any_changed_value_until_that_is_replayed(spark, lake, bronze, build):
+    def drift() -> list[tuple]:
+        months = silver_drift(records, SilverTable(spark, lake.silver).read())
+        return rows_of(months, "partition_month", "stored_rows", "expected_rows", "is_current")
+
+    build(record("same"), record("shifted", txn_timestamp=JULY, city="x", device_type=None))
+    shifted = record("shifted", txn_timestamp=JULY, city=None, device_type="x")
+    records = bronze(record("same"), record("same"), shifted, record("undated", txn_timestamp="soon"))
+    assert drift() == [(3, 1, 1, True), (7, 1, 1, False), (None, 0, 1, False)]
+    replay_month(records, lake.silver, 2024, 7)
+    assert drift()[:2] == [(3, 1, 1, True), (7, 1, 1, True)]
+
+
 def test_a_month_is_read_without_the_files_of_others(spark, lake, build):
     build(record("march"), record("july", txn_timestamp=JULY))
     table = SilverTable(spark, lake.silver)

@@ -15,8 +15,8 @@ from tests import samples
 from tests.compare import assert_matches_sql, rows_of
 from tests.statements import STATEMENTS
 
-# These two queries read the extract of raw files, which the lake here does not hold.
-FROM_RAW_FILES = {"bronze_schema_crawl", "gold_drift"}
+# These queries read the extract of raw files, which the lake here does not hold.
+FROM_RAW_FILES = {"bronze_schema_crawl", "silver_drift", "gold_drift"}
 SQL_BY_NAME = {query.__name__: sql for query, sql in STATEMENTS.items() if query.__name__ not in FROM_RAW_FILES}
 
 
@@ -55,3 +55,7 @@ def test_report_on_the_stored_layers(checks, name):
 def test_freshly_built_gold_has_no_drift(layers):
     drift = rows_of(REPORTS["gold_drift"](layers), "outdated_groups", "missing_groups", "surplus_groups")
     assert drift == [(0, 0, 0)] * 5
+
+
+def test_freshly_built_silver_has_no_drift(layers):
+    assert set(rows_of(REPORTS["silver_drift"](layers), "is_current")) == {(True,)}
