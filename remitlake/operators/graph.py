@@ -61,7 +61,9 @@ def _leaders(edges: DataFrame, number: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    moved = edges.join(leaders.toDF("source", "one"), "source").join(leaders.toDF("target", "other"), "target")
+    # Halfway, a hub's links are equal rows. They compress too well for Spark to see the skew, so they are merged.
+    halfway = edges.join(leaders.toDF("source", "one"), "source").select("one", "target").distinct()
+    moved = halfway.join(leaders.toDF("target", "other"), "target")
     ends = F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")
     return moved.where(F.col("one") != F.col("other")).select(*ends).distinct()
 

@@ -13,7 +13,7 @@ from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.audit import record_run
 from remitlake.sources.gold import GoldTables
-from remitlake.sources.silver import MergeLog, SilverTable, in_partitions, partitions_of
+from remitlake.sources.silver import MergeLog, SilverTable, in_partitions
 from remitlake.sources.workspace import checkpointed
 
 

@@ -71,7 +71,9 @@ def test_sums_and_means_round_exact_halves_away_from_zero(spark):
 
 def test_sums_are_exact_whatever_the_size_and_places_of_the_values(spark):
     rng = random.Random(6)
-    groups = {n: [Decimal(rng.randrange(-(10**9), 10**9)).scaleb(-rng.randrange(10)) for _ in "abc"] for n in range(300)}
+    groups = {
+        n: [Decimal(rng.randrange(-(10**9), 10**9)).scaleb(-rng.randrange(10)) for _ in "abc"] for n in range(300)
+    }
     frame = spark.createDataFrame([(n, float(x)) for n, values in groups.items() for x in values], "n long, x double")
     found = frame.groupBy("n").agg(ExactSum.of(F.col("x")).ordinary)
     assert dict(rows_of(found)) == {n: sum(values) for n, values in groups.items()}
