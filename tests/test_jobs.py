@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from remitlake import cli
-from remitlake.operators.alerts import digest_parts
+from remitlake.operators.alerts import MAX_BROADCAST_BATCHES, digest_parts
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.gold import BANK_PERFORMANCE
 from remitlake.plans import compaction, lake_run, notices
@@ -140,7 +140,9 @@ def test_rerun_notices_store_nothing_twice(spark, banks, lake):
     assert all(name.startswith("dead_date=2025-01-30/") for name in data_files(lake.dead_letters))
 
 
-def test_a_large_batch_is_digested_in_parts_that_list_each_fraud_once(spark, banks):
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BATCHES, 0], ids=["few batches", "many batches"])
+def test_a_large_batch_is_digested_in_parts_that_list_each_fraud_once(monkeypatch, spark, banks, limit):
+    monkeypatch.setattr("remitlake.operators.alerts.MAX_BROADCAST_BATCHES", limit)
     rows = [delivery(n, body(f"t{n:03d}", is_fraud=True), n, batch_id=int(n < 200)) for n in range(203)]
     parts = digest_parts(route(validate(samples.frame(spark, rows, QUEUE), banks)), part_size=50)
     assert rows_of(parts, "batch_id", "part", "parts") == [(0, 1, 1), (1, 1, 4), (1, 2, 4), (1, 3, 4), (1, 4, 4)]
