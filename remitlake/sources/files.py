@@ -52,6 +52,15 @@ class Files:
         system, location = self._locate(path)
         system.create(location, True).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        system, location = self._locate(path)
+        stream = system.create(location, True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths, relative to `folder`, that match a glob pattern."""
         system, location = self._locate(f"{folder}/{pattern}")
