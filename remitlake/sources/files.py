@@ -25,10 +25,14 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def address(self, path: str) -> str:
+        """A path in full, with the scheme of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def overlap(self, first: str, second: str) -> bool:
         """Whether two paths are the same, or one lies within the other."""
-        located = map(self._locate, (first, second))
-        shorter, longer = sorted((f"{system.makeQualified(path).toString()}/" for system, path in located), key=len)
+        shorter, longer = sorted((f"{self.address(path)}/" for path in (first, second)), key=len)
         return longer.startswith(shorter)
 
     def make_folder(self, path: str) -> None:
