@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import remitlake
 from remitlake.sources.files import Files
@@ -39,7 +40,7 @@ def ship_library(spark: SparkSession) -> None:
         _SHIPPED.add(spark.sparkContext)
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that calls into this library."""
     ship_library(frame.sparkSession)
     return frame.mapInArrow(work, schema)

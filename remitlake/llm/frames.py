@@ -29,9 +29,17 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism) if is_small(frame) else frame
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and broadcast it if they are few. Otherwise its joins shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def broadcast_if_few(table: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Count a stored table of narrow rows, and broadcast it if they are few. Otherwise its joins shuffle.
+
+    If the table's rows are lists, `counted` gives their elements.
+    """
+    return F.broadcast(table) if (table if counted is None else counted).count() <= BROADCAST_ROWS else table
+
+
+def valid_text(column: Column | str) -> Column:
+    """A text that Python can decode: Spark lets a string hold any bytes, and those not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(column)
 
 
 def row_key(documents: DataFrame) -> Column:

@@ -1,11 +1,25 @@
 """Small corpora for the tests. All their words are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SYLLABLES = "ba ke li mo nu pra sti vo wen zu dé rö".split()
+_FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2009", "\u0301", "\u088f", "\x00", "'s", "'", ".", ","]
+_FRAGMENTS += ["a", "The", "É", "ß", "µ", "İ", "Σ", "×", "7", "²", "語", "🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+
+ODD_TEXTS = [None, "", " \n ", "a <|endoftext|> b", "Grüße,  世界 🙂\r\n", "a" * 30_001, "Many words. " * 200_000]
+
+tricky_texts = st.none() | st.text() | st.lists(st.sampled_from(_FRAGMENTS), max_size=25).map("".join)
 
 
 def prose(seed: int, length: int) -> list[str]:
@@ -22,9 +36,16 @@ def edited(words: list[str], seed: int, edits: int) -> list[str]:
     return changed
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows as a table that Spark reads without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table of `doc_id` and `text`."""
-    return spark.createDataFrame(list(rows), "doc_id long, text string")
+    return table(spark, rows, "doc_id long, text string")
 
 
 def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -35,3 +56,12 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
             merged = members[one] | members[other]
             members.update(dict.fromkeys(merged, merged))
     return {one: min(others) for one, others in members.items()}
+
+
+def assert_equals_sql(result: DataFrame, statement: str, folder: str | Path, name: str) -> None:
+    """Compare a result with what DuckDB makes of one of a folder's tables."""
+    with duckdb.connect() as database:
+        database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        expected = database.sql(statement)
+        assert result.columns == expected.columns
+        assert Counter(result.collect()) == Counter(expected.fetchall())
