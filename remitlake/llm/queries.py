@@ -3,9 +3,29 @@
 The folder holds `documents`, `labels`, `benchmark`, `embeddings`, `pages` and `conversations`, each as NAME.parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from remitlake.llm import jaccard
+from remitlake.llm import bpe, jaccard, token_shards, warc
+from remitlake.llm.decontamination import contamination_report
+from remitlake.llm.embeddings import embedding_duplicates
+from remitlake.llm.secret_scan import scan_secrets, train_secret_model
+from remitlake.llm.starter_findings import starter_findings
+from remitlake.llm.toxicity import score_toxicity, train_toxicity
+from remitlake.llm.urls import Rule, judge_urls, label_by_host_words, train_url_model
+from remitlake.sources.workspace import new_folder, scratch_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +33,70 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a `doc_id` is among the fifth whose labels are kept from training, to judge the model by."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links, at 80% of five-word shingles."""
     return jaccard.jaccard_join(corpus_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen no held-out label."""
+    documents = corpus_table(spark, folder, "documents")
+    model = train_toxicity(documents, corpus_table(spark, folder, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate credential in the documents with the forest's verdict. A document's source serves as its path."""
+    return scan_secrets(corpus_table(spark, folder, "documents"), train_secret_model(starter_findings(spark)), "source")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block each page: by `URL_RULES`, or else by trees that learn from the hosts with unwanted words."""
+    pages = corpus_table(spark, folder, "pages")
+    return judge_urls(pages, train_url_model(label_by_host_words(pages)), URL_RULES)
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's class of near duplicates and its number of links, at a cosine of 0.9."""
+    return embedding_duplicates(corpus_table(spark, folder, "embeddings"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, with digests of its ids and of the text that they decode to."""
+    encoded = bpe.encode(corpus_table(spark, folder, "documents"), BYTE_TOKENIZER, packed=True, with_decoded=True)
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def token_shard_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token shards, and read back where each starts, its length and the CRC-32 of its ids."""
+    shards = new_folder(spark, "token-shards")
+    token_shards.write_tokenized(corpus_table(spark, folder, "documents"), shards, WORD_TOKENIZER, END_OF_DOCUMENT)
+    stored = token_shards.read_documents(spark, shards, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages as whole-file gzip streams, normalise those, and read each record back through the index."""
+    archives = new_folder(spark, "warc")
+    with scratch_folder(spark, "warc-streams") as streams:
+        outcomes = warc.normalise(warc.write_pages(corpus_table(spark, folder, "pages"), streams), archives)
+    if damaged := outcomes.where(F.col("error").isNotNull()).first():
+        raise warc.MalformedArchive(f"{damaged.source}: {damaged.error}")
+
+    def page(urn: str) -> Column:
+        return F.substring_index(urn, warc.PAGE_URN, -1).cast("long")
+
+    records = warc.resolve_revisits(warc.read_records(warc.read_index(spark, archives), with_payload=False))
+    described = "payload_bytes", "payload_digest", "record_type"
+    return records.select(page("record_id").alias("page_id"), *described, page("refers_to").alias("refers_to"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds 80% of the five-word shingles of some benchmark item."""
+    return contamination_report(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "benchmark"))
