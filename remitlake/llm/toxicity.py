@@ -45,8 +45,8 @@ _NOT_WORDS = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum(
 _NOT_WORDS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _STEM_BYTES = (5, 7)
-# A feature is used if its G statistic against the label reaches this value, which chance does once in a thousand.
-_SIGNIFICANT = 10.83
+# A feature is used if its G statistic against the label reaches this value, which chance does once in a hundred.
+_SIGNIFICANT = 6.63
 _RIDGE = 0.1
 _ROWS = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
 
