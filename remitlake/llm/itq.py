@@ -1,6 +1,7 @@
 """Binary codes by iterative quantisation (Gong and Lazebnik, 2011), and the Hamming tables that index them."""
 
 from dataclasses import dataclass, replace
+from math import comb
 from typing import Self
 
 import numpy as np
@@ -58,7 +59,9 @@ class CodeIndex:
         rotations = [axes @ learn_rotation(centred @ axes, draw) for _ in range(-(-BITS // axes.shape[1]))]
         coder = cls(centre, np.hstack(rotations)[:, :BITS], np.empty((0, 0), int), BITS)
 
-        one, other = _pairs_at(threshold, sample, draw)
+        # The rotations keep the sample's own vectors off their borders, so the pairs to measure lie next to them.
+        one = _turned(sample[draw.integers(len(sample), size=_CALIBRATION_PAIRS)], min(threshold, 0.9), sample, draw)
+        other = _turned(one, threshold, sample, draw)
         distances = np.bitwise_count(coder.codes(one) ^ coder.codes(other)).sum(axis=1)
         key_bits, count = _table_shape(distances, population, recall)
         # Keys are disjoint substrings of the code, which is shuffled anew whenever it is used up.
@@ -77,12 +80,12 @@ class CodeIndex:
         return ((codes.view(np.uint8)[:, bits // 8] >> bits % 8) & 1) @ (1 << np.arange(len(bits)))
 
 
-def _pairs_at(threshold: float, sample: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Sample vectors, each with a copy that is turned towards another until their cosine is `threshold`."""
-    one, towards = sample[draw.integers(len(sample), size=(2, _CALIBRATION_PAIRS))]
-    towards += 1e-3 * draw.standard_normal(one.shape)
-    sideways = unit_rows(towards - one * (towards * one).sum(axis=1, keepdims=True))
-    return one, threshold * one + np.sqrt(1 - threshold**2) * sideways
+def _turned(vectors: np.ndarray, cosine: float, sample: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Each vector turned until it has the given cosine with itself, in a direction in which the sample varies."""
+    ahead, behind = sample[draw.integers(len(sample), size=(2, len(vectors)))]
+    direction = ahead - behind + 1e-3 * draw.standard_normal(vectors.shape)
+    sideways = unit_rows(direction - vectors * (direction * vectors).sum(axis=1, keepdims=True))
+    return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
 
 
 def _table_shape(distances: np.ndarray, population: int, recall: float) -> tuple[int, int]:
@@ -90,7 +93,7 @@ def _table_shape(distances: np.ndarray, population: int, recall: float) -> tuple
     shares = np.bincount(distances.astype(int), minlength=BITS + 1) / len(distances)
     counts = np.arange(1, _MOST_TABLES + 1)
     for key_bits in range(max(_LEAST_KEY_BITS, round(np.log2(population / _CODES_PER_BUCKET))), 0, -1):
-        same_key = (1 - np.arange(BITS + 1) / BITS) ** key_bits
+        same_key = np.array([comb(BITS - distance, key_bits) / comb(BITS, key_bits) for distance in range(BITS + 1)])
         found = (1 - (1 - same_key) ** counts[:, None]) @ shares
         if found[-1] >= recall:
             return key_bits, int(counts[found >= recall][0])
