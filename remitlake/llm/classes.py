@@ -4,6 +4,7 @@ Links are never written out one by one. Exact copies are represented by one of t
 reports each of its linked items once, with a count and the least item it reaches within the block.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlake.llm.batches import Batches, map_batches
 from remitlake.llm.frames import stored
-from remitlake.operators.graph import connected_components
 
 SUMMARY = "representative long, leader long, links long"
 
@@ -50,27 +51,45 @@ def summary_batch(summaries: Sequence[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(columns), names=["representative", "leader", "links"])
 
 
-def with_classes(members: DataFrame, summaries: DataFrame, folder: str) -> DataFrame:
+def with_classes(members: DataFrame, summaries: DataFrame, folder: str, block_size: int = 500_000) -> DataFrame:
     """Add `component_id` and `n_links` to the result of `with_representatives`. Each link must be in one block only."""
-    summaries = stored(summaries, f"{folder}/summaries")
-    totals = summaries.groupBy("representative").agg(F.min("leader").alias("least"), F.sum("links").alias("links"))
-    totals = stored(totals, f"{folder}/totals")
-
-    # Only the items that lie in several blocks leave anything to resolve.
-    bridges = summaries.drop("links").join(totals, "representative").where("leader != least")
-    bridges = stored(bridges.select("leader", "least").distinct().toDF("source", "target"), f"{folder}/bridges")
-    if not bridges.isEmpty():
-        joined = totals.join(_least_reachable(bridges, folder).toDF("least", "overall"), "least", "left")
-        totals = joined.select("representative", F.coalesce("overall", "least").alias("least"), "links")
-
     classes = {
         "component_id": F.coalesce("least", "representative"),
         "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
     }
-    return members.join(totals, "representative", "left").withColumns(classes).drop("least", "links")
+    resolved = _resolve(summaries, folder, block_size, level=0)
+    return members.join(resolved, "representative", "left").withColumns(classes).drop("least", "links")
 
 
-def _least_reachable(bridges: DataFrame, folder: str) -> DataFrame:
-    components = connected_components(bridges)
-    least = stored(components.groupBy("component").agg(F.min("account").alias("least")), f"{folder}/least")
-    return components.join(least, "component").select("account", "least")
+def _resolve(summaries: DataFrame, folder: str, block_size: int, level: int) -> DataFrame:
+    """Each `representative` with the `least` item that it reaches through any blocks, and the sum of its `links`.
+
+    An item that has different leaders in different blocks is a bridge between them. Bridges are links
+    again, among fewer items, so they are cut into blocks and resolved in the same way.
+    """
+    summaries = stored(summaries, f"{folder}/summaries-{level}")
+    totals = summaries.groupBy("representative").agg(F.min("leader").alias("least"), F.sum("links").alias("links"))
+    totals = stored(totals, f"{folder}/totals-{level}")
+    bridges = summaries.drop("links").join(totals, "representative").where("leader != least")
+    bridges = stored(bridges.select("leader", "least").distinct(), f"{folder}/bridges-{level}")
+    blocks = math.ceil(bridges.count() / block_size)
+    if not blocks:
+        return totals
+
+    if blocks == 1:
+        onward = map_batches(bridges.coalesce(1), _summarise_bridges, SUMMARY)
+    else:
+        # A bridge goes with whichever of its ends draws the lower number, so neighbours tend to share a block.
+        draws = [F.xxhash64(F.lit(level), end) for end in bridges.columns]
+        dealt = bridges.repartitionByRange(blocks, F.least(*draws), F.greatest(*draws))
+        onward = _resolve(map_batches(dealt, _summarise_bridges, SUMMARY), folder, block_size, level + 1)
+    onward = stored(onward.drop("links").toDF("least", "overall"), f"{folder}/onward-{level}")
+    joined = totals.join(onward, "least", "left")
+    return joined.select("representative", F.coalesce("overall", "least").alias("least"), "links")
+
+
+def _summarise_bridges(batches: Batches) -> Batches:
+    if block := list(batches):
+        ends = np.concatenate([batch.column(side).to_numpy() for side in (0, 1) for batch in block])
+        ids, places = np.unique(ends, return_inverse=True)
+        yield summary_batch([summarise_links(ids, np.ones_like(ids), *np.split(places, 2))])
