@@ -1,8 +1,10 @@
 """Sums, means and percentages that are exact in decimals before they are rounded.
 
 A sum of doubles depends on the order of its rows, so a rounded total could change with the
-partitioning or after a retry. These aggregates add decimals instead and round halves away from
-zero. Values too large for the decimal type, which raw data may hold, are added as doubles.
+partitioning or after a retry. These aggregates take each value as the decimal that it prints as, add
+whole parts and fractions apart, and round once, halves away from zero. That covers 25 digits before
+the point and 24 after it. Larger values fit no decimal that can be summed, and are added among
+themselves as doubles.
 
 Wide decimals are slow, so the usual value, of modest size and few places, is added as two whole
 numbers: its units and its millionths. Both are below a million, so their sums hold 9 trillion rows.
@@ -14,49 +16,76 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = "decimal(27, 12)"
-_DECIMAL_LIMIT = 1e14
+_VAST = 1e25
 _MILLION = 1_000_000
+# From here on a double has no fraction.
+_WHOLE_FROM = 2.0**52
+# The half-units of a larger mean would not fit 64 bits, nor its decimals a double.
+_LARGEST_ROUNDED_MEAN = 4e14
 
 
 @dataclass(frozen=True)
 class ExactSum:
     """The aggregates behind a group's sum. They can be stored as a subtotal and summed again."""
 
-    ordinary: Column
-    oversized: Column
+    whole: Column
+    fraction: Column
+    vast: Column
     count: Column
 
     @classmethod
     def of(cls, value: Column) -> "ExactSum":
         """The sum of a group's non-null values."""
-        size, millionths = F.abs(value), F.rint(value * _MILLION)
-        is_usual, is_ordinary = (size < _MILLION) & (millionths / _MILLION == value), size < _DECIMAL_LIMIT
+        size, millionths, zero = F.abs(value), F.rint(value * _MILLION), F.lit(0)
+        is_usual = (size < _MILLION) & (millionths / _MILLION == value)
         units = F.when(is_usual, value).cast("bigint")
-        fraction = F.when(is_usual, millionths).cast("bigint") - units * _MILLION
-
-        usual = F.sum(units) + F.sum(fraction) * F.lit(Decimal("0.000001"))
-        unusual = F.sum(F.when(~is_usual & is_ordinary, value.cast(_DECIMAL)))
-        return cls(F.coalesce(usual + unusual, usual, unusual), F.sum(F.when(~is_ordinary, value)), F.count(value))
+        usual_fraction = F.sum(F.when(is_usual, millionths).cast("bigint") - units * _MILLION) * F.lit(Decimal("1E-6"))
+
+        other_whole = F.when(~is_usual & (size < _VAST), (value - value % 1).cast("decimal(28, 0)"))
+        other_fraction = (
+            F.when(is_usual, None)
+            .when(size < 1, value.cast("decimal(27, 24)"))
+            .when(size < _WHOLE_FROM, (value.cast("decimal(36, 20)") % 1).cast("decimal(27, 24)"))
+        )
+        return cls(
+            F.coalesce(F.sum(units), zero) + F.coalesce(F.sum(other_whole), zero),
+            F.coalesce(usual_fraction.cast("decimal(19, 6)"), zero) + F.coalesce(F.sum(other_fraction), zero),
+            F.sum(F.when(size >= _VAST, value).otherwise(0.0)),
+            F.count(value),
+        )
 
     @classmethod
     def of_subtotals(cls, name: str) -> "ExactSum":
         """The sum of a group's subtotals, from the columns that `subtotal(name)` made."""
-        return cls(F.sum(f"{name}_ordinary"), F.sum(f"{name}_oversized"), F.sum(f"{name}_count"))
+        return cls(*[F.sum(f"{name}_{part}") for part in ("whole", "fraction", "vast", "count")])
 
     def subtotal(self, name: str) -> list[Column]:
         """The sum as columns, with nothing rounded yet."""
         return [part.alias(f"{name}_{field}") for field, part in vars(self).items()]
 
+    @property
+    def ordinary(self) -> Column:
+        """The sum of all but the vast values as one decimal, or null if that has too many digits.
+
+        Whatever follows the twelfth place is replaced by a 5, which rounds to fewer places as the true digits do.
+        """
+        middle = (F.floor(self.fraction, 12) + F.ceil(self.fraction, 12)) * F.lit(Decimal("0.5"))
+        return self.whole.try_cast("decimal(24, 0)") + middle
+
     def total(self, places: int | None = 2) -> Column:
         """The sum, rounded unless `places` is None; null without values."""
-        ordinary = (self.ordinary if places is None else F.round(self.ordinary, places)).cast("double")
-        return F.coalesce(ordinary + self.oversized, ordinary, self.oversized)
+        if places is None:
+            exact = F.try_add(self.whole.try_cast("decimal(13, 0)"), self.fraction)
+        else:
+            exact = F.round(self.ordinary, places)
+        nearest = F.coalesce(exact.cast("double"), self.whole.cast("double") + self.fraction.cast("double"))
+        return F.when(self.count > 0, nearest + self.vast)
 
     def mean(self, places: int = 2) -> Column:
         """The rounded mean; null without values."""
-        inexact = F.round(F.try_divide(self.total(places=None), self.count), places)
-        return F.when(self.oversized.isNull(), _rounded_quotient(self.ordinary, self.count, places)).otherwise(inexact)
+        nearest = F.try_divide(self.total(places=None), self.count)
+        has_decimals = (self.vast == 0) & (F.abs(nearest) < _LARGEST_ROUNDED_MEAN)
+        return F.coalesce(F.when(has_decimals, _rounded_quotient(self.ordinary, self.count, places)), nearest)
 
 
 def rounded_sum(value: Column) -> Column:

@@ -86,6 +86,20 @@ def test_huge_values_count_and_null_ones_do_not(spark):
     assert rows_of(found) == [("huge", 2e300, 1e300), ("mixed", 4e14 + 0.5, 2e14 + 0.25), ("none", None, None)]
 
 
+def test_a_sum_is_rounded_once_however_large_or_fine_its_values_are(spark):
+    totals = {
+        (100_000_000_000_000.25, -100_000_000_000_000.0, 0.005): 0.26,
+        (1e31, 2e14, -1e31): 2e14,
+        (1e24, 0.125, -1e24): 0.13,
+        (0.0049999999999999,): 0.0,
+        (0.0049999999999999, 1e-16): 0.01,
+        (-1.0, 0.005, 1e-20): -0.99,
+        (1.0, -0.005): 1.0,
+    }
+    frame = spark.createDataFrame([(n, x) for n, values in enumerate(totals) for x in values], "n long, x double")
+    assert rows_of(frame.groupBy("n").agg(ExactSum.of(F.col("x")).total())) == list(enumerate(totals.values()))
+
+
 def test_percentages_round_exact_halves_up(spark):
     pairs = [(1, 1600), (1, 200_000), (1, 200_001), (2, 3), (0, 5), (10**12, 8 * 10**12 + 1)]
     frame = spark.createDataFrame([*pairs, (0, 0)], "part long, whole long")
