@@ -10,7 +10,7 @@ from remitlake.models.classifier import Features, FraudModel, quality
 from remitlake.operators.velocity import with_window_counts
 from remitlake.sources.audit import record_run
 from remitlake.sources.layout import Lake
-from remitlake.sources.tables import cached, replace_table
+from remitlake.sources.tables import replace_table, staged
 
 # What is known about a payment at the moment that it is made.
 OWN_ATTRIBUTES = ("amount", "event_ts", "sender_bank_code", "merchant_category_code", "upi_app", "city", "device_type")
@@ -52,7 +52,8 @@ def train_and_score(silver: DataFrame, cutoff: date, lake: Lake) -> DataFrame:
         "transaction_id", "sender_upi_id", *OWN_ATTRIBUTES, is_true(F.col("is_fraud")).alias("is_fraud")
     )
     is_earlier = F.col("event_ts") < cutoff
-    with cached(with_window_counts(dated, _HISTORY_WINDOWS, F.col("event_ts"), "transaction_id")) as payments:
+    with_history = with_window_counts(dated, _HISTORY_WINDOWS, F.col("event_ts"), "transaction_id")
+    with staged(with_history, "sender-history") as payments:
         FraudModel.train(payments.where(is_earlier), HISTORY_FEATURES).save(spark, path)
         later = FraudModel.load(spark, path).score(payments.where(~is_earlier))
         scores = later.select("transaction_id", "is_fraud", "fraud_probability")

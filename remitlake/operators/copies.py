@@ -6,32 +6,25 @@ from pyspark.sql import functions as F
 from remitlake.functions.values import event_time
 from remitlake.operators.ranking import first_per_key
 from remitlake.schemas import BRONZE
-from remitlake.sources.workspace import checkpointed, input_bytes, is_small
 
 # Of the copies of a payment, the smallest in this order survives; nulls come last in each column.
 _PRECEDENCE = ("event_ts", *BRONZE.names[1:])
 
-# The most repeated ids whose 8-byte fingerprints are broadcast; as a hash table they take about 250 MB.
-MAX_BROADCAST_IDS = 4_000_000
-
-# An input of this size has a billion records or so. Too many of them repeat for a count to be worth its pass.
-MAX_SCREENED_BYTES = 128 * 1024**3
-
 
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add `event_ts`, the instant in `txn_timestamp`; null if that is unreadable."""
     return records.withColumn("event_ts", event_time(F.col("txn_timestamp")))
 
 
-def earliest_copies(bronze: DataFrame) -> DataFrame:
-    """The surviving record of each `transaction_id`, with `event_ts`, in one pass that shuffles them all."""
-    return first_per_key(with_event_time(bronze), ["transaction_id"], _by_precedence())
+def earliest_copies(bronze: DataFrame, *tie_breaks: str) -> DataFrame:
+    """The surviving record of each `transaction_id`, with `event_ts`, in one pass that sorts them all."""
+    return first_per_key(with_event_time(bronze), ["transaction_id"], [*_by_precedence(), *tie_breaks])
 
 
 def survivors(bronze: DataFrame) -> DataFrame:
     """The same records, for Bronze that is cheap to read again by column: Parquet, or cached.
 
-    Most payments have a single copy. Those go past the shuffle, so the filters and the choice of
+    Most payments have a single copy. Those go past the sort, so the filters and the choice of
     columns of a later step reach the scan.
     """
     single, contested = screened(bronze)
@@ -73,16 +66,12 @@ def _by_precedence() -> list[Column]:
 def screened(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The records known to be the only copy of their id, and all others.
 
-    Two ids with the same fingerprint merely both count as repeated. If too many ids repeat for a
-    broadcast, or the input is too small to be worth an extra pass, no record is set apart.
+    Repeats are found by an aggregate over 8-byte fingerprints; two ids with the same one merely both
+    count as repeated. Spark picks the join once it has measured them. The rebalance lets it split a hot
+    id, which it does not do in a join straight with an aggregate.
     """
-    unscreened = bronze.limit(0), bronze
-    if is_small(bronze) or input_bytes(bronze) > MAX_SCREENED_BYTES:
-        return unscreened
     fingerprint = F.xxhash64("transaction_id")
     copies = bronze.groupBy(fingerprint.alias("fingerprint")).count()
-    repeated = checkpointed(copies.where(F.col("count") > 1).select("fingerprint"))
-    if repeated.count() > MAX_BROADCAST_IDS:
-        return unscreened
-    known, is_repeated = F.broadcast(repeated), fingerprint == F.col("fingerprint")
-    return bronze.join(known, is_repeated, "left_anti"), bronze.join(known, is_repeated, "left_semi")
+    repeated = copies.where(F.col("count") > 1).select("fingerprint").hint("rebalance")
+    is_repeated = fingerprint == F.col("fingerprint")
+    return bronze.join(repeated, is_repeated, "left_anti"), bronze.join(repeated, is_repeated, "left_semi")

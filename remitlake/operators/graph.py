@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.functions.measures import row_count
-from remitlake.sources.tables import replace_table, scratch_table
-from remitlake.sources.workspace import scratch_folder
+from remitlake.sources.tables import replace_table
+from remitlake.sources.workspace import checkpointed, scratch_folder
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph shrinks by a constant factor, so even one long chain takes only logarithmically many rounds.
     """
     with scratch_folder(links.sparkSession, "contraction") as folder:
-        return scratch_table(_contract_fully(links, folder), "components")
+        return checkpointed(_contract_fully(links, folder))
 
 
 def _contract_fully(links: DataFrame, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def spread_scores(links: DataFrame, seeds: DataFrame, rounds: int, damping: floa
     one direction only, and only from the accounts that the walk has reached.
     """
     with scratch_folder(links.sparkSession, "walk") as folder:
-        return scratch_table(_walk(links, seeds, rounds, damping, folder), "scores")
+        return checkpointed(_walk(links, seeds, rounds, damping, folder))
 
 
 def _walk(links: DataFrame, seeds: DataFrame, rounds: int, damping: float, folder: str) -> DataFrame:

@@ -17,7 +17,6 @@ from remitlake import rules
 from remitlake.functions.values import MICROS_PER_SECOND, first_match, is_true
 from remitlake.operators.running import running_totals
 from remitlake.rules import VELOCITY_RULE, VelocityRule
-from remitlake.sources.tables import scratch_table
 from remitlake.sources.workspace import input_bytes
 
 # The most payments of one sender and slice that are left to a single task.
@@ -26,8 +25,8 @@ MAX_SLICE_ROWS = 2_000_000
 # A slice is this many windows long, so about one payment in this many is needed by two slices.
 _WINDOWS_PER_SLICE = 4
 
-# About the size of a payment. An input that is no larger than one full slice needs no check.
-_BYTES_PER_ROW = 256
+# With this many stored bytes for each row of a full slice, 32 MB, one task would read the whole input anyway.
+_BYTES_PER_ROW = 16
 
 
 def with_window_counts(
@@ -52,7 +51,6 @@ def with_window_counts(
 
     crowded = False
     if input_bytes(payments) > max_slice_rows * _BYTES_PER_ROW:
-        events = scratch_table(events, "velocity")
         slices = events.where("micros IS NOT NULL").groupBy("sender", _slice_of(F.col("micros"), slice_span))
         crowded = not slices.count().where(F.col("count") > max_slice_rows).isEmpty()
 

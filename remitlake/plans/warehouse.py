@@ -55,7 +55,7 @@ def load_star(silver: DataFrame, banks: DataFrame, categories: DataFrame, path:
     inferred member without names, to be filled in by a later load.
     """
     codes = ("sender_bank_code", "merchant_category_code", "transaction_date")
-    with tables.cached(silver.select(*_FACT_COLUMNS, *codes)) as payments:
+    with tables.staged(silver.select(*_FACT_COLUMNS, *codes), "facts") as payments:
         facts = payments.select(
             _date_key(F.col("transaction_date")).alias("date_key"),
             _code_key(F.col("sender_bank_code")).alias("bank_key"),

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.measures import row_count
 from remitlake.operators.graph import connected_components, spread_scores
-from remitlake.sources.tables import scratch_table
+from remitlake.sources.tables import staged
+from remitlake.sources.workspace import checkpointed
 
 # In the graph an account is its address behind a letter for its side.
 _SENDER, _MERCHANT = "s", "m"
 
 
 def _links(payments: DataFrame, *measures: Column) -> DataFrame:
-    """One stored row per pair of a sender, as `source`, and a merchant, as `target`."""
+    """One row per pair of a sender, as `source`, and a merchant, as `target`."""
     pairs = payments.dropna(subset=["sender_upi_id", "merchant_upi_id"]).groupBy(
         F.concat(F.lit(_SENDER), "sender_upi_id").alias("source"),
         F.concat(F.lit(_MERCHANT), "merchant_upi_id").alias("target"),
     )
-    return scratch_table(pairs.agg(*measures), "links")
+    return pairs.agg(*measures)
 
 
 def _named(accounts: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def fraud_rings(silver: DataFrame) -> DataFrame:
 
     A ring is named after its smallest sender address.
     """
-    links = _links(silver.where("is_fraud"), row_count().alias("payments"), F.sum("amount").alias("amount"))
-    paid = links.groupBy(F.col("source").alias("account")).agg(
-        F.sum("payments").alias("payments"), F.sum("amount").alias("amount")
-    )
-    members = scratch_table(_named(connected_components(links)).join(paid, "account", "left"), "ring-members")
+    frauds = _links(silver.where("is_fraud"), row_count().alias("payments"), F.sum("amount").alias("amount"))
+    with staged(frauds, "links") as links:
+        paid = links.groupBy(F.col("source").alias("account")).agg(
+            F.sum("payments").alias("payments"), F.sum("amount").alias("amount")
+        )
+        members = checkpointed(_named(connected_components(links)).join(paid, "account", "left"))
 
     is_sender = F.col("side") == "sender"
     rings = members.groupBy("component").agg(
@@ -47,15 +49,13 @@ def fraud_rings(silver: DataFrame) -> DataFrame:
         F.sum("payments").alias("ring_payments"),
         F.sum("amount").alias("ring_amount_inr"),
     )
-    # One ring may hold most accounts. Spark splits it in a join with a table, but not with an aggregate.
-    stored = scratch_table(rings, "rings")
-    return members.select("component", "side", "upi_id").join(stored, "component").drop("component")
+    # One ring may hold most accounts. The rebalance lets Spark split it, which it does not do against an aggregate.
+    return members.select("component", "side", "upi_id").join(rings.hint("rebalance"), "component").drop("component")
 
 
 def risk_spread(silver: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
     """Every account's `risk`: its closeness, over all payments, to the senders of known frauds."""
-    links = _links(silver, F.bool_or("is_fraud").alias("has_fraud"))
-    sources = links.where("has_fraud").select(F.col("source").alias("account")).distinct()
-    return _named(spread_scores(links, sources, rounds, damping)).select(
-        "side", "upi_id", "links", F.col("is_seed").alias("is_source"), F.col("score").alias("risk")
-    )
+    with staged(_links(silver, F.bool_or("is_fraud").alias("has_fraud")), "links") as links:
+        sources = links.where("has_fraud").select(F.col("source").alias("account")).distinct()
+        scores = _named(spread_scores(links, sources, rounds, damping))
+    return scores.select("side", "upi_id", "links", F.col("is_seed").alias("is_source"), F.col("score").alias("risk"))

@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A join whose smaller side is too large to broadcast, but small in each partition, then sorts neither side.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # With these two, micro-batches and restarted streams reuse the code that Spark has compiled for them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -35,22 +37,22 @@ _SINGLE_MACHINE_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session for the lake. Without `master`, `spark-submit` decides it."""
-    builder = SparkSession.builder.appName("remitlake").config(map={**_DEFAULTS, **(settings or {})})
-    return prepared((builder.master(master) if master else builder).getOrCreate())
-
+    """Get or create a session for the lake. Without `master`, `spark-submit` decides it.
 
-def prepared(spark: SparkSession) -> SparkSession:
-    """Give any session what the lake relies on; every reader calls this.
-
-    All times and dated folders are in UTC. A single machine also gets settings for its local disk,
-    unless the user has chosen others.
+    A single machine also gets settings for its local disk, unless the user has chosen others.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("remitlake").config(map={**_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     if spark.sparkContext.master.startswith("local"):
         for key, value in _SINGLE_MACHINE_DEFAULTS.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
+    return prepared(spark)
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give any session the one setting that the lake's results depend on: all times and dated folders are in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from collections.abc import Iterator
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from remitlake.operators import copies
 from remitlake.operators.silver import silver_rows
 from remitlake.schemas import BRONZE
+from remitlake.session import temporary_settings
 from remitlake.sources.extracts import Extracts
 from tests import samples
 from tests.compare import in_order, plan_of, rows_of
@@ -23,18 +25,14 @@ def bronze(spark, tmp_path_factory):
     return Extracts(spark, folder).bronze()
 
 
-@pytest.fixture(params=["small", "screened", "colliding fingerprints", "too many repeats", "too large to screen"])
-def way(request, monkeypatch) -> str:
-    if request.param != "small":
-        monkeypatch.setattr(copies, "is_small", lambda _: False)
+@pytest.fixture(params=["few repeats", "colliding fingerprints", "too many repeats to broadcast"])
+def way(request, monkeypatch, spark) -> Iterator[str]:
     if request.param == "colliding fingerprints":
         xxhash64 = F.xxhash64
         monkeypatch.setattr(F, "xxhash64", lambda name: xxhash64(name) % 300)
-    if request.param == "too many repeats":
-        monkeypatch.setattr(copies, "MAX_BROADCAST_IDS", 5)
-    if request.param == "too large to screen":
-        monkeypatch.setattr(copies, "MAX_SCREENED_BYTES", 100)
-    return request.param
+    limit = "-1" if request.param == "too many repeats to broadcast" else "10MB"
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        yield request.param
 
 
 def chosen_by_hand(bronze) -> list[tuple]:
@@ -50,7 +48,7 @@ def chosen_by_hand(bronze) -> list[tuple]:
 def test_the_earliest_and_smallest_copy_survives(bronze, way):
     survivors = copies.survivors(bronze.repartition(5))
     assert rows_of(survivors, *BRONZE.names) == chosen_by_hand(bronze)
-    assert ("Broadcast" in plan_of(survivors)) == (way in ("screened", "colliding fingerprints"))
+    assert ("Broadcast" in plan_of(survivors)) == (way != "too many repeats to broadcast")
 
 
 def test_all_other_copies_are_defeated(bronze, way):
@@ -60,11 +58,10 @@ def test_all_other_copies_are_defeated(bronze, way):
 
 
 def test_the_copies_of_a_hot_id_are_reduced_before_the_shuffle(bronze):
-    assert "row_number(), 1, Partial" in plan_of(copies.earliest_copies(bronze))
+    assert "row_number(), 1, Partial" in plan_of(copies.survivors(bronze))
 
 
-def test_filters_and_columns_reach_the_scan_of_single_copies(monkeypatch, bronze):
-    monkeypatch.setattr(copies, "is_small", lambda _: False)
+def test_filters_and_columns_reach_the_scan_of_single_copies(bronze):
     plan = plan_of(silver_rows(bronze).where(F.col("status") == "failed").select("amount"))
     read = "transaction_id:string,txn_timestamp:string,sender_bank_code:string,amount:string,status:string"
     assert "EqualTo(status,failed)" in plan
