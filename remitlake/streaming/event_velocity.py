@@ -22,7 +22,7 @@ from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.layout import Lake
 from remitlake.streaming import runtime
-from remitlake.streaming.payments import new_payments
+from remitlake.streaming.payments import start_on_new_payments
 
 _PAYMENT = schema_of(transaction_id=STRING, sender_upi_id=STRING, event_ts=TIMESTAMP, timing=STRING)
 VELOCITIES = schema_of(_PAYMENT, velocity_count=LONG, is_velocity=BOOLEAN)
@@ -45,9 +45,8 @@ def start_event_velocity(
     deliveries: DataFrame, banks: DataFrame, lake: Lake, rule: VelocityRule = VELOCITY_RULE, interval: str | None = None
 ) -> StreamingQuery:
     """Start counting on-time payments; late, early and untimed ones go to a side table."""
-    payments = new_payments(deliveries, banks, "sender_upi_id", "event_ts").withColumn("timing", timing())
-    job = _EventVelocity(deliveries.sparkSession, lake, rule)
-    return runtime.start(payments, job.handle, lake.state("event_velocity"), interval)
+    job, state = _EventVelocity(deliveries.sparkSession, lake, rule), lake.state("event_velocity")
+    return start_on_new_payments(deliveries, banks, ["sender_upi_id", "event_ts"], job.handle, state, interval)
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,8 @@ class _EventVelocity:
 
     def handle(self, batch: DataFrame, number: int) -> None:
         state = self.lake.state("event_velocity")
-        arrived = runtime.WorkingCopy(self.spark, f"{state}/arrived").store(batch, number)
+        timed = batch.withColumn("timing", timing())
+        arrived = runtime.WorkingCopy(self.spark, f"{state}/arrived").store(timed, number)
         counted = self._count(arrived, runtime.WorkingCopy(self.spark, f"{state}/counted"), number)
 
         pending = counted.where(~F.col("was_settled"))

@@ -1,7 +1,7 @@
 """Tables that are kept current from the live queue: bank failures, app shares and rejections.
 
-Each micro-batch journals its own small contribution and then replaces the days or months that it
-touched, so the work per batch does not grow with the age of the stream.
+Each micro-batch adds its own small contribution to the latest totals of the days or months that it
+touches, and replaces those in the table. Only exact distinct senders need more: the month's senders.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,9 @@ from remitlake.operators.deliveries import broken_rule, is_valid, validate
 from remitlake.operators.gold import MONTH
 from remitlake.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 from remitlake.sources.layout import Lake
-from remitlake.sources.tables import read_table_or_empty
+from remitlake.sources.tables import overwrite_partitions, read_table_or_empty
 from remitlake.streaming import runtime
-from remitlake.streaming.payments import new_payments
+from remitlake.streaming.payments import start_on_new_payments
 
 BANK_FAILURES = schema_of(
     sender_bank_code=STRING,
@@ -41,8 +41,9 @@ REJECT_NOTICES = schema_of(
 _SENDERS = schema_of(upi_app=STRING, partition_year=INT, partition_month=INT, sender_upi_id=STRING)
 
 
-def _day_of(moment: str) -> Column:
-    return F.date_format(moment, "yyyy-MM-dd").alias("period")
+def _day_and_hour() -> tuple[Column, Column]:
+    day = F.date_format("received_at", "yyyy-MM-dd")
+    return day.alias("period"), F.date_trunc("hour", "received_at").alias("hour_start")
 
 
 def _summed(*names: str) -> list[Column]:
@@ -55,26 +56,26 @@ def start_bank_failures(
     """Start keeping each bank's payments and failures per hour of receipt."""
     state = lake.state("bank_failures")
     journal = runtime.Journal(deliveries.sparkSession, f"{state}/journal")
+    group, counts = ["period", "sender_bank_code", "hour_start"], _summed("payments", "failed_count")
+    failed_amount = ExactSum.of_subtotals("failed_amount")
 
     def fold(parts: DataFrame) -> DataFrame:
-        hours = parts.groupBy("period", "sender_bank_code", "hour_start")
-        return hours.agg(
-            *_summed("payments", "failed_count"),
-            rounded_percent(F.sum("failed_count"), F.sum("payments")).alias("failure_rate_pct"),
-            ExactSum.of_subtotals("failed_amount").total(places=None).alias("failed_amount_inr"),
-        )
+        return parts.groupBy(group).agg(*counts, *failed_amount.subtotal("failed_amount"))
 
     def update(batch: DataFrame, number: int) -> None:
-        hour_start = F.date_trunc("hour", "received_at").alias("hour_start")
-        parts = batch.groupBy(_day_of("received_at"), "sender_bank_code", hour_start).agg(
+        parts = batch.groupBy(*_day_and_hour(), "sender_bank_code").agg(
             row_count().alias("payments"),
             failed_count().alias("failed_count"),
             *ExactSum.of(amount_if(has_failed())).subtotal("failed_amount"),
         )
-        journal.publish(parts, number, fold, lake.table("bank_failures"))
+        hours = journal.add_up(parts, number, fold).groupBy(group).agg(
+            *counts,
+            rounded_percent(F.sum("failed_count"), F.sum("payments")).alias("failure_rate_pct"),
+            failed_amount.total(places=None).alias("failed_amount_inr"),
+        )
+        overwrite_partitions(hours, lake.table("bank_failures"), ["period"])
 
-    payments = new_payments(deliveries, banks, "sender_bank_code", "status", "amount")
-    return runtime.start(payments, update, state, interval)
+    return start_on_new_payments(deliveries, banks, ["sender_bank_code", "status", "amount"], update, state, interval)
 
 
 def read_bank_failures(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -95,7 +96,7 @@ def start_app_share(deliveries: DataFrame, banks: DataFrame, lake: Lake, interva
     counts, value = ("total_transactions", "fraud_count"), ExactSum.of_subtotals("value")
 
     def fold(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(group).agg(*_summed(*counts, "unique_senders"), value.total().alias("total_value_inr"))
+        return parts.groupBy(group).agg(*_summed(*counts, "unique_senders"), *value.subtotal("value"))
 
     def update(batch: DataFrame, number: int) -> None:
         by_sender = working.store(_monthly_sender_totals(batch), number)
@@ -106,10 +107,12 @@ def start_app_share(deliveries: DataFrame, banks: DataFrame, lake: Lake, interva
         newcomers = senders.read(periods, _SENDERS).where(F.col("micro_batch") == number)
         totals = by_sender.groupBy(group).agg(*_summed(*counts), *value.subtotal("value"))
         arrivals = newcomers.groupBy(group).agg(row_count().alias("unique_senders"))
-        journal.publish(totals.unionByName(arrivals, allowMissingColumns=True), number, fold, lake.table("app_share"))
+        so_far = journal.add_up(totals.unionByName(arrivals, allowMissingColumns=True), number, fold)
+        months = so_far.groupBy(group).agg(*_summed(*counts, "unique_senders"), value.total().alias("total_value_inr"))
+        overwrite_partitions(months, lake.table("app_share"), ["period"])
 
-    payments = new_payments(deliveries, banks, "event_ts", "upi_app", "sender_upi_id", "amount", "is_fraud")
-    return runtime.start(payments, update, state, interval)
+    columns = ["event_ts", "upi_app", "sender_upi_id", "amount", "is_fraud"]
+    return start_on_new_payments(deliveries, banks, columns, update, state, interval)
 
 
 def _monthly_sender_totals(payments: DataFrame) -> DataFrame:
@@ -136,30 +139,26 @@ def start_reject_monitor(
 ) -> StreamingQuery:
     """Start keeping one operations notice per hour of receipt and broken rule in the outbox.
 
-    The watermark only frees the state of past hours. The time of receipt is the consumer's own
-    clock and never runs backwards, so no delivery is late.
+    Each batch's counts are added to their hours, so the order in which deliveries come does not matter.
     """
     state = lake.state("reject_monitor")
     journal = runtime.Journal(deliveries.sparkSession, f"{state}/journal")
-    figures = {
-        "deliveries": row_count(),
-        "first_attempts": F.count_if(F.col("receive_count") == 1),
-        "example_delivery_id": F.min("delivery_id"),
-    }
-    rejected = validate(deliveries, banks).where(~is_valid()).withWatermark("received_at", "1 day")
-    hours = rejected.groupBy(F.window("received_at", "1 hour"), broken_rule().alias("broken_rule"))
-    notices = hours.agg(*[value.alias(name) for name, value in figures.items()])
-
-    def latest(versions: DataFrame) -> DataFrame:
-        by_notice = versions.groupBy("period", "hour_start", "broken_rule")
-        return by_notice.agg(*[F.max_by(name, "micro_batch").alias(name) for name in figures])
-
-    def update(changed: DataFrame, number: int) -> None:
-        hour_start = F.col("window.start").alias("hour_start")
-        rows = changed.select(_day_of("window.start"), hour_start, "broken_rule", *figures)
-        journal.publish(rows, number, latest, lake.outbox("reject_notices"))
-
-    return runtime.start(notices, update, state, interval)
+
+    def fold(parts: DataFrame) -> DataFrame:
+        example = F.min("example_delivery_id").alias("example_delivery_id")
+        notices = parts.groupBy("period", "hour_start", "broken_rule")
+        return notices.agg(*_summed("deliveries", "first_attempts"), example)
+
+    def update(batch: DataFrame, number: int) -> None:
+        rejected = validate(batch, banks).where(~is_valid())
+        parts = rejected.groupBy(*_day_and_hour(), broken_rule().alias("broken_rule")).agg(
+            row_count().alias("deliveries"),
+            F.count_if(F.col("receive_count") == 1).alias("first_attempts"),
+            F.min("delivery_id").alias("example_delivery_id"),
+        )
+        overwrite_partitions(journal.add_up(parts, number, fold), lake.outbox("reject_notices"), ["period"])
+
+    return runtime.start(deliveries, update, state, interval)
 
 
 def read_reject_notices(spark: SparkSession, lake: Lake) -> DataFrame:

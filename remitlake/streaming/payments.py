@@ -1,9 +1,12 @@
 """From the at-least-once queue to a stream that holds each valid payment once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from remitlake.functions.measures import row_count
 from remitlake.operators.deliveries import is_valid, validate
 from remitlake.schemas import ARRIVAL_ORDER, DOUBLE, LONG, STRING, TIMESTAMP, schema_of
 from remitlake.sources.layout import Lake
@@ -21,32 +24,42 @@ PAYMENTS = schema_of(
 )
 
 
-def new_payments(deliveries: DataFrame, banks: DataFrame, *columns: str) -> DataFrame:
-    """The stream of each payment's first valid delivery: its id, its arrival and `columns`.
+def start_on_new_payments(
+    deliveries: DataFrame,
+    banks: DataFrame,
+    columns: Sequence[str],
+    handle: runtime.BatchHandler,
+    state_path: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start feeding `handle` each payment's first valid delivery: its id, its arrival and `columns`.
 
-    `dropDuplicates` would keep any one of the copies in a micro-batch, and shuffle all of a hot
-    id's copies to one task. An aggregate keeps the first and reduces before the shuffle. It reports
-    an id again whenever a repeat arrives, which shows in the id having been seen by two batches.
-    Ids are remembered for good, since a repeat may come any time later.
+    `dropDuplicates` would keep any one of the copies in a micro-batch, and shuffle all of a hot id's
+    copies to one task. Here the state is only a count of deliveries per id, which reduces before the
+    shuffle. A payment is new if its batch holds all its deliveries so far. Ids are remembered for good,
+    since a repeat may come any time later.
     """
-    # In a stream the current time is that of the micro-batch, and stays the same on a replay.
-    valid = validate(deliveries, banks).where(is_valid()).withColumn("batch_time", F.current_timestamp())
-    seen = valid.groupBy("transaction_id").agg(
-        F.min(F.struct(*ARRIVAL_ORDER, *columns)).alias("first"),
-        F.min("batch_time").alias("first_batch"),
-        F.max("batch_time").alias("last_batch"),
-    )
-    return seen.where(F.col("first_batch") == F.col("last_batch")).select("transaction_id", "first.*")
+    valid = validate(deliveries, banks).where(is_valid())
+    so_far = valid.groupBy("transaction_id").agg(row_count().alias("so_far"))
+    copies = valid.select("transaction_id", F.struct(*ARRIVAL_ORDER, *columns).alias("copy"))
+
+    def handle_first_copies(batch: DataFrame, number: int) -> None:
+        is_new = F.count("copy") == F.max("so_far")
+        payments = batch.groupBy("transaction_id").agg(F.min("copy").alias("first"), is_new.alias("is_new"))
+        handle(payments.where("is_new").select("transaction_id", "first.*"), number)
+
+    both = copies.unionByName(so_far, allowMissingColumns=True)
+    return runtime.start(both, handle_first_copies, state_path, interval)
 
 
 def start_dedup(deliveries: DataFrame, banks: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Start appending each valid payment to the `live_payments` table, once."""
-    payments = new_payments(deliveries, banks, "event_ts", "sender_upi_id", "sender_bank_code", "amount")
 
     def append(batch: DataFrame, number: int) -> None:
         runtime.write_batch(batch, lake.table("live_payments"), number)
 
-    return runtime.start(payments, append, lake.state("dedup"), interval)
+    columns = ["event_ts", "sender_upi_id", "sender_bank_code", "amount"]
+    return start_on_new_payments(deliveries, banks, columns, append, lake.state("dedup"), interval)
 
 
 def read_payments(spark: SparkSession, lake: Lake) -> DataFrame:

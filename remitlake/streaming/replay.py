@@ -21,20 +21,23 @@ from remitlake.sources.workspace import input_bytes, scratch_folder
 SLICE_BYTES = 256 * 1024**3
 
 
-def replay_queue(archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], min_slices: int = 2) -> None:
+def replay_queue(archive: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], min_slices: int = 1) -> None:
     """Feed archived deliveries, in order of receipt, to the job that `start_job` starts on a stream."""
-    spark = archive.sparkSession
-    sliced = archive.withColumn("slice", _slice_of(archive, "received_at", min_slices))
+    spark, slices = archive.sparkSession, _slice_count(archive, min_slices)
+    sliced = archive.withColumn("slice", _slice_of(archive, "received_at", slices))
+    if slices > 1:
+        # The archive need not be sorted, so each task would otherwise write a file into every slice.
+        sliced = balanced(sliced, ["slice"])
     with scratch_folder(spark, "queue-replay") as folder:
         cut, queue = f"{folder}/cut", f"{folder}/queue"
         sliced.write.partitionBy("slice").parquet(cut)
         _release(spark, cut, queue, lambda: start_job(read_queue_stream(spark, queue)))
 
 
-def replay_files(archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], min_slices: int = 2) -> None:
+def replay_files(archive: DataFrame, root: str, start_job: Callable[[], StreamingQuery], min_slices: int = 1) -> None:
     """Land the lines of archived Bronze files below `root`, in order of writing, for a job that watches it."""
-    spark = archive.sparkSession
-    sliced = split_files(archive).withColumn("slice", _slice_of(archive, "written_at", min_slices))
+    spark, slices = archive.sparkSession, _slice_count(archive, min_slices)
+    sliced = split_files(archive).withColumn("slice", _slice_of(archive, "written_at", slices))
     with scratch_folder(spark, "files-replay") as cut:
         write_lines(balanced(sliced, ["slice", "folder_date"]), cut, above=["slice"])
         _release(spark, cut, root, start_job)
@@ -51,9 +54,12 @@ def _release(spark: SparkSession, cut: str, inbox: str, start_job: Callable[[],
         start_job().awaitTermination()
 
 
-def _slice_of(archive: DataFrame, moment: str, min_slices: int) -> Column:
+def _slice_count(archive: DataFrame, min_slices: int) -> int:
+    return max(min_slices, math.ceil(input_bytes(archive) / SLICE_BYTES))
+
+
+def _slice_of(archive: DataFrame, moment: str, slices: int) -> Column:
     """A name for each row's slice that sorts by time. Rows of one instant share a slice."""
-    slices = max(min_slices, math.ceil(input_bytes(archive) / SLICE_BYTES))
     micros = F.unix_micros(moment)
     shares = [number / slices for number in range(1, slices)]
     cuts = archive.agg(F.percentile_approx(micros, shares)).first()[0] if shares else None

@@ -79,25 +79,38 @@ class Journal:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, number: int) -> list[str]:
-        """Store a batch's rows and return the periods that they fall into."""
-        stamped = rows.withColumn("micro_batch", F.lit(number))
-        tables.overwrite_partitions(stamped, self.path, ["period", "micro_batch"])
-        return self.periods(f"period=*/micro_batch={number}")
-
-    def periods(self, pattern: str = "period=*") -> list[str]:
-        """The periods that have rows."""
-        return [folder.split("/")[0].removeprefix("period=") for folder in Files(self.spark).find(self.path, pattern)]
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Store a batch's rows."""
+        tables.overwrite_partitions(rows.withColumn("micro_batch", F.lit(number)), self.path, ["period", "micro_batch"])
 
     def read(self, periods: Iterable[str], schema: StructType) -> DataFrame:
         """The rows of some periods, with their `period` and `micro_batch`. Others are not listed."""
+        wanted = {f"period={period}" for period in periods}
+        return self._read(sorted(wanted.intersection(Files(self.spark).find(self.path, "period=*"))), schema)
+
+    def add_up(self, rows: DataFrame, number: int, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store and return running totals for the periods that a batch's few `rows` fall into.
+
+        `fold` sums rows into rows of the same columns. Only the latest totals of each period are read.
+        """
+        with tables.cached(rows):
+            periods = [row.period for row in rows.select("period").distinct().collect()]
+            earlier = self._latest(periods, number - 1, rows.schema)
+            self.write(fold(rows.unionByName(earlier)).to(rows.schema.toNullable()), number)
+        return self._latest(periods, number, rows.schema)
+
+    def _latest(self, periods: Iterable[str], last: int, schema: StructType) -> DataFrame:
+        files, folders = Files(self.spark), []
+        for period in periods:
+            names = files.find(f"{self.path}/period={period}", "micro_batch=*")
+            batches = (int(name.removeprefix("micro_batch=")) for name in names)
+            if numbers := [number for number in batches if number <= last]:
+                folders.append(f"period={period}/micro_batch={max(numbers)}")
+        return self._read(folders, schema).drop("micro_batch")
+
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
         stored = schema_of(schema, period=STRING, micro_batch=LONG)
-        folders = [f"{self.path}/period={period}" for period in sorted(set(periods) & set(self.periods()))]
         if not folders:
             return tables.no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders)
-
-    def publish(self, rows: DataFrame, number: int, fold: Callable[[DataFrame], DataFrame], table_path: str) -> None:
-        """Store a batch's rows, and replace their periods in a table by `fold` of all their rows."""
-        periods = self.write(rows, number)
-        tables.overwrite_partitions(fold(self.read(periods, rows.schema)), table_path, ["period"])
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])

@@ -10,7 +10,7 @@ from remitlake.sources.files import Files
 from remitlake.sources.layout import Lake
 from remitlake.sources.tables import read_table_or_empty
 from remitlake.streaming import runtime
-from remitlake.streaming.payments import new_payments
+from remitlake.streaming.payments import start_on_new_payments
 
 SCORES = schema_of(transaction_id=STRING, is_fraud=BOOLEAN, fraud_probability=DOUBLE)
 
@@ -33,7 +33,7 @@ def start_scoring(
     def append(batch: DataFrame, number: int) -> None:
         runtime.write_batch(model.score(batch).select(SCORES.names), lake.table("live_scores"), number)
 
-    return runtime.start(new_payments(deliveries, banks, *OWN_ATTRIBUTES, "is_fraud"), append, state, interval)
+    return start_on_new_payments(deliveries, banks, [*OWN_ATTRIBUTES, "is_fraud"], append, state, interval)
 
 
 def read_scores(spark: SparkSession, lake: Lake) -> DataFrame:
