@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from remitlake import rules
 from remitlake.models.payments import train_live_model
 from remitlake.plans import card_load, compaction, gold, merge, notices, redrive, silver, warehouse
+from remitlake.plans.audit_trail import audit_lake
+from remitlake.plans.bank_history import apply_bank_list
+from remitlake.plans.fraud_import import import_fraud_store
 from remitlake.plans.lake_run import LakeRun
 from remitlake.queries import bronze as bronze_queries
 from remitlake.queries import gold as gold_queries
@@ -21,13 +24,13 @@ from remitlake.reports.business import daily_statement
 from remitlake.reports.stored import REPORTS, Layers
 from remitlake.session import build_session
 from remitlake.sources.audit import new_run_id
-from remitlake.sources.bronze import read_lines
+from remitlake.sources.bronze import parsed_bronze, read_lines
+from remitlake.sources.cards import parsed_card_export
 from remitlake.sources.catalog import LakeCatalog
-from remitlake.sources.dimensions import read_banks, read_categories
+from remitlake.sources.dimensions import read_banks, read_categories, read_dated_banks
 from remitlake.sources.layout import Lake
 from remitlake.sources.queue import read_queue, read_queue_stream
 from remitlake.sources.silver import SilverTable, presented
-from remitlake.sources.tables import staged
 from remitlake.streaming import event_velocity, ingest, monitors, payments, scoring, silver_upsert
 
 Arguments = argparse.Namespace
@@ -48,12 +51,15 @@ _OPTIONS = {
     "--queue": {"required": True, "help": "the folder in which Parquet files of deliveries appear"},
     "--export": {"required": True, "help": "the CSV file or folder of the card export"},
     "--files": {"required": True, "help": "a folder of new Bronze files"},
+    "--store": {"required": True, "help": "an existing store of fraud alerts, as YYYY/MM/DD/ID.json files"},
+    "--list": {"required": True, "help": "Parquet path, .csv path or JDBC URL of all banks, with an effective_date"},
     "--into": {"required": True, "help": "the folder for the compacted copy: a new one, or an earlier copy"},
     "--extracts": {"required": True, "help": "a folder with one NAME.parquet per input table"},
     "--banks": {"help": "Parquet path, .csv path or JDBC URL of the banks (default: the member banks)"},
     "--categories": {"help": "Parquet path, .csv path or JDBC URL of the merchant categories"},
     "--interval": {"help": 'keep running, with a batch every such time, e.g. "1 minute" (default: catch up and stop)'},
     "--max-files": {"type": int, "help": "the most files in one micro-batch"},
+    "--allow-disorder": {"action": "store_true", "help": "let the ingest go on past deliveries that are out of order"},
     "--window": {"type": int, "default": rules.VELOCITY_RULE.window_s, "help": "the velocity window in seconds"},
     "--threshold": {"type": int, "default": rules.VELOCITY_RULE.threshold, "help": "the velocity count that flags"},
     "--chunk-size": {"type": int, "default": rules.CARD_CHUNK_SIZE, "help": "lines per chunk"},
@@ -87,21 +93,21 @@ def _layers(spark: SparkSession, args: Arguments) -> Layers:
     return Layers(spark, args.lake, read_banks(spark, args.banks), read_categories(spark, args.categories))
 
 
-@_command("run --lake --queue --export --banks --chunk-size --multiline --run-id")
+@_command("run --lake --queue --export --banks --chunk-size --multiline --max-files --run-id")
 def _run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the whole lake: ingest, card load, Silver, Gold and catalog."""
-    options = {"chunk_size": args.chunk_size, "multiline_export": args.multiline}
+    options = {"chunk_size": args.chunk_size, "multiline_export": args.multiline, "max_queue_files": args.max_files}
     run_id = args.run_id or new_run_id()
     print(f"run id: {run_id}", flush=True)
     return LakeRun(spark, args.queue, args.export, read_banks(spark, args.banks), args.lake, **options).execute(run_id)
 
 
-@_command("stream job --lake --queue --banks --interval --max-files --window --threshold")
+@_command("stream job --lake --queue --banks --interval --max-files --window --threshold --allow-disorder")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the payment queue."""
     rule = rules.VelocityRule(args.window, args.threshold)
     start = {
-        "ingest": partial(ingest.start_ingest, rule=rule),
+        "ingest": partial(ingest.start_ingest, rule=rule, allow_disorder=args.allow_disorder),
         "dedup": payments.start_dedup,
         "velocity": partial(event_velocity.start_event_velocity, rule=rule),
         "bank-failures": monitors.start_bank_failures,
@@ -133,6 +139,20 @@ def _load_cards(spark: SparkSession, args: Arguments) -> DataFrame:
     return card_load.load_card_export(spark, args.export, args.lake, args.chunk_size, args.name, args.multiline)
 
 
+@_command("import-alerts --lake --store")
+def _import_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take over an existing store of fraud alerts."""
+    return import_fraud_store(spark, args.store, args.lake)
+
+
+@_command("audit --lake --queue --export --banks --chunk-size --multiline --output")
+def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Trace every delivery and card line to its end, and list where the stored layers disagree."""
+    queue, banks = read_queue(spark, args.queue), read_banks(spark, args.banks)
+    with parsed_card_export(spark, args.export, args.multiline) as cards:
+        return audit_lake(queue, cards, banks, args.lake, args.chunk_size).disagreements
+
+
 @_command("compact-bronze --lake --into")
 def _compact_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a copy of Bronze in few large files."""
@@ -142,13 +162,14 @@ def _compact_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("silver --lake")
 def _build_silver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild Silver from all of Bronze."""
-    return silver.bronze_to_silver(spark, args.lake.bronze, args.lake.silver, args.lake.audit("silver"))
+    lake = args.lake
+    return silver.bronze_to_silver(spark, lake.bronze, lake.silver, lake.audit("silver"), lake.corrupt_lines)
 
 
 @_command("rejects --lake")
 def _rejects(spark: SparkSession, args: Arguments) -> DataFrame:
     """Quarantine the Bronze records that do not reach Silver, and count them by reason."""
-    with staged(_layers(spark, args).bronze, "parsed-bronze") as records:
+    with parsed_bronze(spark, args.lake.bronze, args.lake.corrupt_lines) as (records, _):
         return silver.quarantine_rejects(records, args.lake.quarantine("rejects")).groupBy("reason").count()
 
 
@@ -174,7 +195,8 @@ def _compact_silver(spark: SparkSession, args: Arguments) -> DataFrame:
 @_command("replay-month --lake --year --month")
 def _replay_month(spark: SparkSession, args: Arguments) -> None:
     """Restore one month of Silver from Bronze."""
-    silver.replay_month(_layers(spark, args).bronze, args.lake.silver, args.year, args.month)
+    with parsed_bronze(spark, args.lake.bronze, args.lake.corrupt_lines) as (records, _):
+        silver.replay_month(records, args.lake.silver, args.year, args.month)
 
 
 @_command("strict --lake --banks")
@@ -210,6 +232,12 @@ def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
     warehouse.load_star(layers.silver, layers.banks, layers.categories, args.lake.warehouse)
 
 
+@_command("update-banks --lake --list")
+def _update_banks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a bank list to the warehouse's history of banks."""
+    return apply_bank_list(read_dated_banks(spark, args.list), args.lake.bank_history)
+
+
 @_command("train --lake")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train the model that the scoring stream uses."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST_MARK = "~"
+
 _DAY_FOLDER = r"/year=(?!0000)(\d{4}/month=\d\d/day=\d\d)/"
 _SAFE_FOLDER_VALUE = r"\A[ -~]{0,64}\z"
 
@@ -34,5 +36,5 @@ def folder_value(text: Column) -> Column:
     Text that is too long or not printable ASCII is replaced by its digest. The empty string
     becomes null, which is how Spark would read it back.
     """
-    safe = F.when(text.rlike(_SAFE_FOLDER_VALUE), text).otherwise(F.concat(F.lit("~"), F.md5(text)))
+    safe = F.when(text.rlike(_SAFE_FOLDER_VALUE), text).otherwise(F.concat(F.lit(DIGEST_MARK), F.md5(text)))
     return F.nullif(safe, F.lit(""))

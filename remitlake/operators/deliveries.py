@@ -110,7 +110,7 @@ def dead_letters(deliveries: DataFrame, max_receive_count: int = rules.MAX_RECEI
     last_attempts = deliveries.where(F.col("receive_count") >= max_receive_count)
     failures = mark_corrupt(last_attempts, "body").where("is_corrupt")
     dead = failures.groupBy("message_id").agg(F.min(F.struct(*ARRIVAL_ORDER, "body")).alias("first"))
-    attempts = deliveries.groupBy("message_id").agg(
+    attempts = deliveries.join(last_attempts.select("message_id"), "message_id", "left_semi").groupBy("message_id").agg(
         row_count().alias("deliveries"), F.min("received_at").alias("first_received_at")
     )
     return dead.join(attempts, "message_id").select(

@@ -1,19 +1,19 @@
 """The job that loads a card export into Bronze."""
 
-import re
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import rules
 from remitlake.operators.cards import card_payments, chunk_of, load_figures, unloadable
+from remitlake.operators.records import with_numeric_amount
 from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.audit import record_run
-from remitlake.sources.bronze import json_line, read_bronze
-from remitlake.sources.cards import read_card_export
-from remitlake.sources.day_files import DAY_FOLDERS, RECORDS_PER_FILE, publish_files, stage_files
-from remitlake.sources.files import Files
+from remitlake.sources.bronze import announce_replaced, json_line, read_bronze
+from remitlake.sources.cards import parsed_card_export
+from remitlake.sources.day_files import RECORDS_PER_FILE, OwnFiles
 from remitlake.sources.layout import Lake
 
 # Chunks rotate through twelve folders, so this many lines give each folder about one full file.
@@ -30,39 +30,36 @@ def load_card_export(
 ) -> DataFrame:
     """Load a CSV export into the lake's Bronze; returns the run's row in the audit table.
 
-    The load's files carry its `name`, so running it again replaces them and touches no others.
-    Lines that lack a needed number go to quarantine.
+    The load's files carry its `name`. Running it again, with whatever export and chunk size, replaces
+    them and touches no others. Lines that lack a needed number go to quarantine.
     """
-    with tables.cached(read_card_export(spark, export_path, multiline)) as cards:
+    own = _own_files(spark, lake, name)
+    with parsed_card_export(spark, export_path, multiline) as cards, ExitStack() as reload:
+        if own.paths():
+            earlier = read_card_load(spark, lake, name).select("transaction_id")
+            touched = reload.enter_context(tables.staged(earlier, "reloaded")).union(cards.select("transaction_id"))
+            reload.callback(announce_replaced, touched, lake.bronze)
+
         payments = card_payments(cards, chunk_size)
         rotation = chunk_of(F.col("original_index"), _LINES_PER_ROTATION)
-        file_name = F.format_string(_file_pattern(name).replace("*", "%06d"), rotation)
-        records = payments.select("folder_date", file_name.alias("file_name"), json_line(payments).alias("line"))
-        staged, _ = run_together(
+        run_together(
             spark,
-            lambda: stage_files(records, f"{lake.state('card_load')}/{name}"),
+            lambda: own.replace(payments.withColumns({"file_number": rotation, "line": json_line(payments)})),
             lambda: tables.overwrite(unloadable(cards), f"{lake.quarantine('card_lines')}/load={name}"),
         )
-        _refuse_leftovers(spark, lake, name, set(staged))
-        publish_files(spark, staged, lake.bronze)
         return record_run(load_figures(cards).withColumn("load", F.lit(name)), lake.audit("card_load"))
 
 
 def read_card_load(spark: SparkSession, lake: Lake, name: str = "cards") -> DataFrame:
     """The Bronze records that a load wrote."""
-    return read_bronze(spark, lake.bronze, _file_pattern(name))
+    return read_bronze(spark, lake.bronze, _own_files(spark, lake, name).pattern)
 
 
-def _file_pattern(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"a load's name holds only letters, digits and underscores: {name!r}")
-    return f"export-{name}-*.json"
+def loaded_payments(spark: SparkSession, lake: Lake, chunk_size: int = rules.CARD_CHUNK_SIZE) -> DataFrame:
+    """Those records with their amount as a number, and with their `chunk`."""
+    records = with_numeric_amount(read_card_load(spark, lake))
+    return records.withColumn("chunk", chunk_of(F.col("original_index"), chunk_size))
 
 
-def _refuse_leftovers(spark: SparkSession, lake: Lake, name: str, new_files: set[str]) -> None:
-    leftovers = sorted(set(Files(spark).find(lake.bronze, f"{DAY_FOLDERS}/{_file_pattern(name)}")) - new_files)
-    if leftovers:
-        raise ValueError(
-            f"an earlier load named {name!r} wrote {len(leftovers)} files that this one would not replace, such as "
-            f"{leftovers[0]}; load the same export in the same chunks, use another name or remove those files"
-        )
+def _own_files(spark: SparkSession, lake: Lake, name: str) -> OwnFiles:
+    return OwnFiles(spark, lake.bronze, lake.state("card_load"), "export", name)

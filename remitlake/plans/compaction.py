@@ -8,7 +8,7 @@ from remitlake.functions.measures import row_count
 from remitlake.operators.records import mark_corrupt
 from remitlake.sources import tables
 from remitlake.sources.bronze import quarantine_corrupt_lines, read_lines, write_lines
-from remitlake.sources.files import Files
+from remitlake.sources.files import Files, listed_paths
 
 # The text that one compacted file should hold.
 TARGET_FILE_BYTES = 256 * 1024**2
@@ -26,8 +26,7 @@ def compact_bronze(spark: SparkSession, bronze_path: str, copy_path: str, quaran
         raise ValueError(f"{copy_path} holds files that are no finished compacted copy; choose another folder")
     lines = read_lines(spark, bronze_path)
     # Empty files have no lines, so the paths come from the listing that Spark made for the read.
-    files = spark.createDataFrame([(path,) for path in lines.inputFiles()], "object_path string")
-    return compact_lines(files, lines, copy_path, quarantine_path)
+    return compact_lines(listed_paths(lines), lines, copy_path, quarantine_path)
 
 
 def compact_lines(

@@ -48,7 +48,9 @@ def publish_metrics(silver: DataFrame, gold_path: str, metrics: Sequence[Metric]
 
 def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, audit_path: str) -> DataFrame:
     """Replace all five Gold tables; returns the run's rows in the audit table, one per table."""
-    gold, entries = GoldTables(spark, gold_path), MergeLog(spark, silver_path).entries()
+    log = MergeLog(spark, silver_path)
+    log.require_all_rows()
+    gold, entries = GoldTables(spark, gold_path), log.entries()
     silver_rows = publish_metrics(SilverTable(spark, silver_path).read(), gold_path)
     gold.note_seen(entries - gold.seen())
     totals = reduce(DataFrame.union, (_table_totals(metric, gold.read(metric)) for metric in METRICS))

@@ -2,32 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake import rules
-from remitlake.functions.measures import total_of
+from remitlake.functions.measures import row_count
 from remitlake.plans.card_load import load_card_export
 from remitlake.plans.gold import silver_to_gold
 from remitlake.plans.silver import bronze_to_silver
-from remitlake.schemas import LONG, STRING, TIMESTAMP, schema_of
-from remitlake.session import run_together
+from remitlake.schemas import INT, LONG, STRING, TIMESTAMP, schema_of
 from remitlake.sources.audit import one_row, record_run
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.layout import Lake
 from remitlake.sources.queue import read_queue_stream
-from remitlake.sources.tables import read_table_or_empty
-from remitlake.streaming.ingest import read_counters, start_ingest
+from remitlake.sources.tables import append_new, read_table_or_empty
+from remitlake.streaming.ingest import bronze_store, read_routes, start_ingest
 
-RUN_TABLE = schema_of(
-    run_id=STRING, finished_at=TIMESTAMP, stage=STRING, status=STRING, rows_read=LONG, rows_written=LONG
-)
-
-# Two appends to one folder at the same time would clear each other's uncommitted files.
-_RUN_TABLE_LOCK = Lock()
+_OUTCOME = schema_of(attempt=INT, stage=STRING, status=STRING, rows_read=LONG, rows_written=LONG, error_text=STRING)
+RUN_TABLE = schema_of(_OUTCOME, run_id=STRING, finished_at=TIMESTAMP)
+FAILURE_NOTICES = schema_of(subject=STRING, run_id=STRING, attempt=INT, stage=STRING, error_text=STRING)
 
 # A stage does its work, and returns the rows that it read and wrote.
 Stage = Callable[[], tuple[int, int]]
@@ -45,47 +39,67 @@ class LakeRun:
     catalog_prefix: str = "payments"
     chunk_size: int = rules.CARD_CHUNK_SIZE
     multiline_export: bool = False
+    max_queue_files: int | None = None
 
     def execute(self, run_id: str) -> DataFrame:
-        """Run the stages that `run_id` has not finished yet; returns its rows in the run table.
+        """Make the next attempt at the stages that `run_id` has not finished yet; returns its rows in the run table.
 
-        The two producers share no files, so they run side by side.
+        A stage that fails is recorded with its error and leaves a notice for operations. The error is
+        then raised again, so no later stage runs.
         """
-        phases: list[dict[str, Stage]] = [
-            {"ingest": self._ingest, "card_load": self._load_cards},
-            {"silver": self._build_silver},
-            {"gold": self._build_gold},
-            {"catalog": self._register},
-        ]
-        finished = {row.stage for row in self.history(run_id).where(F.col("status") == "succeeded").collect()}
-        for phase in phases:
-            unfinished = [partial(self._attempt, run_id, name, phase[name]) for name in phase.keys() - finished]
-            run_together(self.spark, *unfinished)
+        stages: dict[str, Stage] = {
+            "ingest": self._ingest,
+            "history": self._load_cards,
+            "silver": self._build_silver,
+            "gold": self._build_gold,
+            "catalog": self._register,
+        }
+        earlier = self.history(run_id).collect()
+        if any(row.status == "failed" for row in earlier):
+            self._give_notice(run_id)
+        finished = {row.stage for row in earlier if row.status == "succeeded"}
+        attempt = max((row.attempt for row in earlier), default=0) + 1
+        for name, stage in stages.items():
+            if name not in finished:
+                self._attempt(run_id, attempt, name, stage)
         return self.history(run_id)
 
     def history(self, run_id: str) -> DataFrame:
-        """The status and row counts of each attempt at a stage of a run."""
+        """The status and the row counts or error of each attempt at a stage of a run."""
         runs = read_table_or_empty(self.spark, self.lake.audit("lake_runs"), RUN_TABLE)
         return runs.where(F.col("run_id") == run_id)
 
-    def _attempt(self, run_id: str, name: str, stage: Stage) -> None:
+    def history_with_notices(self, run_id: str) -> DataFrame:
+        """The same rows, each with the number of `notices` about it in the outbox and the error that those name."""
+        key = ["run_id", "attempt", "stage"]
+        notices = read_table_or_empty(self.spark, self.lake.outbox("run_failures"), FAILURE_NOTICES).groupBy(key)
+        counted = notices.agg(row_count().alias("notices"), F.max("error_text").alias("error_text"))
+        return self.history(run_id).drop("error_text").join(counted, key, "left").fillna({"notices": 0})
+
+    def _attempt(self, run_id: str, attempt: int, name: str, stage: Stage) -> None:
+        def note(**outcome: object) -> None:
+            row = one_row(self.spark, attempt=attempt, stage=name, **outcome).to(_OUTCOME)
+            record_run(row, self.lake.audit("lake_runs"), run_id)
+
         try:
             rows_read, rows_written = stage()
-        except Exception:
-            self._note(run_id, name, "failed", 0, 0)
+        except Exception as error:
+            note(status="failed", error_text=f"{type(error).__name__}: {error}")
+            self._give_notice(run_id)
             raise
-        self._note(run_id, name, "succeeded", rows_read, rows_written)
+        note(status="succeeded", rows_read=rows_read, rows_written=rows_written)
 
-    def _note(self, run_id: str, stage: str, status: str, rows_read: int, rows_written: int) -> None:
-        figures = one_row(self.spark, stage=stage, status=status, rows_read=rows_read, rows_written=rows_written)
-        with _RUN_TABLE_LOCK:
-            record_run(figures, self.lake.audit("lake_runs"), run_id)
+    def _give_notice(self, run_id: str) -> None:
+        """Put a notice into the outbox for each failure in the run table that has none yet."""
+        subject = F.format_string("Lake run %s failed at stage %s, attempt %d", "run_id", "stage", "attempt")
+        failures = self.history(run_id).where(F.col("status") == "failed").withColumn("subject", subject)
+        append_new(failures.select(FAILURE_NOTICES.names), self.lake.outbox("run_failures"), "subject")
 
     def _ingest(self) -> tuple[int, int]:
-        """Counts all deliveries and clean deliveries since the stream began."""
-        start_ingest(read_queue_stream(self.spark, self.queue_path), self.banks, self.lake).awaitTermination()
-        counters = read_counters(self.spark, self.lake)
-        return counters.agg(total_of(F.col("processed") + F.col("errors")), total_of("valid")).first()
+        """Counts all deliveries since the stream began, and the live records that Bronze now holds."""
+        deliveries = read_queue_stream(self.spark, self.queue_path, self.max_queue_files)
+        start_ingest(deliveries, self.banks, self.lake).awaitTermination()
+        return read_routes(self.spark, self.lake).count(), bronze_store(self.spark, self.lake).read().count()
 
     def _load_cards(self) -> tuple[int, int]:
         load = load_card_export(
@@ -94,7 +108,8 @@ class LakeRun:
         return load.select("lines_read", "records").first()
 
     def _build_silver(self) -> tuple[int, int]:
-        run = bronze_to_silver(self.spark, self.lake.bronze, self.lake.silver, self.lake.audit("silver"))
+        lake = self.lake
+        run = bronze_to_silver(self.spark, lake.bronze, lake.silver, lake.audit("silver"), lake.corrupt_lines)
         return run.select("records_read", "silver_rows").first()
 
     def _build_gold(self) -> tuple[int, int]:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.measures import total_of
 from remitlake.operators import silver as cleaning
+from remitlake.operators.copies import earliest_copies
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.schemas import SILVER_PARTITIONS, STORED_SILVER
 from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.bronze import quarantine_corrupt_lines
 from remitlake.sources.files import Files
-from remitlake.sources.silver import BLOCKED, CHANGES, MergeLog, SilverTable, in_partitions, partitions_of, placed
+from remitlake.sources.silver import BLOCKED, CHANGES, MergeLog, SilverTable, partitions_of, placed, presented
+from remitlake.sources.workspace import checkpointed
 
 # A partition is worth compacting if it has several files and they are smaller than this on average.
 SMALL_FILE_BYTES = 16 * 1024**2
@@ -38,25 +40,30 @@ def merge_lines(lines: DataFrame, silver_path: str, quarantine_path: str) -> Non
 def merge_records(arrived: DataFrame, silver_path: str) -> None:
     """Merge new Bronze records into Silver, with the same outcome as a full build over all records.
 
-    Only partitions that lose a row are rewritten; others at most get a new file. Unless very many ids
-    arrive, Silver is searched where it lies, without a shuffle. Merging records again is harmless.
+    Only partitions that hold an arrived id are read, and only those that lose a row are rewritten; others
+    at most get a new file. Merging records again is harmless.
     """
     table, log = settled(arrived.sparkSession, silver_path)
     log.require_whole()
-    stored, merge = table.read(), log.new_merge()
     blocked = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
-    are_few = _ids_fit_a_broadcast(arrived)
+    ids = _distinct_ids(arrived)
+    held = table.rows_with(ids), blocked.join(ids, "transaction_id", "left_semi")
+    _merge_changes(table, log, cleaning.merge_changes(arrived, *held))
 
-    def ids_of(records: DataFrame) -> DataFrame:
-        ids = records.select("transaction_id").distinct()
-        return F.broadcast(ids) if are_few else ids
 
-    tables.overwrite(_changes(arrived, ids_of(arrived), stored, blocked), log.changes_path(merge))
-    # Only an arrival removes a row, so the removed ids are within the same bound.
-    removed = _changed_rows(log, merge, "removed")
-    losing = partitions_of(removed)
-    remainder = stored.where(in_partitions(losing)).join(ids_of(removed), "transaction_id", "left_anti")
-    _commit(table, log, merge, remainder, losing)
+def reconsider_payments(ids: DataFrame, bronze: DataFrame, silver_path: str) -> None:
+    """Give some `transaction_id`s the rows of a full build, after records of theirs were replaced in Bronze.
+
+    The record that Silver holds may be gone, and any copy that it once beat may now be the first. So,
+    unlike a merge, this reads all of Bronze.
+    """
+    table, log = settled(bronze.sparkSession, silver_path)
+    log.require_whole()
+    ids = _distinct_ids(ids)
+    holders = cleaning.as_records(table.rows_with(ids))
+    with tables.staged(earliest_copies(bronze.join(ids, "transaction_id", "left_semi")), "first-copies") as firsts:
+        added = firsts.subtract(holders).withColumn("change", F.lit("added"))
+        _merge_changes(table, log, added.union(holders.subtract(firsts).withColumn("change", F.lit("removed"))))
 
 
 def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -66,16 +73,17 @@ def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int
     """
     table, log = settled(spark, silver_path)
     log.require_whole()
-    before = tables.scratch_table(table.file_counts(), "silver-files")
+    before = checkpointed(table.file_counts())
     files = F.col("files")
     fragmented = partitions_of(before.where((files > 1) & (F.col("bytes") < files * small_file_bytes)))
     if fragmented:
         merge = log.new_merge()
         tables.overwrite(tables.no_rows(spark, CHANGES), log.changes_path(merge))
-        _commit(table, log, merge, table.read().where(in_partitions(fragmented)), fragmented)
+        _commit(table, log, merge, table.read_partitions(fragmented), fragmented)
 
-    earlier = before.select(*SILVER_PARTITIONS, files.alias("files_before"))
-    return table.file_counts().unionByName(earlier, allowMissingColumns=True).groupBy(*SILVER_PARTITIONS).agg(
+    earlier = before.select(*SILVER_PARTITIONS, "sender_bank_code", files.alias("files_before"))
+    both = table.file_counts().unionByName(earlier, allowMissingColumns=True)
+    return presented(both, both.columns).groupBy(*SILVER_PARTITIONS).agg(
         F.max("row_count").alias("row_count"),
         F.max("files_before").alias("files_before"),
         F.max(files).alias("files_after"),
@@ -91,18 +99,20 @@ def settled(spark: SparkSession, silver_path: str) -> tuple[SilverTable, MergeLo
     return table, log
 
 
-def _ids_fit_a_broadcast(records: DataFrame) -> bool:
+def _distinct_ids(records: DataFrame) -> DataFrame:
+    """The ids of some stored or cached records, broadcast if their measured size allows."""
     (size,) = records.agg(total_of(F.octet_length("transaction_id") + _BYTES_PER_BROADCAST_ROW)).first()
-    return size <= MAX_BROADCAST_BYTES
-
+    ids = records.select("transaction_id").distinct()
+    return F.broadcast(ids) if size <= MAX_BROADCAST_BYTES else ids
 
-def _changes(arrived: DataFrame, ids: DataFrame, stored: DataFrame, blocked: DataFrame) -> DataFrame:
-    def with_these_ids(frame: DataFrame) -> DataFrame:
-        return frame.join(ids, "transaction_id", "left_semi")
 
-    # The whole table is searched by id alone; all columns are read only where an id was found.
-    holders = with_these_ids(stored.where(in_partitions(partitions_of(with_these_ids(stored)))))
-    return cleaning.merge_changes(arrived, holders, with_these_ids(blocked))
+def _merge_changes(table: SilverTable, log: MergeLog, changes: DataFrame) -> None:
+    merge = log.new_merge()
+    tables.overwrite(changes, log.changes_path(merge))
+    removed = _changed_rows(log, merge, "removed")
+    losing = partitions_of(removed)
+    remainder = table.read_partitions(losing).join(_distinct_ids(removed), "transaction_id", "left_anti")
+    _commit(table, log, merge, remainder, losing)
 
 
 def _commit(table: SilverTable, log: MergeLog, merge: str, remainder: DataFrame, rewritten: list[Row]) -> None:

@@ -1,6 +1,7 @@
 """Batch jobs over archived queue deliveries that fill the outboxes, audit and dead-letter tables.
 
-Each adds only what its table lacks, so a rerun stores nothing twice, and returns the stored table.
+Each returns the stored table. A rerun stores nothing twice, and brings up to date the rows of batches
+and messages that have had more deliveries since.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import alerts, deliveries
 from remitlake.sources.layout import Lake
-from remitlake.sources.tables import append_new
+from remitlake.sources.tables import append_new, upsert
+
+_BATCH_BUCKETS = 16
 
 
 def store_alerts(routed: DataFrame, lake: Lake) -> DataFrame:
@@ -18,15 +21,20 @@ def store_alerts(routed: DataFrame, lake: Lake) -> DataFrame:
 
 def store_digests(routed: DataFrame, lake: Lake) -> DataFrame:
     """One fraud summary per queue batch, in the outbox."""
-    return append_new(alerts.batch_digests(routed), lake.outbox("archive_digests"), "batch_id")
+    return _upsert_batches(alerts.batch_digests(routed), lake.outbox("archive_digests"))
 
 
 def store_counters(routed: DataFrame, lake: Lake) -> DataFrame:
     """The counters of each queue batch, in the audit table."""
-    return append_new(deliveries.batch_counters(routed), lake.audit("archive_counters"), "batch_id")
+    return _upsert_batches(deliveries.batch_counters(routed), lake.audit("archive_counters"))
 
 
 def store_dead_letters(queue: DataFrame, lake: Lake) -> DataFrame:
     """The messages that never became parsable, with their bodies untouched, by date of death."""
     letters = deliveries.dead_letters(queue).withColumn("dead_date", F.to_date("dead_at"))
-    return append_new(letters, lake.dead_letters, "message_id", ["dead_date"]).drop("dead_date")
+    return upsert(letters, lake.dead_letters, "message_id", "dead_date").drop("dead_date")
+
+
+def _upsert_batches(rows: DataFrame, path: str) -> DataFrame:
+    bucket = F.pmod(F.hash("batch_id"), F.lit(_BATCH_BUCKETS))
+    return upsert(rows.withColumn("bucket", bucket), path, "batch_id", "bucket").drop("bucket")

@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators import silver as cleaning
+from remitlake.operators.gold import MONTH
 from remitlake.operators.lookups import enrich
 from remitlake.plans.merge import settled
 from remitlake.schemas import SILVER_PARTITIONS
 from remitlake.session import run_together
 from remitlake.sources import tables
 from remitlake.sources.audit import record_run
-from remitlake.sources.bronze import read_bronze
-from remitlake.sources.silver import MergeLog, SilverTable, placed
+from remitlake.sources.bronze import parsed_bronze
+from remitlake.sources.silver import BLOCKED, MergeLog, SilverTable, partitions_of, placed
 
 
-def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, audit_path: str) -> DataFrame:
-    """Build Silver from the JSON files of Bronze, which are parsed once; returns the run's audit row."""
-    with tables.staged(read_bronze(spark, bronze_path), "parsed-bronze") as records:
-        return build_silver(records, silver_path, audit_path)
+def bronze_to_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, audit_path: str, quarantine_path: str
+) -> DataFrame:
+    """Build Silver from the JSON files of Bronze, and quarantine their corrupt lines; returns the run's audit row."""
+    with parsed_bronze(spark, bronze_path, quarantine_path) as (records, corrupt):
+        return build_silver(records, silver_path, audit_path, corrupt.count())
 
 
-def build_silver(bronze: DataFrame, silver_path: str, audit_path: str) -> DataFrame:
-    """Replace Silver, and account for every Bronze record against what was stored; returns that audit row."""
-    return record_run(cleaning.run_figures(bronze, write_silver(bronze, silver_path).read()), audit_path)
+def build_silver(bronze: DataFrame, silver_path: str, audit_path: str, corrupt_lines: int = 0) -> DataFrame:
+    """Replace Silver, and account for every Bronze line against what was stored; returns that audit row."""
+    figures = cleaning.run_figures(bronze, write_silver(bronze, silver_path).read())
+    return record_run(figures.withColumn("corrupt_lines", F.lit(corrupt_lines).cast("bigint")), audit_path)
 
 
 def write_silver(bronze: DataFrame, silver_path: str) -> SilverTable:
@@ -37,9 +41,23 @@ def write_silver(bronze: DataFrame, silver_path: str) -> SilverTable:
 
 
 def replay_month(bronze: DataFrame, silver_path: str, year: int, month: int) -> None:
-    """Rebuild one month of Silver from all Bronze records, and leave the other months as they are."""
+    """Rebuild one month of Silver from all Bronze records, and leave the other months as they are.
+
+    If a payment now belongs to this month but still lies in another, nothing is changed: that one is replayed first.
+    """
     table, log = settled(bronze.sparkSession, silver_path)
-    table.replace_month(cleaning.month_rows(bronze, year, month), year, month)
+    with tables.staged(cleaning.month_rows(bronze, year, month), "month") as rows:
+        in_month = F.col("partition_year").eqNullSafe(year) & F.col("partition_month").eqNullSafe(month)
+        held = table.read().where(~in_month).join(rows, "transaction_id", "left_semi")
+        if others := partitions_of(held, MONTH):
+            names = sorted("undated" if other[0] is None else "{}-{:02d}".format(*other) for other in others)
+            raise RuntimeError(f"payments of this month still lie in {names}; replay those first, or rebuild Silver")
+        table.replace_month(rows, year, month)
+
+    # Where Silver still holds an id, the merge of its blocking record has yet to remove that row.
+    blockers = cleaning.blockers(bronze).join(table.read(), "transaction_id", "left_anti").select(BLOCKED.names)
+    known = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
+    blockers.subtract(known).write.mode("append").parquet(log.blocked_path)
     log.note_replay(year, month)
 
 

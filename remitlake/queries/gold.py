@@ -1,6 +1,5 @@
 """Building, refreshing and reporting on Gold, and the lake as a whole."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,11 @@ from remitlake.operators import gold as metrics
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.operators.silver import silver_rows
 from remitlake.plans import gold as jobs
+from remitlake.plans.audit_trail import audit_lake
 from remitlake.plans.lake_run import LakeRun
 from remitlake.plans.merge import merge_lines
 from remitlake.plans.silver import write_silver
-from remitlake.queries.staging import card_export, lake_with_silver, new_lake, silver_of
+from remitlake.queries.staging import card_export, lake_with_silver, new_lake, queue_folder, silver_of, unused_prefix
 from remitlake.reports import business, consistency
 from remitlake.session import run_together
 from remitlake.sources.audit import new_run_id
@@ -20,9 +20,10 @@ from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.gold import GoldTables
+from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable
-from remitlake.sources.tables import overwrite, scratch_table
-from remitlake.sources.workspace import scratch_folder
+from remitlake.sources.tables import staged
+from remitlake.sources.workspace import checkpointed
 
 _STAMPS = ("metric_type", "created_at")
 
@@ -31,10 +32,6 @@ def _published(spark: SparkSession, folder: str, metric: metrics.Metric) -> Data
     return jobs.publish_metric(silver_of(spark, folder), metric, new_lake(spark).gold)
 
 
-def _unused_prefix() -> str:
-    return f"lake_{uuid.uuid4().hex[:12]}"
-
-
 def gold_daily_gmv(spark: SparkSession, folder: str) -> DataFrame:
     """Publish value and fraud per merchant category and month."""
     return _published(spark, folder, metrics.DAILY_GMV)
@@ -70,7 +67,8 @@ def silver_to_gold(spark: SparkSession, folder: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold, merge new files into Silver, refresh Gold and return its market share table."""
     extracts, lake = Extracts(spark, folder), new_lake(spark)
-    jobs.publish_metrics(write_silver(extracts.bronze(), lake.silver).read(), lake.gold)
+    write_silver(extracts.bronze(), lake.silver)
+    jobs.silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
     merge_lines(extracts.bronze_lines(), lake.silver, lake.quarantine("bronze_lines"))
     jobs.refresh_gold(spark, lake.silver, lake.gold)
     return GoldTables(spark, lake.gold).read(metrics.UPI_MARKET_SHARE).drop(*_STAMPS)
@@ -80,8 +78,8 @@ def gold_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each published Gold table lags behind the payments in files that arrived after it."""
     extracts, gold = Extracts(spark, folder), GoldTables(spark, new_lake(spark).gold)
     jobs.publish_metrics(silver_of(spark, folder), gold.path)
-    arrived = scratch_table(sound_records(parse_lines(extracts.bronze_lines())), "arrived")
-    return consistency.gold_drift(silver_rows(extracts.bronze().unionByName(arrived)), gold)
+    with staged(sound_records(parse_lines(extracts.bronze_lines())), "arrived") as arrived:
+        return checkpointed(consistency.gold_drift(silver_rows(extracts.bronze().unionByName(arrived)), gold))
 
 
 def gold_app_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,16 +105,29 @@ def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
         partial(restore_bronze, Extracts(spark, folder).bronze(), lake.bronze),
         partial(jobs.publish_metrics, SilverTable(spark, lake.silver).read(), lake.gold),
     )
-    catalog = LakeCatalog(spark, lake, _unused_prefix())
+    catalog = LakeCatalog(spark, lake, unused_prefix())
     catalog.register()
     return catalog.summary()
 
 
+def _whole_lake(spark: SparkSession, folder: str) -> Lake:
+    """A new lake after a whole run on the queue and the card export."""
+    banks, lake = Extracts(spark, folder).banks(), new_lake(spark)
+    with card_export(spark, folder) as export_path, queue_folder(spark, folder) as queue_path:
+        run = LakeRun(spark, queue_path, export_path, banks, lake, unused_prefix(), multiline_export=True)
+        run.execute(new_run_id())
+    return lake
+
+
 def lake_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole lake from the queue and the card export, and return its bank performance table."""
-    extracts, lake = Extracts(spark, folder), new_lake(spark)
-    with card_export(spark, folder) as export_path, scratch_folder(spark, "queue") as queue_path:
-        overwrite(extracts.queue(), queue_path)
-        run = LakeRun(spark, queue_path, export_path, extracts.banks(), lake, _unused_prefix(), multiline_export=True)
-        run.execute(new_run_id())
-    return GoldTables(spark, lake.gold).read(metrics.BANK_PERFORMANCE).drop(*_STAMPS)
+    return GoldTables(spark, _whole_lake(spark, folder).gold).read(metrics.BANK_PERFORMANCE).drop(*_STAMPS)
+
+
+def lake_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole lake, and trace each delivery and card line to its end. Fails if the stored layers disagree."""
+    extracts = Extracts(spark, folder)
+    audit = audit_lake(extracts.queue(), extracts.cards(), extracts.banks(), _whole_lake(spark, folder))
+    if disagreement := audit.disagreements.first():
+        raise RuntimeError(f"the lake does not hold what follows from its sources, for instance: {disagreement}")
+    return audit.trail

@@ -6,6 +6,7 @@ from remitlake.queries.common_sql import (
     FRAUDS,
     MERGED_SILVER,
     SILVER,
+    STORED_COLUMNS,
     count_if,
     mean,
     money,
@@ -132,3 +133,23 @@ SELECT 'gold', 'metric_' || metric_type, 'parquet', '', 0, row_count FROM table_
 BANK_PERFORMANCE_FROM_SOURCES = f"""
 WITH {BOTH_PRODUCERS}, {silver_from("(SELECT *, producer AS origin FROM both_producers)")}, {_METRICS}
 SELECT * FROM bank_performance"""
+
+SOURCE_FATES = f"""
+WITH {BOTH_PRODUCERS},
+landed AS (
+    SELECT 'live' AS producer, delivery_id AS source_id, {STORED_COLUMNS}, processing_date AS folder_date
+    FROM last_of_day WHERE route = 'clean'
+    UNION ALL BY NAME
+    SELECT *, original_index AS source_id FROM both_producers WHERE producer = 'history'),
+{silver_from("(SELECT *, producer AS origin FROM landed)")},
+sources AS (
+    SELECT 'live' AS producer, delivery_id AS source_id, transaction_id,
+        CASE route WHEN 'fraud' THEN 'fraud_alert' WHEN 'clean' THEN 'replaced' ELSE 'quarantined' END AS unlanded
+    FROM routed
+    UNION ALL
+    SELECT 'history', original_index, transaction_id, 'quarantined' FROM card_history)
+SELECT producer, source_id, sources.transaction_id,
+    CASE WHEN rank IS NULL THEN unlanded WHEN sources.transaction_id IS NULL THEN 'missing_id'
+        WHEN rank > 1 THEN 'duplicate' WHEN NOT passes THEN 'rejected' ELSE 'silver' END AS fate,
+    folder_date, coalesce(sources.transaction_id IN (SELECT transaction_id FROM silver), false) AS id_in_silver
+FROM sources LEFT JOIN ranked USING (producer, source_id)"""

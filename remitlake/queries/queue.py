@@ -17,7 +17,7 @@ from remitlake.session import run_together
 from remitlake.sources.bronze import read_lines
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
-from remitlake.streaming import event_velocity, ingest, monitors, payments
+from remitlake.streaming import dead_letters, event_velocity, ingest, monitors, payments
 from remitlake.streaming.record_store import is_live_file
 from remitlake.streaming.replay import replay_queue
 
@@ -49,13 +49,18 @@ def ingest_fraud_objects(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_fraud_payments(spark, lake)
 
 
+def ingest_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live ingest, and return its dead letters, each with the number of notices that name it."""
+    return dead_letters.read_dead_letters(spark, _replayed(spark, folder, ingest.start_ingest))
+
+
 def bronze_union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Let the live ingest and the card load write into one Bronze, and read it under one schema."""
     extracts, lake = Extracts(spark, folder), new_lake(spark)
     start = partial(ingest.start_ingest, banks=extracts.banks(), lake=lake, outputs=["bronze"])
     run_together(
         spark,
-        lambda: replay_queue(extracts.queue(), start, min_slices=1),
+        lambda: replay_queue(extracts.queue(), start),
         lambda: load_cards(spark, folder, lake),
     )
     producer = F.when(is_live_file(F.col("object_path")), "live").otherwise("history").alias("producer")

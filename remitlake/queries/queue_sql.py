@@ -154,3 +154,10 @@ SELECT CAST(row_number() OVER (ORDER BY received_at, delivery_id) AS INT) AS pla
     left(transaction_id, 8) AS short_id, sender_bank_code, value AS amount, merchant_category_name, status,
     coalesce(is_fraud, false) AS is_fraud
 FROM valid QUALIFY place <= 3"""
+
+LIVE_DEAD_LETTERS = f"""
+WITH {BODIES}
+SELECT message_id, delivery_id, batch_id, receive_count, received_at AS dead_at,
+    CAST(received_at AS DATE) AS folder_date, body, CAST(1 AS BIGINT) AS notices
+FROM bodies WHERE is_corrupt AND receive_count >= 3
+QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, delivery_id) = 1"""

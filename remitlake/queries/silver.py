@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.plans import silver as jobs
+from remitlake.plans.bank_history import apply_bank_list, book_payments
 from remitlake.plans.merge import compact_silver, merge_lines
 from remitlake.plans.warehouse import load_star
 from remitlake.queries.staging import lake_with_silver, new_lake, silver_of
@@ -36,14 +37,14 @@ def bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver from Bronze as JSON in day folders, and return the stored table."""
     lake = new_lake(spark)
     restore_bronze(Extracts(spark, folder).bronze(), lake.bronze)
-    jobs.bronze_to_silver(spark, lake.bronze, lake.silver, lake.audit("silver"))
+    jobs.bronze_to_silver(spark, lake.bronze, lake.silver, lake.audit("silver"), lake.corrupt_lines)
     return presented(SilverTable(spark, lake.silver).read())
 
 
 def silver_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Build Silver, and return the run's account of every Bronze record."""
     lake = new_lake(spark)
-    return jobs.build_silver(Extracts(spark, folder).bronze(), lake.silver, lake.audit("silver"))
+    return jobs.build_silver(Extracts(spark, folder).bronze(), lake.silver, lake.audit("silver")).drop("corrupt_lines")
 
 
 def silver_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,10 +77,10 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return presented(table.read(), [*_CORE_COLUMNS, "origin"])
 
 
-def _streamed(spark: SparkSession, folder: str) -> Lake:
-    """A new lake whose Silver was filled from the raw files as they appeared."""
-    lake = new_lake(spark)
-    replay_files(Extracts(spark, folder).bronze_files(), lake.bronze, lambda: start_silver_upsert(spark, lake))
+def _streamed(spark: SparkSession, folder: str, merges: int = 1) -> Lake:
+    """A new lake whose Silver was filled from the raw files as they appeared, in so many merges at least."""
+    files, lake = Extracts(spark, folder).bronze_files(), new_lake(spark)
+    replay_files(files, lake.bronze, lambda: start_silver_upsert(spark, lake), min_slices=merges)
     return lake
 
 
@@ -90,7 +91,7 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Compact a Silver that a stream has filled, and return the rows and files of each partition."""
-    return compact_silver(spark, _streamed(spark, folder).silver)
+    return compact_silver(spark, _streamed(spark, folder, merges=2).silver)
 
 
 def silver_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +126,13 @@ def warehouse_star_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_bank_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the banks, apply their next list, and return each version with the payments of its days."""
+    extracts, path = Extracts(spark, folder), new_lake(spark).bank_history
+    apply_bank_list(extracts.banks(), path)
+    return book_payments(apply_bank_list(extracts.next_banks(), path), silver_of(spark, folder))
+
+
 def category_gmv_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each merchant category's value per day and per trailing week."""
     return business.category_value_by_day(silver_of(spark, folder))

@@ -44,10 +44,7 @@ STREAM_SILVER_UPSERT = f"WITH {FILE_LINES}, {silver_from('arrived')} SELECT {_CO
 
 STREAMED_PARTITION_ROWS = f"""
 WITH {FILE_LINES}, {silver_from("arrived")}
-SELECT partition_year, partition_month,
-    CASE WHEN regexp_full_match(sender_bank_code, '[ -~]{{0,64}}') THEN nullif(sender_bank_code, '')
-        ELSE '~' || md5(sender_bank_code) END AS partition_bank,
-    count(*) AS row_count
+SELECT partition_year, partition_month, partition_bank, count(*) AS row_count
 FROM silver GROUP BY 1, 2, 3"""
 
 SILVER_MONTH_REPORT = f"""
@@ -112,3 +109,23 @@ SELECT partition_year, partition_month, {count_if("origin = 'stored'")} AS store
     {count_if("origin <> 'stored'")} AS expected_rows,
     stored_rows = expected_rows AND NOT bool_or(origin = 'merged') AS is_current
 FROM (FROM stored UNION ALL FROM expected) GROUP BY 1, 2"""
+
+BOOKED_BANK_VERSIONS = f"""
+WITH {SILVER},
+banks AS (
+    SELECT bank_code, old, new, old.bank_code NOT NULL AS was_listed, new.bank_code NOT NULL AS is_listed,
+        is_listed AND (old.bank_name IS DISTINCT FROM new.bank_name OR old.upi_handle IS DISTINCT FROM new.upi_handle)
+            AS has_changed
+    FROM dim_bank AS old FULL JOIN dim_bank_next AS new USING (bank_code)),
+versions AS (
+    SELECT bank_code, 1 AS version, old.bank_name, old.upi_handle, CAST(NULL AS DATE) AS valid_from,
+        CASE WHEN has_changed THEN new.effective_date END AS valid_to, is_listed
+    FROM banks WHERE was_listed
+    UNION ALL
+    SELECT bank_code, if(was_listed, 2, 1), new.bank_name, new.upi_handle, new.effective_date, NULL, true
+    FROM banks WHERE has_changed OR NOT was_listed)
+SELECT versions.*, count(transaction_id) AS transactions, coalesce(sum(amount), 0) AS total_amount_inr
+FROM versions LEFT JOIN silver ON sender_bank_code = bank_code
+    AND transaction_date >= coalesce(valid_from, DATE '-infinity')
+    AND transaction_date < coalesce(valid_to, DATE 'infinity')
+GROUP BY ALL"""

@@ -1,5 +1,6 @@
 """From extracts to the stored layers that jobs start from, in a lake of their own."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,7 @@ from remitlake.sources.cards import write_card_export
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable
+from remitlake.sources.tables import overwrite
 from remitlake.sources.workspace import new_folder, scratch_folder
 
 
@@ -20,6 +22,11 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(new_folder(spark, "lake"))
 
 
+def unused_prefix() -> str:
+    """A prefix for the databases of a lake that no other lake in the session's catalog has."""
+    return f"lake_{uuid.uuid4().hex[:12]}"
+
+
 def silver_of(spark: SparkSession, folder: str) -> DataFrame:
     """Silver as it follows from the Bronze extract, without storing it."""
     return silver_rows(Extracts(spark, folder).bronze())
@@ -51,6 +58,14 @@ def card_export(spark: SparkSession, folder: str) -> Iterator[str]:
         yield f"{scratch}/export"
 
 
+@contextmanager
+def queue_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of a queue folder that holds the archived deliveries, for a `with` block."""
+    with scratch_folder(spark, "queue") as path:
+        overwrite(Extracts(spark, folder).queue(), path)
+        yield path
+
+
 def load_cards(spark: SparkSession, folder: str, lake: Lake) -> None:
     """Load the card extract into a lake's Bronze."""
     with card_export(spark, folder) as export_path:

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.models.segments import sender_segments
+from remitlake.plans.bank_history import book_payments, read_bank_history
 from remitlake.reports import business, consistency, estimates, fraud, network, quality, queue, traffic, velocity
 from remitlake.sources.bronze import read_bronze, read_lines
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable
-from remitlake.streaming.ingest import read_fraud_payments
+from remitlake.streaming.ingest import read_fraud_alerts
 from remitlake.streaming.monitors import read_bank_failures
 
 
@@ -46,8 +47,8 @@ class Layers:
 
     @property
     def caught(self) -> DataFrame:
-        """The fraud that the ingest kept out of Bronze."""
-        return read_fraud_payments(self.spark, self.lake)
+        """The fraud that the ingest kept out of Bronze, and the alerts that were taken over."""
+        return read_fraud_alerts(self.spark, self.lake)
 
     @property
     def bank_failures(self) -> DataFrame:
@@ -87,6 +88,7 @@ REPORTS: dict[str, Callable[[Layers], DataFrame]] = {
     "gold_app_ranking": lambda lake: business.app_ranking(lake.gold),
     "gold_monthly_scorecard": lambda lake: business.monthly_scorecard(lake.gold),
     "bank_outages": lambda lake: queue.bank_outages(lake.bank_failures),
+    "bank_history": lambda lake: book_payments(read_bank_history(lake.spark, lake.lake.bank_history), lake.silver),
     "silver_drift": lambda lake: consistency.silver_drift(lake.bronze, lake.silver),
     "gold_drift": lambda lake: consistency.gold_drift(lake.silver, lake.gold),
 }

@@ -115,4 +115,5 @@ CARD_HISTORY = schema_of(
 )
 
 DIM_BANK = schema_of(bank_code=STRING, bank_name=STRING, upi_handle=STRING)
+DATED_BANKS = schema_of(DIM_BANK, effective_date=DATE)
 DIM_MERCHANT = schema_of(mcc_code=STRING, category_name=STRING, merchant_tier=STRING)

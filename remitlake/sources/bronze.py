@@ -1,6 +1,8 @@
 """The Bronze layer on storage: one JSON record per line, in `year=/month=/day=` folders."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +11,13 @@ from remitlake.functions.folders import date_in_path, day_partitions
 from remitlake.operators.records import parse_lines, sound_records
 from remitlake.schemas import BRONZE_PARTITIONS, JSON_FIELD_OF, PAYMENT
 from remitlake.session import prepared
-from remitlake.sources.tables import balanced, overwrite
+from remitlake.sources.files import Files
+from remitlake.sources.tables import balanced, replace_table, staged
 
 # Files outside day folders belong to Bronze too, and would make partition discovery fail.
 # A filter on `folder_date` still skips whole files, as it only depends on their paths.
 _ALL_FOLDERS = {"recursiveFileLookup": "true"}
+_REPLACED = "_upkeep/replaced"
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -45,6 +49,18 @@ def stream_lines(spark: SparkSession, root: str, max_files_per_batch: int | None
     return _as_lines(reader.text(root))
 
 
+def announce_replaced(payments: DataFrame, root: str) -> None:
+    """Tell the followers of `root`, who read each file only once, whose records were replaced or removed in place."""
+    payments.select("transaction_id").distinct().write.parquet(f"{root}/{_REPLACED}/{uuid.uuid4().hex}")
+
+
+def stream_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """The stream of the `transaction_id`s that `announce_replaced` names."""
+    Files(spark).make_folder(f"{root}/{_REPLACED}")
+    reader = spark.readStream.schema("transaction_id string").options(maxFileAge="36500d", **_ALL_FOLDERS)
+    return reader.parquet(f"{root}/{_REPLACED}")
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Like `read_lines`, for files that are held as rows with their `file_text`."""
     lines = files.select(
@@ -57,10 +73,18 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The sound records of both producers below `root`, under the one Bronze schema."""
+    """The sound records of both producers below `root`, under the one Bronze schema. Jobs use `parsed_bronze`."""
     return sound_records(parse_lines(read_lines(spark, root, name_pattern)))
 
 
+@contextmanager
+def parsed_bronze(spark: SparkSession, root: str, quarantine_path: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse Bronze once, for a `with` block: its sound records, and its corrupt lines as stored in quarantine."""
+    evidence = {name: F.when(F.col("is_corrupt"), F.col(name)) for name in ("object_path", "line")}
+    with staged(parse_lines(read_lines(spark, root)).withColumns(evidence), "parsed-bronze") as parsed:
+        yield sound_records(parsed), quarantine_corrupt_lines(parsed, quarantine_path)
+
+
 def json_line(records: DataFrame) -> Column:
     """A record as one line of JSON. Null columns, and those the producer lacks, are left out."""
     present = [name for name in PAYMENT.names if name in records.columns]
@@ -83,6 +107,6 @@ def restore_bronze(records: DataFrame, root: str) -> None:
     write_lines(lines, root, mode="errorifexists")
 
 
-def quarantine_corrupt_lines(parsed: DataFrame, path: str) -> None:
-    """Store the lines that are no JSON object, with the file that they came from."""
-    overwrite(parsed.where("is_corrupt").select("object_path", "folder_date", "line"), path)
+def quarantine_corrupt_lines(parsed: DataFrame, path: str) -> DataFrame:
+    """Store and return the lines that are no JSON object, with the file that they came from."""
+    return replace_table(parsed.where("is_corrupt").select("object_path", "folder_date", "line"), path)

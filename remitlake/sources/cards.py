@@ -1,33 +1,68 @@
 """The card export: CSV with a header, one historical payment per line."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
 
-from remitlake.schemas import CARD_COMPONENTS, CARD_HISTORY
+from remitlake.functions.measures import row_count
+from remitlake.operators.running import running_totals
+from remitlake.schemas import CARD_COMPONENTS, CARD_HISTORY, STRING, schema_of
 from remitlake.session import prepared
+from remitlake.sources.tables import staged
 
-# The header names that differ from the column names.
+# The header name of each column.
 _HEADER_OF = {
+    **{name: name for name in CARD_HISTORY.names},
     "time_offset": "Time",
     "amount": "Amount",
     "class_label": "Class",
     **{component: component.upper() for component in CARD_COMPONENTS},
 }
-_CSV_SCHEMA = StructType([StructField(_HEADER_OF.get(f.name, f.name), f.dataType) for f in CARD_HISTORY])
+_NEEDED_HEADERS = ("Time", "V1", "Amount", "Class")
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_card_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read the export. An empty or unreadable cell is null, a quoted empty one is empty text.
+@contextmanager
+def parsed_card_export(spark: SparkSession, path: str, multiline: bool = False) -> Iterator[DataFrame]:
+    """Parse the export once, for a `with` block. An empty or unreadable cell is null, a quoted empty one is empty text.
 
-    A header that differs from the declared one fails the read. Set `multiline` if quoted cells may
-    hold line breaks; each file is then read by a single task.
+    Columns are found by their header name: unknown ones are ignored, and absent ones are null. Without
+    `original_index`, the data lines are numbered from 0, file after file in the order of their names. All
+    files must have the same header. Set `multiline` if quoted cells may hold line breaks; each file is then
+    read by a single task.
     """
     # Spark reads a quoted empty cell as null unless some other text stands for null.
     options = {**_DIALECT, "nullValue": "\0", "enforceSchema": False, "multiLine": multiline}
-    return prepared(spark).read.options(**options).csv(path, _CSV_SCHEMA).toDF(*CARD_HISTORY.names)
+    header = prepared(spark).read.options(**options).csv(path).columns
+    if absent := [name for name in _NEEDED_HEADERS if name not in header]:
+        raise ValueError(f"the header of the card export {path} lacks {', '.join(absent)}")
+
+    types = {_HEADER_OF[field.name]: field.dataType for field in CARD_HISTORY}
+    cells = spark.read.options(**options).csv(path, schema_of(**{name: types.get(name, STRING) for name in header}))
+    columns = [
+        (F.col(name) if name in header else F.lit(None).cast(types[name])).alias(column)
+        for column, name in _HEADER_OF.items()
+    ]
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    place = [] if "original_index" in header else [split, F.monotonically_increasing_id().alias("place")]
+    with staged(cells.select(*columns, *place), "cards") as cards:
+        if not place:
+            yield cards
+            return
+        with staged(_index_shifts(cards), "card-splits") as shifts:
+            numbered = cards.join(shifts, "split").withColumn("original_index", F.col("place") + F.col("shift"))
+            yield numbered.select(CARD_HISTORY.names)
+
+
+def _index_shifts(cards: DataFrame) -> DataFrame:
+    """For each file split, whose lines have consecutive places, what turns those into numbers among all lines."""
+    splits = cards.groupBy("split").agg(row_count().alias("lines"), F.min("place").alias("first_place"))
+    counted = running_totals(splits, ["split"], ["lines"])
+    return counted.selectExpr("split", "running_lines - lines - first_place AS shift")
 
 
-def write_card_export(cards: DataFrame, path: str) -> None:
-    """Write card lines as an export, for instance repaired ones that are to be loaded again."""
-    cards.select(CARD_HISTORY.names).toDF(*_CSV_SCHEMA.names).write.options(**_DIALECT).csv(path)
+def write_card_export(cards: DataFrame, path: str, columns: Sequence[str] = tuple(CARD_HISTORY.names)) -> None:
+    """Write `columns` of card lines as an export, for instance repaired ones that are to be loaded again."""
+    cards.select([F.col(name).alias(_HEADER_OF[name]) for name in columns]).write.options(**_DIALECT).csv(path)

@@ -1,7 +1,12 @@
-"""The three layers as named tables in the session's catalog, one database per layer."""
+"""The three layers as named tables in the session's catalog, one database per layer.
+
+SQL sees the rows that the library sees. Spark's JSON source would count a corrupt line as a row of
+nulls, so the name `bronze` is a view that parses the table `bronze_lines` strictly.
+"""
 
 import json
 import re
+import uuid
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,24 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from remitlake.functions.folders import DIGEST_MARK
 from remitlake.functions.measures import row_count, total_of
 from remitlake.operators.gold import METRICS
-from remitlake.schemas import (
-    BRONZE_PARTITIONS,
-    INT,
-    JSON_FIELD_OF,
-    PAYMENT,
-    SILVER_PARTITIONS,
-    STORED_SILVER,
-    schema_of,
-)
+from remitlake.schemas import BRONZE_PARTITIONS, INT, JSON_FIELD_OF, SILVER, SILVER_PARTITIONS, STRING, schema_of
 from remitlake.session import prepared, run_together
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
+from remitlake.sources.silver import SilverTable
 
-_BRONZE_JSON = schema_of(
-    **{JSON_FIELD_OF[field.name]: field.dataType for field in PAYMENT}, **dict.fromkeys(BRONZE_PARTITIONS, INT)
-)
+_BRONZE_LINES = schema_of(line=STRING, **dict.fromkeys(BRONZE_PARTITIONS, INT))
+_TYPED_FIELDS = {"original_index": "bigint", "is_fraud": "boolean", "fraud_score": "double"}
 
 
 @dataclass(frozen=True)
@@ -38,6 +36,10 @@ class _Table:
     schema: StructType
     partitions: tuple[str, ...] = ()
 
+    @property
+    def is_parsed_by_a_view(self) -> bool:
+        return self.data_format == "json"
+
 
 @dataclass(frozen=True)
 class LakeCatalog:
@@ -54,14 +56,17 @@ class LakeCatalog:
     def _tables(self) -> list[_Table]:
         gold = GoldTables(self.spark, self.lake.gold)
         return [
-            _Table("bronze", "bronze", "json", self.lake.bronze, _BRONZE_JSON, BRONZE_PARTITIONS),
-            _Table("silver", "silver", "parquet", self.lake.silver, STORED_SILVER, SILVER_PARTITIONS),
+            _Table("bronze", "bronze", "json", self.lake.bronze, _BRONZE_LINES, BRONZE_PARTITIONS),
+            _Table("silver", "silver", "parquet", self.lake.silver, SILVER, SILVER_PARTITIONS),
             *(_Table("gold", f"metric_{m.name}", "parquet", gold.folder(m), m.schema) for m in METRICS),
         ]
 
     def _full_name(self, table: _Table) -> str:
         return f"{self.prefix}_{table.layer}.{table.name}"
 
+    def _stored_name(self, table: _Table) -> str:
+        return self._full_name(table) + ("_lines" if table.is_parsed_by_a_view else "")
+
     def register(self) -> list[str]:
         """Register every table over its folder and return the names.
 
@@ -75,11 +80,11 @@ class LakeCatalog:
         return run_together(self.spark, *[partial(self._register, table) for table in tables])
 
     def _register(self, table: _Table) -> str:
-        name = self._full_name(table)
+        name, source = self._stored_name(table), "text" if table.is_parsed_by_a_view else table.data_format
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in table.schema)
         partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {table.data_format} {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {source} {partitioning} "
             f"LOCATION {_quoted(table.path)} TBLPROPERTIES ('lake.root' = {_quoted(self.lake.root)})"
         )
         if self._describe(name).get("table_properties", {}).get("lake.root") != self.lake.root:
@@ -87,7 +92,25 @@ class LakeCatalog:
         if table.partitions:
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(name)
-        return name
+        if table.is_parsed_by_a_view:
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._full_name(table)} AS {_sound_records(name)}")
+        if "partition_bank" in table.partitions:
+            self._spell_out_banks(name)
+        return self._full_name(table)
+
+    def _spell_out_banks(self, name: str) -> None:
+        """Enter under its true bank code each partition whose folder could only be named by a digest."""
+
+        def spec(*values: object) -> str:
+            texts = ("NULL" if value is None else _quoted(str(value)) for value in values)
+            return f"PARTITION ({', '.join(map(' = '.join, zip(SILVER_PARTITIONS, texts)))})"
+
+        bank = F.col("partition_bank")
+        digested = self.spark.table(name).where(bank.startswith(DIGEST_MARK) & (bank != F.col("sender_bank_code")))
+        for year, month, digest, code in digested.select(*SILVER_PARTITIONS, "sender_bank_code").distinct().collect():
+            folder = _quoted(SilverTable(self.spark, self.lake.silver).partition_folder((year, month, digest)))
+            self.spark.sql(f"ALTER TABLE {name} DROP {spec(year, month, digest)}")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec(year, month, code)} LOCATION {folder}")
 
     def _describe(self, name: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
@@ -97,18 +120,37 @@ class LakeCatalog:
         return reduce(DataFrame.union, map(self._summarise, self._tables()))
 
     def _summarise(self, table: _Table) -> DataFrame:
-        name = self._full_name(table)
-        entry = self._describe(name)
-        keys = entry.get("partition_columns", [])
-        return self.spark.table(name).groupBy(*keys).count().agg(
+        keys = self._describe(self._stored_name(table)).get("partition_columns", [])
+        return self.spark.table(self._full_name(table)).groupBy(*keys).count().agg(
             F.lit(table.layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
-            F.lit(entry["provider"]).alias("data_format"),
+            F.lit(table.data_format).alias("data_format"),
             F.lit(",".join(keys)).alias("partition_keys"),
             (row_count() if keys else F.lit(0).cast("bigint")).alias("partition_count"),
             total_of("count").alias("row_count"),
         )
 
 
+def _sound_records(lines: str) -> str:
+    """SQL for the lines of a table that are exactly one strict JSON object, with a mistyped field as null.
+
+    The parser reaches a closing element, whose content no line can guess, only after exactly one value.
+    """
+    closing, strict = uuid.uuid4().hex, "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    texts = ", ".join(f"`{field}` string" for field in JSON_FIELD_OF.values() if field not in _TYPED_FIELDS)
+    document = f"""concat('[', line, ',{{"end_of_line": "{closing}"}}]')"""
+    elements = f"from_json({document}, 'array<struct<{texts}, end_of_line string>>', {strict})"
+    columns = ", ".join(
+        f"from_json(line, '{field} {_TYPED_FIELDS[field]}', {strict}).{field} AS {field}"
+        if field in _TYPED_FIELDS
+        else f"parsed[0].`{field}` AS `{field}`"
+        for field in JSON_FIELD_OF.values()
+    )
+    return f"""
+        SELECT {columns}, {", ".join(BRONZE_PARTITIONS)} FROM {lines}
+        LATERAL VIEW explode(array({elements})) AS parsed
+        WHERE size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_of_line = '{closing}'"""
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitlake.schemas import DIM_BANK, DIM_MERCHANT
-from remitlake.sources.tables import read_table
+from remitlake.schemas import DATED_BANKS, DIM_BANK, DIM_MERCHANT
+from remitlake.sources.tables import read_table, scratch_table
 
 # The codes of the member banks, used where no bank table is given.
 MEMBER_BANK_CODES = """
@@ -45,6 +45,11 @@ def read_banks(spark: SparkSession, location: str | None = None) -> DataFrame:
     return _inline(spark, [(code, None, None) for code in MEMBER_BANK_CODES], DIM_BANK)
 
 
+def read_dated_banks(spark: SparkSession, location: str) -> DataFrame:
+    """A bank list whose rows also have an `effective_date`."""
+    return _read(spark, location, "dim_bank", DATED_BANKS)
+
+
 def read_categories(spark: SparkSession, location: str | None = None) -> DataFrame:
     """The merchant categories, from a Parquet or `.csv` path or a JDBC URL; by default the common ones."""
     if location:
@@ -54,7 +59,9 @@ def read_categories(spark: SparkSession, location: str | None = None) -> DataFra
 
 def _read(spark: SparkSession, location: str, table: str, schema: StructType) -> DataFrame:
     if location.startswith("jdbc:"):
-        return spark.read.jdbc(location, table).select([F.col(name).cast("string") for name in schema.names])
+        # A stored copy has a size, by which Spark decides on a broadcast even in a stream.
+        rows = spark.read.jdbc(location, table).select([F.col(field.name).cast(field.dataType) for field in schema])
+        return scratch_table(rows, table)
     if location.endswith(".csv"):
         return spark.read.csv(location, schema, header=True, enforceSchema=False)
     return read_table(spark, location, schema)

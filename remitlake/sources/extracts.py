@@ -47,6 +47,10 @@ class Extracts:
         """The dimension table of valid banks."""
         return self._read("dim_bank", schemas.DIM_BANK)
 
+    def next_banks(self) -> DataFrame:
+        """A later, complete list of the banks, with the day from which each row holds."""
+        return self._read("dim_bank_next", schemas.DATED_BANKS)
+
     def categories(self) -> DataFrame:
         """The dimension table of merchant categories."""
         return self._read("dim_merchant", schemas.DIM_MERCHANT)

@@ -4,7 +4,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `object_path` of every file that Spark has listed for a scan, empty ones too. They never enter Python."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._gateway.jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("object_path")
 
 
 class Files:

@@ -34,6 +34,21 @@ class Lake:
         """Messages that could not be parsed on their last attempt."""
         return f"{self.root}/dead-letters"
 
+    @property
+    def live_dead_letters(self) -> str:
+        """The same messages as the live ingest stores them, each with the delivery that it died with."""
+        return f"{self.root}/live-dead-letters"
+
+    @property
+    def corrupt_lines(self) -> str:
+        """The lines that were no JSON object when a job last read all of Bronze."""
+        return self.quarantine("corrupt_lines")
+
+    @property
+    def bank_history(self) -> str:
+        """The warehouse's banks in all their versions."""
+        return f"{self.warehouse}/dim_bank_history"
+
     @property
     def warehouse(self) -> str:
         """The star schema."""

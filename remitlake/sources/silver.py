@@ -1,7 +1,7 @@
 """The Silver layer on storage: Parquet by year, month and bank.
 
 Beside the partitions lies the folder `_upkeep`, which readers of the table skip. It holds what
-merges and Gold refreshes need: the records that failed the checks, and a log of all changes.
+merges and Gold refreshes need: an index of ids, the records that failed the checks, and a log of all changes.
 """
 
 import string
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.folders import folder_value
-from remitlake.schemas import BRONZE, SILVER, SILVER_PARTITIONS, STORED_SILVER, STRING, TIMESTAMP, schema_of
+from remitlake.schemas import BRONZE, LONG, SILVER, SILVER_PARTITIONS, STORED_SILVER, STRING, TIMESTAMP, schema_of
 from remitlake.session import prepared
 from remitlake.sources import tables
 from remitlake.sources.files import Files
 
 BLOCKED = schema_of(BRONZE, event_ts=TIMESTAMP)
 CHANGES = schema_of(BLOCKED, change=STRING)
+_ID_INDEX = schema_of(fingerprint=LONG, **{key: SILVER[key].dataType for key in SILVER_PARTITIONS})
 
 # How Spark spells a partition folder: the name for null, and the characters that it leaves as is.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -56,17 +57,46 @@ class SilverTable:
 
     def read_month(self, year: int, month: int) -> DataFrame:
         """The rows of one month. Other months are not even listed."""
-        files, folder = Files(self.spark), self._month_folder(year, month)
-        if files.exists(self.path) and not files.exists(folder):
+        return self._read_folders([self._month_folder(year, month)])
+
+    def read_partitions(self, partitions: Iterable[Row]) -> DataFrame:
+        """The rows of some partitions. Others are not even listed."""
+        return self._read_folders([self.partition_folder(partition) for partition in partitions])
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        files = Files(self.spark)
+        if not files.exists(self.path):
+            raise FileNotFoundError(f"there is no Silver table at {self.path}")
+        if not (present := [folder for folder in folders if files.exists(folder)]):
             return tables.no_rows(self.spark, STORED_SILVER)
         reader = prepared(self.spark).read.schema(STORED_SILVER).option("basePath", self.path)
-        return reader.parquet(folder).select(STORED_SILVER.names)
+        return reader.parquet(*present).select(STORED_SILVER.names)
+
+    def rows_with(self, ids: DataFrame) -> DataFrame:
+        """The rows of some `transaction_id`s. Only the partitions that the id index names for them are opened.
+
+        The index is built on first use. It may name partitions that an id has left, but never misses one.
+        """
+        if not tables.is_complete(self.spark, self._index_path):
+            tables.overwrite(_index_entries(self.read()), self._index_path)
+        index = tables.read_table(self.spark, self._index_path, _ID_INDEX)
+        named = partitions_of(index.join(ids, F.col("fingerprint") == F.xxhash64("transaction_id"), "left_semi"))
+        return self.read_partitions(named).join(ids, "transaction_id", "left_semi")
+
+    @property
+    def _index_path(self) -> str:
+        return f"{self.path}/_upkeep/ids"
+
+    def _enter(self, rows: DataFrame) -> None:
+        """Add rows to the id index, if there is one, before they are written."""
+        if tables.is_complete(self.spark, self._index_path):
+            _index_entries(placed(rows)).write.mode("append").parquet(self._index_path)
 
     def file_counts(self) -> DataFrame:
-        """The `row_count` of each partition, and the `files` and `bytes` that these rows take."""
-        files = prepared(self.spark).read.schema(STORED_SILVER).parquet(self.path)
-        sized = files.groupBy(*SILVER_PARTITIONS, "_metadata.file_name", "_metadata.file_size").count()
-        return sized.groupBy(*SILVER_PARTITIONS).agg(
+        """The `sender_bank_code` and `row_count` of each partition, and the `files` and `bytes` of its rows."""
+        files, keys = prepared(self.spark).read.schema(STORED_SILVER).parquet(self.path), SILVER_PARTITIONS
+        sized = files.groupBy(*keys, "sender_bank_code", "_metadata.file_name", "_metadata.file_size").count()
+        return sized.groupBy(*keys, "sender_bank_code").agg(
             F.sum("count").alias("row_count"), F.count("file_name").alias("files"), F.sum("file_size").alias("bytes")
         )
 
@@ -76,6 +106,7 @@ class SilverTable:
 
     def replace_month(self, rows: DataFrame, year: int, month: int) -> None:
         """Replace all partitions of one month by `rows`, which must lie in that month."""
+        self._enter(rows)
         by_bank = placed(rows).drop("partition_year", "partition_month")
         tables.overwrite(by_bank, self._month_folder(year, month), ["partition_bank"])
 
@@ -85,10 +116,11 @@ class SilverTable:
         if filled:
             tables.overwrite_partitions(rows, self.path, SILVER_PARTITIONS)
         for emptied in set(partitions) - set(filled):
-            tables.overwrite(rows.limit(0).drop(*SILVER_PARTITIONS), self._partition_folder(emptied))
+            tables.overwrite(rows.limit(0).drop(*SILVER_PARTITIONS), self.partition_folder(emptied))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self._enter(rows)
         tables.balanced_writer(placed(rows), SILVER_PARTITIONS).mode("append").parquet(self.path)
 
     def _month_folder(self, year: int, month: int) -> str:
@@ -96,11 +128,16 @@ class SilverTable:
             raise ValueError(f"there is no month {month}")
         return f"{self.path}/partition_year={year:d}/partition_month={month:d}"
 
-    def _partition_folder(self, partition: Row) -> str:
+    def partition_folder(self, partition: Sequence) -> str:
+        """Where the rows of a year, month and stored bank value lie."""
         values = (_NULL_FOLDER if value is None else quote(str(value), _UNESCAPED) for value in partition)
         return "/".join([self.path, *(f"{key}={value}" for key, value in zip(SILVER_PARTITIONS, values))])
 
 
+def _index_entries(stored: DataFrame) -> DataFrame:
+    return stored.select(F.xxhash64("transaction_id").alias("fingerprint"), *SILVER_PARTITIONS)
+
+
 def partitions_of(stored: DataFrame, keys: Sequence[str] = SILVER_PARTITIONS) -> list[Row]:
     """The partitions that stored rows lie in: no more than the table has folders."""
     return stored.select(*keys).distinct().collect()
@@ -159,10 +196,19 @@ class MergeLog:
         """The merges that began to change the table and did not finish."""
         return self.merges("staged") - self.merges("applied")
 
-    def require_whole(self) -> None:
-        """Fail if a build or merge stopped halfway, since whatever went on from there would be silently wrong."""
+    def require_all_rows(self) -> None:
+        """Fail unless all of the table's rows are stored, which is enough for a job that only reads them."""
+        self._require_no_open_merge()
+        if not tables.is_complete(self.spark, self.silver_path):
+            raise RuntimeError(f"the build of {self.silver_path} has not finished; run it again")
+
+    def _require_no_open_merge(self) -> None:
         if self.interrupted():
             raise RuntimeError(f"a merge into {self.silver_path} has not finished; the next merge completes it")
+
+    def require_whole(self) -> None:
+        """Fail if a build or merge stopped halfway, since whatever went on from there would be silently wrong."""
+        self._require_no_open_merge()
         has_rows = Files(self.spark).find(self.silver_path, f"{SILVER_PARTITIONS[0]}=*")
         if has_rows and all(entry.startswith("replay-") for entry in self.entries()):
             raise RuntimeError(f"the build of {self.silver_path} has not finished; run it again")

@@ -106,6 +106,26 @@ def append_new(frame: DataFrame, path: str, key: str, partitions: Sequence[str]
     return read_table(spark, path, frame.schema)
 
 
+def upsert(frame: DataFrame, path: str, key: str, partition: str) -> DataFrame:
+    """Add new rows and replace changed ones, by key; return the table. Only partitions with a change are rewritten."""
+    spark = frame.sparkSession
+    if not Files(spark).exists(path):
+        return replace_table(frame, path, [partition])
+
+    def partitions_of(rows: DataFrame) -> set:
+        return {row[0] for row in rows.select(partition).distinct().collect()}
+
+    stored = read_table(spark, path, frame.schema)
+    with staged(frame.subtract(stored), "changed") as changed:
+        touched = partitions_of(changed.unionByName(stored.join(changed, key, "left_semi")))
+        staying = stored.where(F.col(partition).isin(touched)).join(changed, key, "left_anti")
+        with staged(staying.unionByName(changed), "upserted") as rows:
+            overwrite_partitions(rows, path, [partition])
+            for emptied in touched - partitions_of(rows):
+                overwrite(rows.limit(0).drop(partition), f"{path}/{partition}={emptied}")
+    return read_table(spark, path, frame.schema)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached for a `with` block. Its lineage stays, so lost blocks are recomputed."""

@@ -1,24 +1,34 @@
 """Keeping Silver current from Bronze files as they appear."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from remitlake.plans.merge import merge_lines
-from remitlake.sources.bronze import stream_lines
+from remitlake.plans.merge import merge_lines, reconsider_payments
+from remitlake.sources.bronze import read_bronze, stream_lines, stream_replaced
 from remitlake.sources.files import Files
 from remitlake.sources.layout import Lake
+from remitlake.sources.tables import cached
 from remitlake.streaming import runtime
 
 
 def start_silver_upsert(
     spark: SparkSession, lake: Lake, max_files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Start merging new Bronze files into Silver. Neither their order nor a replay changes the outcome."""
+    """Start merging new Bronze files into Silver. Neither their order nor a replay changes the outcome.
 
-    def merge(lines: DataFrame, number: int) -> None:
+    Payments whose records the ingest or a card load has replaced in place are decided anew.
+    """
+
+    def merge(batch: DataFrame, number: int) -> None:
+        lines = batch.where(F.col("line").isNotNull()).drop("transaction_id")
         merge_lines(lines, lake.silver, f"{lake.quarantine('bronze_lines')}/micro_batch={number}")
+        with cached(batch.select("transaction_id").dropna()) as replaced:
+            if not replaced.isEmpty():
+                reconsider_payments(replaced, read_bronze(spark, lake.bronze), lake.silver)
 
     for layer in (lake.bronze, lake.silver):
         Files(spark).make_folder(layer)
-    lines = stream_lines(spark, lake.bronze, max_files_per_batch)
-    return runtime.start(lines, merge, lake.state("silver_upsert"), interval)
+    news = stream_lines(spark, lake.bronze, max_files_per_batch)
+    news = news.unionByName(stream_replaced(spark, lake.bronze), allowMissingColumns=True)
+    return runtime.start(news, merge, lake.state("silver_upsert"), interval)

@@ -11,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("bronze_payments", "queue_messages", "bronze_files", "card_history", "dim_bank", "dim_merchant")
+TABLES += ("dim_bank_next",)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -26,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def extracts_folder() -> str:
     """Generated extracts of medium size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of generated extracts")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -19,6 +19,11 @@ BANKS = [
     {"bank_code": "BETA", "bank_name": "Beta Bank", "upi_handle": "@beta"},
     {"bank_code": "007", "bank_name": None, "upi_handle": None},
 ]
+NEXT_BANKS = [
+    {"bank_code": "ALFA", "bank_name": "ALFA Bank", "upi_handle": "@alfa", "effective_date": date(2024, 12, 5)},
+    {"bank_code": "007", "bank_name": None, "upi_handle": None, "effective_date": date(2024, 4, 1)},
+    {"bank_code": "alfa", "bank_name": None, "upi_handle": None, "effective_date": date(2024, 3, 6)},
+]
 CATEGORIES = [
     {"mcc_code": "0100", "category_name": "Tea Stalls", "merchant_tier": "T1"},
     {"mcc_code": "0200", "category_name": "Kite Shops", "merchant_tier": None},
@@ -94,6 +99,7 @@ def write_extracts(
         ("bronze_files", files, schemas.BRONZE_FILES),
         ("card_history", cards, schemas.CARD_HISTORY),
         ("dim_bank", BANKS, schemas.DIM_BANK),
+        ("dim_bank_next", NEXT_BANKS, schemas.DATED_BANKS),
         ("dim_merchant", CATEGORIES, schemas.DIM_MERCHANT),
     ):
         write_parquet(folder / f"{name}.parquet", rows, schema)

@@ -30,6 +30,7 @@ STATEMENTS = {
     silver.silver_month_report: silver_sql.SILVER_MONTH_REPORT,
     silver.dimension_mismatches: silver_sql.DIMENSION_MISMATCHES,
     silver.warehouse_star_load: silver_sql.STAR_FACTS,
+    silver.warehouse_bank_history: silver_sql.BOOKED_BANK_VERSIONS,
     silver.category_gmv_by_day: silver_sql.CATEGORY_GMV_BY_DAY,
     silver.failure_reasons_by_bank: silver_sql.FAILURE_REASONS_BY_BANK,
     silver.hourly_traffic: silver_sql.HOURLY_TRAFFIC,
@@ -45,9 +46,11 @@ STATEMENTS = {
     gold.gold_monthly_scorecard: gold_sql.MONTHLY_SCORECARD,
     gold.lake_catalog: gold_sql.LAKE_CATALOG,
     gold.lake_end_to_end: gold_sql.BANK_PERFORMANCE_FROM_SOURCES,
+    gold.lake_audit_trail: gold_sql.SOURCE_FATES,
     queue.ingest_stream: queue_sql.DELIVERY_ROUTES,
     queue.ingest_bronze_objects: queue_sql.LIVE_BRONZE_RECORDS,
     queue.ingest_fraud_objects: queue_sql.FRAUD_RECORDS,
+    queue.ingest_dead_letters: queue_sql.LIVE_DEAD_LETTERS,
     queue.bronze_union_sources: queue_sql.BRONZE_OF_BOTH_PRODUCERS,
     queue.stream_dedup: queue_sql.FIRST_DELIVERIES,
     queue.stream_velocity_event_time: queue_sql.EVENT_TIME_VELOCITY,

@@ -4,7 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -137,10 +137,11 @@ def test_the_most_unusual_percent_of_cards_goes_to_review(spark, folder):
         assert roc_auc((labels[index], score) for index, score, _ in ranked) >= 0.8
 
 
-def test_the_card_model_beats_the_one_component_score(spark, lake, extracts_folder):
+def test_the_card_model_beats_the_one_component_score(monkeypatch, spark, lake, extracts_folder):
+    monkeypatch.setattr(risk, "new_lake", lambda _: lake)
     cards = Extracts(spark, extracts_folder).cards()
-    scored = rows_of(card_models.train_and_score(cards, date(2024, 8, 1), lake))
-    simple = dict(rows_of(card_payments(cards).where("txn_timestamp >= '2024-08'"), "original_index", "fraud_score"))
+    scored = rows_of(risk.card_fraud_model(spark, extracts_folder))
+    simple = dict(rows_of(card_payments(cards).where("txn_timestamp >= '2024-10'"), "original_index", "fraud_score"))
     assert sorted(row[0] for row in scored) == sorted(simple)
     areas = {
         "fraud_probability": roc_auc(row[1:] for row in scored),

@@ -11,14 +11,22 @@ from remitlake.operators.alerts import MAX_BROADCAST_BATCHES, digest_parts
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.gold import BANK_PERFORMANCE
 from remitlake.plans import compaction, lake_run, notices
+from remitlake.plans.audit_trail import audit_lake
+from remitlake.plans.bank_history import apply_bank_list
 from remitlake.plans.card_load import load_card_export, read_card_load
-from remitlake.schemas import CARD_HISTORY, DIM_BANK, QUEUE
+from remitlake.plans.fraud_import import import_fraud_store
+from remitlake.plans.gold import silver_to_gold
+from remitlake.plans.silver import bronze_to_silver
+from remitlake.schemas import CARD_HISTORY, DATED_BANKS, DIM_BANK, QUEUE, SILVER
+from remitlake.session import temporary_settings
 from remitlake.sources.bronze import read_lines
-from remitlake.sources.cards import write_card_export
+from remitlake.sources.cards import parsed_card_export, write_card_export
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.dimensions import read_banks, read_categories
 from remitlake.sources.gold import GoldTables
 from remitlake.sources.layout import Lake
+from remitlake.sources.queue import read_queue
+from remitlake.streaming.ingest import read_fraud_alerts
 from tests import samples
 from tests.compare import data_files, rows_of
 from tests.samples import ABSENT, body, card, delivery
@@ -81,10 +89,65 @@ def test_a_reload_replaces_only_its_own_files(spark, lake, export):
     stored = [json.loads(line) for text in data_files(lake.bronze).values() for line in text.splitlines()]
     assert sorted(row["amount"] for row in stored) == [7.0, 120.5, 120.5, 250.0]
 
-    before = data_files(lake.bronze)
-    with pytest.raises(ValueError, match="would not replace"):
-        load_card_export(spark, export(card(0), name="shorter"), lake)
-    assert data_files(lake.bronze) == before
+    shorter = export(card(0), card(2), name="shorter")
+    for chunk_size, folders in ((2, [date(2024, 1, 1), date(2024, 2, 1)]), (10_000, [date(2024, 1, 1)] * 2)):
+        load_card_export(spark, shorter, lake, chunk_size)
+        assert rows_of(read_card_load(spark, lake), "original_index", "folder_date") == list(zip((0, 2), folders))
+    assert len(data_files(lake.bronze)) == 3
+
+
+def test_a_bare_export_is_read_by_header_and_numbered_in_line_order(spark, lake, tmp_path):
+    header, export = "Class,Note.1,Amount,V1,Time\n", str(tmp_path / "export")
+    put(export, "b.csv", header + "".join(f"0,x,{number},1.5,0\n" for number in range(2, 200)))
+    put(export, "a.csv", header + '"1",x,0,1.5,0\n0,x,1,,0\n')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        load_card_export(spark, export, lake)
+    loaded = sorted(rows_of(read_card_load(spark, lake), "original_index", "amount", "is_fraud", "transaction_id"))
+    assert loaded == [(index, f"{index}.0", index == 0, None) for index in range(200) if index != 1]
+
+    put(str(tmp_path), "narrow.csv", "Time,Amount\n0,1\n")
+    with pytest.raises(ValueError, match="lacks V1, Class"):
+        load_card_export(spark, str(tmp_path / "narrow.csv"), lake)
+
+
+def test_sound_files_of_an_older_alert_store_are_imported_whole(spark, lake, tmp_path):
+    pretty, store = json.dumps(json.loads(body("a b+c", extra={"kept": 1})), indent=1), str(tmp_path / "store")
+    files = {
+        "2025/01/30/a b+c.json": (pretty, None),
+        "2025/01/31/a b+c.json": (pretty, None),
+        "2025/02/30/x.json": (body("x"), "undated"),
+        "2025/01/30/empty.json": ("", "not_one_record"),
+        "2025/01/30/two.json": (f"{body('two')}\n{body('two')}", "not_one_record"),
+        "2025/01/30/Y.json": (body("y"), "other_id"),
+    }
+    for name, (text, _) in files.items():
+        put(store, name, text)
+    untouched = data_files(store)
+    for _ in range(2):
+        assert rows_of(import_fraud_store(spark, store, lake), "files", "imported") == [(6, 2)]
+
+    alerts = rows_of(read_fraud_alerts(spark, lake), "alert_date", "origin", "reason", "payload")
+    assert [row[:3] for row in alerts] == [(date(2025, 1, day), "imported", None) for day in (30, 31)]
+    assert json.loads(alerts[0][3]) == json.loads(pretty)
+    quarantined = rows_of(spark.read.parquet(lake.quarantine("alert_files")), "object_path", "reason")
+    assert dict(quarantined) == {f"file:{store}/{name}": reason for name, (_, reason) in files.items() if reason}
+    assert data_files(store) == untouched
+
+
+def test_each_change_of_a_bank_starts_one_version(spark, lake, banks):
+    def listed(*rows: tuple) -> list[tuple]:
+        next_banks = samples.frame(spark, [dict(zip(DATED_BANKS.names, row)) for row in rows], DATED_BANKS)
+        history = apply_bank_list(next_banks, lake.bank_history).where("bank_code = 'ALFA'")
+        return rows_of(history, "version", "bank_name", "valid_from", "valid_to", "is_listed")
+
+    may, july = date(2024, 5, 1), date(2024, 7, 1)
+    apply_bank_list(banks, lake.bank_history)
+    renamed = [(1, "Alfa Bank", None, may, True), (2, None, may, None, True)]
+    assert listed(("ALFA", None, "@alfa", may)) == listed(("ALFA", None, "@alfa", july)) == renamed
+    assert len(list(Path(lake.bank_history).iterdir())) == 2
+    assert listed() == [(*version[:4], False) for version in renamed]
+    put(lake.bank_history, "edition=4/part-00000-half-written.parquet", "")
+    assert listed(("ALFA", "Alfa", "@alfa", july))[1:] == [(2, None, may, july, True), (3, "Alfa", july, None, True)]
 
 
 def test_compaction_keeps_every_sound_line_and_its_source(spark, lake, tmp_path):
@@ -140,6 +203,22 @@ def test_rerun_notices_store_nothing_twice(spark, banks, lake):
     assert all(name.startswith("dead_date=2025-01-30/") for name in data_files(lake.dead_letters))
 
 
+def test_notices_follow_a_batch_and_a_message_that_have_grown(spark, banks, lake):
+    def stored(*rows: dict) -> list[list[tuple]]:
+        queue = samples.frame(spark, rows, QUEUE)
+        routed = route(validate(queue, banks))
+        return [
+            rows_of(notices.store_digests(routed, lake), "batch_id", "fraud_count"),
+            rows_of(notices.store_counters(routed, lake), "batch_id", "processed"),
+            rows_of(notices.store_dead_letters(queue, lake), "body", "deliveries"),
+        ]
+
+    frauds = [delivery(number, body(f"t{number}", is_fraud=True)) for number in range(4)]
+    last, earlier = (delivery(n, f"cut {n}", 86_400 * n, message_id=6, receive_count=3) for n in (7, 6))
+    stored(frauds[0], frauds[3], last)
+    assert stored(*frauds[:3], last, earlier) == [[(0, 3), (1, 1)], [(0, 3), (1, 1), (2, 0)], [("cut 6", 2)]]
+
+
 @pytest.mark.parametrize("limit", [MAX_BROADCAST_BATCHES, 0], ids=["few batches", "many batches"])
 def test_a_large_batch_is_digested_in_parts_that_list_each_fraud_once(monkeypatch, spark, banks, limit):
     monkeypatch.setattr("remitlake.operators.alerts.MAX_BROADCAST_BATCHES", limit)
@@ -166,13 +245,19 @@ def test_a_run_continues_at_its_first_unfinished_stage(monkeypatch, spark, banks
     silver_files = data_files(lake.silver)
     assert set(rows_of(run.execute("first"), "stage", "status", "rows_read", "rows_written")) == {
         ("ingest", "succeeded", 3, 1),
-        ("card_load", "succeeded", 2, 2),
+        ("history", "succeeded", 2, 2),
         ("silver", "succeeded", 3, 3),
-        ("gold", "failed", 0, 0),
+        ("gold", "failed", None, None),
         ("gold", "succeeded", 3, 8),
         ("catalog", "succeeded", 0, 7),
     }
     assert data_files(lake.silver) == silver_files
+    noticed = run.history_with_notices("first").where("notices > 0 OR attempt = 2")
+    assert rows_of(noticed, "attempt", "stage", "notices", "error_text") == [
+        (1, "gold", 1, "ZeroDivisionError: division by zero"),
+        (2, "catalog", 0, None),
+        (2, "gold", 0, None),
+    ]
 
     run.execute("second")
     banks_by_year = GoldTables(spark, lake.gold).read(BANK_PERFORMANCE)
@@ -183,18 +268,49 @@ def test_a_run_continues_at_its_first_unfinished_stage(monkeypatch, spark, banks
     assert spark.sql(february).isEmpty()
     LakeCatalog(spark, lake, "resumed").register()
     assert rows_of(spark.sql(february)) == [("late",)]
+    with parsed_card_export(spark, sources[1]) as cards:
+        audit = audit_lake(read_queue(spark, sources[0]), cards, banks, lake)
+    assert [fate for *_, fate in rows_of(audit.trail, "producer", "source_id", "fate")] == [
+        *["silver"] * 3,
+        "fraud_alert",
+        "quarantined",
+    ]
+    assert rows_of(audit.disagreements, "layer", "expected", "stored") == [("bronze", 0, 1)]
     with pytest.raises(ValueError, match="another lake"):
         LakeCatalog(spark, Lake(f"{lake.root}-other"), "resumed").register()
 
 
+def test_corrupt_lines_are_counted_and_sql_sees_what_the_library_sees(spark, lake):
+    sound = [body("a", sender_bank_code="SBÍ"), body("b", is_fraud="true", sender_bank_code="SBÍ", timestamp="soon")]
+    corrupt = [body("cut")[:-9], f"{body('trailing')} x", f"[{body('listed')}]", "null"]
+    put(lake.bronze, "year=2025/month=01/day=30/1.json", "\n".join([*sound, "", *corrupt]))
+    run = bronze_to_silver(spark, lake.bronze, lake.silver, lake.audit("silver"), lake.corrupt_lines)
+    assert rows_of(run, "records_read", "corrupt_lines", "silver_rows") == [(2, 4, 2)]
+    assert {line for (line,) in rows_of(spark.read.parquet(lake.corrupt_lines), "line")} == set(corrupt)
+
+    silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
+    for _ in range(2):
+        LakeCatalog(spark, lake, "agreeing").register()
+        totals = spark.sql("SELECT count(*), count_if(is_fraud), sum(amount) FROM agreeing_bronze.bronze")
+        assert rows_of(totals) == [(2, 0, 500.0)]
+        silver = spark.table("agreeing_silver.silver")
+        assert (silver.columns, silver.count()) == (SILVER.names, 2)
+        assert rows_of(silver.where("partition_bank = 'SBÍ'"), "transaction_id") == [("a",), ("b",)]
+
+
 def test_the_command_line_runs_the_lake_step_by_step(spark, lake, sources, tmp_path, capsys):
     samples.write_parquet(tmp_path / "banks.parquet", samples.BANKS, DIM_BANK)
+    samples.write_parquet(tmp_path / "next.parquet", samples.NEXT_BANKS, DATED_BANKS)
     put(str(tmp_path), "new/1.json", body("merged"))
+    put(str(tmp_path), "older/2025/01/30/caught.json", body("caught"))
     for command in (
         f"stream ingest --queue {sources[0]} --banks {tmp_path}/banks.parquet",
         f"redrive --queue {sources[0]} --banks {tmp_path}/banks.parquet",
         f"load-cards --export {sources[1]}",
         "silver",
+        f"audit --queue {sources[0]} --export {sources[1]} --banks {tmp_path}/banks.parquet --output {tmp_path}/audit",
+        f"import-alerts --store {tmp_path}/older",
+        f"update-banks --list {tmp_path}/next.parquet",
         "replay-month --year 2024 --month 1",
         "gold",
         f"merge --files {tmp_path}/new",
@@ -214,6 +330,7 @@ def test_the_command_line_runs_the_lake_step_by_step(spark, lake, sources, tmp_p
     assert "4004" in capsys.readouterr().out
     for table in (f"{lake.warehouse}/fact_payment", lake.table("enriched"), lake.table("strict")):
         assert spark.read.parquet(table).count() == 4
+    assert spark.read.parquet(f"{tmp_path}/audit").isEmpty()
     assert rows_of(spark.read.parquet(f"{tmp_path}/statement"), "transactions") == [(2,)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/exposure"), "silver_only", "alerts_only") == [(1, 1)]
 

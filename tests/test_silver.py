@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitlake.functions.values import finite
-from remitlake.operators.gold import METRICS, UPI_MARKET_SHARE
+from remitlake.operators.gold import METRICS, UPI_MARKET_SHARE, shared_subtotals
 from remitlake.operators.silver import rejected_records, silver_rows
 from remitlake.plans.gold import refresh_gold, silver_to_gold
 from remitlake.plans.merge import MAX_BROADCAST_BYTES, compact_silver, merge_records
 from remitlake.plans.silver import build_silver, build_strict_silver, replay_month
 from remitlake.plans.warehouse import load_star
+from remitlake.queries.gold import gold_incremental_refresh
 from remitlake.reports.consistency import gold_drift, silver_drift
 from remitlake.schemas import BRONZE, SILVER
 from remitlake.sources.bronze import restore_bronze
@@ -189,6 +190,15 @@ def test_a_merge_that_was_stopped_is_completed_by_the_next(monkeypatch, lake, br
     assert stored("transaction_id", "origin") == sorted(MERGED.items())
 
 
+def test_a_small_merge_opens_no_unrelated_file(spark, lake, bronze, build):
+    build(record("a"), record("unrelated", txn_timestamp=JULY))
+    merge_records(bronze(record("b")), lake.silver)
+    # The other month's file is corrupted for the test, so that opening it would fail.
+    next(Path(lake.silver).glob("*/partition_month=7/*/part-*")).write_text("no Parquet")
+    merge_records(bronze(record("a", amount="1"), record("b", amount="2")), lake.silver)
+    assert rows_of(SilverTable(spark, lake.silver).read_month(2024, 3), "amount") == [(1.0,), (2.0,)]
+
+
 def test_a_record_that_a_merge_rejected_blocks_later_merges(lake, bronze, build, stored):
     build(record("a"))
     merge_records(bronze(record("b", amount="0")), lake.silver)
@@ -295,6 +305,8 @@ def test_a_stopped_merge_holds_up_a_refresh_and_cannot_undo_a_replay(monkeypatch
         merge_records(bronze(earlier), lake.silver)
     with pytest.raises(RuntimeError, match="merge"):
         refresh_gold(spark, lake.silver, lake.gold)
+    with pytest.raises(RuntimeError, match="merge"):
+        silver_to_gold(spark, lake.silver, lake.gold, lake.audit("gold"))
     replay_month(bronze(old, earlier, record("lost")), lake.silver, 2024, 3)
     compact_silver(spark, lake.silver)
     assert stored("transaction_id", "partition_month") == [("a", 1), ("lost", 3)]
@@ -316,6 +328,35 @@ def test_replaying_a_month_touches_no_other(lake, bronze, build, stored):
     assert others.items() < data_files(lake.silver).items()
 
 
+def test_a_replay_stores_blockers_and_never_doubles_a_payment(lake, bronze, build, stored):
+    later, moved, blocker = record("moved", txn_timestamp=JULY), record("moved"), record("x", amount="0")
+    build(later)
+    with pytest.raises(RuntimeError, match="2024-07"):
+        replay_month(bronze(later, moved, blocker), lake.silver, 2024, 3)
+    for month in (7, 3):
+        replay_month(bronze(later, moved, blocker), lake.silver, 2024, month)
+    merge_records(bronze(record("x", txn_timestamp=JULY)), lake.silver)
+    assert stored("transaction_id", "partition_month") == [("moved", 3)]
+
+
+def test_the_refresh_query_reads_and_restamps_only_what_changed(monkeypatch, spark, lake, tmp_path):
+    def noting_months(silver):
+        months_read.append(rows_of(silver.select("partition_month").distinct()))
+        return shared_subtotals(silver)
+
+    months_read = []
+    file = {"object_path": "x.json", "written_at": samples.NOON, "file_text": samples.body("new", timestamp=JULY)}
+    records = [record("march"), record("july", txn_timestamp=JULY)]
+    folder = samples.write_extracts(tmp_path / "extracts", bronze=records, files=[file])
+    monkeypatch.setattr("remitlake.queries.gold.new_lake", lambda _: lake)
+    monkeypatch.setattr("remitlake.plans.gold.shared_subtotals", noting_months)
+
+    assert rows_of(gold_incremental_refresh(spark, folder), "partition_month", "total_transactions") == [(3, 1), (7, 2)]
+    assert months_read == [[(3,), (7,)], [(7,)]]
+    stamps = dict(rows_of(GoldTables(spark, lake.gold).read(UPI_MARKET_SHARE), "partition_month", "created_at"))
+    assert stamps[3] < stamps[7]
+
+
 def test_drift_shows_in_the_month_of_any_changed_value_until_that_is_replayed(spark, lake, bronze, build):
     def drift() -> list[tuple]:
         months = silver_drift(records, SilverTable(spark, lake.silver).read())

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from remitlake.plans.bank_history import apply_bank_list
 from remitlake.plans.gold import publish_metrics
 from remitlake.plans.silver import write_silver
 from remitlake.reports.stored import REPORTS, Layers
@@ -31,6 +32,7 @@ def layers(spark, banks, categories, folder, tmp_path_factory) -> Layers:
     lake, bronze = Lake(str(tmp_path_factory.mktemp("lake"))), Extracts(spark, folder).bronze()
     restore_bronze(bronze, lake.bronze)
     publish_metrics(write_silver(bronze, lake.silver).read(), lake.gold)
+    apply_bank_list(banks, lake.bank_history)
     return Layers(spark, lake, banks, categories)
 
 

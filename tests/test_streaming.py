@@ -13,7 +13,8 @@ from remitlake.schemas import QUEUE
 from remitlake.sources.layout import Lake
 from remitlake.sources.queue import read_queue_stream
 from remitlake.sources.silver import SilverTable
-from remitlake.streaming import event_velocity, ingest, monitors, payments, record_store
+from remitlake.streaming import dead_letters, event_velocity, ingest, monitors, payments, record_store
+from remitlake.streaming.replay import replay_queue
 from remitlake.streaming.silver_upsert import start_silver_upsert
 from tests import samples
 from tests.compare import assert_matches_sql, data_files, rows_of, run_sql
@@ -99,6 +100,7 @@ def test_the_ingest_writes_each_alert_rejection_and_count_once(spark, lakes, arc
     lake = lakes["ingest"]
     assert_matches_sql(ingest.read_counters(spark, lake), queue_sql.BATCH_COUNTERS, archive)
     assert_matches_sql(spark.read.parquet(lake.outbox("alerts")), queue_sql.ALERT_MESSAGES, archive, ["micro_batch"])
+    assert_matches_sql(dead_letters.read_dead_letters(spark, lake), queue_sql.LIVE_DEAD_LETTERS, archive)
     rejected = f"""
         SELECT delivery_id, body, reason FROM ({queue_sql.DELIVERY_OUTCOMES}) JOIN queue_messages USING (delivery_id)
         WHERE outcome <> 'valid'"""
@@ -143,6 +145,46 @@ def test_only_a_changed_repeat_rewrites_a_file(queue):
     assert list(amounts.values()) == [{250.0}]
 
 
+def test_the_follower_takes_over_a_record_that_was_replaced_in_place(spark, queue):
+    def followed(*deliveries: dict) -> list[tuple]:
+        queue.deliver(*deliveries)
+        start_silver_upsert(spark, queue.lake).awaitTermination()
+        return rows_of(SilverTable(spark, queue.lake.silver).read(), "transaction_id", "amount")
+
+    assert followed(delivery(1, body("a")), delivery(2, body("b"))) == [("a", 250.0), ("b", 250.0)]
+    assert followed(delivery(3, body("b", amount=9), 400)) == [("a", 250.0), ("b", 9.0)]
+
+
+def test_disorder_stops_the_ingest_until_it_is_allowed(spark, banks, queue):
+    queue.deliver(delivery(1, body("a"), 600))
+    with pytest.raises(StreamingQueryException, match="1 deliveries are out of order"):
+        queue.deliver(delivery(2, body("b")), delivery(3, body("c"), 600))
+    deliveries = read_queue_stream(spark, str(queue.folder / "queue"))
+    ingest.start_ingest(deliveries, banks, queue.lake, allow_disorder=True).awaitTermination()
+    assert ingest.read_routes(spark, queue.lake).count() == 3
+
+
+def test_rejections_count_however_late_their_file_comes(spark, banks, tmp_path):
+    queue = Queue(spark, banks, tmp_path, "reject_monitor")
+    for number, days in enumerate((3, 6, 0)):
+        queue.deliver(delivery(number, "?", days * 86_400))
+    assert rows_of(monitors.read_reject_notices(spark, queue.lake), "deliveries") == [(1,)] * 3
+
+
+def test_an_unsorted_archive_is_replayed_in_order_and_in_few_files(spark, deliveries, tmp_path):
+    def note(batch, _number: int) -> None:
+        batches.append(batch.selectExpr("min(received_at)", "max(received_at)", "count(DISTINCT file)").first())
+
+    def start(stream):
+        writer = stream.selectExpr("*", "_metadata.file_path AS file").writeStream.foreachBatch(note)
+        return writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))
+
+    batches, shuffled = [], random.Random(0).sample(deliveries, len(deliveries))
+    replay_queue(samples.frame(spark, shuffled, QUEUE).repartition(8), start, min_slices=3)
+    assert [files for *_, files in batches] == [1, 1, 1]
+    assert batches[0][1] < batches[1][0] and batches[1][1] < batches[2][0]
+
+
 def test_a_stop_between_two_writes_loses_and_doubles_nothing(monkeypatch, spark, queue):
     queue.deliver(*[delivery(n, body(f"t{n}"), n) for n in range(3)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
