@@ -4,7 +4,6 @@ Each stage takes the documents that the one before it kept, and the folder that
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from remitlake.llm import bpe
 from remitlake.llm.decontamination import drop_contaminated
