@@ -24,6 +24,7 @@ from remitlake.llm.batches import Batches, map_batches, slices
 from remitlake.llm.frames import valid_text
 
 PART = "struct<type string, text string, uri string, width long, height long, seconds double, pages long>"
+_FLAT_PART = "struct<piece string, kind string, uri string, tokens long>"
 
 # The markers that open and close a turn. Any other role is spelled out, between the first two of `_NAMED_ROLE`.
 _MARKERS = {"system": ("[SYSTEM]", "[/SYSTEM]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
@@ -35,7 +36,7 @@ CONTROL_STRINGS = (*sum(_MARKERS.values(), ("<s>",)), *_NAMED_ROLE, *_PLACEHOLDE
 _REST_OF_CONTROL = rf"(?=\\*(?:{'|'.join(re.escape(control[1:]) for control in CONTROL_STRINGS)}))"
 _ESCAPED = re.compile(rf"([\[<])\\{_REST_OF_CONTROL}")
 _TURN = re.compile(
-    "|".join(f"{re.escape(opening)}(?P<{role}>.*?){re.escape(closing)}" for role, (opening, closing) in _MARKERS.items())
+    "|".join(f"{re.escape(first)}(?P<{role}>.*?){re.escape(last)}" for role, (first, last) in _MARKERS.items())
     + "|{}(?P<role>.*?){}(?P<named>.*?){}".format(*map(re.escape, _NAMED_ROLE)),
     re.DOTALL,
 )
@@ -134,7 +135,7 @@ class Flattener(PartVisitor):
 
     @staticmethod
     def _flat(piece: Column, kind: str | None, uri: Column, tokens: Column) -> Column:
-        return F.struct(piece, F.lit(kind), uri, tokens).cast("struct<piece string, kind string, uri string, tokens long>")
+        return F.struct(piece, F.lit(kind), uri, tokens).cast(_FLAT_PART)
 
 
 def text_parts(text: Column | str) -> Column:
@@ -203,8 +204,8 @@ def _rendering() -> dict[str, Column]:
         offset = _total(F.transform(F.slice("flat", 1, index), lambda earlier: F.length(earlier["piece"]) + 1))
         return F.when(part["kind"].isNotNull(), part.dropFields("piece").withField("offset", offset))
 
-    attachments = F.array_compact(F.transform("flat", attachment))
-    return {"opening": opening, "body": F.array_join("flat.piece", "\n"), "closing": closing, "attachments": attachments}
+    body, attachments = F.array_join("flat.piece", "\n"), F.array_compact(F.transform("flat", attachment))
+    return {"opening": opening, "body": body, "closing": closing, "attachments": attachments}
 
 
 def parse_turns(text: str) -> Iterator[tuple[str, str]]:

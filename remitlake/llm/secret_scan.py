@@ -62,9 +62,9 @@ _TRANSITIONS = (
 
 # Where candidates overlap, the one that starts first counts, then the longer, then the kind listed first.
 _CANDIDATES = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{40,}[A-Za-z0-9+/=])"),
+    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{40,}[A-Za-z0-9+/=])"),
     "url_password": re.compile(r"://[^\s:/@]*:([^\s/@]+)@"),
-    "assignment": re.compile(r"""[:=][ \t]{0,8}["'`]?(?!//)((?:(?!["'`,;&])[!-~]){8,})"""),
+    "assignment": re.compile(r"""[:=][ \t]{0,8}["'`]?(?!//)([^\x00-\x20"'`,;&\x7F-\U0010FFFF]{8,})"""),
     "token": re.compile(r"(?<![\w+/-])([\w+/-]{20,}(?:\.[\w-]{20,})*={0,2})", re.ASCII),
 }
 _CONTEXT_CHARS = 48
@@ -103,7 +103,9 @@ def train_secret_model(
     return SecretModel(fit_ensemble(RandomForestClassifier(numTrees=trees, maxDepth=10, seed=1), examples), dictionary)
 
 
-def scan_secrets(documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+def scan_secrets(
+    documents: DataFrame, model: SecretModel, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Every candidate in each `doc_id`'s whole `text`: its `kind`, `start`, `end`, `score` and whether it `is_secret`.
 
     Positions count code points from 0. The value is not repeated; its `sha256` finds it again elsewhere.
@@ -189,4 +191,5 @@ def _with_features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:
     for cue in _CUES:
         neighbours += [as_words(before).rlike(rf"\b(?:{cue})(?: \S+){{0,{gap}}}$") for gap in (0, 2)]
         neighbours += [as_words(after).rlike(rf"^(?:\S+ ){{0,2}}(?:{cue})\b")]
-    return findings.withColumn("features", feature_vector([F.length(value), *transitions, coverage, *paths, *neighbours]))
+    features = F.length(value), *transitions, coverage, *paths, *neighbours
+    return findings.withColumn("features", feature_vector(features))

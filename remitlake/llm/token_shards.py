@@ -67,8 +67,9 @@ def read_documents(spark: SparkSession, folder: str, packed: bool = False) -> Da
     """Each stored document's `doc_id`, `start` in the stream, `n_tokens` and `ids`. A damaged frame is an error."""
     frames = _manifest(spark, folder)
     tasks = max(spark.sparkContext.defaultParallelism, frames.count() // _FRAMES_PER_TASK)
+    work = partial(_read_documents, Files(spark).address(folder), packed)
     schema = f"doc_id long, start long, n_tokens long, ids {id_type(packed)}"
-    return map_batches(frames.repartition(tasks), partial(_read_documents, Files(spark).address(folder), packed), schema)
+    return map_batches(frames.repartition(tasks), work, schema)
 
 
 def read_span(spark: SparkSession, folder: str, begin: int, end: int) -> DataFrame:
@@ -76,8 +77,7 @@ def read_span(spark: SparkSession, folder: str, begin: int, end: int) -> DataFra
 
     Only the blocks that the span touches are decoded.
     """
-    start = F.col("start")
-    frames = _manifest(spark, folder).where(F.greatest(start, F.lit(begin)) < F.least(start + F.col("n_tokens"), F.lit(end)))
+    frames = _manifest(spark, folder).where(f"greatest(start, {begin:d}) < least(start + n_tokens, {end:d})")
     work = partial(_read_span, Files(spark).address(folder), begin, end)
     return map_batches(frames, work, f"start long, ids {id_type(packed=False)}")
 

@@ -116,4 +116,5 @@ def _with_features(urls: DataFrame, suffixes: DataFrame, block_rate: float) -> D
     parameters = [F.regexp_count(query, F.lit("[^&;]+")), F.regexp_count(query, F.lit(r"=\d+(?:[&;]|$)"))]
     suffix = [F.length("suffix"), F.col("suffix_share"), F.coalesce("suffix_block_rate", F.lit(block_rate))]
     features = feature_vector([*lengths, *depths, *ratios, _entropy("url"), _entropy("host"), *parameters, *suffix])
-    return urls.withColumns(_parts()).join(broadcast_if_few(suffixes), "suffix", "left").withColumn("features", features)
+    described = urls.withColumns(_parts()).join(broadcast_if_few(suffixes), "suffix", "left")
+    return described.withColumn("features", features)

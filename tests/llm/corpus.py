@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SYLLABLES = "ba ke li mo nu pra sti vo wen zu dé rö".split()
-_FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2009", "\u0301", "\u088f", "\x00", "'s", "'", ".", ","]
+_FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2009", "\u0301", "\u088f", "\x00"]
+_FRAGMENTS += ["'s", "'", ".", ",", "!", "*"]
 _FRAGMENTS += ["a", "The", "É", "ß", "µ", "İ", "Σ", "×", "7", "²", "語", "🙂", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 
 ODD_TEXTS = [None, "", " \n ", "a <|endoftext|> b", "Grüße,  世界 🙂\r\n", "a" * 30_001, "Many words. " * 200_000]

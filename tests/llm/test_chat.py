@@ -5,7 +5,14 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from remitlake.llm.chat import CONTROL_STRINGS, PART, conversation_digests, format_conversations, parse_turns, text_parts
+from remitlake.llm.chat import (
+    CONTROL_STRINGS,
+    PART,
+    conversation_digests,
+    format_conversations,
+    parse_turns,
+    text_parts,
+)
 from tests.llm.corpus import table
 
 TURNS = "conv_id long, turn long, role string"
@@ -22,7 +29,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "audio", "uri": "purr.wav", "seconds": 1.5},
     ]
     answered = [{"text": "Yes"}, {"type": "document", "uri": "cats.pdf", "pages": 2}]
-    odd = [None, {"type": "video", "uri": "v"}, {"type": "image", "width": -4}, {"type": "audio", "seconds": float("nan")}]
+    odd = [None, {"type": "video", "uri": "v"}, {"type": "image", "width": -4}]
+    odd += [{"type": "audio", "seconds": float("nan")}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (1, 2, "tool", odd), (1, 3, "system", None)]
     turns = table(spark, rows, f"{TURNS}, parts array<{PART}>").withColumns(dict.fromkeys(("flat", "body"), F.lit(0)))
     (formatted,) = format_conversations(turns, learn_end=True).collect()
@@ -65,12 +73,13 @@ def test_no_text_forges_a_turn_and_a_huge_conversation_is_split(spark):
     for conv_id, talk in talks.items():
         turns = "".join(f"{who or ''}\n{text or ''}\n" for who, text in talk).encode()
         learned = "".join(text or "" for who, text in talk if who == "assistant")
-        expected.add((conv_id, len(talk), sha256(turns).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()))
+        turns_digest, loss_digest = sha256(turns).hexdigest(), sha256(learned.encode()).hexdigest()
+        expected.add((conv_id, len(talk), turns_digest, len(learned), loss_digest))
     assert {tuple(row)[:5] for row in conversation_digests(formatted).collect()} == expected
 
 
 def test_ties_are_ordered_by_content_and_turns_without_a_number_come_last(spark):
-    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "system", "c")]
+    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 0, "system", "c")]
     segments = format_conversations(plain_turns(spark, rows)).orderBy(F.asc_nulls_last("segment")).collect()
     assert [text for segment in segments for _, text in parse_turns(segment.text)] == ["c", "a", "a", "b", "z"]
 

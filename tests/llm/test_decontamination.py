@@ -64,5 +64,6 @@ def test_each_row_is_dropped_or_kept_by_its_own_text(spark):
 
 
 def test_an_empty_side_has_no_leaks(spark):
-    assert contamination_report(documents(spark, [(1, "a")]), table(spark, [], BENCHMARK)).collect() == [(1, False, 0, 0)]
+    report = contamination_report(documents(spark, [(1, "a")]), table(spark, [], BENCHMARK))
+    assert report.collect() == [(1, False, 0, 0)]
     assert find_leaks(documents(spark, []), table(spark, [(1, "a")], BENCHMARK)).collect() == []

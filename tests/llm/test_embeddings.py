@@ -55,7 +55,8 @@ def test_crowded_buckets_copies_and_chains_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     crowd = turned(unit_rows(np.ones((150, 16))), 0.995, draw)
     arc = np.pad([(np.cos(angle), np.sin(angle)) for angle in np.arange(12) * 0.25], ((0, 0), (0, 14)))
-    vectors = draw.permutation(np.vstack([crowd, np.repeat(crowd[:2], 30, axis=0), arc, draw.standard_normal((60, 16))]))
+    copies = np.repeat(crowd[:2], 30, axis=0)
+    vectors = draw.permutation(np.vstack([crowd, copies, arc, draw.standard_normal((60, 16))]))
     links = np.argwhere(np.triu(unit_rows(vectors) @ unit_rows(vectors).T >= 0.9, 1)).tolist()
     classes, degrees = components(range(len(vectors)), links), Counter(end for link in links for end in link)
     found = embedding_duplicates(table(spark, enumerate(vectors), VECTORS), block_size=40)
@@ -64,8 +65,8 @@ def test_crowded_buckets_copies_and_chains_equal_brute_force(spark):
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (None, [1.0, 1.0])]
-    rows += [(23, [-1.0, 2.0]), (23, [-1.0, 2.0]), (23, [1.0, 1.0])]
+    rows = [*enumerate(unusable), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
+    rows += [(None, [1.0, 1.0]), (23, [-1.0, 2.0]), (23, [-1.0, 2.0]), (23, [1.0, 1.0])]
     found = embedding_duplicates(table(spark, rows, VECTORS).withColumns({"id": F.lit(0), "kept": F.lit(0)}))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(12), 22, 23)]
     assert sorted(found.collect()) == sorted([*alone, (20, 1, 20, True), (21, 1, 20, False)])

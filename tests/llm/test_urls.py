@@ -74,4 +74,5 @@ def test_without_labels_everything_is_allowed(spark):
     nothing = table(spark, [], LABELLED)
     untrained = train_url_model(nothing)
     assert judge_urls(nothing, untrained).collect() == []
-    assert {row.verdict for row in judge_urls(table(spark, made_up_urls(2, 20), LABELLED), untrained).collect()} == {"allow"}
+    judged = judge_urls(table(spark, made_up_urls(2, 20), LABELLED), untrained)
+    assert {row.verdict for row in judged.collect()} == {"allow"}
