@@ -48,6 +48,7 @@ _STEM_BYTES = (5, 7)
 # A feature is used if its G statistic against the label reaches this value, which chance does once in a hundred.
 _SIGNIFICANT = 6.63
 _RIDGE = 0.1
+_EXAMPLES_PER_TASK = 10_000
 _ROWS = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
 
 
@@ -90,7 +91,8 @@ def train_toxicity(
         _, identity_features, _ = _occurrences(pa.array([" ".join(terms) for terms in identities], pa.string()))
         vocabulary = np.union1d(_telling_features(examples, toxic / total, max_features), identity_features)
         rows = map_batches(examples, partial(_training_rows, vocabulary, identities, pairing), _ROWS)
-        rows = stored(rows, f"{folder}/rows")
+        # Each step of the optimiser is a job, which the sparse rows keep busy only if a task has many.
+        rows = stored(rows, f"{folder}/rows").coalesce(math.ceil(total / _EXAMPLES_PER_TASK))
         ridge = _RIDGE / rows.agg(F.sum("weight")).first()[0]
         fitted = LogisticRegression(weightCol="weight", regParam=ridge, standardization=False, maxIter=50).fit(rows)
         return ToxicityModel(vocabulary, fitted.coefficients.toArray()[:-1], fitted.intercept)
