@@ -11,7 +11,7 @@ with both labels, which adds log cosh(change / 2) to the loss.
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,12 +45,15 @@ _NOT_WORDS = folding(bytes(byte for byte in range(128) if not chr(byte).isalnum(
 _NOT_WORDS_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _STEM_BYTES = (5, 7)
-# A feature is used if its G statistic against the label reaches this value, which chance does once in a hundred.
-_SIGNIFICANT = 6.63
+# A feature's evidence is the G statistic of its uses against the label. One text counts for a few uses at most.
+_MOST_USES = 5
+_LEAST_EVIDENCE, _FULL_EVIDENCE = 6.63, 60
 _RIDGE = 0.1
 _EXAMPLES_PER_TASK = 10_000
 _ROWS = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
 
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -62,8 +65,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        rows, columns, values = _vectors(texts, self.vocabulary)
-        logits = self.intercept + np.bincount(rows, values * self.weights[columns], len(texts))
+        rows, _, terms = _vectors(texts, self.vocabulary, self.weights)
+        logits = self.intercept + np.bincount(rows, terms, len(texts))
         return np.exp(-np.logaddexp(0, -logits))
 
 
@@ -84,18 +87,22 @@ def train_toxicity(
     """
     with scratch_folder(documents.sparkSession, "toxicity") as folder:
         examples = on_all_cores(_examples(documents, labels, max_examples, folder))
-        total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        size = F.coalesce(F.length("text"), F.lit(0)) + 1
+        figures = F.count("*"), F.count_if(F.col("label") == 1), F.sum(size * F.col("label")) / F.sum(size)
+        total, toxic, toxic_share = examples.agg(*figures).first()
         if not 0 < toxic < total:
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log((toxic + 0.5) / (total - toxic + 1.5)))
 
         _, identity_features, _ = _occurrences(pa.array([" ".join(terms) for terms in identities], pa.string()))
-        vocabulary = np.union1d(_telling_features(examples, toxic / total, max_features), identity_features)
-        rows = map_batches(examples, partial(_training_rows, vocabulary, identities, pairing), _ROWS)
+        scaled = dict.fromkeys(identity_features.tolist(), 1.0) | _telling_features(examples, toxic_share, max_features)
+        vocabulary, scales = np.fromiter(scaled, np.int64), np.fromiter(scaled.values(), float)
+        vectors = partial(_vectors, vocabulary=vocabulary, scales=scales)
+        rows = map_batches(examples, partial(_training_rows, vectors, len(scaled) + 1, identities, pairing), _ROWS)
         # Each step of the optimiser is a job, which the sparse rows keep busy only if a task has many.
         rows = stored(rows, f"{folder}/rows").coalesce(math.ceil(total / _EXAMPLES_PER_TASK))
         ridge = _RIDGE / rows.agg(F.sum("weight")).first()[0]
         fitted = LogisticRegression(weightCol="weight", regParam=ridge, standardization=False, maxIter=50).fit(rows)
-        return ToxicityModel(vocabulary, fitted.coefficients.toArray()[:-1], fitted.intercept)
+        return ToxicityModel(vocabulary, fitted.coefficients.toArray()[:-1] * scales, fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -151,7 +158,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(features).view(np.int64), np.diff(words.offsets)
 
 
-def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _vectors(texts: pa.Array, vocabulary: np.ndarray, scales: np.ndarray) -> Cells:
     """The row, column and value that each occurrence adds to the texts' feature vectors.
 
     Values fall with the root of the length: a long text is neither condemned by chance hits nor diluted to nothing.
@@ -159,7 +166,8 @@ def _vectors(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     rows, features, lengths = _occurrences(texts)
     columns = pc.index_in(pa.array(features), pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(columns >= 0)
-    return rows[known], columns[known], 10 / np.sqrt(lengths[rows[known]] + 20)
+    rows, columns = rows[known], columns[known]
+    return rows, columns, 10 * scales[columns] / np.sqrt(lengths[rows] + 20)
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, folder: str) -> DataFrame:
@@ -174,30 +182,38 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, folder
 def _count_features(batches: Batches) -> Batches:
     for batch in slices(batches):
         rows, features, _ = _occurrences(batch["text"])
-        present = pa.table({"feature": features, "row": rows}).group_by(["feature", "row"], False).aggregate([])
-        labelled = present.append_column("label", batch["label"].take(present["row"]))
-        counts = labelled.group_by("feature", False).aggregate([("label", "sum"), ("label", "count")])
-        yield from counts.select(["feature", "label_sum", "label_count"]).to_batches()
+        uses = pa.table({"feature": features, "row": rows}).group_by(["feature", "row"], use_threads=False)
+        uses = uses.aggregate([([], "count_all")])
+        counted = np.minimum(uses["count_all"].to_numpy(), _MOST_USES)
+        toxic = counted * batch["label"].to_numpy()[uses["row"].to_numpy()]
+        totals = pa.table({"feature": uses["feature"], "uses": counted, "toxic": toxic}).group_by("feature", False)
+        yield from totals.aggregate([("uses", "sum"), ("toxic", "sum"), ([], "count_all")]).to_batches()
 
 
-def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    counts = map_batches(examples, _count_features, "feature long, label_sum double, label_count long")
-    totals = counts.groupBy("feature").agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("texts"))
+def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> dict[int, float]:
+    """The features with most evidence, each with a scale that makes the ridge favour it over chance ones."""
+    counts = map_batches(examples, _count_features, "feature long, uses_sum long, toxic_sum double, count_all long")
+    totals = counts.groupBy("feature").sum(*counts.columns[1:]).toDF("feature", "uses", "toxic", "texts")
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / (F.col("texts") * share))).otherwise(0)
+        return F.when(seen > 0, 2 * seen * F.log(seen / (F.col("uses") * share))).otherwise(0)
 
-    evidence = surprise(F.col("toxic"), toxic_share) + surprise(F.col("texts") - F.col("toxic"), 1 - toxic_share)
-    best = totals.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "feature").limit(max_features)
-    return np.array([row.feature for row in best.collect()], np.int64)
+    evidence = surprise(F.col("toxic"), toxic_share) + surprise(F.col("uses") - F.col("toxic"), 1 - toxic_share)
+    telling = totals.withColumn("evidence", evidence).where(f"texts > 1 AND evidence >= {_LEAST_EVIDENCE}")
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()
+    return {row.feature: math.sqrt(min(row.evidence, _FULL_EVIDENCE) / _LEAST_EVIDENCE) for row in best}
 
 
 def _training_rows(
-    vocabulary: np.ndarray, identities: Sequence[Sequence[str]], pairing: float, batches: Batches
+    vectors: Callable[[pa.Array], Cells],
+    size: int,
+    identities: Sequence[Sequence[str]],
+    pairing: float,
+    batches: Batches,
 ) -> Batches:
     terms = "|".join(re.escape(term) for line in identities for term in line)
     for batch in slices(batches):
-        yield _rows(batch["label"].to_numpy(), 1.0, len(vocabulary) + 1, *_vectors(batch["text"], vocabulary))
+        yield _rows(batch["label"].to_numpy(), 1.0, size, *vectors(batch["text"]))
         if pairing and terms:
             naming = pc.match_substring_regex(batch["text"], rf"(^|\PL)({terms})(\PL|$)", ignore_case=True)
             texts = batch["text"].filter(naming).to_pylist()
@@ -208,17 +224,17 @@ def _training_rows(
                 for copy in copies
             ]
             for part in slices([pa.RecordBatch.from_pylist(pairs)]):
-                yield from _pair_rows(part, vocabulary)
+                yield from _pair_rows(part, vectors, size)
 
 
-def _pair_rows(pairs: pa.RecordBatch, vocabulary: np.ndarray) -> Batches:
+def _pair_rows(pairs: pa.RecordBatch, vectors: Callable[[pa.Array], Cells], size: int) -> Batches:
     """Each pair's difference, in both directions and with both labels. An added last column cancels the intercept."""
-    count, sides = pairs.num_rows, [_vectors(pairs[side], vocabulary) for side in ("sentence", "copy")]
-    marks = np.arange(count), np.full(count, len(vocabulary)), np.full(count, 10.0)
+    count, sides = pairs.num_rows, [vectors(pairs[side]) for side in ("sentence", "copy")]
+    marks = np.arange(count), np.full(count, size - 1), np.full(count, 10.0)
     for plus, (rows, columns, values) in (sides, sides[::-1]):
         cells = [np.concatenate(parts) for parts in zip(plus, (rows, columns, -values), marks)]
         for label in (0.0, 1.0):
-            yield _rows(np.full(count, label), pairs["weight"].to_numpy() / 4, len(vocabulary) + 1, *cells)
+            yield _rows(np.full(count, label), pairs["weight"].to_numpy() / 4, size, *cells)
 
 
 def _rows(
