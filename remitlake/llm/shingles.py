@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from remitlake.llm.batches import Batches, lists, map_batches, offsets_of, owners_of, pack, slices, unpack
@@ -23,6 +23,8 @@ _WHITE_SPACE = folding(b" \t\n\x0b\x0c\r")
 
 _SHINGLES_PER_BUCKET = 1_000_000
 _LEAST_BUCKETS = 64
+# Beyond so many buckets, a task takes several, one after the other.
+_MOST_TASKS = 200_000
 # Counts of documents per shingle are kept in a byte, in which this value stands for "so many or more".
 _MANY = 255
 # Hot shingles are spotted in one of so many occurrences, and the hottest are spread over all buckets.
@@ -78,12 +80,15 @@ def shared_sets(texts: DataFrame, described: DataFrame, members: DataFrame, widt
     def gather(cells: pa.Table, sets: pa.Table) -> pa.Table:
         return _gather_sets(cells, sets, percent)
 
-    dealt = map_batches(texts, partial(_deal, width, hot, buckets), "bucket long, shingle binary, id binary")
-    shared = dealt.groupBy("bucket").applyInArrow(count, "bucket long, shingle binary, id binary, holders binary")
+    def evenly(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+
+    dealt = map_batches(texts, partial(_deal, width, hot, buckets), "bucket int, shingle binary, id binary")
+    shared = evenly(dealt).applyInArrow(count, "bucket int, shingle binary, id binary, holders binary")
     representatives = members.where("id = representative AND size > 0")
-    sets = representatives.select((F.col("draw") % buckets).alias("bucket"), "id", "size", "copies")
+    sets = representatives.select((F.col("draw") % buckets).cast("int").alias("bucket"), "id", "size", "copies")
     schema = "id long, size long, copies long, shingles binary, key array<long>"
-    return shared.groupBy("bucket").cogroup(sets.groupBy("bucket")).applyInArrow(gather, schema)
+    return evenly(shared).cogroup(evenly(sets)).applyInArrow(gather, schema)
 
 
 def _draws(ids: np.ndarray) -> np.ndarray:
@@ -125,7 +130,7 @@ def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
     offsets = np.append(firsts, len(bucket))
     packed = {name: pack(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[firsts], **packed})
+    return pa.record_batch({"bucket": bucket[firsts].astype(np.int32), **packed})
 
 
 def _deal(width: int, hot: Broadcast, buckets: int, batches: Batches) -> Batches:
