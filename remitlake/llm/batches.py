@@ -21,12 +21,19 @@ Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 * 1024**2
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 _SHIPPING = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once, so that it need not be installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library's source to the executors, once, so that it need not be installed on them.
+
+    Unless the session has chosen a size, Arrow batches are also kept small. At Spark's 64 MB, the buffers on
+    either side of each Python worker take more memory than the work itself.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES * 7 // 4))
     with _SHIPPING:
         if spark.sparkContext in _SHIPPED:
             return
@@ -42,8 +49,15 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that calls into this library."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+
+    def work_and_release(batches: Batches) -> Batches:
+        # Workers outlive their tasks, and Arrow's allocator would hold on to its peak.
+        for batch in work(batches):
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    prepare_workers(frame.sparkSession)
+    return frame.mapInArrow(work_and_release, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:

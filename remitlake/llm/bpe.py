@@ -9,6 +9,7 @@ the ids are read off backwards, from one last token to the one before.
 
 import json
 from array import array
+from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import count
 
@@ -29,7 +30,9 @@ from remitlake.llm.word_cache import WordCache, flat_ids, id_column, id_type, is
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _NEVER = 1 << 30
-_MOST_PAIRS = 300_000
+# A prime above any id, so that both tokens of a pair affect the low bits of its number.
+_PAIR_BASE = 1_000_000_007
+_MOST_PAIRS = 160_000
 
 
 def byte_alphabet() -> dict[int, int]:
@@ -56,7 +59,7 @@ def encode(documents: DataFrame, tokenizer: str, packed: bool = False, with_deco
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """The `text` of each `doc_id`'s `ids`, packed or not, with special tokens spelled out.
 
-    Null ids give an empty text. Ids that the vocabulary lacks are skipped, and broken characters become U+FFFD.
+    A null list gives an empty text. Null and unknown ids are skipped, and broken characters become U+FFFD.
     """
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
     return map_batches(rows, partial(_decode, _shared(encoded, tokenizer)), "doc_id long, text string")
@@ -98,6 +101,20 @@ def _decode(definition: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "text": codec.decode(*flat_ids(batch["ids"]))})
 
 
+class _PairTests(dict):
+    """The outcomes of a test for the pairs of tokens seen lately, each pair as one number."""
+
+    def __init__(self, test: Callable[[int, int], bool]) -> None:
+        super().__init__()
+        self._test = test
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _MOST_PAIRS:
+            self.clear()
+        self[pair] = outcome = self._test(*divmod(pair, _PAIR_BASE))
+        return outcome
+
+
 class Codec:
     """One vocabulary's encoder and decoder. Bytes are handled as Latin-1 strings, which the automaton reads."""
 
@@ -121,7 +138,7 @@ class Codec:
         for token in self._origins:
             self._suffixes.add_word(spelled[token], (token, len(spelled[token])))
         self._suffixes.make_automaton()
-        self._compatible = lru_cache(_MOST_PAIRS)(self._stay_apart)
+        self._compatible = _PairTests(self._stay_apart)
 
         self._specials = {added["content"]: added["id"] for added in config.get("added_tokens", [])}
         longest_first = map(regex.escape, sorted(self._specials, key=len, reverse=True))
@@ -154,7 +171,7 @@ class Codec:
         for end, match in self._suffixes.iter(piece):
             if last[end] is None:
                 token, length = match
-                if length > end or compatible(last[end - length][0], token):
+                if length > end or compatible[last[end - length][0] * _PAIR_BASE + token]:
                     last[end] = match
 
         ids, end = [], len(piece) - 1

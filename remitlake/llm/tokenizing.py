@@ -40,16 +40,18 @@ def load_encoder(definition: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _takes_lower_case_words(json.loads(definition)):
-        return WordCache(_word_encoder(tokenizer)).encode
+        return _word_cache(tokenizer).encode
     return partial(_encode_whole_texts, tokenizer)
 
 
 def _takes_lower_case_words(config: dict) -> bool:
     normalizers = (config.get("normalizer") or {}).get("normalizers", [])
     splitters = (config.get("pre_tokenizer") or {}).get("pretokenizers", [])
-    return normalizers + splitters == _LOWER_CASE_WORDS and all(
-        is_one_word(token["content"]) and not (token["content"].isalpha() or token["single_word"] or token["normalized"])
-        for token in config.get("added_tokens", [])
+    added = config.get("added_tokens", [])
+    return (
+        normalizers + splitters == _LOWER_CASE_WORDS
+        and all(is_one_word(token["content"]) and not token["content"].isalpha() for token in added)
+        and not any(token["single_word"] or token["normalized"] for token in added)
     )
 
 
@@ -61,7 +63,7 @@ def _encode_whole_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarr
     return unpack(pa.array([_packed_ids(tokenizer, text or "") for text in texts.to_pylist()], pa.large_binary()), ID)
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+def _word_cache(tokenizer: Tokenizer) -> WordCache:
     tokenize, alphabet = tokenizer.model.tokenize, byte_alphabet()
 
     def encode_word(word: str) -> bytes:
@@ -74,4 +76,4 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
             piece = piece.encode().decode("latin-1").translate(alphabet)
         return array("I", [token.id for token in tokenize(piece)]).tobytes()
 
-    return encode_word
+    return WordCache(encode_word)

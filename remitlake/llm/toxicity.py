@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remitlake.llm.batches import Batches, lists, map_batches, owners_of, ship_library, slices
+from remitlake.llm.batches import Batches, lists, map_batches, owners_of, prepare_workers, slices
 from remitlake.llm.frames import broadcast_if_few, on_all_cores, stored, valid_text
 from remitlake.llm.words import Words, folding
 from remitlake.sources.workspace import scratch_folder
@@ -142,7 +142,7 @@ def _score(documents: DataFrame, model: ToxicityModel) -> Column:
         parts = [model.scores(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
         return pa.array(np.concatenate([np.empty(0), *parts]))
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return toxicity(valid_text(documents["text"]))
 
 

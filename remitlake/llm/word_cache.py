@@ -11,18 +11,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from remitlake.llm.batches import lists, offsets_of, pack, unpack
+from remitlake.llm.words import hash_spans
 
 ID = np.dtype("<u4")
 
-_MOST_WORDS = 500_000
-_LONGEST_WORD = 48
+_MOST_BYTES = 24 * 1024**2
+_SLOTS = 1 << 22
 
 # A text is cut where a byte's `_ENDS` and the next byte's `_BEGINS` have a bit in common.
 _BEFORE_SPACE, _BEFORE_STOP = 1, 2
+_STOPS = b'.,!?;:")*#$%&'
 _ENDS = bytes(_BEFORE_SPACE * (0x21 <= byte <= 0x7E) | _BEFORE_STOP * bytes([byte]).isalpha() for byte in range(256))
-_BEGINS = bytes(_BEFORE_SPACE * (byte in b" \n") | _BEFORE_STOP * (byte in b".,") for byte in range(256))
+_BEGINS = bytes(_BEFORE_SPACE * (byte in b" \n") | _BEFORE_STOP * (byte in _STOPS) for byte in range(256))
 
 
 def read_tokenizer(path: str) -> str:
@@ -41,13 +44,13 @@ def id_column(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
 
 
 def flat_ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The inverse of `id_column`. A null row is empty; a null id, or one beyond 32 unsigned bits, is an error."""
+    """The inverse of `id_column`. A null row is empty and a null id is skipped; ids must fit 32 unsigned bits."""
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
         return unpack(column, ID)
-    ids = column.flatten().cast(pa.uint32())
+    ids, offsets = column.flatten(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
     if ids.null_count:
-        raise ValueError("a list of token ids holds a null")
-    return ids.to_numpy(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+        ids, offsets = ids.drop_null(), offsets_of(ids.is_valid().to_numpy(zero_copy_only=False))[offsets]
+    return ids.cast(pa.uint32()).to_numpy(), offsets
 
 
 def word_cuts(data: np.ndarray) -> np.ndarray:
@@ -66,29 +69,44 @@ def is_one_word(text: str) -> bool:
     return text == text.strip() and not word_cuts(np.frombuffer(text.encode(), np.uint8)).any()
 
 
-class WordCache(dict):
-    """The packed ids of the words seen so far. It starts afresh when it is full."""
+class WordCache:
+    """The words seen so far and their packed ids, in flat arrays that take a fifth of a dictionary's memory.
+
+    A word's hash picks a slot, which names the last word that was entered there. When the cache is
+    full its later half goes, since common words come early.
+    """
 
     def __init__(self, encode_word: Callable[[str], bytes]) -> None:
-        super().__init__()
         self._encode_word = encode_word
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(word) <= _LONGEST_WORD:
-            self[word] = ids
-        return ids
+        self._words = self._ids = pa.array([b""])
+        self._slots = np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them. A null text is empty."""
-        if len(self) > _MOST_WORDS:
-            self.clear()
+        while self._words.nbytes + self._ids.nbytes > _MOST_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+            self._slots[self._slots >= kept] = 0
+
         data, bounds = unpack(texts, np.uint8)
         cuts = word_cuts(data)
         cuts[bounds] = True
         starts = np.flatnonzero(cuts)
         words = pack(data, starts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
-        ids, offsets = unpack(encoded.take(words.indices), ID)
+        entries = self._enter(words.dictionary)
+        ids, offsets = unpack(self._ids.take(entries).take(words.indices), ID)
         return ids, offsets[np.searchsorted(starts, bounds)]
+
+    def _enter(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word lies in the cache, once the new ones have been encoded."""
+        data, bounds = unpack(distinct, np.uint8)
+        slots = (hash_spans(data.tobytes(), bounds[:-1], np.diff(bounds)) % _SLOTS).astype(np.intp)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), distinct))
+        entries[new] = len(self._words) + np.arange(len(new))
+
+        words = distinct.take(new)
+        ids = pa.array(map(self._encode_word, words.cast(pa.string()).to_numpy(zero_copy_only=False)), pa.binary())
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
+        self._slots[slots[new]] = entries[new]
+        return entries

@@ -27,6 +27,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_spans(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of `content`."""
+    eight_bytes_at = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=(1,))
+    hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for done in range(0, min(lengths.max(initial=0), _LONG_WORD_BYTES), 8):
+        rest = np.flatnonzero(lengths > done) if done else slice(None)
+        piece = eight_bytes_at[starts[rest] + done] & _LOW_BYTES[np.minimum(lengths[rest] - done, 8)]
+        hashes[rest] = mixed(hashes[rest] ^ piece)
+    for span in np.flatnonzero(lengths > _LONG_WORD_BYTES):
+        hashes[span] = xxhash.xxh3_64_intdigest(content[starts[span] : starts[span] + lengths[span]])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as spans of `content`. Text i has the words `offsets[i]` to `offsets[i + 1]`."""
@@ -40,7 +53,7 @@ class Words:
     def of(cls, texts: pa.Array, table: bytes) -> Self:
         """Split the texts at the separators of a `folding` table. A null text has no words."""
         data, bounds = unpack(pc.binary_join_element_wise("", texts.cast(pa.string()), " "), np.uint8)
-        content = data.tobytes().translate(table) + b" " * 8
+        content = data.tobytes().translate(table) + b" "
         inside = np.frombuffer(content, np.uint8) != _SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts = edges[::2].copy()
@@ -49,13 +62,4 @@ class Words:
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its beginning."""
         lengths = self.lengths if first_bytes is None else np.minimum(self.lengths, first_bytes)
-        eight_bytes_at = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
-        hashes = lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        for done in range(0, min(lengths.max(initial=0), _LONG_WORD_BYTES), 8):
-            rest = np.flatnonzero(lengths > done) if done else slice(None)
-            piece = eight_bytes_at[self.starts[rest] + done] & _LOW_BYTES[np.minimum(lengths[rest] - done, 8)]
-            hashes[rest] = mixed(hashes[rest] ^ piece)
-        for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
-            start = self.starts[word]
-            hashes[word] = xxhash.xxh3_64_intdigest(self.content[start : start + lengths[word]])
-        return hashes
+        return hash_spans(self.content, self.starts, lengths)

@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from remitlake.llm import bpe, queries
+from remitlake.llm import bpe, queries, word_cache
 from remitlake.llm.word_cache import read_tokenizer
-from tests.llm.corpus import ODD_TEXTS, documents, tricky_texts
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,15 @@ def test_vocabularies_with_overlapping_and_unreachable_tokens_are_encoded_as_by_
     assert bpe.Codec(json.loads(merging.to_str())).encode_piece(text) == library_ids(merging, text)
 
 
+def test_a_cache_that_overflows_and_whose_slots_collide_changes_no_id(monkeypatch, library):
+    monkeypatch.setattr(word_cache, "_MOST_BYTES", 2000)
+    monkeypatch.setattr(word_cache, "_SLOTS", 64)
+    cache = word_cache.WordCache(lambda word: array("I", library_ids(library, word)).tobytes())
+    for seed in range(10):
+        text = " ".join(prose(seed, 300))
+        assert cache.encode(pa.array([text]))[0].tolist() == library_ids(library, text)
+
+
 def test_odd_rows_are_encoded_and_decoded_one_by_one(spark, library):
     rows = [*enumerate(ODD_TEXTS), (1, "twice"), (1, "twice"), (None, "no id")]
     encoded = bpe.encode(documents(spark, rows).withColumn("ids", F.lit("mine")), queries.BYTE_TOKENIZER)
@@ -64,9 +73,9 @@ def test_odd_rows_are_encoded_and_decoded_one_by_one(spark, library):
 
 
 def test_null_unknown_and_cut_off_ids_decode_as_in_the_library(spark, library):
-    rows = [(0, None), (1, [15496, 99_999, 995]), (2, library_ids(library, "a🙂")[:-1])]
+    rows = [(0, None), (1, [15496, 99_999, None, 995]), (2, library_ids(library, "a🙂")[:-1])]
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), queries.BYTE_TOKENIZER)
-    assert dict(decoded.collect()) == {doc_id: library.decode(ids or [], False) for doc_id, ids in rows}
+    assert dict(decoded.collect()) == {0: "", 1: "Hello world", 2: library.decode(rows[2][1], False)}
 
 
 def test_the_query_has_the_digests_of_the_library_on_the_whole_table(spark, extracts_folder, library):
