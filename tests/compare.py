@@ -10,9 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("bronze_payments", "queue_messages", "bronze_files", "card_history", "dim_bank", "dim_merchant")
-TABLES += ("dim_bank_next",)
-
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, with times as naive UTC whatever the machine's zone."""
@@ -50,8 +47,8 @@ def _is_same(left: object, right: object) -> bool:
 def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
