@@ -137,7 +137,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, items: DataFrame) -> Data
     present = suspects.withColumn("words", _words("text")).select("row", own)
 
     sought = items.select("item", "miss", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    relevant = present.join(broadcast_if_few(sought.select("shingle")), "shingle", "left_semi")
+    hashes = broadcast_if_few(sought.select(F.xxhash64("shingle").alias("hash")))
+    relevant = present.join(hashes, F.xxhash64("shingle") == F.col("hash"), "left_semi")
     matches = candidates.join(sought, "item").join(relevant, ["row", "shingle"], "left_semi")
     contained = matches.groupBy("row", "item", "miss", "size").count().where("size - count <= miss")
     return contained.select("row", "item", (F.col("count") / F.col("size")).alias("containment"))
