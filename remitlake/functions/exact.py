@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 _VAST = 1e25
 _MILLION = 1_000_000
-# From here on a double has no fraction.
-_WHOLE_FROM = 2.0**52
 # The half-units of a larger mean would not fit 64 bits, nor its decimals a double.
 _LARGEST_ROUNDED_MEAN = 4e14
 
@@ -42,10 +40,12 @@ class ExactSum:
         usual_fraction = F.sum(F.when(is_usual, millionths).cast("bigint") - units * _MILLION) * F.lit(Decimal("1E-6"))
 
         other_whole = F.when(~is_usual & (size < _VAST), (value - value % 1).cast("decimal(28, 0)"))
+        # A large double holds eighths exactly, but prints them with too few places.
         other_fraction = (
             F.when(is_usual, None)
+            .when(value % 0.125 == 0, (value % 1).cast("decimal(27, 24)"))
             .when(size < 1, value.cast("decimal(27, 24)"))
-            .when(size < _WHOLE_FROM, (value.cast("decimal(36, 20)") % 1).cast("decimal(27, 24)"))
+            .otherwise((value.cast("decimal(36, 20)") % 1).cast("decimal(27, 24)"))
         )
         return cls(
             F.coalesce(F.sum(units), zero) + F.coalesce(F.sum(other_whole), zero),

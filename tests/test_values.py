@@ -88,6 +88,8 @@ def test_huge_values_count_and_null_ones_do_not(spark):
 
 def test_a_sum_is_rounded_once_however_large_or_fine_its_values_are(spark):
     totals = {
+        (100_000_000_000_000.125, -100_000_000_000_000.0): 0.13,
+        (100_000_000_000_000.1, -100_000_000_000_000.0): 0.1,
         (100_000_000_000_000.25, -100_000_000_000_000.0, 0.005): 0.26,
         (1e31, 2e14, -1e31): 2e14,
         (1e24, 0.125, -1e24): 0.13,
