@@ -45,17 +45,15 @@ def merge_records(arrived: DataFrame, silver_path: str) -> None:
     """
     table, log = settled(arrived.sparkSession, silver_path)
     log.require_whole()
-    blocked = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
     ids = _distinct_ids(arrived)
-    held = table.rows_with(ids), blocked.join(ids, "transaction_id", "left_semi")
-    _merge_changes(table, log, cleaning.merge_changes(arrived, *held))
+    _merge_changes(table, log, cleaning.merge_changes(arrived, table.rows_with(ids), log.blockers(ids)))
 
 
 def reconsider_payments(ids: DataFrame, bronze: DataFrame, silver_path: str) -> None:
     """Give some `transaction_id`s the rows of a full build, after records of theirs were replaced in Bronze.
 
-    The record that Silver holds may be gone, and any copy that it once beat may now be the first. So,
-    unlike a merge, this reads all of Bronze.
+    The record that holds or blocks an id may be gone, and any copy that it once beat may now be the first.
+    So, unlike a merge, this reads all of Bronze.
     """
     table, log = settled(bronze.sparkSession, silver_path)
     log.require_whole()
@@ -64,6 +62,7 @@ def reconsider_payments(ids: DataFrame, bronze: DataFrame, silver_path: str) ->
     with tables.staged(earliest_copies(bronze.join(ids, "transaction_id", "left_semi")), "first-copies") as firsts:
         added = firsts.subtract(holders).withColumn("change", F.lit("added"))
         _merge_changes(table, log, added.union(holders.subtract(firsts).withColumn("change", F.lit("removed"))))
+        log.lift(log.blockers(ids).exceptAll(firsts.select(BLOCKED.names)))
 
 
 def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:

@@ -56,8 +56,7 @@ def replay_month(bronze: DataFrame, silver_path: str, year: int, month: int) ->
 
     # Where Silver still holds an id, the merge of its blocking record has yet to remove that row.
     blockers = cleaning.blockers(bronze).join(table.read(), "transaction_id", "left_anti").select(BLOCKED.names)
-    known = tables.read_table_or_empty(table.spark, log.blocked_path, BLOCKED)
-    blockers.subtract(known).write.mode("append").parquet(log.blocked_path)
+    blockers.subtract(log.blockers()).write.mode("append").parquet(log.blocked_path)
     log.note_replay(year, month)
 
 

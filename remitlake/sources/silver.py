@@ -158,6 +158,10 @@ class MergeLog:
         """The records that failed the checks, against which later copies of their ids still have to win."""
         return f"{self.silver_path}/_upkeep/blocked"
 
+    @property
+    def _lifted_path(self) -> str:
+        return f"{self.silver_path}/_upkeep/lifted"
+
     @property
     def remainder_path(self) -> str:
         """The rows that stay in those partitions that the latest merge rewrites."""
@@ -171,6 +175,20 @@ class MergeLog:
     def _rewrites_path(self) -> str:
         return f"{self.silver_path}/_upkeep/rewrites"
 
+    def blockers(self, ids: DataFrame | None = None) -> DataFrame:
+        """The blocking records that are in force, of all payments or of some `transaction_id`s."""
+
+        def read(path: str) -> DataFrame:
+            records = tables.read_table_or_empty(self.spark, path, BLOCKED)
+            return records if ids is None else records.join(ids, "transaction_id", "left_semi")
+
+        blocked = read(self.blocked_path)
+        return blocked.exceptAll(read(self._lifted_path)) if Files(self.spark).exists(self._lifted_path) else blocked
+
+    def lift(self, blockers: DataFrame) -> None:
+        """Cancel some rows of `blockers`. Each cancels one stored copy, so a record that comes back blocks again."""
+        blockers.write.mode("append").parquet(self._lifted_path)
+
     def new_merge(self) -> str:
         """A name for a merge that no other has, not even one before the last full build."""
         return f"merge-{uuid.uuid4().hex}"

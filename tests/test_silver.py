@@ -11,7 +11,7 @@ from remitlake.functions.values import finite
 from remitlake.operators.gold import METRICS, UPI_MARKET_SHARE, shared_subtotals
 from remitlake.operators.silver import rejected_records, silver_rows
 from remitlake.plans.gold import refresh_gold, silver_to_gold
-from remitlake.plans.merge import MAX_BROADCAST_BYTES, compact_silver, merge_records
+from remitlake.plans.merge import MAX_BROADCAST_BYTES, compact_silver, merge_records, reconsider_payments
 from remitlake.plans.silver import build_silver, build_strict_silver, replay_month
 from remitlake.plans.warehouse import load_star
 from remitlake.queries.gold import gold_incremental_refresh
@@ -208,6 +208,15 @@ def test_a_record_that_a_merge_rejected_blocks_later_merges(lake, bronze, build,
     assert stored("transaction_id", "partition_month") == [("a", 3), ("b", 1)]
 
 
+def test_a_record_blocks_merges_only_while_bronze_holds_it(lake, bronze, build, stored):
+    gone, stays, returns = (record(name, amount="0") for name in ("gone", "stays", "returns"))
+    build(gone, stays, returns)
+    reconsider_payments(bronze(gone, stays, returns), bronze(stays), lake.silver)
+    reconsider_payments(bronze(gone, returns), bronze(stays, returns), lake.silver)
+    merge_records(bronze(*[record(name, txn_timestamp=JULY) for name in ("gone", "stays", "returns")]), lake.silver)
+    assert stored("transaction_id") == [("gone",)]
+
+
 def test_compaction_joins_small_files_and_survives_a_stop(monkeypatch, spark, lake, bronze, build, stored):
     build(record("a"), record("apart", sender_bank_code="BETA"))
     merge_records(bronze(record("b")), lake.silver)
