@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from remitlake.llm.batches import Batches, map_batches, slices
-from remitlake.llm.frames import valid_text
+from remitlake.llm.frames import broadcast_if_few, stored_result, valid_text
 
 PART = "struct<type string, text string, uri string, width long, height long, seconds double, pages long>"
 _FLAT_PART = "struct<piece string, kind string, uri string, tokens long>"
@@ -41,6 +41,8 @@ _TURN = re.compile(
     re.DOTALL,
 )
 
+_TURN_ORDER = ("turn", "role", "body", "attachments")
+
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -144,7 +146,11 @@ def text_parts(text: Column | str) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, flattener: PartVisitor = Flattener(), segment_turns: int = 256, learn_end: bool = False
+    turns: DataFrame,
+    flattener: PartVisitor = Flattener(),
+    segment_turns: int = 256,
+    learn_end: bool = False,
+    section_rows: int = 1024,
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `parts` (an array of `PART`), with a line break between parts.
 
@@ -153,6 +159,9 @@ def format_conversations(
     assistant's texts (and their end markers, if `learn_end`), the `attachments` in the order of their
     placeholders, and the sum of their tokens as `attachment_tokens`. Positions count code points from 0.
 
+    Repeated or missing numbers can crowd a segment. One of more than `section_rows` turns is cut into several
+    rows, which follow each other in the order of their `section`. For all others that is 0.
+
     Turns without a number come last, in a null segment. Equal numbers are ordered by role and content, and
     repeated rows all stay. Null roles, texts and parts are empty; a null `conv_id` is one conversation.
     Other columns are ignored, and an empty table gives no rows.
@@ -161,10 +170,10 @@ def format_conversations(
     flat = F.transform(F.coalesce("parts", F.array()), flattener.visit)
     segment = F.floor(F.col("turn") / segment_turns)
     visited = turns.select("conv_id", segment.alias("segment"), "turn", role.alias("role"), flat.alias("flat"))
-    rendered = visited.withColumns(_rendering()).drop("flat")
+    rendered = _with_sections(visited.withColumns(_rendering()).drop("flat"), section_rows)
 
     size = F.length("opening") + F.length("body") + F.length("closing")
-    order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "body", "attachments")
+    order = Window.partitionBy("conv_id", "segment", "section").orderBy(*_TURN_ORDER)
     end = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = rendered.withColumn("start", end - F.length("closing") - F.length("body"))
 
@@ -176,10 +185,11 @@ def format_conversations(
         F.when(F.col("role") == "assistant", F.struct(start, (start + learned).alias("end"))).alias("loss"),
         F.transform("attachments", lambda one: one.withField("offset", one["offset"] + start)).alias("attachments"),
     )
-    pieces = placed.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    pieces = placed.groupBy("conv_id", "segment", "section").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     formatted = pieces.select(
         "conv_id",
         "segment",
+        "section",
         F.array_join("pieces.text", "").alias("text"),
         F.size("pieces").alias("n_turns"),
         F.array_compact("pieces.loss").alias("loss_spans"),
@@ -188,6 +198,23 @@ def format_conversations(
     return formatted.withColumn("attachment_tokens", _total(F.col("attachments.tokens")))
 
 
+def _with_sections(turns: DataFrame, section_rows: int) -> DataFrame:
+    """Add `section`. Crowded segments are looked for in the key columns alone, and only their turns are numbered."""
+    segment, whole = F.struct("conv_id", "segment"), turns.withColumn("section", F.lit(0).cast("long"))
+    sizes = turns.groupBy("conv_id", "segment").count()
+    crowded = sizes.where(F.col("count") > section_rows).select(segment.alias("crowded"))
+    if crowded.isEmpty():
+        return whole
+    crowded, is_crowded = broadcast_if_few(stored_result(crowded, "crowded-segments")), segment == F.col("crowded")
+
+    # Ranges that end in the partition of origin cut even a run of equal turns into even parts.
+    order = "conv_id", "segment", *_TURN_ORDER, "origin"
+    surplus = turns.withColumn("origin", F.spark_partition_id()).join(crowded, is_crowded, "left_semi")
+    ordered = surplus.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
+    cut = ordered.withColumn("section", F.expr(f"monotonically_increasing_id() DIV {section_rows:d}"))
+    return whole.join(crowded, is_crowded, "left_anti").unionByName(stored_result(cut, "crowded-turns"))
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
@@ -222,8 +249,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     is sequential, so a conversation's segments stream through one task, one at a time.
     """
     counted = F.size("attachments").alias("attachments")
-    segments = formatted.select(F.col("conv_id").cast("long"), "segment", "text", "loss_spans", counted)
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    segments = formatted.select(F.col("conv_id").cast("long"), "segment", "section", "text", "loss_spans", counted)
+    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "section")
     return map_batches(ordered, _digest_conversations, from_arrow_schema(_DIGESTS))
 
 

@@ -84,5 +84,20 @@ def test_ties_are_ordered_by_content_and_turns_without_a_number_come_last(spark)
     assert [text for segment in segments for _, text in parse_turns(segment.text)] == ["c", "a", "a", "b", "z"]
 
 
+def test_repeated_and_missing_turn_numbers_crowd_no_row_and_change_no_digest(spark):
+    rows = [(None, number % 3, ("user", "assistant")[number % 2], f"said {number}") for number in range(400)]
+    rows += [(1, None, "assistant", "again")] * 300 + [(1, 0, "user", "first"), (2, 0, "user", "apart")]
+    turns = plain_turns(spark, rows).repartition(5)
+    whole, cut = format_conversations(turns), format_conversations(turns, section_rows=20)
+    assert [formatted.agg(F.max("n_turns")).first()[0] for formatted in (whole, cut)] == [400, 20]
+    assert cut.where("conv_id = 2").select("section", "n_turns").collect() == [(0, 1)]
+    assert set(conversation_digests(cut).collect()) == set(conversation_digests(whole).collect())
+
+
+def test_usual_turns_are_shuffled_once(spark, capsys):
+    format_conversations(plain_turns(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert conversation_digests(format_conversations(plain_turns(spark, []))).collect() == []
