@@ -11,6 +11,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -36,6 +37,8 @@ PAGE_URN = "urn:page:"
 
 _GZIP = zlib.MAX_WBITS | 16
 _RECORD_END = b"\r\n\r\n"
+# Some servers end their header lines without a carriage return, and crawlers store what they were sent.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n|\Z")
 _LONGEST_HEADER = 16 * 1024**2
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX_SUFFIX = ".index.jsonl"
@@ -78,7 +81,8 @@ def normalise(archives: DataFrame, folder: str, level: int = 1) -> DataFrame:
 
     Records keep their bytes and are streamed, so their size does not matter. Archives that have several
     members already will do too. Returns each distinct `source` with its new `file` and its `records`. A
-    damaged archive gets an `error` instead, and no files; the others are not affected. Null paths are skipped.
+    damaged or missing archive gets an `error` instead, and no files; the others are not affected. Null paths
+    are skipped.
     """
     folder = claim_folder(archives.sparkSession, folder)
     paths = archives.select("path").dropna().distinct()
@@ -157,7 +161,7 @@ def _normalise_all(folder: str, level: int, batches: Batches) -> Batches:
             name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
             try:
                 outcome = {"file": name, "records": _normalise_one(source, folder, name, level)}
-            except (MalformedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            except (MalformedArchive, FileNotFoundError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 outcome = {"records": 0, "error": str(damage)}
             yield pa.RecordBatch.from_pylist([{"source": source, **outcome}], _OUTCOMES)
 
@@ -244,6 +248,6 @@ def _parse(record: bytes) -> dict:
     fields = _fields(_read_header(stream))
     payload = b"".join(_read_block(stream, fields))
     if fields.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(b"\r\n\r\n")[2]
+        payload = payload[_HTTP_HEADER_END.search(payload).end() :]
     digest = hashlib.sha256(payload).hexdigest()
     return {**_identity(fields), "payload_bytes": len(payload), "payload_digest": digest, "payload": payload}

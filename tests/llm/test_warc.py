@@ -51,6 +51,21 @@ def test_whole_file_archives_become_seekable_and_damaged_ones_are_reported(spark
     assert sorted(read) == [(f"urn:test:{number}", blocks[number]) for number in (0, 1, 3)]
 
 
+def test_a_payload_follows_http_headers_with_any_line_ends(spark, tmp_path):
+    payload, http = b"one\r\n\r\ntwo\n\nthree", b"Content-Type: application/http; msgtype=response\r\n"
+    blocks = [b"HTTP/1.0 200 OK" + end + payload for end in (b"\r\n\r\n", b"\n\n", b"\n\r\n")] + [b"HTTP/1.0 204\r\n"]
+    stream = b"".join(record(number, block, http) for number, block in enumerate(blocks))
+    (tmp_path / "crawl").write_bytes(gzip.compress(stream))
+    warc.normalise(table(spark, [(f"{tmp_path}/crawl",)], "path string"), f"{tmp_path}/normalised")
+    read = warc.read_records(warc.read_index(spark, f"{tmp_path}/normalised")).orderBy("record_id").collect()
+    assert [row.payload for row in read] == [payload, payload, payload, b""]
+
+
+def test_a_missing_archive_is_reported(spark, tmp_path):
+    (outcome,) = warc.normalise(table(spark, [(f"{tmp_path}/gone",)], "path string"), f"{tmp_path}/new").collect()
+    assert (outcome.file, outcome.records) == (None, 0) and "gone" in outcome.error
+
+
 @pytest.mark.parametrize("filled", [True, False])
 def test_odd_pages_come_back_with_their_revisits(spark, tmp_path, filled):
     htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\n" * 9, "long " * 600_000]
