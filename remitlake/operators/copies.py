@@ -21,13 +21,18 @@ def earliest_copies(bronze: DataFrame, *tie_breaks: str) -> DataFrame:
     return first_per_key(with_event_time(bronze), ["transaction_id"], [*_by_precedence(), *tie_breaks])
 
 
-def survivors(bronze: DataFrame) -> DataFrame:
+def repeated_ids(bronze: DataFrame) -> DataFrame:
+    """Each `transaction_id` that several records have, null included, with its number of `copies`."""
+    return bronze.groupBy("transaction_id").agg(F.count("*").alias("copies")).where("copies > 1")
+
+
+def survivors(bronze: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """The same records, for Bronze that is cheap to read again by column: Parquet, or cached.
 
     Most payments have a single copy. Those go past the sort, so the filters and the choice of
     columns of a later step reach the scan.
     """
-    single, contested = screened(bronze)
+    single, contested = screened(bronze, repeated)
     return with_event_time(single).unionByName(earliest_copies(contested))
 
 
@@ -63,15 +68,18 @@ def _by_precedence() -> list[Column]:
     return [F.asc_nulls_last(name) for name in _PRECEDENCE]
 
 
-def screened(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screened(bronze: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The records known to be the only copy of their id, and all others.
 
-    Repeats are found by an aggregate over 8-byte fingerprints; two ids with the same one merely both
-    count as repeated. Spark picks the join once it has measured them. The rebalance lets it split a hot
-    id, which it does not do in a join straight with an aggregate.
+    A job that has stored the `repeated_ids` passes them. Otherwise they are found by an aggregate over 8-byte
+    fingerprints; two ids with the same one merely both count as repeated. Spark picks the join once it has
+    measured them. The rebalance lets it split a hot id, which it does not do in a join straight with an aggregate.
     """
     fingerprint = F.xxhash64("transaction_id")
-    copies = bronze.groupBy(fingerprint.alias("fingerprint")).count()
-    repeated = copies.where(F.col("count") > 1).select("fingerprint").hint("rebalance")
+    if repeated is None:
+        copies = bronze.groupBy(fingerprint.alias("fingerprint")).count()
+        marks = copies.where(F.col("count") > 1).select("fingerprint").hint("rebalance")
+    else:
+        marks = repeated.select(fingerprint.alias("fingerprint"))
     is_repeated = fingerprint == F.col("fingerprint")
-    return bronze.join(repeated, is_repeated, "left_anti"), bronze.join(repeated, is_repeated, "left_semi")
+    return bronze.join(marks, is_repeated, "left_anti"), bronze.join(marks, is_repeated, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake import rules
-from remitlake.functions.measures import fraud_count, row_count
+from remitlake.functions.measures import fraud_count, row_count, total_of
 from remitlake.functions.values import amount_value, first_match, holds_allowed_amount, is_true
 from remitlake.operators import copies
 from remitlake.operators.copies import with_event_time
@@ -82,9 +82,9 @@ def as_records(stored: DataFrame) -> DataFrame:
     return stored.withColumn("amount", F.col("amount_text")).select(*BRONZE.names, "event_ts")
 
 
-def stored_rows(bronze: DataFrame) -> DataFrame:
-    """Silver as it is stored, from Bronze records that are Parquet or cached."""
-    return admit(copies.survivors(bronze))
+def stored_rows(bronze: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Silver as it is stored, from Bronze records that are Parquet or cached, and their `repeated_ids` if known."""
+    return admit(copies.survivors(bronze, repeated))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -92,25 +92,20 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return stored_rows(bronze).select(SILVER.names)
 
 
-def run_figures(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """One row that accounts for every Bronze record, given the Silver rows that came of them."""
-    read = bronze.agg(
-        F.struct(
-            row_count().alias("records"),
-            F.count("transaction_id").alias("with_id"),
-            F.count_distinct("transaction_id").alias("ids"),
-        )
-    )
+def run_figures(bronze: DataFrame, repeated: DataFrame, silver: DataFrame) -> DataFrame:
+    """One row that accounts for every Bronze record, given their `repeated_ids` and the Silver that came of them."""
+    read = bronze.agg(F.struct(row_count().alias("records"), F.count("transaction_id").alias("with_id")))
+    surplus = repeated.where(F.col("transaction_id").isNotNull()).agg(total_of(F.col("copies") - 1))
     kept = silver.agg(
         row_count().alias("silver_rows"),
         fraud_count().alias("fraud_rows"),
         F.count_if(F.isnull("partition_year")).alias("undated_rows"),
     )
-    return kept.withColumn("read", read.scalar()).selectExpr(
+    return kept.withColumns({"read": read.scalar(), "surplus": surplus.scalar()}).selectExpr(
         "read.records AS records_read",
         "read.records - read.with_id AS missing_id",
-        "read.with_id - read.ids AS duplicates_removed",
-        "read.ids - silver_rows AS rejected",
+        "surplus AS duplicates_removed",
+        "read.with_id - surplus - silver_rows AS rejected",
         *kept.columns,
     )
 

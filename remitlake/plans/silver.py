@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.operators import silver as cleaning
+from remitlake.operators.copies import repeated_ids
 from remitlake.operators.gold import MONTH
 from remitlake.operators.lookups import enrich
 from remitlake.plans.merge import settled
@@ -26,15 +27,19 @@ def bronze_to_silver(
 
 
 def build_silver(bronze: DataFrame, silver_path: str, audit_path: str, corrupt_lines: int = 0) -> DataFrame:
-    """Replace Silver, and account for every Bronze line against what was stored; returns that audit row."""
-    figures = cleaning.run_figures(bronze, write_silver(bronze, silver_path).read())
-    return record_run(figures.withColumn("corrupt_lines", F.lit(corrupt_lines).cast("bigint")), audit_path)
+    """Replace Silver, and account for every Bronze line against what was stored; returns that audit row.
+
+    The ids are counted once, for both the choice of copies and the audit.
+    """
+    with tables.staged(repeated_ids(bronze), "repeated-ids") as repeated:
+        figures = cleaning.run_figures(bronze, repeated, write_silver(bronze, silver_path, repeated).read())
+        return record_run(figures.withColumn("corrupt_lines", F.lit(corrupt_lines).cast("bigint")), audit_path)
 
 
-def write_silver(bronze: DataFrame, silver_path: str) -> SilverTable:
+def write_silver(bronze: DataFrame, silver_path: str, repeated: DataFrame | None = None) -> SilverTable:
     """Replace Silver by what follows from Bronze records, ready for later merges."""
     table, log = SilverTable(bronze.sparkSession, silver_path), MergeLog(bronze.sparkSession, silver_path)
-    table.replace(cleaning.stored_rows(bronze))
+    table.replace(cleaning.stored_rows(bronze, repeated))
     tables.overwrite(cleaning.blockers(bronze), log.blocked_path)
     log.note_build()
     return table
