@@ -101,10 +101,11 @@ def start_app_share(deliveries: DataFrame, banks: DataFrame, lake: Lake, interva
     def update(batch: DataFrame, number: int) -> None:
         by_sender = working.store(_monthly_sender_totals(batch), number)
         periods = [row.period for row in by_sender.select("period").distinct().collect()]
-        known = senders.read(periods, _SENDERS).where(F.col("micro_batch") < number)
-        senders.write(by_sender.select("period", *_SENDERS.names).join(known, pair, "left_anti"), number)
+        # Spark can broadcast the batch into a semi-join, so the months' senders are scanned but not shuffled.
+        known = senders.appended(periods, number - 1, _SENDERS).join(by_sender, pair, "left_semi")
+        senders.append(by_sender.select("period", *_SENDERS.names).join(known, pair, "left_anti"), number, periods)
 
-        newcomers = senders.read(periods, _SENDERS).where(F.col("micro_batch") == number)
+        newcomers = senders.appended(periods, number, _SENDERS).where(F.col("added_in") == number)
         totals = by_sender.groupBy(group).agg(*_summed(*counts), *value.subtotal("value"))
         arrivals = newcomers.groupBy(group).agg(row_count().alias("unique_senders"))
         so_far = journal.add_up(totals.unionByName(arrivals, allowMissingColumns=True), number, fold)

@@ -19,6 +19,10 @@ from remitlake.sources.files import Files
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A journal's every 16th entry holds the rows of the last 16, every 256th those of the last 256, and so on.
+# Stored journals depend on this number.
+COMPACT_EVERY = 16
+
 # State lives in RocksDB, off the heap; counting its rows would cost a read for every write. All
 # state is emitted as it changes, so a batch without data would have nothing to do.
 _STREAM_SETTINGS = {
@@ -74,20 +78,14 @@ class WorkingCopy:
 
 @dataclass(frozen=True)
 class Journal:
-    """What each micro-batch contributed to each `period`, such as a day, readable period by period."""
+    """What micro-batches contributed to each `period`, such as a day: one entry per period and batch.
+
+    A journal holds either running totals, through `add_up`, or rows that pile up, through `append`.
+    """
 
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch's rows."""
-        tables.overwrite_partitions(rows.withColumn("micro_batch", F.lit(number)), self.path, ["period", "micro_batch"])
-
-    def read(self, periods: Iterable[str], schema: StructType) -> DataFrame:
-        """The rows of some periods, with their `period` and `micro_batch`. Others are not listed."""
-        wanted = {f"period={period}" for period in periods}
-        return self._read(sorted(wanted.intersection(Files(self.spark).find(self.path, "period=*"))), schema)
-
     def add_up(self, rows: DataFrame, number: int, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store and return running totals for the periods that a batch's few `rows` fall into.
 
@@ -95,22 +93,55 @@ class Journal:
         """
         with tables.cached(rows):
             periods = [row.period for row in rows.select("period").distinct().collect()]
-            earlier = self._latest(periods, number - 1, rows.schema)
-            self.write(fold(rows.unionByName(earlier)).to(rows.schema.toNullable()), number)
-        return self._latest(periods, number, rows.schema)
+            earlier = self._read(periods, number - 1, _latest, rows.schema)
+            self._write(fold(rows.unionByName(earlier)).to(rows.schema.toNullable()), number)
+        return self._read(periods, number, _latest, rows.schema)
+
+    def append(self, rows: DataFrame, number: int, periods: Iterable[str]) -> None:
+        """Store a batch's rows, which fall into `periods`.
+
+        Every so often an entry takes in those before it, so a period that a thousand batches have
+        added to is read from a few dozen folders.
+        """
+        rows = rows.withColumn("added_in", F.lit(number).cast("long"))
+        self._write(rows.unionByName(self._read(periods, number - 1, _taken_in, rows.schema)), number)
+
+    def appended(self, periods: Iterable[str], last: int, schema: StructType) -> DataFrame:
+        """The rows of some periods up to the batch `last`, with their `period` and the batch they were `added_in`."""
+        return self._read(periods, last, _covering, schema_of(schema, added_in=LONG))
 
-    def _latest(self, periods: Iterable[str], last: int, schema: StructType) -> DataFrame:
+    def _write(self, rows: DataFrame, number: int) -> None:
+        tables.overwrite_partitions(rows.withColumn("micro_batch", F.lit(number)), self.path, ["period", "micro_batch"])
+
+    def _read(self, periods: Iterable[str], last: int, pick: Callable[[int], set], schema: StructType) -> DataFrame:
+        """Of each period's entries up to the batch `last`, those whose places `pick` names, counting from 1."""
         files, folders = Files(self.spark), []
         for period in periods:
-            names = files.find(f"{self.path}/period={period}", "micro_batch=*")
-            batches = (int(name.removeprefix("micro_batch=")) for name in names)
-            if numbers := [number for number in batches if number <= last]:
-                folders.append(f"period={period}/micro_batch={max(numbers)}")
-        return self._read(folders, schema).drop("micro_batch")
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+            parent = f"{self.path}/period={period}"
+            batches = (int(name.removeprefix("micro_batch=")) for name in files.find(parent, "micro_batch=*"))
+            numbers = sorted(number for number in batches if number <= last)
+            folders += [f"{parent}/micro_batch={numbers[place - 1]}" for place in pick(len(numbers))]
         stored = schema_of(schema, period=STRING, micro_batch=LONG)
-        if not folders:
-            return tables.no_rows(self.spark, stored)
         reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return (reader.parquet(*folders) if folders else tables.no_rows(self.spark, stored)).drop("micro_batch")
+
+
+def _latest(entries: int) -> set[int]:
+    return {entries} if entries else set()
+
+
+def _covering(entries: int) -> set[int]:
+    """The entries that together hold each row once."""
+    places, span = set(), 1
+    while entries:
+        if entries % (span * COMPACT_EVERY):
+            places.add(entries)
+            entries -= span
+        else:
+            span *= COMPACT_EVERY
+    return places
+
+
+def _taken_in(entries: int) -> set[int]:
+    """The entries whose rows the next one is to hold too."""
+    return _covering(entries) - _covering(entries + 1)
