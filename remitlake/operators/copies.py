@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from remitlake.functions.values import event_time
 from remitlake.operators.ranking import first_per_key
+from remitlake.operators.sieve import fingerprints, sieve_of, sieve_of_repeats, sifted
 from remitlake.schemas import BRONZE
+from remitlake.sources.tables import scratch_table
 
 # Of the copies of a payment, the smallest in this order survives; nulls come last in each column.
 _PRECEDENCE = ("event_ts", *BRONZE.names[1:])
@@ -71,15 +73,10 @@ def _by_precedence() -> list[Column]:
 def screened(bronze: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The records known to be the only copy of their id, and all others.
 
-    A job that has stored the `repeated_ids` passes them. Otherwise they are found by an aggregate over 8-byte
-    fingerprints; two ids with the same one merely both count as repeated. Spark picks the join once it has
-    measured them. The rebalance lets it split a hot id, which it does not do in a join straight with an aggregate.
+    A job that has stored the `repeated_ids` passes them. Otherwise they are found now, by an aggregate over 8-byte
+    fingerprints, and their sieve is stored for all uses of the result. Neither part is shuffled to tell them
+    apart. A single copy that the sieve catches by chance merely counts among the others.
     """
-    fingerprint = F.xxhash64("transaction_id")
-    if repeated is None:
-        copies = bronze.groupBy(fingerprint.alias("fingerprint")).count()
-        marks = copies.where(F.col("count") > 1).select("fingerprint").hint("rebalance")
-    else:
-        marks = repeated.select(fingerprint.alias("fingerprint"))
-    is_repeated = fingerprint == F.col("fingerprint")
-    return bronze.join(marks, is_repeated, "left_anti"), bronze.join(marks, is_repeated, "left_semi")
+    if repeated is not None:
+        return sifted(bronze, sieve_of(fingerprints(repeated)))
+    return sifted(bronze, scratch_table(sieve_of_repeats(bronze), "repeated-ids"))
