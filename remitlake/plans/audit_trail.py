@@ -6,6 +6,7 @@ nothing was lost or doubled on the way.
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from remitlake import rules
 from remitlake.functions.values import first_match
 from remitlake.operators import cards as card_lines
 from remitlake.operators.alerts import last_per_day
-from remitlake.operators.copies import earliest_copies
+from remitlake.operators.copies import earliest_copies, screened
 from remitlake.operators.deliveries import is_valid, route, validate
 from remitlake.operators.records import parse_payments
 from remitlake.operators.silver import passes_checks
@@ -29,6 +30,9 @@ from remitlake.streaming.ingest import read_fraud_payments
 _SOURCE = ["producer", "source_id"]
 _RECORD = ["transaction_id", "folder_date", "original_index", "txn_timestamp", "sender_bank_code", "amount"]
 
+# The records of a layer are first compared in this many buckets, by their number and a checksum.
+_BUCKETS = 1_024
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -52,11 +56,8 @@ def audit_lake(
     same day), missing_id, duplicate, rejected and silver. `folder_date` is its place in Bronze, if it has one.
     """
     spark = queue.sparkSession
-    with (
-        tables.staged(route(validate(queue, banks), rule), "routed") as routed,
-        tables.staged(_deliveries(routed).unionByName(_card_lines(cards, chunk_size), True), "sources") as sources,
-        tables.staged(_decided(sources), "fates") as fates,
-    ):
+    records = _deliveries(queue, banks, rule).unionByName(_card_lines(cards, chunk_size), allowMissingColumns=True)
+    with tables.staged(records, "sources") as sources, tables.staged(_decided(sources), "fates") as fates:
         in_silver = SilverTable(spark, lake.silver).read().select("transaction_id", F.lit(True).alias("id_in_silver"))
         trail = fates.join(in_silver.distinct().hint("rebalance"), "transaction_id", "left").fillna(False)
         folder_date = F.when(_is_in_bronze(), F.col("folder_date")).alias("folder_date")
@@ -71,16 +72,13 @@ def _is_in_bronze() -> Column:
     return ~F.col("fate").isin("quarantined", "fraud_alert", "replaced")
 
 
-def _deliveries(routed: DataFrame) -> DataFrame:
-    """Each delivery as a record, with its `fate` if that is to stay out of Bronze."""
-    kept = last_per_day(routed.where(F.col("route") == "clean"), "delivery_id")
-    marked = routed.join(kept.select("delivery_id", F.lit(True).alias("is_kept")), "delivery_id", "left")
-    fate = first_match(
-        (~is_valid(), "quarantined"), (F.col("route") == "fraud", "fraud_alert"), (F.isnull("is_kept"), "replaced")
-    )
-    source = F.lit("live").alias("producer"), F.col("delivery_id").alias("source_id")
-    bodies = marked.select(*source, fate.alias("fate"), F.col("processing_date").alias("folder_date"), "body")
-    return parse_payments(bodies, "body").select(*_SOURCE, "fate", *BRONZE.names)
+def _deliveries(queue: DataFrame, banks: DataFrame, rule: VelocityRule) -> DataFrame:
+    """Each delivery as a record, with its `fate` if its route keeps it out of Bronze. No body is shuffled."""
+    bodies = validate(queue, banks).select("delivery_id", "received_at", "outcome", "reason", "body")
+    routed = route(parse_payments(bodies, "body").drop("body"), rule)
+    fate = first_match((~is_valid(), "quarantined"), (F.col("route") == "fraud", "fraud_alert"))
+    placed = {"producer": F.lit("live"), "source_id": F.col("delivery_id"), "folder_date": F.col("processing_date")}
+    return routed.withColumns(placed).select(*_SOURCE, fate.alias("fate"), "received_at", *BRONZE.names)
 
 
 def _card_lines(cards: DataFrame, chunk_size: int) -> DataFrame:
@@ -91,8 +89,11 @@ def _card_lines(cards: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def _decided(sources: DataFrame) -> DataFrame:
-    first_copies = earliest_copies(sources.where(F.isnull("fate")), *_SOURCE)
-    judged = sources.join(first_copies.select(*_SOURCE, passes_checks().alias("passes")), _SOURCE, "left")
+    """Every record with its fate. Only those that share their id with another have to meet."""
+    single, contested = screened(sources)
+    rivals = _with_replaced(contested)
+    first_copies = earliest_copies(rivals.where(F.isnull("fate")), *_SOURCE)
+    judged = rivals.join(first_copies.select(*_SOURCE, passes_checks().alias("passes")), _SOURCE, "left")
     fate = first_match(
         (F.col("fate").isNotNull(), F.col("fate")),
         (F.isnull("transaction_id"), "missing_id"),
@@ -100,7 +101,18 @@ def _decided(sources: DataFrame) -> DataFrame:
         (~F.col("passes"), "rejected"),
         otherwise="silver",
     )
-    return judged.select(*_SOURCE, *_RECORD, fate.alias("fate"))
+    both = judged.unionByName(single.withColumn("passes", passes_checks()))
+    return both.select(*_SOURCE, *_RECORD, fate.alias("fate"))
+
+
+def _with_replaced(records: DataFrame) -> DataFrame:
+    """Give their `fate` to the clean deliveries that a later one of the same day replaces."""
+    is_clean = (F.col("producer") == "live") & F.isnull("fate")
+    clean = records.where(is_clean).withColumnsRenamed({"source_id": "delivery_id", "folder_date": "processing_date"})
+    kept = last_per_day(clean, "producer", "delivery_id").select("producer", "delivery_id", F.lit(True))
+    marked = records.join(kept.toDF(*_SOURCE, "is_kept"), _SOURCE, "left")
+    fate = F.when(is_clean & F.isnull("is_kept"), "replaced").otherwise(F.col("fate"))
+    return marked.withColumn("fate", fate).drop("is_kept")
 
 
 def _disagreements(spark: SparkSession, fates: DataFrame, lake: Lake) -> DataFrame:
@@ -130,5 +142,17 @@ def _disagreements(spark: SparkSession, fates: DataFrame, lake: Lake) -> DataFra
         for layer, (expected, stored) in expected_and_stored.items()
         for rows in (expected, stored)
     )
+    return _uneven(reduce(DataFrame.union, sides))
+
+
+def _uneven(tallies: DataFrame) -> DataFrame:
+    """The records that are not stored as often as expected. Only buckets whose two sides differ are shuffled."""
+    digest, sign = F.xxhash64("record"), F.when(F.col("is_stored"), 1).otherwise(-1)
+    placed = tallies.withColumn("bucket", F.pmod(F.hash("record"), F.lit(_BUCKETS)))
+    # The halves of a digest are summed apart, so that no sum overflows.
+    parts = F.lit(1), F.shiftright(digest, 32), F.shiftright(F.shiftleft(digest, 32), 32)
+    differs = reduce(or_, (F.sum(sign * part) != 0 for part in parts))
+    buckets = placed.groupBy("layer", "bucket").agg(differs.alias("differs")).where("differs")
+    suspects = placed.join(F.broadcast(buckets), ["layer", "bucket"], "left_semi")
     counts = F.count_if(~F.col("is_stored")).alias("expected"), F.count_if("is_stored").alias("stored")
-    return reduce(DataFrame.union, sides).groupBy("layer", "record").agg(*counts).where("expected <> stored")
+    return suspects.groupBy("layer", "record").agg(*counts).where("expected <> stored")

@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from remitlake.operators import sieve
+from remitlake.plans.audit_trail import audit_lake
 from remitlake.queries import gold
+from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
+from remitlake.sources.bronze import restore_bronze
+from remitlake.sources.extracts import Extracts
+from remitlake.sources.files import Files
 from tests import samples
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.statements import FREE_COLUMNS, STATEMENTS
@@ -72,3 +77,14 @@ def test_bronze_is_not_shuffled_to_find_its_repeats(spark, folder, plans, query)
     result = query(spark, folder)
     assert not shuffles_all_records(*plans, plan_of(result))
     assert_matches_sql(result, STATEMENTS[query], folder, FREE_COLUMNS)
+
+
+def test_the_audit_shuffles_no_body_and_names_a_doubled_stray(spark, lake, tmp_path, plans):
+    queue = [samples.delivery(1, samples.body("lost"))]
+    extracts = Extracts(spark, samples.write_extracts(tmp_path / "extracts", queue=queue))
+    restore_bronze(samples.frame(spark, [samples.record("stray")] * 2, BRONZE), lake.bronze)
+    Files(spark).make_folder(lake.silver)
+    audit = audit_lake(extracts.queue(), extracts.cards(), extracts.banks().hint("broadcast"), lake)
+    found = audit.disagreements.selectExpr("layer", "get_json_object(record, '$.transaction_id')", "expected", "stored")
+    assert rows_of(found) == [("bronze", "lost", 1, 0), ("bronze", "stray", 0, 2), ("silver", "lost", 1, 0)]
+    assert not [step for step in shuffles(*plans) if "body#" in step and "REPARTITION_BY_NUM" not in step]
