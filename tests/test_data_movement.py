@@ -70,6 +70,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
     "query",
     [
         gold.gold_drift,
+        gold.gold_monthly_scorecard,
     ],
     ids=lambda query: query.__name__,
 )
