@@ -5,10 +5,12 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from remitlake.operators import sieve
+from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
-from remitlake.queries import gold
+from remitlake.queries import gold, risk
 from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
@@ -71,6 +73,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
     [
         gold.gold_drift,
         gold.gold_monthly_scorecard,
+        risk.velocity_rule_backtest,
     ],
     ids=lambda query: query.__name__,
 )
@@ -89,3 +92,20 @@ def test_the_audit_shuffles_no_body_and_names_a_doubled_stray(spark, lake, tmp_p
     found = audit.disagreements.selectExpr("layer", "get_json_object(record, '$.transaction_id')", "expected", "stored")
     assert rows_of(found) == [("bronze", "lost", 1, 0), ("bronze", "stray", 0, 2), ("silver", "lost", 1, 0)]
     assert not [step for step in shuffles(*plans) if "body#" in step and "REPARTITION_BY_NUM" not in step]
+
+
+@pytest.fixture
+def probes(monkeypatch, spark) -> list[str]:
+    """The plans of the searches for a crowded slice, which even the smallest input then gets."""
+    seen, frame_type = [], type(spark.range(0))
+    is_empty = frame_type.isEmpty
+    monkeypatch.setattr(frame_type, "isEmpty", lambda frame: seen.append(plan_of(frame)) or is_empty(frame))
+    monkeypatch.setattr("remitlake.operators.velocity.input_bytes", lambda _: 2**60)
+    return seen
+
+
+def test_the_search_for_a_crowded_slice_shuffles_no_senders(spark, probes):
+    payments = spark.range(100).selectExpr("id", "string(id) AS sender_upi_id", "timestamp_seconds(id) AS at")
+    with_window_counts(payments, {"seen": 300}, F.col("at"), "id")
+    (shuffle,) = shuffles(*probes)
+    assert "sender" not in shuffle
