@@ -75,7 +75,7 @@ def _is_in_bronze() -> Column:
 def _deliveries(queue: DataFrame, banks: DataFrame, rule: VelocityRule) -> DataFrame:
     """Each delivery as a record, with its `fate` if its route keeps it out of Bronze. No body is shuffled."""
     bodies = validate(queue, banks).select("delivery_id", "received_at", "outcome", "reason", "body")
-    routed = route(parse_payments(bodies, "body").drop("body"), rule)
+    routed = route(parse_payments(bodies, "body").drop("body"), rule, queue)
     fate = first_match((~is_valid(), "quarantined"), (F.col("route") == "fraud", "fraud_alert"))
     placed = {"producer": F.lit("live"), "source_id": F.col("delivery_id"), "folder_date": F.col("processing_date")}
     return routed.withColumns(placed).select(*_SOURCE, fate.alias("fate"), "received_at", *BRONZE.names)

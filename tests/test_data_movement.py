@@ -1,5 +1,6 @@
 """Jobs shuffle and write no more than they need, also where no table is small enough to be broadcast."""
 
+import json
 import random
 from collections.abc import Iterator
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from remitlake.operators import sieve
+from remitlake.operators.deliveries import route, validate
 from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
 from remitlake.queries import gold, risk
@@ -16,6 +18,7 @@ from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.files import Files
+from remitlake.sources.whole_files import whole_files
 from tests import samples
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.statements import FREE_COLUMNS, STATEMENTS
@@ -110,3 +113,21 @@ def test_the_search_for_a_crowded_slice_shuffles_no_senders(spark, probes):
     with_window_counts(payments, {"seen": 300}, F.col("at"), "id")
     (shuffle,) = shuffles(*probes)
     assert "sender" not in shuffle
+
+
+def test_a_quiet_queue_is_routed_with_one_reading_of_its_bodies(spark, folder, banks, probes):
+    queue = Extracts(spark, folder).queue()
+    routed = route(validate(queue, banks), unparsed=queue)
+    assert probes and not any("body" in plan for plan in probes)
+    assert rows_of(routed, "delivery_id", "route") == rows_of(route(validate(queue, banks)), "delivery_id", "route")
+
+
+def test_tasks_list_and_read_the_same_files_as_a_scan(spark, tmp_path):
+    visible = {"2024/03/05/a.json": json.dumps({"a": "\u014d"}, indent=1), "2024/03/b +%2F.json": "", "_k=v/c": "c\r\n"}
+    for name, text in {**visible, "2024/.d": "d", "_work/e.json": "e", "f._COPYING_": "f"}.items():
+        (tmp_path / "store" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "store" / name).write_bytes(text.encode())
+    expected = {f"file:{tmp_path}/store/{name}": text for name, text in visible.items()}
+    with whole_files(spark, f"{tmp_path}/store") as walked, whole_files(spark, f"{tmp_path}/stor[e]") as scanned:
+        assert dict(rows_of(walked)) == dict(rows_of(scanned)) == expected
+        assert not [path for path in walked.inputFiles() if "/store/" in path]
