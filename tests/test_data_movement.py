@@ -78,6 +78,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
         gold.gold_monthly_scorecard,
         risk.velocity_rule_backtest,
         risk.velocity_bursts,
+        risk.sender_risk_profile,
     ],
     ids=lambda query: query.__name__,
 )
