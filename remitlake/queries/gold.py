@@ -102,7 +102,7 @@ def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
     lake = lake_with_silver(spark, folder)
     run_together(
         spark,
-        partial(restore_bronze, Extracts(spark, folder).bronze(), lake.bronze),
+        partial(restore_bronze, Extracts(spark, folder).bronze(), lake.bronze, compression="gzip"),
         partial(jobs.publish_metrics, SilverTable(spark, lake.silver).read(), lake.gold),
     )
     catalog = LakeCatalog(spark, lake, unused_prefix())

@@ -20,7 +20,7 @@ from remitlake.sources.extracts import Extracts
 from remitlake.sources.files import Files
 from remitlake.sources.whole_files import whole_files
 from tests import samples
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, data_files, plan_of, rows_of
 from tests.statements import FREE_COLUMNS, STATEMENTS
 
 
@@ -132,3 +132,9 @@ def test_tasks_list_and_read_the_same_files_as_a_scan(spark, tmp_path):
     with whole_files(spark, f"{tmp_path}/store") as walked, whole_files(spark, f"{tmp_path}/stor[e]") as scanned:
         assert dict(rows_of(walked)) == dict(rows_of(scanned)) == expected
         assert not [path for path in walked.inputFiles() if "/store/" in path]
+
+
+def test_the_catalog_reads_a_compressed_bronze(monkeypatch, spark, folder, lake):
+    monkeypatch.setattr("remitlake.queries.staging.new_lake", lambda _: lake)
+    assert_matches_sql(gold.lake_catalog(spark, folder), STATEMENTS[gold.lake_catalog], folder, FREE_COLUMNS)
+    assert {str(path).rpartition(".")[2] for path in data_files(lake.bronze)} == {"gz"}
