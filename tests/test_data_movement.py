@@ -79,6 +79,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
         risk.velocity_rule_backtest,
         risk.velocity_bursts,
         risk.sender_risk_profile,
+        risk.velocity_backfill,
     ],
     ids=lambda query: query.__name__,
 )
