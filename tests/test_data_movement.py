@@ -139,3 +139,8 @@ def test_the_catalog_reads_a_compressed_bronze(monkeypatch, spark, folder, lake)
     monkeypatch.setattr("remitlake.queries.staging.new_lake", lambda _: lake)
     assert_matches_sql(gold.lake_catalog(spark, folder), STATEMENTS[gold.lake_catalog], folder, FREE_COLUMNS)
     assert {str(path).rpartition(".")[2] for path in data_files(lake.bronze)} == {"gz"}
+
+
+def test_training_does_not_shuffle_bronze_to_find_its_repeats(spark, folder, plans):
+    risk.payment_fraud_model(spark, folder)
+    assert plans and not shuffles_all_records(*plans)
