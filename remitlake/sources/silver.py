@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.functions.folders import folder_value
+from remitlake.operators.sieve import possibly_among
 from remitlake.schemas import BRONZE, LONG, SILVER, SILVER_PARTITIONS, STORED_SILVER, STRING, TIMESTAMP, schema_of
 from remitlake.session import prepared
 from remitlake.sources import tables
@@ -81,7 +82,7 @@ class SilverTable:
             tables.overwrite(_index_entries(self.read()), self._index_path)
         index = tables.read_table(self.spark, self._index_path, _ID_INDEX)
         named = partitions_of(index.join(ids, F.col("fingerprint") == F.xxhash64("transaction_id"), "left_semi"))
-        return self.read_partitions(named).join(ids, "transaction_id", "left_semi")
+        return possibly_among(self.read_partitions(named), ids).join(ids, "transaction_id", "left_semi")
 
     @property
     def _index_path(self) -> str:

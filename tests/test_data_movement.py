@@ -12,6 +12,7 @@ from remitlake.operators import sieve
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
+from remitlake.plans.silver import write_silver
 from remitlake.queries import gold, risk
 from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
@@ -144,3 +145,10 @@ def test_the_catalog_reads_a_compressed_bronze(monkeypatch, spark, folder, lake)
 def test_training_does_not_shuffle_bronze_to_find_its_repeats(spark, folder, plans):
     risk.payment_fraud_model(spark, folder)
     assert plans and not shuffles_all_records(*plans)
+
+
+def test_stored_rows_are_sifted_before_they_are_joined_with_many_ids(spark, lake, plans):
+    records = samples.frame(spark, map(samples.record, "abc"), BRONZE)
+    rows = write_silver(records, lake.silver).rows_with(records.where("transaction_id < 'c'").select("transaction_id"))
+    assert "sieve_bits" in plan_of(rows)
+    assert rows_of(rows, "transaction_id") == [("a",), ("b",)]
