@@ -13,6 +13,8 @@ from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.layout import Lake
 from remitlake.sources.silver import SilverTable, presented
+from remitlake.sources.tables import staged
+from remitlake.sources.workspace import checkpointed
 from remitlake.streaming.replay import replay_files
 from remitlake.streaming.silver_upsert import start_silver_upsert
 
@@ -97,8 +99,8 @@ def silver_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def silver_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which months of a stored Silver lag behind Bronze, once the files that arrived after its build count too."""
     extracts, table = Extracts(spark, folder), SilverTable(spark, lake_with_silver(spark, folder).silver)
-    arrived = sound_records(parse_lines(extracts.bronze_lines()))
-    return consistency.silver_drift(extracts.bronze().unionByName(arrived), table.read())
+    with staged(sound_records(parse_lines(extracts.bronze_lines())), "arrived") as arrived:
+        return checkpointed(consistency.silver_drift(extracts.bronze().unionByName(arrived), table.read()))
 
 
 def silver_month_report(spark: SparkSession, folder: str, year: int = 2024, month: int = 12) -> DataFrame:

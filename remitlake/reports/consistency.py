@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.operators.copies import earliest_copies, ranked_record
+from remitlake.operators.copies import ranked_record, survivors
 from remitlake.operators.gold import METRICS, MONTH, Metric, shared_subtotals
 from remitlake.operators.silver import as_records, passes_checks
 from remitlake.sources.gold import GoldTables
@@ -16,7 +16,8 @@ def silver_drift(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     """For each month, whether stored Silver `is_current`: exactly what a full build from Bronze would give.
 
     A month that is not needs a replay. The two sides are compared by their row counts and a checksum
-    over all of a record's columns, so stored Silver is neither joined nor shuffled.
+    over all of a record's columns, so stored Silver is neither joined nor shuffled. Of Bronze, which should be
+    Parquet or cached, only repeated payments are shuffled.
     """
 
     def checksums(records: DataFrame, is_stored: bool) -> DataFrame:
@@ -24,7 +25,7 @@ def silver_drift(bronze: DataFrame, stored: DataFrame) -> DataFrame:
         columns = F.year("event_ts"), F.month("event_ts"), digest, F.lit(is_stored)
         return records.select(*columns).toDF(*MONTH, "digest", "is_stored")
 
-    expected = earliest_copies(bronze).where(passes_checks())
+    expected = survivors(bronze).where(passes_checks())
     both = checksums(as_records(stored), is_stored=True).union(checksums(expected, is_stored=False))
     stored_rows, expected_rows = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
     return both.groupBy(*MONTH).agg(

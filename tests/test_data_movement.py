@@ -13,7 +13,7 @@ from remitlake.operators.deliveries import route, validate
 from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
 from remitlake.plans.silver import write_silver
-from remitlake.queries import gold, risk
+from remitlake.queries import gold, risk, silver
 from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
@@ -152,3 +152,10 @@ def test_stored_rows_are_sifted_before_they_are_joined_with_many_ids(spark, lake
     rows = write_silver(records, lake.silver).rows_with(records.where("transaction_id < 'c'").select("transaction_id"))
     assert "sieve_bits" in plan_of(rows)
     assert rows_of(rows, "transaction_id") == [("a",), ("b",)]
+
+
+def test_the_drift_of_silver_sorts_only_repeated_payments(monkeypatch, spark, folder):
+    seen, checkpointed = [], silver.checkpointed
+    monkeypatch.setattr(silver, "checkpointed", lambda frame: seen.append(plan_of(frame)) or checkpointed(frame))
+    assert_matches_sql(silver.silver_drift(spark, folder), STATEMENTS[silver.silver_drift], folder, FREE_COLUMNS)
+    assert "sieve_bits" in seen[0] and not shuffles_all_records(*seen)
