@@ -62,4 +62,4 @@ def loaded_payments(spark: SparkSession, lake: Lake, chunk_size: int = rules.CAR
 
 
 def _own_files(spark: SparkSession, lake: Lake, name: str) -> OwnFiles:
-    return OwnFiles(spark, lake.bronze, lake.state("card_load"), "export", name)
+    return OwnFiles(spark, lake.bronze, lake.state("card_load"), "export", name, lake.json_suffix)

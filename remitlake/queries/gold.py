@@ -20,7 +20,7 @@ from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.catalog import LakeCatalog
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.gold import GoldTables
-from remitlake.sources.layout import Lake
+from remitlake.sources.layout import GZIPPED_JSON, Lake
 from remitlake.sources.silver import SilverTable
 from remitlake.sources.tables import staged
 from remitlake.sources.workspace import checkpointed
@@ -112,7 +112,7 @@ def lake_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def _whole_lake(spark: SparkSession, folder: str) -> Lake:
     """A new lake after a whole run on the queue and the card export."""
-    banks, lake = Extracts(spark, folder).banks(), new_lake(spark)
+    banks, lake = Extracts(spark, folder).banks(), new_lake(spark, GZIPPED_JSON)
     with card_export(spark, folder) as export_path, queue_folder(spark, folder) as queue_path:
         run = LakeRun(spark, queue_path, export_path, banks, lake, unused_prefix(), multiline_export=True)
         run.execute(new_run_id())

@@ -63,6 +63,9 @@ def _index_shifts(cards: DataFrame) -> DataFrame:
     return counted.selectExpr("split", "running_lines - lines - first_place AS shift")
 
 
-def write_card_export(cards: DataFrame, path: str, columns: Sequence[str] = tuple(CARD_HISTORY.names)) -> None:
+def write_card_export(
+    cards: DataFrame, path: str, columns: Sequence[str] = tuple(CARD_HISTORY.names), compression: str | None = None
+) -> None:
     """Write `columns` of card lines as an export, for instance repaired ones that are to be loaded again."""
-    cards.select([F.col(name).alias(_HEADER_OF[name]) for name in columns]).write.options(**_DIALECT).csv(path)
+    headed = cards.select([F.col(name).alias(_HEADER_OF[name]) for name in columns])
+    headed.write.options(**_DIALECT).csv(path, compression=compression)

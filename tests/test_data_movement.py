@@ -19,7 +19,9 @@ from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.files import Files
+from remitlake.sources.layout import GZIPPED_JSON, PLAIN_JSON, Lake
 from remitlake.sources.whole_files import whole_files
+from remitlake.streaming import ingest
 from tests import samples
 from tests.compare import assert_matches_sql, data_files, plan_of, rows_of
 from tests.statements import FREE_COLUMNS, STATEMENTS
@@ -159,3 +161,28 @@ def test_the_drift_of_silver_sorts_only_repeated_payments(monkeypatch, spark, fo
     monkeypatch.setattr(silver, "checkpointed", lambda frame: seen.append(plan_of(frame)) or checkpointed(frame))
     assert_matches_sql(silver.silver_drift(spark, folder), STATEMENTS[silver.silver_drift], folder, FREE_COLUMNS)
     assert "sieve_bits" in seen[0] and not shuffles_all_records(*seen)
+
+
+def test_a_large_batch_keeps_the_same_records_and_sorts_only_repeats(monkeypatch, spark, folder, banks):
+    routed = route(validate(Extracts(spark, folder).queue(), banks))
+    expected = rows_of(ingest.clean_records(routed))
+    monkeypatch.setattr(ingest, "is_small", lambda _: False)
+    assert "sieve_bits" in plan_of(ingest.clean_records(routed))
+    assert expected and rows_of(ingest.clean_records(routed)) == expected
+
+
+@pytest.mark.parametrize("suffixes", [(PLAIN_JSON, GZIPPED_JSON), (GZIPPED_JSON, PLAIN_JSON)])
+def test_a_repeat_replaces_its_record_after_the_compression_has_changed(spark, lake, suffixes):
+    batches, day = [{"a": 1, "b": 1}, {"a": 2, "c": 2}], samples.NOON.date()
+    for number, (suffix, amounts) in enumerate(zip(suffixes, batches)):
+        rows = [(day, name, samples.body(name, amount=amount)) for name, amount in amounts.items()]
+        records = spark.createDataFrame(rows, "folder_date date, transaction_id string, line string")
+        ingest.bronze_store(spark, Lake(lake.root, suffix)).upsert(records, number, {str(day): 2})
+    expected = [(samples.body(name, amount=amount),) for name, amount in (batches[0] | batches[1]).items()]
+    assert rows_of(ingest.bronze_store(spark, lake).read(), "line") == expected
+    assert {str(path).rpartition(".")[2] for path in data_files(f"{lake.bronze}/year=2025")} == {"json", "gz"}
+
+
+def test_an_extract_in_many_files_is_not_dealt_out_again(spark, folder, tmp_path):
+    Extracts(spark, folder).queue().write.parquet(f"{tmp_path}/queue_messages.parquet")
+    assert not shuffles(plan_of(Extracts(spark, str(tmp_path)).queue()))
