@@ -14,6 +14,7 @@ from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
 from remitlake.plans.silver import write_silver
 from remitlake.queries import gold, risk, silver
+from remitlake.queries.staging import card_export
 from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
@@ -186,3 +187,8 @@ def test_a_repeat_replaces_its_record_after_the_compression_has_changed(spark, l
 def test_an_extract_in_many_files_is_not_dealt_out_again(spark, folder, tmp_path):
     Extracts(spark, folder).queue().write.parquet(f"{tmp_path}/queue_messages.parquet")
     assert not shuffles(plan_of(Extracts(spark, str(tmp_path)).queue()))
+
+
+def test_a_staged_card_export_is_compressed(spark, folder):
+    with card_export(spark, folder) as path:
+        assert {str(name).rpartition(".")[2] for name in data_files(path.removeprefix("file:"))} == {"gz"}
