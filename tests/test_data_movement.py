@@ -80,6 +80,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
     [
         gold.gold_drift,
         gold.gold_monthly_scorecard,
+        gold.gold_incremental_refresh,
         risk.velocity_rule_backtest,
         risk.velocity_bursts,
         risk.sender_risk_profile,
