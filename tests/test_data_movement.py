@@ -85,6 +85,7 @@ def test_a_sieve_is_bounded_and_catches_every_repeated_id(monkeypatch, spark, wo
         risk.velocity_bursts,
         risk.sender_risk_profile,
         risk.velocity_backfill,
+        silver.silver_strict,
     ],
     ids=lambda query: query.__name__,
 )
