@@ -9,6 +9,7 @@ from remitlake.operators import silver as cleaning
 from remitlake.operators.copies import repeated_ids
 from remitlake.operators.gold import MONTH
 from remitlake.operators.lookups import enrich
+from remitlake.operators.sieve import possibly_among
 from remitlake.plans.merge import settled
 from remitlake.schemas import SILVER_PARTITIONS
 from remitlake.session import run_together
@@ -53,15 +54,16 @@ def replay_month(bronze: DataFrame, silver_path: str, year: int, month: int) ->
     table, log = settled(bronze.sparkSession, silver_path)
     with tables.staged(cleaning.month_rows(bronze, year, month), "month") as rows:
         in_month = F.col("partition_year").eqNullSafe(year) & F.col("partition_month").eqNullSafe(month)
-        held = table.read().where(~in_month).join(rows, "transaction_id", "left_semi")
+        held = possibly_among(table.read().where(~in_month), rows).join(rows, "transaction_id", "left_semi")
         if others := partitions_of(held, MONTH):
             names = sorted("undated" if other[0] is None else "{}-{:02d}".format(*other) for other in others)
             raise RuntimeError(f"payments of this month still lie in {names}; replay those first, or rebuild Silver")
         table.replace_month(rows, year, month)
 
     # Where Silver still holds an id, the merge of its blocking record has yet to remove that row.
-    blockers = cleaning.blockers(bronze).join(table.read(), "transaction_id", "left_anti").select(BLOCKED.names)
-    blockers.subtract(log.blockers()).write.mode("append").parquet(log.blocked_path)
+    with tables.staged(cleaning.blockers(bronze), "failing") as failing:
+        blockers = failing.join(possibly_among(table.read(), failing), "transaction_id", "left_anti")
+        blockers.select(BLOCKED.names).subtract(log.blockers()).write.mode("append").parquet(log.blocked_path)
     log.note_replay(year, month)
 
 

@@ -12,7 +12,7 @@ from remitlake.operators import sieve
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
-from remitlake.plans.silver import write_silver
+from remitlake.plans.silver import replay_month, write_silver
 from remitlake.queries import gold, risk, silver
 from remitlake.queries.staging import card_export
 from remitlake.schemas import BRONZE
@@ -194,3 +194,12 @@ def test_an_extract_in_many_files_is_not_dealt_out_again(spark, folder, tmp_path
 def test_a_staged_card_export_is_compressed(spark, folder):
     with card_export(spark, folder) as path:
         assert {str(name).rpartition(".")[2] for name in data_files(path.removeprefix("file:"))} == {"gz"}
+
+
+def test_a_replay_sifts_silver_before_it_looks_for_blocked_ids(spark, lake, plans):
+    records = samples.frame(spark, [samples.record("a"), samples.record("b", amount="0")], BRONZE)
+    table = write_silver(records, lake.silver)
+    plans.clear()
+    replay_month(records, lake.silver, 2024, 3)
+    assert "sieve_bits" in plans[-1]
+    assert rows_of(table.read(), "transaction_id") == [("a",)]
