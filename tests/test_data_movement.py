@@ -203,3 +203,12 @@ def test_a_replay_sifts_silver_before_it_looks_for_blocked_ids(spark, lake, plan
     replay_month(records, lake.silver, 2024, 3)
     assert "sieve_bits" in plans[-1]
     assert rows_of(table.read(), "transaction_id") == [("a",)]
+
+
+def test_velocity_shuffles_sender_and_id_once_and_visits_carry_no_id(spark):
+    payments = spark.range(2).selectExpr("string(id) AS id", "string(id div 2) AS sender_upi_id", "1199 + id AS second")
+    counted = with_window_counts(payments, {"seen": 300}, F.timestamp_seconds("second"), "id")
+    plan = plan_of(counted)
+    assert "struct(second, " in plan and "struct(id, " not in plan
+    assert "END AS tie#" in plan
+    assert rows_of(counted) == [("0", "0", 1199, 1), ("1", "0", 1200, 2)]
