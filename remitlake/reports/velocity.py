@@ -81,10 +81,14 @@ def backtest(
 
 
 def sender_profiles(silver: DataFrame, rule: VelocityRule = VELOCITY_RULE) -> DataFrame:
-    """One risk profile per sender: activity, failures, fraud labels and velocity history."""
+    """One risk profile per sender: activity, failures, fraud labels and velocity history.
+
+    Payments at one instant get the same set of counts in any order, so a short hash stands in for their ids.
+    """
     details = ("amount", "merchant_upi_id", "city", "status", "is_high_value")
     payments = silver.where(F.col("sender_upi_id").isNotNull()).select(*_TIMELINE, *details)
-    return _with_velocity(payments, rule).groupBy("sender_upi_id").agg(
+    hashed = payments.withColumn("transaction_id", F.hash("transaction_id"))
+    return _with_velocity(hashed, rule).groupBy("sender_upi_id").agg(
         row_count().alias("transactions"),
         F.sum("amount").alias("total_amount_inr"),
         F.max("amount").alias("max_amount"),

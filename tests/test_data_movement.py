@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from remitlake.operators import sieve
 from remitlake.operators.deliveries import route, validate
+from remitlake.operators.silver import silver_rows
 from remitlake.operators.velocity import with_window_counts
 from remitlake.plans.audit_trail import audit_lake
 from remitlake.plans.silver import replay_month, write_silver
 from remitlake.queries import gold, risk, silver
 from remitlake.queries.staging import card_export
+from remitlake.reports import velocity
 from remitlake.schemas import BRONZE
 from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
@@ -212,3 +214,12 @@ def test_velocity_shuffles_sender_and_id_once_and_visits_carry_no_id(spark):
     assert "struct(second, " in plan and "struct(id, " not in plan
     assert "END AS tie#" in plan
     assert rows_of(counted) == [("0", "0", 1199, 1), ("1", "0", 1200, 2)]
+
+
+def test_profiles_shuffle_no_ids_and_stay_exact_when_their_hashes_collide(monkeypatch, spark):
+    payments = silver_rows(samples.frame(spark, map(samples.record, "abcdefg"), BRONZE))
+    seen, with_velocity = [], velocity.with_velocity
+    monkeypatch.setattr(velocity, "with_velocity", lambda rows, *rest: seen.append(rows) or with_velocity(rows, *rest))
+    monkeypatch.setattr(F, "hash", F.length)
+    assert rows_of(velocity.sender_profiles(payments), "transactions", "velocity_flags", "peak_velocity") == [(7, 3, 7)]
+    assert ("transaction_id", "string") not in seen[0].dtypes
