@@ -53,7 +53,10 @@ def train_and_score(silver: DataFrame, cutoff: date, lake: Lake) -> DataFrame:
     )
     is_earlier = F.col("event_ts") < cutoff
     with_history = with_window_counts(dated, _HISTORY_WINDOWS, F.col("event_ts"), "transaction_id")
-    with staged(with_history, "sender-history") as payments:
+    # Senders have served their purpose once they are counted, and only scored payments need their ids.
+    scored_id = F.when(~is_earlier, F.col("transaction_id"))
+    needed = with_history.drop("sender_upi_id").withColumn("transaction_id", scored_id)
+    with staged(needed, "sender-history") as payments:
         FraudModel.train(payments.where(is_earlier), HISTORY_FEATURES).save(spark, path)
         later = FraudModel.load(spark, path).score(payments.where(~is_earlier))
         scores = later.select("transaction_id", "is_fraud", "fraud_probability")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from remitlake.models import payments as payment_models
 from remitlake.operators import sieve
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.silver import silver_rows
@@ -223,3 +224,13 @@ def test_profiles_shuffle_no_ids_and_stay_exact_when_their_hashes_collide(monkey
     monkeypatch.setattr(F, "hash", F.length)
     assert rows_of(velocity.sender_profiles(payments), "transactions", "velocity_flags", "peak_velocity") == [(7, 3, 7)]
     assert ("transaction_id", "string") not in seen[0].dtypes
+
+
+def test_the_sender_history_stores_no_senders_and_only_the_ids_to_score(monkeypatch, spark, lake):
+    records = [samples.record("earlier"), samples.record("later", txn_timestamp="2024-10-01T00:00:00")]
+    seen, staged = [], payment_models.staged
+    monkeypatch.setattr(payment_models, "staged", lambda rows, label: seen.append(rows) or staged(rows, label))
+    payments = silver_rows(samples.frame(spark, records, BRONZE))
+    assert rows_of(payment_models.train_and_score(payments, risk.TRAINING_CUTOFF, lake)) == [("later", False, 0.0)]
+    assert "sender_upi_id" not in seen[0].columns
+    assert set(rows_of(seen[0], "transaction_id")) == {("later",), (None,)}
