@@ -18,12 +18,13 @@ from remitlake.plans.silver import replay_month, write_silver
 from remitlake.queries import gold, risk, silver
 from remitlake.queries.staging import card_export
 from remitlake.reports import velocity
-from remitlake.schemas import BRONZE
+from remitlake.schemas import BRONZE, QUEUE
 from remitlake.session import temporary_settings
 from remitlake.sources.bronze import restore_bronze
 from remitlake.sources.extracts import Extracts
 from remitlake.sources.files import Files
 from remitlake.sources.layout import GZIPPED_JSON, PLAIN_JSON, Lake
+from remitlake.sources.queue import read_queue_stream
 from remitlake.sources.whole_files import whole_files
 from remitlake.streaming import ingest
 from tests import samples
@@ -234,3 +235,11 @@ def test_the_sender_history_stores_no_senders_and_only_the_ids_to_score(monkeypa
     assert rows_of(payment_models.train_and_score(payments, risk.TRAINING_CUTOFF, lake)) == [("later", False, 0.0)]
     assert "sender_upi_id" not in seen[0].columns
     assert set(rows_of(seen[0], "transaction_id")) == {("later",), (None,)}
+
+
+def test_the_ingest_carries_no_field_beside_the_body_that_no_output_reads(spark, lake, banks, tmp_path):
+    samples.write_parquet(tmp_path / "queue" / "first.parquet", [samples.delivery(1, samples.body("a"))], QUEUE)
+    ingest.start_ingest(read_queue_stream(spark, f"{tmp_path}/queue"), banks, lake).awaitTermination()
+    carried = spark.read.parquet(f"{lake.state('ingest')}/routed/even").columns
+    assert not {"txn_timestamp", "event_ts", "merchant_upi_id", "city", "device_type"} & set(carried)
+    assert rows_of(ingest.bronze_store(spark, lake).read(), "line") == [(samples.body("a"),)]
