@@ -78,7 +78,7 @@ def compact_silver(spark: SparkSession, silver_path: str, small_file_bytes: int
     if fragmented:
         merge = log.new_merge()
         tables.overwrite(tables.no_rows(spark, CHANGES), log.changes_path(merge))
-        _commit(table, log, merge, table.read_partitions(fragmented), fragmented)
+        _commit(table, log, merge, table.read_partitions(fragmented), fragmented, regroup=True)
 
     earlier = before.select(*SILVER_PARTITIONS, "sender_bank_code", files.alias("files_before"))
     both = table.file_counts().unionByName(earlier, allowMissingColumns=True)
@@ -98,11 +98,15 @@ def settled(spark: SparkSession, silver_path: str) -> tuple[SilverTable, MergeLo
     return table, log
 
 
+def _fit_broadcast(records: DataFrame) -> bool:
+    (size,) = records.agg(total_of(F.octet_length("transaction_id") + _BYTES_PER_BROADCAST_ROW)).first()
+    return size <= MAX_BROADCAST_BYTES
+
+
 def _distinct_ids(records: DataFrame) -> DataFrame:
     """The ids of some stored or cached records, broadcast if their measured size allows."""
-    (size,) = records.agg(total_of(F.octet_length("transaction_id") + _BYTES_PER_BROADCAST_ROW)).first()
     ids = records.select("transaction_id").distinct()
-    return F.broadcast(ids) if size <= MAX_BROADCAST_BYTES else ids
+    return F.broadcast(ids) if _fit_broadcast(records) else ids
 
 
 def _merge_changes(table: SilverTable, log: MergeLog, changes: DataFrame) -> None:
@@ -110,20 +114,27 @@ def _merge_changes(table: SilverTable, log: MergeLog, changes: DataFrame) -> Non
     tables.overwrite(changes, log.changes_path(merge))
     removed = _changed_rows(log, merge, "removed")
     losing = partitions_of(removed)
-    remainder = table.read_partitions(losing).join(_distinct_ids(removed), "transaction_id", "left_anti")
-    _commit(table, log, merge, remainder, losing)
+    ids = removed.select("transaction_id").distinct()
+    # Only a broadcast join leaves the rows of each partition together.
+    in_place = _fit_broadcast(removed)
+    remainder = table.read_partitions(losing).join(F.broadcast(ids) if in_place else ids, "transaction_id", "left_anti")
+    _commit(table, log, merge, remainder, losing, regroup=not in_place)
 
 
-def _commit(table: SilverTable, log: MergeLog, merge: str, remainder: DataFrame, rewritten: list[Row]) -> None:
+def _commit(
+    table: SilverTable, log: MergeLog, merge: str, remainder: DataFrame, rewritten: list[Row], regroup: bool
+) -> None:
     """Stage the rows that stay in the partitions to be `rewritten`, then apply the merge."""
     tables.overwrite(remainder, log.remainder_path)
     log.mark(merge, "staged")
-    _apply(table, log, merge, rewritten, resuming=False)
+    _apply(table, log, merge, rewritten, resuming=False, regroup=regroup)
 
 
-def _apply(table: SilverTable, log: MergeLog, merge: str, rewritten: list[Row], resuming: bool) -> None:
+def _apply(
+    table: SilverTable, log: MergeLog, merge: str, rewritten: list[Row], resuming: bool, regroup: bool = True
+) -> None:
     if rewritten or resuming:
-        table.replace_partitions(tables.read_table(table.spark, log.remainder_path, STORED_SILVER), rewritten)
+        table.replace_partitions(tables.read_table(table.spark, log.remainder_path, STORED_SILVER), rewritten, regroup)
     added = _changed_rows(log, merge, "added")
     if resuming:
         added = added.join(table.read().select("transaction_id"), "transaction_id", "left_anti")

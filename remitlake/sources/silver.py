@@ -111,11 +111,11 @@ class SilverTable:
         by_bank = placed(rows).drop("partition_year", "partition_month")
         tables.overwrite(by_bank, self._month_folder(year, month), ["partition_bank"])
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Row]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Row], regroup: bool = True) -> None:
         """Replace the partitions that stored `rows` lie in by them, and empty any other of `partitions`."""
         filled = partitions_of(rows)
         if filled:
-            tables.overwrite_partitions(rows, self.path, SILVER_PARTITIONS)
+            tables.overwrite_partitions(rows, self.path, SILVER_PARTITIONS, regroup)
         for emptied in set(partitions) - set(filled):
             tables.overwrite(rows.limit(0).drop(*SILVER_PARTITIONS), self.partition_folder(emptied))
 

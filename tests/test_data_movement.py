@@ -13,6 +13,7 @@ from remitlake.operators import sieve
 from remitlake.operators.deliveries import route, validate
 from remitlake.operators.silver import silver_rows
 from remitlake.operators.velocity import with_window_counts
+from remitlake.plans import merge
 from remitlake.plans.audit_trail import audit_lake
 from remitlake.plans.silver import replay_month, write_silver
 from remitlake.queries import gold, risk, silver
@@ -243,3 +244,17 @@ def test_the_ingest_carries_no_field_beside_the_body_that_no_output_reads(spark,
     carried = spark.read.parquet(f"{lake.state('ingest')}/routed/even").columns
     assert not {"txn_timestamp", "event_ts", "merchant_upi_id", "city", "device_type"} & set(carried)
     assert rows_of(ingest.bronze_store(spark, lake).read(), "line") == [(samples.body("a"),)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [merge.MAX_BROADCAST_BYTES, 0], ids=["few removed", "many removed"])
+def test_a_large_merge_regroups_the_rows_that_stay_only_if_a_join_has_mixed_them(
+    monkeypatch, spark, lake, plans, broadcast_bytes
+):
+    table = write_silver(samples.frame(spark, map(samples.record, "abc"), BRONZE), lake.silver)
+    monkeypatch.setattr("remitlake.sources.tables.is_small", lambda _: False)
+    monkeypatch.setattr(merge, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    plans.clear()
+    merge.merge_records(samples.frame(spark, [samples.record("a", txn_timestamp="2024-02-01")], BRONZE), lake.silver)
+    (rewrite,) = [plan for plan in plans if "_upkeep/remainder" in plan]
+    assert bool(shuffles(rewrite)) == (broadcast_bytes == 0)
+    assert rows_of(table.read(), "transaction_id", "partition_month") == [("a", 2), ("b", 3), ("c", 3)]
